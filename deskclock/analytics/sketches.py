@@ -92,6 +92,8 @@ def frequent_contacts(conversations: DataFrame, share: float = 0.001) -> DataFra
             F.count("*").alias("rows"),
             F.call_function("approx_top_k_accumulate", "contact", size).alias("sketch"),
         )
+        # A constant key, because an ungrouped merge fails in a task that has no sketches.
+        .groupBy(F.lit(True).alias("everyone"))
         .agg(
             F.sum("rows").alias("total_conversations"),
             F.call_function("approx_top_k_combine", "sketch", size).alias("sketch"),

@@ -1,15 +1,19 @@
 """Errors that callers may want to handle."""
 
 
-class MissingInputError(LookupError):
+class DeskclockError(Exception):
+    """A job could not do its work; the message says why."""
+
+
+class MissingInputError(DeskclockError):
     """A table, a column or a stored layer that a job needs does not exist."""
 
 
-class RejectedRecordsError(ValueError):
+class RejectedRecordsError(DeskclockError):
     """A strict load met records that it could not accept."""
 
 
-class LayerFailedError(RuntimeError):
+class LayerFailedError(DeskclockError):
     """A layer of a full refresh failed; ``layer`` is the one to resume from."""
 
     def __init__(self, layer: str):
@@ -17,9 +21,9 @@ class LayerFailedError(RuntimeError):
         self.layer = layer
 
 
-class ConcurrentCommitError(RuntimeError):
+class ConcurrentCommitError(DeskclockError):
     """Another writer committed to the same table store first."""
 
 
-class NotConvergedError(RuntimeError):
+class NotConvergedError(DeskclockError):
     """An iterative computation did not reach its tolerance."""

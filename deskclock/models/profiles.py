@@ -33,14 +33,15 @@ def cluster_profiles(steps: DataFrame, clusters: int) -> tuple[DataFrame, DataFr
     logarithms = {f"log_{name}": F.log1p(name) for name in WORK_STATES}
     journeys = materialize(steps.groupBy(*CONVERSATION_KEY).agg(*work_minutes()))
     points = journeys.withColumn("features", array_to_vector(F.array(*logarithms.values())))
-    if journeys.isEmpty():
+    distinct_points = materialize(points.groupBy("features").count())
+    clusters = min(clusters, distinct_points.count())
+    if clusters < 2:
         placed = points.withColumn("prediction", F.lit(0))
     else:
         learner = KMeans(
             k=clusters, seed=CLUSTER_SEED, maxIter=CLUSTER_ITERATIONS, tol=CLUSTER_TOLERANCE
         )
-        distinct = points.groupBy("features").agg(F.count("*").alias("weight"))
-        placed = learner.setWeightCol("weight").fit(materialize(distinct)).transform(points)
+        placed = learner.setWeightCol("count").fit(distinct_points).transform(points)
     largest_first = Window.orderBy(F.desc("conversations"), "prediction")
     centres = materialize(
         placed.groupBy("prediction")
