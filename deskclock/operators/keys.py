@@ -4,10 +4,23 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """A key's columns in the order that sorts fastest.
+
+    Spark settles most comparisons on the first sort column alone, if that has many values.
+    """
+    return list(reversed(keys))
+
+
+def per_key(keys: Sequence[str]) -> WindowSpec:
+    """A window over the rows of one key."""
+    return Window.partitionBy(*finest_first(keys))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -26,5 +39,5 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
 
     Spark cuts each key down to one row per task before the shuffle, so a hot key costs nothing.
     """
-    ranking = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, precedence))
+    ranking = per_key(keys).orderBy(*map(F.desc_nulls_last, precedence))
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")

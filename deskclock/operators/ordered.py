@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskclock.functions import ColumnOrName
-from deskclock.operators.keys import join_groups
+from deskclock.operators.keys import join_groups, per_key
 from deskclock.operators.skew import SAMPLE_SEED, SAMPLED_ROWS_PER_PIECE, HotKeys
 from deskclock.storage.scratch import materialize
 
@@ -154,11 +154,11 @@ class OrderedGroups:
         """Add one column per window function. Successive scans share one shuffle and one sort."""
         sort_order = [F.asc_nulls_last(column) for column in self.order]
         if not self.sliced:
-            group = Window.partitionBy(*self.keys).orderBy(*sort_order)
+            group = per_key(self.keys).orderBy(*sort_order)
             return self.with_columns(**{name: scan.over(group) for name, scan in scans.items()})
 
-        slice_key = [*self.keys, "_slice"]
-        one_slice = Window.partitionBy(*slice_key).orderBy(*sort_order)
+        slice_key = ["_slice", *self.keys]
+        one_slice = per_key(slice_key).orderBy(*sort_order)
         carried = {f"_carry_{name}": scan for name, scan in scans.items()}
         rows = join_groups(self._frame, F.broadcast(self._carries(carried)), slice_key, "left")
         rows = rows.withColumns(
@@ -174,7 +174,7 @@ class OrderedGroups:
             .groupBy(*self.keys, "_slice")
             .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
         )
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        slices = per_key(self.keys).orderBy("_slice")
         return summaries.withColumns({name: s.carry(name, slices) for name, s in scans.items()})
 
 
@@ -194,7 +194,7 @@ def _slice_boundaries(like: DataFrame, hot: HotKeys, order: Sequence[str]) -> Da
     """
     every = min(SAMPLED_ROWS_PER_PIECE, hot.piece_rows)
     sample = like.select(*hot.keys, *order).sample(every / hot.piece_rows, SAMPLE_SEED)
-    rank = F.row_number().over(Window.partitionBy(*hot.keys).orderBy("_sort_key"))
+    rank = F.row_number().over(per_key(hot.keys).orderBy("_sort_key"))
     return materialize(
         sample.withColumn("_sort_key", sort_key(order))
         .withColumn("_rank", rank)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskclock.operators.keys import join_groups
+from deskclock.operators.keys import finest_first, join_groups, per_key
 from deskclock.storage.scratch import materialize
 
 # A key with fewer rows than this is never split, however small the table.
@@ -57,19 +57,25 @@ class HotKeys:
     def found(self) -> bool:
         return self.table is not None
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
+    def distinct(self, rows: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
         """Remove repeated rows.
 
-        Without hot keys the rows stay partitioned by key, so the windows, groupings and joins
-        that follow need no shuffle of their own. With hot keys they are spread by all their
-        columns, and copies are merged before the shuffle.
+        Without hot keys this sorts each key's rows and keeps the first of equal neighbours. The
+        windows, groupings and joins that follow then need no shuffle of their own, nor a sort if
+        they use the same ``order``, which must cover all other columns. With hot keys the rows are
+        spread by all their columns, and copies are merged before the shuffle.
         """
-        return rows.distinct() if self.found else rows.repartition(*self.keys).distinct()
+        if self.found:
+            return rows.distinct()
+        others = [column for column in rows.columns if column not in self.keys]
+        in_order = per_key(self.keys).orderBy(*order or others)
+        is_first = F.rank().over(in_order) == F.row_number().over(in_order)
+        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
     def count_per_key(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of rows that share each row's key, which must not be null."""
         if not self.found:
-            return rows.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
+            return rows.withColumn(name, F.count("*").over(per_key(self.keys)))
         counts = rows.groupBy(*self.keys).agg(F.count("*").alias(name))
         return self.join(rows, counts, self.keys, "left")
 
@@ -80,8 +86,9 @@ class HotKeys:
         once per piece. The salt is a hash of the row, so a task that is run again agrees with its
         first attempt; exact copies share a piece, and adaptive execution splits that one.
         """
+        on = [*finest_first(self.keys), *(column for column in on if column not in self.keys)]
         if not self.found:
-            return facts.join(other, list(on), how)
+            return facts.join(other, on, how)
         pieces = F.coalesce("_pieces", F.lit(1))
         facts = self._with_pieces(facts).withColumn("_salt", F.pmod(F.xxhash64("*"), pieces))
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))

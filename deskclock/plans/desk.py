@@ -68,7 +68,8 @@ class EventLog:
 
     @cached_property
     def events(self) -> DataFrame:
-        return self.hot.distinct(self.cleaned_events)
+        order = [F.asc_nulls_last(column) for column in journey.EVENT_ORDER]
+        return self.hot.distinct(self.cleaned_events, order)
 
     @cached_property
     def linked_events(self) -> OrderedGroups:
