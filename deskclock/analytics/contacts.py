@@ -1,17 +1,26 @@
 """The customers behind the conversations: who comes back, and which records are one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskclock.functions.times import MINUTE, WEEK, minutes_between
+from deskclock.functions.times import DAY, MINUTE, WEEK, minutes_between, start_of_month
 from deskclock.operators.components import component_roots
-from deskclock.operators.ordered import OrderedGroups, preceding
-from deskclock.operators.rollup import Measure, count_where, median_minutes, rollup, row_count
+from deskclock.operators.keys import per_key
+from deskclock.operators.ordered import OrderedGroups, greatest_earlier, preceding, running_sum
+from deskclock.operators.rollup import (
+    Measure,
+    count_where,
+    mean_minutes,
+    median_minutes,
+    rollup,
+    row_count,
+)
 from deskclock.operators.skew import join_skewed
-from deskclock.schema import ACCOUNT_KEY, CONTACT_KEY
+from deskclock.schema import ACCOUNT_KEY, CONTACT_KEY, CONVERSATION_KEY, OPENED, RESOLVED
 from deskclock.storage.scratch import materialize
 
 REPEAT_WITHIN_MINUTES = WEEK // MINUTE
+EPISODE_GAP_MINUTES = 3 * DAY // MINUTE
 
 
 def repeat_rate(
@@ -39,6 +48,90 @@ def repeat_rate(
     )
 
 
+def episodes(
+    latest_snapshots: DataFrame, events: DataFrame, gap_minutes: float = EPISODE_GAP_MINUTES
+) -> DataFrame:
+    """A contact's conversations, chained while each starts soon after the earlier ones have ended.
+
+    A customer who writes again the day after a resolution still has the same problem, so an episode
+    shows the time that single conversations hide. A conversation ends at its last resolution, or
+    without one where it began. Repeated events do no harm here.
+    """
+    event_type, start = F.col("event_type"), F.col("created_at_utc")
+    outcomes = (
+        events.where(event_type.isin(RESOLVED, OPENED))
+        .groupBy(*CONVERSATION_KEY)
+        .agg(
+            F.max(F.when(event_type == RESOLVED, start)).alias("resolved_at"),
+            F.bool_or(event_type == OPENED).alias("was_reopened"),
+        )
+    )
+    order = ["created_at_utc", "conversation_id"]
+    starts = latest_snapshots.select(*CONTACT_KEY, *order).dropna()
+    conversations = materialize(starts.join(outcomes, CONVERSATION_KEY, "left"))
+    end = F.greatest(start, "resolved_at")
+    continues = (minutes_between("earlier_end", start) <= gap_minutes).eqNullSafe(True)
+    numbered = (
+        OrderedGroups.of(conversations, CONTACT_KEY, order)
+        .scan(earlier_end=greatest_earlier(end))
+        .scan(episode_no=running_sum((~continues).cast("int")))
+    )
+    return numbered.rows.groupBy(*CONTACT_KEY, "episode_no").agg(
+        F.min(start).alias("started_at_utc"),
+        F.max(end).alias("ended_at_utc"),
+        minutes_between(F.min(start), F.max(end)).alias("episode_minutes"),
+        F.count("*").alias("conversations"),
+        F.count("resolved_at").alias("resolved_conversations"),
+        F.count_if("was_reopened").alias("reopened_conversations"),
+    )
+
+
+def first_contact_resolution(episodes: DataFrame) -> DataFrame:
+    """Per account: how many resolved :func:`episodes` took one conversation and no reopening."""
+    is_resolved = F.col("resolved_conversations") > 0
+    at_first_contact = (F.col("conversations") == 1) & (F.col("reopened_conversations") == 0)
+    settled = is_resolved & at_first_contact
+    minutes = F.col("episode_minutes")
+    return rollup(
+        episodes,
+        ACCOUNT_KEY,
+        {
+            "episodes": row_count(),
+            "resolved_episodes": count_where(is_resolved),
+            "resolved_at_first_contact": count_where(settled),
+            "first_contact_rate": Measure(
+                [F.count_if(settled), F.count_if(is_resolved)], F.try_divide
+            ),
+            "avg_minutes_at_first_contact": mean_minutes(F.when(settled, minutes)),
+            "avg_minutes_otherwise": mean_minutes(F.when(is_resolved & ~settled, minutes)),
+        },
+    )
+
+
+def cohort_retention(latest_snapshots: DataFrame) -> DataFrame:
+    """Of the contacts who first wrote to an account in one month, those who wrote in later ones.
+
+    Conversations are reduced to contact-months first, so a window sees one row per month at most.
+    """
+    cohort = [*ACCOUNT_KEY, "cohort_month"]
+    month = start_of_month("created_at_utc").alias("month")
+
+    def month_number(date: str) -> Column:
+        return F.year(date) * 12 + F.month(date)
+
+    returning = (
+        latest_snapshots.select(*CONTACT_KEY, month)
+        .dropna()
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(per_key(CONTACT_KEY)))
+        .withColumn("months_later", month_number("month") - month_number("cohort_month"))
+        .groupBy(*cohort, "months_later")
+        .agg(F.count("*").alias("contacts"))
+    )
+    cohort_size = F.max("contacts").over(per_key(cohort))
+    return returning.withColumn("returning_share", F.col("contacts") / cohort_size)
+
+
 def identity_groups(conversations: DataFrame) -> DataFrame:
     """Each contact with the group of contacts that it is tied to through shared inbox identities.
 

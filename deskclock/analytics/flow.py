@@ -7,7 +7,7 @@ the interval that it starts, whether or not a snapshot exists.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskclock.functions.times import MINUTE, minutes_between
+from deskclock.functions.times import MINUTE, minutes_between, seconds_between
 from deskclock.marts.journey import in_state, seconds_in
 from deskclock.operators.ordered import (
     OrderedGroups,
@@ -17,7 +17,15 @@ from deskclock.operators.ordered import (
     running_sum,
 )
 from deskclock.operators.rollup import mean_minutes
-from deskclock.schema import ACCOUNT_KEY, CONVERSATION_KEY, OPENED, RESOLVED, SERVICE_STATES, State
+from deskclock.schema import (
+    ACCOUNT_KEY,
+    AGENT_KEY,
+    CONVERSATION_KEY,
+    OPENED,
+    RESOLVED,
+    SERVICE_STATES,
+    State,
+)
 from deskclock.storage.scratch import materialize
 
 WORK_STATES = {
@@ -27,6 +35,8 @@ WORK_STATES = {
 }
 PATH_SEPARATOR = ">"
 STEPS_PER_PATH_PIECE = 10_000
+# The half-width of a 95 percent interval, in standard deviations.
+CONFIDENCE_DEVIATIONS = 1.96
 
 
 def work_minutes() -> list[Column]:
@@ -178,3 +188,53 @@ def handoffs(steps: OrderedGroups) -> DataFrame:
         F.count("*").alias("conversations"),
         (F.sum("waited") / (F.sum("handoffs") * MINUTE)).alias("avg_queue_wait_minutes"),
     )
+
+
+def inbox_transfers(steps: OrderedGroups) -> DataFrame:
+    """Per account and pair of inboxes: how often conversations move, and how old they are by then.
+
+    A move shows as two successive timed events in different inboxes; those in none are skipped.
+    """
+    placed = steps.where(F.isnotnull("event_at_utc") & F.isnotnull("inbox_id"))
+    since_previous = seconds_between("previous.event_at_utc", "event_at_utc")
+    moves = (
+        placed.scan(previous=preceding(F.struct("inbox_id", "event_at_utc")))
+        .scan(age=running_sum(F.zeroifnull(since_previous)))
+        .rows.where(F.col("previous.inbox_id") != F.col("inbox_id"))
+        .withColumn("from_inbox_id", F.col("previous.inbox_id"))
+        .withColumnRenamed("inbox_id", "to_inbox_id")
+    )
+    route = [*ACCOUNT_KEY, "from_inbox_id", "to_inbox_id"]
+    per_conversation = moves.groupBy(*route, "conversation_id").agg(
+        F.count("*").alias("transfers"), F.sum(F.col("age").cast("double")).alias("age")
+    )
+    return per_conversation.groupBy(*route).agg(
+        F.sum("transfers").alias("transfers"),
+        F.count("*").alias("conversations"),
+        (F.sum("age") / (F.sum("transfers") * MINUTE)).alias("avg_age_minutes"),
+    )
+
+
+def reopen_rates(steps: OrderedGroups) -> DataFrame:
+    """Per user: the resolutions of conversations that they held last, and how many were undone.
+
+    ``reopen_rate_floor`` is the lower end of the rate's Wilson interval. Ranking by it keeps a user
+    with one unlucky conversation from topping the list.
+    """
+    server = F.when(in_state(*SERVICE_STATES), F.struct("user_id", "agent_name", "holder_state"))
+    resolutions = (
+        steps.scan(server=last_earlier(server))
+        .where(F.isnotnull("event_at_utc") & (_is_event(RESOLVED) | _is_event(OPENED)))
+        .scan(is_undone=following(_is_event(OPENED)))
+        .rows.where(_is_event(RESOLVED) & F.isnotnull("server"))
+        .select("instance", "server.*", "is_undone")
+    )
+    count = F.count("*")
+    rate, pull = F.count_if("is_undone") / count, CONFIDENCE_DEVIATIONS**2 / count
+    floor = (rate + pull / 2 - F.sqrt(pull * (rate * (1 - rate) + pull / 4))) / (1 + pull)
+    return resolutions.groupBy(*AGENT_KEY, "agent_name", "holder_state").agg(
+        count.alias("resolutions"),
+        F.count_if("is_undone").alias("reopened"),
+        rate.alias("reopen_rate"),
+        floor.alias("reopen_rate_floor"),
+    )

@@ -11,6 +11,7 @@ from deskclock.analytics import (
     flow,
     network,
     sketches,
+    trends,
     workload,
 )
 from deskclock.plans.desk import Desk, EventLog
@@ -64,7 +65,7 @@ def ai_containment_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_time_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics cost each account the most time."""
     desk = Desk.open(spark, data_dir)
-    return dashboards.by_label(desk.metrics, desk.latest_snapshots, desk.hot)
+    return dashboards.by_label(desk.metrics, desk.latest_snapshots, desk.hot_snapshots)
 
 
 def repeat_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +173,41 @@ def agent_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_remaining_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work time left when a conversation reaches the queue or a given agent."""
     return network.expected_remaining(EventLog.open(spark, data_dir).journey_steps)
+
+
+def inbox_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often conversations move from one inbox to another, and how old they are by then."""
+    return flow.inbox_transfers(EventLog.open(spark, data_dir).journey_steps)
+
+
+def agent_reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each AI or human agent's resolutions are undone by a reopening."""
+    return flow.reopen_rates(EventLog.open(spark, data_dir).journey_steps)
+
+
+def customer_episodes(
+    spark: SparkSession, data_dir: str, gap_minutes: int = contacts.EPISODE_GAP_MINUTES
+) -> DataFrame:
+    """Each customer's conversations chained into episodes, one per problem."""
+    desk = Desk.open(spark, data_dir)
+    return contacts.episodes(desk.latest_snapshots, desk.cleaned_events, gap_minutes)
+
+
+def first_contact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the share of problems settled in one conversation and without a reopening."""
+    return contacts.first_contact_resolution(customer_episodes(spark, data_dir))
+
+
+def contact_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts of new contacts, and how many of each need support again in later months."""
+    return contacts.cohort_retention(Desk.open(spark, data_dir).latest_snapshots)
+
+
+def resolution_time_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly change in an account's resolution time, split by team into speed and mix."""
+    return trends.resolution_time_drivers(Desk.open(spark, data_dir).metrics)
+
+
+def daily_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an account missed its first-reply target far more often than usual."""
+    return trends.daily_sla_alerts(Desk.open(spark, data_dir).metrics)

@@ -23,6 +23,7 @@ from deskclock.marts.journey import EVENT_ORDER, in_state, with_holder
 from deskclock.marts.measures import summarise
 from deskclock.operators.keys import union_all
 from deskclock.operators.ordered import OrderedGroups, running_sum, sort_key
+from deskclock.operators.skew import HotKeys
 from deskclock.schema import (
     ACCOUNT_KEY,
     ACTIVE_STATES,
@@ -207,7 +208,7 @@ def wait_by_load(escalations: DataFrame, steps: DataFrame) -> DataFrame:
         union_all([changes, readings.withColumns({"change": F.lit(0), "is_reading": F.lit(True)})]),
         AGENT_KEY,
         ["moment", "is_reading", "account_id", "conversation_id"],
-        like=changes,
+        HotKeys.detect(changes, AGENT_KEY),
     )
     loads = (
         sweep.scan(held=running_sum("change"))

@@ -62,6 +62,11 @@ def start_of_hour(time: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
 
 
+def start_of_month(time: ColumnOrName) -> Column:
+    """The first date of the time's month."""
+    return F.trunc(as_column(time).cast("date"), "month")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The second boundaries crossed from ``start`` to ``end``: 0.9 s to 1.1 s counts as one."""
     return _seconds_from_year_zero(end) - _seconds_from_year_zero(start)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskclock.marts import staging
 from deskclock.operators.keys import greatest_per_key
 from deskclock.operators.ordered import OrderedGroups, following, position, preceding
+from deskclock.operators.skew import HotKeys
 from deskclock.schema import CONVERSATION_KEY, STAGED_CONVERSATIONS, column_names
 from deskclock.storage.scratch import materialize
 from deskclock.storage.store import Table, TableStore, by_bucket
@@ -34,8 +35,9 @@ def versions(snapshots: DataFrame) -> DataFrame:
     precedence = staging.version_precedence(staging.CONVERSATIONS, snapshots, moment)
     winners = greatest_per_key(snapshots, moment, precedence).select(*moment, *TRACKED)
     tracked = F.struct(*TRACKED)
+    hot = HotKeys.detect(snapshots, CONVERSATION_KEY)
     return (
-        OrderedGroups.of(winners, CONVERSATION_KEY, ["updated_at_utc"], like=snapshots)
+        OrderedGroups.of(winners, CONVERSATION_KEY, ["updated_at_utc"], hot)
         .scan(before=preceding(tracked))
         .where(~F.equal_null("before", tracked))
         .scan(version_no=position(), valid_to_utc=following("updated_at_utc"))
@@ -49,5 +51,5 @@ def merge_history(store: TableStore, delivered: DataFrame) -> None:
     is_first_delivery = store.is_empty(SNAPSHOTS)
     snapshots = store.append(SNAPSHOTS, delivered.where(F.isnotnull("updated_at_utc")))
     if not is_first_delivery:
-        snapshots = materialize(store.lookup(SNAPSHOTS, snapshots.select(*CONVERSATION_KEY)))
+        snapshots = materialize(store.lookup(SNAPSHOTS, snapshots, CONVERSATION_KEY))
     store.upsert(HISTORY, versions(snapshots))

@@ -1,11 +1,12 @@
 """The current version of every conversation and event.
 
 The winner among a key's versions does not depend on the order in which they come, so batches can
-be applied twice or out of order.
+be applied twice or out of order. A batch writes only the rows that it changes, and shuffles only
+those and the stored rows that they compete with.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,10 @@ from pyspark.sql import functions as F
 
 from deskclock.incremental.deliveries import Delivery
 from deskclock.marts.staging import latest_events, latest_snapshots
-from deskclock.operators.keys import join_groups
-from deskclock.plans.desk import Desk
+from deskclock.plans.desk import StagedDesk
 from deskclock.schema import CONVERSATION_KEY, EVENT_KEY, STAGED_CONVERSATIONS, STAGED_EVENTS
 from deskclock.session import run_together
-from deskclock.storage.scratch import materialize, materialize_all
+from deskclock.storage.scratch import materialize
 from deskclock.storage.store import Table, TableStore, by_bucket, by_date
 
 CONVERSATIONS = Table(
@@ -26,51 +26,62 @@ CONVERSATIONS = Table(
     by_bucket(CONVERSATION_KEY),
     key=CONVERSATION_KEY,
 )
-EVENTS = Table("events", f"{STAGED_EVENTS}, batch_no int, event_date date", by_date("event_date"))
+# A correction can move an event to another partition, so what places it is part of the stored key.
+EVENTS_BY_DATE = Table(
+    "events_by_date",
+    f"{STAGED_EVENTS}, batch_no int, event_date date",
+    by_date("event_date"),
+    key=[*EVENT_KEY, "event_date"],
+)
+EVENTS_BY_CONVERSATION = replace(
+    EVENTS_BY_DATE,
+    name="events_by_conversation",
+    partition=by_bucket(CONVERSATION_KEY),
+    key=[*EVENT_KEY, "conversation_id"],
+)
 
 
 def merge_conversations(store: TableStore, delivered: DataFrame) -> DataFrame:
     """Upsert the delivered snapshots that beat the stored ones, and return their keys."""
-    stored = store.lookup(CONVERSATIONS, delivered.select(*CONVERSATION_KEY))
+    stored = store.lookup(CONVERSATIONS, delivered, CONVERSATION_KEY)
     winners = latest_snapshots(_contest(stored, delivered)).where("is_delivered")
     return store.upsert(CONVERSATIONS, winners).select(*CONVERSATION_KEY)
 
 
-def merge_events(store: TableStore, delivered: DataFrame) -> DataFrame:
+def merge_events(store: TableStore, table: Table, delivered: DataFrame) -> DataFrame:
     """Merge new, late and corrected events, and return the keys of the conversations affected.
 
-    A date that only gains rows gets a further file. Only a date that loses a row is rewritten.
+    Only partitions that gain, lose or change a row are written to. The stored version of an event
+    can lie in any partition, so all of them are searched for it.
     """
     delivered = delivered.withColumn("event_date", F.col("created_at_utc").cast("date"))
-    if store.is_empty(EVENTS):
-        return store.append(EVENTS, latest_events(delivered)).select(*CONVERSATION_KEY)
+    if store.is_empty(table):
+        return store.upsert(table, latest_events(delivered)).select(*CONVERSATION_KEY)
 
-    rivals = materialize(store.read(EVENTS).join(delivered, EVENT_KEY, "left_semi"))
+    rivals = materialize(store.read(table, matching=delivered.select(*EVENT_KEY)))
     winners = materialize(latest_events(_contest(rivals, delivered)).where("is_delivered"))
     displaced = rivals.join(winners, EVENT_KEY, "left_semi")
-    losing_dates = store.partitions_of(EVENTS, displaced)
-    kept = store.read(EVENTS, losing_dates).join(displaced, EVENT_KEY, "left_anti")
-    store.replace_partitions(EVENTS, kept.unionByName(winners.drop("is_delivered")), losing_dates)
+    store.upsert(table, winners, replacing=displaced)
     return winners.select(*CONVERSATION_KEY).union(displaced.select(*CONVERSATION_KEY))
 
 
 @dataclass(frozen=True)
 class MergedState:
-    """Stored conversations and events at one moment, and the conversations of interest in them."""
+    """The store at one moment, and the conversations of interest in it."""
 
-    conversations: DataFrame
-    events: DataFrame
+    store: TableStore
     touched: DataFrame | None
     """Conversation keys; None stands for all."""
 
-    def desk(self, dimensions: Mapping[str, DataFrame]) -> Desk:
+    def desk(self, dimensions: Mapping[str, DataFrame]) -> StagedDesk:
         """The model of the touched conversations alone, each with its whole history."""
-        tables = [self.conversations, self.events]
-        if self.touched is not None:
-            tables = materialize_all(
-                *[join_groups(rows, self.touched, CONVERSATION_KEY, "left_semi") for rows in tables]
-            )
-        return Desk.of_staged(dimensions, *tables)
+        readers = [partial(self._rows, table) for table in (CONVERSATIONS, EVENTS_BY_CONVERSATION)]
+        return StagedDesk.of(dimensions, *run_together(self.store.spark, readers))
+
+    def _rows(self, table: Table) -> DataFrame:
+        if self.touched is None:
+            return self.store.read(table)
+        return materialize(self.store.lookup(table, self.touched, CONVERSATION_KEY))
 
 
 def merge_delivery(store: TableStore, delivery: Delivery) -> tuple[MergedState | None, MergedState]:
@@ -78,20 +89,18 @@ def merge_delivery(store: TableStore, delivery: Delivery) -> tuple[MergedState |
 
     For the first delivery into a store there is no earlier state.
     """
-    was_empty = store.is_empty(CONVERSATIONS) and store.is_empty(EVENTS)
-    before = store.read(CONVERSATIONS), store.read(EVENTS)
+    before = store.snapshot()
     by_snapshots, by_events = run_together(
         store.spark,
         [
             partial(merge_conversations, store, delivery.conversations),
-            partial(merge_events, store, delivery.events),
+            partial(merge_events, store, EVENTS_BY_CONVERSATION, delivery.events),
         ],
     )
-    after = store.read(CONVERSATIONS), store.read(EVENTS)
-    if was_empty:
-        return None, MergedState(*after, touched=None)
+    if before.is_empty(CONVERSATIONS) and before.is_empty(EVENTS_BY_CONVERSATION):
+        return None, MergedState(store.snapshot(), touched=None)
     touched = materialize(by_snapshots.union(by_events).distinct())
-    return MergedState(*before, touched), MergedState(*after, touched)
+    return MergedState(before, touched), MergedState(store.snapshot(), touched)
 
 
 def _contest(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -29,8 +29,11 @@ def merge_event_deliveries(
 ) -> DataFrame:
     """One current row per event, kept by event date as new, late and corrected events come."""
     _, deliveries, store = _open(spark, data_dir, output, EVENTS)
-    apply_new_batches(store, deliveries, lambda _, batch: merge.merge_events(store, batch.events))
-    return store.read(merge.EVENTS)
+    table = merge.EVENTS_BY_DATE
+    apply_new_batches(
+        store, deliveries, lambda _, batch: merge.merge_events(store, table, batch.events)
+    )
+    return store.read(table)
 
 
 def refresh_service_metrics(
@@ -44,6 +47,17 @@ def refresh_service_metrics(
     return store.read(refresh.METRICS)
 
 
+def refresh_escalation_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The escalation waits, recomputed only where a delivery touches them."""
+    inputs, deliveries, store = _open(spark, data_dir, output, CONVERSATIONS, EVENTS)
+    apply_new_batches(
+        store, deliveries, lambda _, batch: refresh.refresh_escalations(store, inputs, batch)
+    )
+    return store.read(refresh.ESCALATIONS)
+
+
 def refresh_daily_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

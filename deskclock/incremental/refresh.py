@@ -5,6 +5,7 @@ whole history. Conversations that a delivery does not touch are not recomputed a
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,12 @@ from deskclock.incremental.deliveries import Delivery
 from deskclock.incremental.merge import MergedState, merge_delivery
 from deskclock.marts import checks
 from deskclock.operators.keys import union_all
-from deskclock.schema import ACCOUNT_KEY, CONVERSATION_KEY, SERVICE_TIME_METRICS
+from deskclock.schema import (
+    ACCOUNT_KEY,
+    CONVERSATION_KEY,
+    HUMAN_ESCALATION_METRICS,
+    SERVICE_TIME_METRICS,
+)
 from deskclock.session import run_together
 from deskclock.storage.scratch import materialize
 from deskclock.storage.store import Table, TableStore, by_bucket, by_month
@@ -23,8 +29,9 @@ from deskclock.storage.store import Table, TableStore, by_bucket, by_month
 METRICS = Table(
     "service_time_metrics", SERVICE_TIME_METRICS, by_bucket(CONVERSATION_KEY), key=CONVERSATION_KEY
 )
+ESCALATIONS = replace(METRICS, name="human_escalation_metrics", layout=HUMAN_ESCALATION_METRICS)
 
-# Beside its minutes the rollup keeps the sum and count behind its mean, so that it can be corrected.
+# The rollup also keeps the sum and the count behind its mean, so that the mean can be corrected.
 DAILY_ROLLUP = Table(
     "daily_service_rollup",
     """
@@ -66,13 +73,21 @@ def refresh_metrics(
     return store.upsert(METRICS, after.desk(dimensions).metrics)
 
 
+def refresh_escalations(
+    store: TableStore, dimensions: Mapping[str, DataFrame], delivery: Delivery
+) -> None:
+    """Merge a delivery and redo its conversations' escalations; a correction can take one away."""
+    _, after = merge_delivery(store, delivery)
+    store.upsert(ESCALATIONS, after.desk(dimensions).escalations, replacing=after.touched)
+
+
 def refresh_rollup(
     store: TableStore, dimensions: Mapping[str, DataFrame], delivery: Delivery
 ) -> None:
     """Refresh the metrics, then take the replaced rows out of their days and add the new ones."""
-    before = store.read(METRICS)
+    before = store.snapshot()
     added = refresh_metrics(store, dimensions, delivery)
-    removed = before.join(added.select(*CONVERSATION_KEY).distinct(), CONVERSATION_KEY, "left_semi")
+    removed = before.lookup(METRICS, added, CONVERSATION_KEY)
     counted = {
         "conversations": F.lit(True),
         "resolved_conversations": F.col("is_resolved"),
@@ -99,12 +114,12 @@ def refresh_rollup(
         )
 
     change = materialize(summed(contribution(added, 1), contribution(removed, -1)))
-    affected = change.select(*DAILY_ROLLUP.key)
+    affected = store.lookup(DAILY_ROLLUP, change, DAILY_ROLLUP.key)
     mean = F.try_divide(
         whole_seconds("resolution_time_minutes"), F.col("timed_conversations") * MINUTE
     )
-    days = summed(store.lookup(DAILY_ROLLUP, affected), change).where(F.col("conversations") > 0)
-    store.upsert(DAILY_ROLLUP, days.withColumn("avg_resolution_time_minutes", mean), affected)
+    days = summed(affected, change).where(F.col("conversations") > 0)
+    store.upsert(DAILY_ROLLUP, days.withColumn("avg_resolution_time_minutes", mean), change)
 
 
 def daily_rollup(store: TableStore) -> DataFrame:
@@ -124,8 +139,9 @@ def record_checks(
     delivered = checks.row_total(delivery.conversations), checks.row_total(delivery.events)
 
     def evaluate(state: MergedState, raw_rows: tuple, sign: int) -> DataFrame:
-        values = state.desk(dimensions).with_stored_facts().checks(*raw_rows)
-        return materialize(values.withColumn("change", sign * F.col("check_value")).drop("check_value"))
+        values = state.desk(dimensions).with_stored_facts().all_checks(*raw_rows)
+        change = (sign * F.col("check_value")).alias("change")
+        return materialize(values.select(*checks.CHECK_KEY, change))
 
     sides = [partial(evaluate, after, delivered, 1)]
     if before:
@@ -148,7 +164,7 @@ def record_checks(
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The conversations that a later metrics table adds, or in which it changes a headline figure."""
+    """The conversations that a later metrics table adds, or whose headline figures it changes."""
 
     def figures(metrics: DataFrame, side: str) -> DataFrame:
         once = metrics.select(*CONVERSATION_KEY, *RESTATED_COLUMNS).distinct()

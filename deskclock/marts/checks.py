@@ -36,6 +36,11 @@ def _rows_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("rows_of_key"))
 
 
+def in_order(checks: DataFrame) -> DataFrame:
+    """Checks by dataset and name. They are a fixed handful, so one task sorts them."""
+    return checks.repartition(1).sortWithinPartitions(*CHECK_KEY)
+
+
 def row_total(rows: DataFrame) -> Column:
     """A table's row count as a column, for the raw counts of :func:`staging_checks`."""
     return rows.agg(F.count("*")).scalar()
@@ -52,7 +57,7 @@ def staging_checks(
     """Volumes, repeats, missing times, events without a conversation and unknown event types."""
     rows = F.count("*")
     surplus_rows = F.sum(F.col("rows_of_key") - 1)
-    known = conversations.select(*CONVERSATION_KEY).distinct()
+    known = _rows_per_key(conversations, CONVERSATION_KEY)
     orphans = _rows_per_key(events, CONVERSATION_KEY).join(known, CONVERSATION_KEY, "left_anti")
     return union_all(
         [
@@ -65,11 +70,7 @@ def staging_checks(
                 raw_exact_duplicates_removed=raw_conversation_rows - rows,
                 missing_created_at=_is_null("created_at_utc"),
             ),
-            _checks(
-                "conversations",
-                _rows_per_key(conversations, CONVERSATION_KEY),
-                duplicate_conversation_key=surplus_rows,
-            ),
+            _checks("conversations", known, duplicate_conversation_key=surplus_rows),
             _checks(
                 "conversation_events",
                 events,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskclock.functions.times import MINUTE, minutes_between, seconds_between, whole_seconds
+from deskclock.operators.keys import finest_first
 from deskclock.operators.ordered import OrderedGroups, following, position
 from deskclock.operators.rollup import total_minutes
 from deskclock.operators.skew import HotKeys, join_dimension
@@ -123,7 +124,11 @@ def seconds_in(*states: str) -> Column:
 
 
 def intervals(
-    steps: DataFrame, conversations: DataFrame, accounts: DataFrame, hot: HotKeys
+    steps: DataFrame,
+    conversations: DataFrame,
+    accounts: DataFrame,
+    hot_events: HotKeys,
+    hot_snapshots: HotKeys,
 ) -> DataFrame:
     """The steps with their conversation's and account's context.
 
@@ -136,8 +141,10 @@ def intervals(
         "display_id",
         "resolution_level",
         F.col("status").alias("current_status"),
+        # Tells apart versions that agree in the columns above, so that they can be spread.
+        F.xxhash64("*").alias("snapshot_hash"),
     )
-    described = hot.join(steps, snapshots, CONVERSATION_KEY, "left")
+    described = hot_events.left_join_many(steps, snapshots, hot_snapshots)
     return join_dimension(described, accounts, ACCOUNT_KEY).select(
         *CONTEXT,
         "event_id",
@@ -177,17 +184,17 @@ def event_summary(intervals: DataFrame, **extra: Column) -> DataFrame:
 
 
 def event_summary_from_steps(
-    steps: DataFrame, conversations: DataFrame, accounts: DataFrame, hot: HotKeys
+    steps: OrderedGroups, snapshots: OrderedGroups, accounts: DataFrame
 ) -> DataFrame:
     """The same as ``event_summary(intervals(...))``, without building the repeated intervals."""
 
     def conflicts(rows: DataFrame, key: list[str], name: str) -> DataFrame:
         return rows.groupBy(*key).agg(F.count("*").alias(name)).where(f"{name} > 1")
 
-    summary = event_summary(steps)
-    snapshot_versions = conflicts(conversations, CONVERSATION_KEY, "snapshot_versions")
+    summary = steps.per_group(event_summary)
+    snapshot_versions = conflicts(snapshots.rows, CONVERSATION_KEY, "snapshot_versions")
     account_versions = conflicts(accounts, ACCOUNT_KEY, "account_versions")
-    versioned = hot.join(summary, snapshot_versions, CONVERSATION_KEY, "left")
+    versioned = summary.join(snapshot_versions, finest_first(CONVERSATION_KEY), "left")
     versioned = join_dimension(versioned, account_versions, ACCOUNT_KEY)
     one = F.lit(1)
     copies = F.coalesce("snapshot_versions", one) * F.coalesce("account_versions", one)
@@ -195,7 +202,7 @@ def event_summary_from_steps(
 
 
 def journey_summary(
-    conversations: DataFrame, accounts: DataFrame, summary: DataFrame, hot: HotKeys
+    conversations: DataFrame, accounts: DataFrame, summary: DataFrame, hot_snapshots: HotKeys
 ) -> DataFrame:
     """Every staged conversation with the :func:`event_summary` of its own inbox.
 
@@ -203,15 +210,20 @@ def journey_summary(
     is lost. Reply times come from the snapshot, so they always start at the snapshot's.
     """
     snapshots = join_dimension(conversations, accounts, ACCOUNT_KEY)
-    return _journey_columns(_with_summary(snapshots, summary, hot))
+    return _journey_columns(_with_summary(snapshots, summary, hot_snapshots))
 
 
 def journey_summary_from_steps(
-    conversations: DataFrame, accounts: DataFrame, steps: DataFrame, hot: HotKeys, **extra: Column
+    steps: OrderedGroups,
+    snapshots: OrderedGroups,
+    accounts: DataFrame,
+    hot_snapshots: HotKeys,
+    **extra: Column,
 ) -> DataFrame:
     """:func:`journey_summary` and any ``extra`` aggregates, in one pass over each input."""
-    snapshots = hot.count_per_key(join_dimension(conversations, accounts, ACCOUNT_KEY), "copies")
-    summarised = _with_summary(snapshots, event_summary(steps, **extra), hot)
+    described = snapshots.transform(lambda rows: join_dimension(rows, accounts, ACCOUNT_KEY))
+    summary = steps.per_group(lambda rows: event_summary(rows, **extra))
+    summarised = _with_summary(described.with_group_size("copies").rows, summary, hot_snapshots)
     return _journey_columns(_count_copies(summarised, F.col("copies")), *extra)
 
 

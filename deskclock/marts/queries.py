@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskclock.marts import escalation, journey, reports, service
+from deskclock.marts import catalog, checks, escalation, journey, reports, service, staging
 from deskclock.marts.measures import summarise
-from deskclock.operators.keys import union_all
+from deskclock.operators.keys import union_all, union_labelled
 from deskclock.plans.desk import Desk, EventLog
 
 
@@ -26,7 +26,7 @@ def stg_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_conversation_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle log, typed, cleaned and without repeated rows."""
-    return EventLog.open(spark, data_dir).cleaned_events.distinct()
+    return EventLog.open(spark, data_dir).distinct_events
 
 
 def dim_agents_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def report_ranked_bars(
         ),
         "teams": reports.ranked_bars(reports.SLOWEST_TEAMS, _team_means(desk), "team_name", teams),
     }
-    return union_all([bars.select(F.lit(name).alias("chart"), "*") for name, bars in charts.items()])
+    return union_labelled("chart", charts)
 
 
 def report_display_cells(
@@ -165,7 +165,8 @@ def conversation_lookup(
     spark: SparkSession, data_dir: str, conversation_id: int = 100002
 ) -> DataFrame:
     """Context, milestones and resolution times of one conversation id, in every tenant."""
-    return service.conversation_lookup(service_time_metrics(spark, data_dir), conversation_id)
+    desk = Desk.open(spark, data_dir).restricted_to(F.col("conversation_id") == conversation_id)
+    return service.conversation_lookup(desk.metrics, conversation_id)
 
 
 def journey_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
@@ -183,11 +184,45 @@ def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ACCOUNT_SUMMARY.table(_account_means(Desk.open(spark, data_dir)))
 
 
+def agent_escalation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent rollup as a ranking, longest mean wait first; the rows of the agent report."""
+    return report_human_wait_by_agent(spark, data_dir)
+
+
 def team_escalation_top(spark: SparkSession, data_dir: str, teams: int = 20) -> DataFrame:
     """The teams whose customers wait longest for a human reply."""
     return reports.SLOWEST_TEAMS.table(_team_means(Desk.open(spark, data_dir)), teams)
 
 
+def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging checks without storing anything: volumes, repeats, lost times and orphans."""
+    desk = Desk.open(spark, data_dir)
+    exports = staging.CONVERSATIONS, staging.EVENTS
+    raw_rows = [checks.row_total(desk.raw[export.table]) for export in exports]
+    return checks.in_order(desk.staging_checks(*raw_rows))
+
+
+def journey_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journey checks without storing anything: sane intervals and coverage by events."""
+    return checks.in_order(Desk.open(spark, data_dir).journey_checks())
+
+
+def service_metrics_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric checks without storing anything: missing and negative durations."""
+    return checks.in_order(checks.service_metrics_checks(service_time_metrics(spark, data_dir)))
+
+
+def human_escalation_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The escalation checks without storing anything: missing and premature human replies."""
+    return checks.in_order(checks.escalation_checks(human_escalation_metrics(spark, data_dir)))
+
+
+def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every per-conversation metric with its definition, coverage and range."""
+    desk = Desk.open(spark, data_dir).with_stored_facts()
+    return catalog.metric_catalog(desk.metrics, desk.escalations)
+
+
 def _account_means(desk: Desk) -> DataFrame:
     return service.by_account(desk.metrics, reports.ACCOUNT_RANKING.measures)
 

@@ -1,7 +1,7 @@
 """Small helpers for rows that are identified by several columns."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -26,6 +26,11 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all frames, each led by its frame's name in the column ``label``."""
+    return union_all([rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()])
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join, other than right or full, in which null keys match as they do in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}

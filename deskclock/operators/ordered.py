@@ -1,12 +1,12 @@
 """Window functions over ordered groups of any size.
 
-A plain window sends a whole group to one task. Here a hot group is cut into consecutive slices
-at boundaries taken from a sample. The window runs on each slice alone, and one summary row per
-slice carries across the boundaries whatever the next slice needs to know. Where no group is hot,
-the plan is the plain window and nothing else.
+A plain window sends a whole group to one task. Here only ordinary groups get the plain window. The
+rows of hot groups are set apart and range-partitioned into consecutive slices. The window runs on
+each slice alone, and one summary row per slice carries across the boundaries whatever the next
+slice needs to know. So the extra work is in proportion to the hot rows, and nil without any.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from deskclock.functions import ColumnOrName
 from deskclock.operators.keys import join_groups, per_key
-from deskclock.operators.skew import SAMPLE_SEED, SAMPLED_ROWS_PER_PIECE, HotKeys
+from deskclock.operators.skew import HotKeys
 from deskclock.storage.scratch import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
+# The stored rows of hot groups carry their slice, and a number that grows in the groups' order.
+_SLICE, _PLACE = "_slice", "_place"
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -24,8 +29,8 @@ class Scan:
 
     over: Callable[[WindowSpec], Column]
     """The value over a window that holds the whole group."""
-    summary: Callable[[Column], Column]
-    """An aggregate of one slice, given the rows' sort key."""
+    summary: Column
+    """An aggregate of one slice."""
     carry: Callable[[str, WindowSpec], Column]
     """What a slice takes from the summaries of the other slices of its group."""
     resume: Callable[[WindowSpec, Column], Column]
@@ -39,7 +44,7 @@ def _before(window: WindowSpec) -> WindowSpec:
 def _additive(over: Callable[[WindowSpec], Column], total: Column) -> Scan:
     return Scan(
         over=over,
-        summary=lambda _: total,
+        summary=total,
         carry=lambda summary, slices: F.sum(summary).over(_before(slices)),
         resume=lambda window, carry: over(window) + F.coalesce(carry, F.lit(0)),
     )
@@ -65,7 +70,7 @@ def _neighbour(value: ColumnOrName, shift: Callable, facing_row: Callable) -> Sc
 
     return Scan(
         over=lambda window: shift(value).over(window),
-        summary=lambda order: facing_row(value, order),
+        summary=facing_row(value, _PLACE),
         carry=lambda summary, slices: shift(summary).over(slices),
         resume=resume,
     )
@@ -86,7 +91,7 @@ def last_earlier(value: ColumnOrName) -> Scan:
     last = F.last(value, ignorenulls=True)
     return Scan(
         over=lambda window: last.over(_before(window)),
-        summary=lambda order: F.max_by(value, F.when(F.isnotnull(value), order)),
+        summary=F.max_by(value, F.when(F.isnotnull(value), F.col(_PLACE))),
         carry=lambda summary, slices: F.last(summary, ignorenulls=True).over(_before(slices)),
         resume=lambda window, carry: F.coalesce(last.over(_before(window)), carry),
     )
@@ -97,7 +102,7 @@ def greatest_earlier(value: ColumnOrName) -> Scan:
     greatest = F.max(value)
     return Scan(
         over=lambda window: greatest.over(_before(window)),
-        summary=lambda _: greatest,
+        summary=greatest,
         carry=lambda summary, slices: F.max(summary).over(_before(slices)),
         resume=lambda window, carry: F.greatest(greatest.over(_before(window)), carry),
     )
@@ -107,42 +112,37 @@ def greatest_earlier(value: ColumnOrName) -> Scan:
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls last.
 
-    Null is a key like any other. Rows that tie in the order come in no particular one.
+    Null is a key like any other. Rows that tie in the order come in no particular one. All steps on
+    the ordinary groups share one shuffle and one sort.
     """
 
-    _frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        *,
-        like: DataFrame | None = None,
-        hot: HotKeys | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
     ) -> "OrderedGroups":
-        """Arrange ``rows``, slicing the groups that are hot.
-
-        ``like`` is sampled in place of ``rows`` and spares computing them twice: any cheaper frame
-        with about the same keys and order values will do. Pass ``hot`` if it is known already.
-        """
-        like = rows if like is None else like
-        hot = hot or HotKeys.detect(like, keys)
-        if hot.found:
-            rows = _assign_slices(rows, _slice_boundaries(like, hot, order), hot, order)
-        return cls(rows, keys, order, sliced=hot.found)
+        """Arrange ``rows``. They are sampled for hot keys unless ``hot`` names those already."""
+        hot = hot or HotKeys.detect(rows, keys)
+        return cls(keys, order, *hot.split(rows), slices=hot.pieces)
 
     @property
     def rows(self) -> DataFrame:
-        return self._frame.drop("_slice", "_is_hot") if self.sliced else self._frame
+        return self.per_group(lambda rows: rows)
+
+    def per_group(self, step: Step) -> DataFrame:
+        """The result of a step that never mixes groups, such as an aggregate by the keys."""
+        if self.hot is None:
+            return step(self.ordinary)
+        return step(self.ordinary).unionByName(step(self.hot.drop(_SLICE, _PLACE)))
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+    def transform(self, step: Step) -> "OrderedGroups":
         """Apply a step that adds columns or removes rows, and keeps the existing columns."""
-        return replace(self, _frame=step(self._frame))
+        return self._with(step(self.ordinary), step)
 
     def where(self, condition: ColumnOrName) -> "OrderedGroups":
         return self.transform(lambda rows: rows.where(condition))
@@ -150,32 +150,67 @@ class OrderedGroups:
     def with_columns(self, **columns: Column) -> "OrderedGroups":
         return self.transform(lambda rows: rows.withColumns(columns))
 
+    def distinct(self) -> "OrderedGroups":
+        """Remove repeated rows before any scan. The keys and the order must cover all columns.
+
+        Copies are neighbours in an ordinary group. Those of a hot one merge before any shuffle.
+        """
+        is_first = F.rank().over(self._window) == F.row_number().over(self._window)
+        marked = self.ordinary.withColumn("_is_first", is_first)
+        return self._with(marked.where("_is_first").drop("_is_first"), lambda hot: hot.distinct())
+
+    def with_group_size(self, name: str) -> "OrderedGroups":
+        """Add the number of rows in each row's group."""
+        size = F.count("*")
+
+        def by_broadcast(hot: DataFrame) -> DataFrame:
+            hot = materialize(hot)
+            sizes = hot.groupBy(*self.keys).agg(size.alias(name))
+            return join_groups(hot, F.broadcast(sizes), self.keys, "inner")
+
+        sized = self.ordinary.withColumn(name, size.over(per_key(self.keys)))
+        return self._with(sized, by_broadcast)
+
     def scan(self, **scans: Scan) -> "OrderedGroups":
-        """Add one column per window function. Successive scans share one shuffle and one sort."""
-        sort_order = [F.asc_nulls_last(column) for column in self.order]
-        if not self.sliced:
-            group = per_key(self.keys).orderBy(*sort_order)
-            return self.with_columns(**{name: scan.over(group) for name, scan in scans.items()})
-
-        slice_key = ["_slice", *self.keys]
-        one_slice = per_key(slice_key).orderBy(*sort_order)
+        """Add one column per window function."""
+        window = self._window
+        scanned = self.ordinary.withColumns({name: s.over(window) for name, s in scans.items()})
+        return self._with(scanned, lambda hot: self._scan_slices(self._stored_slices(hot), scans))
+
+    @property
+    def _window(self) -> WindowSpec:
+        return per_key(self.keys).orderBy(*map(F.asc_nulls_last, self.order))
+
+    def _with(self, ordinary: DataFrame, hot_step: Step) -> "OrderedGroups":
+        hot = None if self.hot is None else hot_step(self.hot)
+        return replace(self, ordinary=ordinary, hot=hot)
+
+    def _stored_slices(self, hot: DataFrame) -> DataFrame:
+        """The rows are written with their slices, so a task that is run again sees the same."""
+        if _SLICE not in hot.columns:
+            in_order = [F.asc_nulls_last(column) for column in [*self.keys, *self.order]]
+            hot = (
+                hot.repartitionByRange(self.slices, *in_order)
+                .sortWithinPartitions(*in_order)
+                .withColumn(_SLICE, F.spark_partition_id())
+                .withColumn(_PLACE, F.monotonically_increasing_id())
+            )
+        return materialize(hot)
+
+    def _scan_slices(self, hot: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """The carries that are broadcast have a row per slice and hot key, and both are bounded."""
+        slice_key = [*self.keys, _SLICE]
         carried = {f"_carry_{name}": scan for name, scan in scans.items()}
-        rows = join_groups(self._frame, F.broadcast(self._carries(carried)), slice_key, "left")
-        rows = rows.withColumns(
-            {name: scan.resume(one_slice, F.col(f"_carry_{name}")) for name, scan in scans.items()}
-        )
-        return replace(self, _frame=rows.drop(*carried))
-
-    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """One row per slice of a hot group, so about ``MAX_PIECES`` rows at most."""
-        order = sort_key(self.order)
-        summaries = (
-            self._frame.where("_is_hot")
-            .groupBy(*self.keys, "_slice")
-            .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
+        all_slices = per_key(self.keys).orderBy(_SLICE)
+        one_slice = per_key(slice_key).orderBy(_PLACE)
+        carries = (
+            hot.groupBy(*slice_key)
+            .agg(*[scan.summary.alias(name) for name, scan in carried.items()])
+            .withColumns({name: scan.carry(name, all_slices) for name, scan in carried.items()})
         )
-        slices = per_key(self.keys).orderBy("_slice")
-        return summaries.withColumns({name: s.carry(name, slices) for name, s in scans.items()})
+        resumed = {name: s.resume(one_slice, F.col(f"_carry_{name}")) for name, s in scans.items()}
+        with_carries = join_groups(hot, F.broadcast(carries), slice_key, "inner")
+        return with_carries.withColumns(resumed).drop(*carried)
 
 
 def sort_key(order: Sequence[str]) -> Column:
@@ -184,36 +219,3 @@ def sort_key(order: Sequence[str]) -> Column:
     for column in order:
         fields += [F.isnull(column).alias(f"{column}_is_null"), column]
     return F.struct(*fields)
-
-
-def _slice_boundaries(like: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Per hot group, the sorted keys at which a new slice starts.
-
-    The sample has a fixed number of rows per piece, so its size does not grow with the data.
-    The boundaries are stored, so a task that is run again cuts at the same places.
-    """
-    every = min(SAMPLED_ROWS_PER_PIECE, hot.piece_rows)
-    sample = like.select(*hot.keys, *order).sample(every / hot.piece_rows, SAMPLE_SEED)
-    rank = F.row_number().over(per_key(hot.keys).orderBy("_sort_key"))
-    return materialize(
-        sample.withColumn("_sort_key", sort_key(order))
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") % every == 0)
-        .groupBy(*hot.keys)
-        .agg(F.sort_array(F.collect_set("_sort_key")).alias("_boundaries"))
-    )
-
-
-def _assign_slices(
-    rows: DataFrame, boundaries: DataFrame, hot: HotKeys, order: Sequence[str]
-) -> DataFrame:
-    """Number each row's slice by a binary search, unrolled so that it stays in generated code."""
-    rows = join_groups(rows, F.broadcast(boundaries), hot.keys, "left").withColumns(
-        {"_sort_key": sort_key(order), "_slice": F.lit(0), "_is_hot": F.isnotnull("_boundaries")}
-    )
-    for bit in reversed(range(hot.most_pieces.bit_length() + 1)):
-        stride = 1 << bit
-        boundary = F.get("_boundaries", F.col("_slice") + (stride - 1))
-        advance = F.when(boundary <= F.col("_sort_key"), stride).otherwise(0)
-        rows = rows.withColumn("_slice", F.col("_slice") + advance)
-    return rows.drop("_boundaries", "_sort_key")

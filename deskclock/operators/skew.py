@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskclock.operators.keys import finest_first, join_groups, per_key
+from deskclock.operators.keys import finest_first, join_groups
 from deskclock.storage.scratch import materialize
 
 # A key with fewer rows than this is never split, however small the table.
 MIN_PIECE_ROWS_SETTING = "spark.deskclock.skew.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 5_000
 
-# A dimension is broadcast while Spark's estimate of its size stays below this.
+# A table is broadcast while Spark's estimate of its size stays below this.
 MAX_BROADCAST_BYTES_SETTING = "spark.deskclock.broadcast.maxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 
@@ -27,15 +27,16 @@ SAMPLE_SEED = 17
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that hold more than ``piece_rows`` rows, as seen in a sample.
+    """The values of ``keys`` that hold more than a task's fair share of rows, as a sample shows.
 
     The sample decides only how work is spread. Results are the same whatever it finds.
     """
 
     keys: Sequence[str]
-    piece_rows: int
-    most_pieces: int
-    table: DataFrame | None
+    table: DataFrame | None = None
+    """Each hot key with the number of ``_pieces`` that it needs; None if there are none."""
+    pieces: int = 0
+    """The pieces of all hot keys together."""
 
     @classmethod
     def detect(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -46,58 +47,64 @@ class HotKeys:
         sample = rows.select(*keys).sample(fraction, SAMPLE_SEED)
         sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
         total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).collect()[0]
-        piece_rows = max(min_piece_rows, int((total or 0) / _piece_budget(spark)) + 1)
+        piece_rows = max(min_piece_rows, (total or 0) / _piece_budget(spark))
         if (largest or 0) <= piece_rows:
-            return cls(keys, piece_rows, most_pieces=1, table=None)
+            return cls(keys)
         pieces = F.ceil(F.col("_rows") / piece_rows).alias("_pieces")
         table = materialize(sizes.select(*keys, pieces).where("_pieces > 1"))
-        return cls(keys, piece_rows, most_pieces=int(largest / piece_rows) + 1, table=table)
+        return cls(keys, table, table.agg(F.sum("_pieces")).collect()[0][0] or 1)
 
     @property
     def found(self) -> bool:
         return self.table is not None
 
-    def distinct(self, rows: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
-        """Remove repeated rows.
-
-        Without hot keys this sorts each key's rows and keeps the first of equal neighbours. The
-        windows, groupings and joins that follow then need no shuffle of their own, nor a sort if
-        they use the same ``order``, which must cover all other columns. With hot keys the rows are
-        spread by all their columns, and copies are merged before the shuffle.
-        """
-        if self.found:
-            return rows.distinct()
-        others = [column for column in rows.columns if column not in self.keys]
-        in_order = per_key(self.keys).orderBy(*order or others)
-        is_first = F.rank().over(in_order) == F.row_number().over(in_order)
-        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-
-    def count_per_key(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of rows that share each row's key, which must not be null."""
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any. Needs no shuffle."""
         if not self.found:
-            return rows.withColumn(name, F.count("*").over(per_key(self.keys)))
-        counts = rows.groupBy(*self.keys).agg(F.count("*").alias(name))
-        return self.join(rows, counts, self.keys, "left")
+            return rows, None
+        hot = F.broadcast(self.table)
+        return tuple(join_groups(rows, hot, self.keys, how) for how in ("left_anti", "left_semi"))
 
     def join(self, facts: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         """An inner, left, semi or anti join on columns that include the keys.
 
         The facts of a hot key are salted into pieces, and ``other`` repeats its rows of that key
-        once per piece. The salt is a hash of the row, so a task that is run again agrees with its
-        first attempt; exact copies share a piece, and adaptive execution splits that one.
+        once per piece.
         """
         on = [*finest_first(self.keys), *(column for column in on if column not in self.keys)]
         if not self.found:
             return facts.join(other, on, how)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        facts = self._with_pieces(facts).withColumn("_salt", F.pmod(F.xxhash64("*"), pieces))
-        every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-        other = self._with_pieces(other).withColumn("_salt", every_salt)
-        joined = facts.drop("_pieces").join(other.drop("_pieces"), [*on, "_salt"], how)
-        return joined.drop("_salt")
+        facts, other = self._spread(facts, "_salt"), self._repeat(other, "_salt")
+        return facts.join(other, [*on, "_salt"], how).drop("_salt")
+
+    def left_join_many(self, facts: DataFrame, other: DataFrame, hot: "HotKeys") -> DataFrame:
+        """A left join on the keys to a table with many rows per key, whose ``hot`` keys are given.
+
+        A fact of such a key visits every piece of it. The key is known to have a match somewhere,
+        so a visit that finds none adds no row.
+        """
+        if not hot.found:
+            return self.join(facts, other, self.keys, "left")
+        other = hot._spread(other, "_piece").withColumn("_matched", F.lit(True))
+        joined = self.join(hot._repeat(facts, "_piece"), other, [*self.keys, "_piece"], "left")
+        return joined.where("_matched or _piece = 0").drop("_piece", "_matched")
+
+    def _spread(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Give each row of a hot key one of its pieces, numbered from 1, and all other rows 0.
+
+        The piece is a hash of the row, so a task that is run again agrees with its first attempt.
+        Exact copies share a piece, and adaptive execution splits that one.
+        """
+        piece = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_pieces") + 1)
+        sized = join_groups(rows, F.broadcast(self.table), self.keys, "left")
+        return sized.withColumn(salt, piece).drop("_pieces")
 
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        return join_groups(rows, F.broadcast(self.table), self.keys, "left")
+    def _repeat(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row once for every piece that :meth:`_spread` can give its key."""
+        last = F.zeroifnull("_pieces")
+        every_piece = F.explode(F.sequence(F.least(last, F.lit(1)), last))
+        sized = rows.join(F.broadcast(self.table), list(self.keys), "left")
+        return sized.withColumn(salt, every_piece).drop("_pieces")
 
 
 def join_skewed(
@@ -109,17 +116,16 @@ def join_skewed(
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a lookup table: by broadcast if it is small enough, else by a salted shuffle."""
-    limit = facts.sparkSession.conf.get(
-        MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)
-    )
-    if estimated_bytes(dimension) <= int(limit):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), "left")
     return join_skewed(facts, dimension, on, "left")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a frame's size, from the sizes of its files. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
+    """Whether the size that Spark works out from the files is within a share of the limit."""
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * share
 
 
 def _piece_budget(spark: SparkSession) -> int:

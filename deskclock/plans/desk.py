@@ -1,7 +1,8 @@
 """The whole model as lazy DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,19 @@ from deskclock.operators.keys import union_all
 from deskclock.operators.ordered import OrderedGroups
 from deskclock.operators.skew import HotKeys
 from deskclock.schema import CONVERSATION_KEY, SERVICE_TIME_METRICS, column_names
-from deskclock.session import prefer_planner_settings
+from deskclock.session import prefer_planner_settings, run_together
 from deskclock.sources.tables import InputFolder
 from deskclock.storage.scratch import materialize
 
-
-def hot_conversations(events: DataFrame, conversations: DataFrame) -> HotKeys:
-    """The conversations with too many events and snapshots for one task."""
-    keys = events.select(*CONVERSATION_KEY).union(conversations.select(*CONVERSATION_KEY))
-    return HotKeys.detect(keys, CONVERSATION_KEY)
+_SNAPSHOT_ORDER = [name for name in staging.CONVERSATIONS.columns if name not in CONVERSATION_KEY]
 
 
 class EventLog:
     """The relations that need only the events and the agents.
 
-    Every relation is built on first use, and only the tables that it needs are opened. The one
-    job that runs before an action is a sample of the key columns that looks for hot conversations.
+    Every relation is built on first use, and only the tables that it needs are opened. Before any
+    action, a sample of the key columns looks for hot conversations; only if it finds some are their
+    rows set apart and stored.
     """
 
     def __init__(self, raw: Mapping[str, DataFrame] | InputFolder, **known: DataFrame):
@@ -38,7 +36,7 @@ class EventLog:
         vars(self).update(known)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str):
+    def open(cls, spark: SparkSession, data_dir: str) -> Self:
         """The model over the exports in a folder."""
         prefer_planner_settings(spark)
         return cls(InputFolder(spark, data_dir))
@@ -46,12 +44,17 @@ class EventLog:
     def _cleaned(self, export: staging.Export) -> DataFrame:
         return export.clean(self.raw[export.table])
 
+    def _without_repeats(self, groups: OrderedGroups) -> OrderedGroups:
+        return groups.distinct()
+
     @cached_property
     def cleaned_events(self) -> DataFrame:
+        """The events typed and cleaned, repeats included."""
         return self._cleaned(staging.EVENTS)
 
     @cached_property
-    def hot(self) -> HotKeys:
+    def hot_events(self) -> HotKeys:
+        """The conversations with too many events for one task."""
         return HotKeys.detect(self.cleaned_events, CONVERSATION_KEY)
 
     @cached_property
@@ -64,22 +67,28 @@ class EventLog:
 
     @cached_property
     def agents(self) -> DataFrame:
+        """One row per user."""
         return journey.agents_by_user(self.agent_records)
 
+    def events_ordered_by(self, order: Sequence[str]) -> OrderedGroups:
+        """Each conversation's staged events in an order that covers all their other columns."""
+        groups = OrderedGroups.of(self.cleaned_events, CONVERSATION_KEY, order, self.hot_events)
+        return self._without_repeats(groups)
+
     @cached_property
     def events(self) -> DataFrame:
-        order = [F.asc_nulls_last(column) for column in journey.EVENT_ORDER]
-        return self.hot.distinct(self.cleaned_events, order)
+        """The staged events, partitioned by conversation."""
+        return self.events_ordered_by(journey.EVENT_ORDER).rows
+
+    @cached_property
+    def distinct_events(self) -> DataFrame:
+        """The rows of :attr:`events`, for jobs that do not follow conversations."""
+        return self.cleaned_events.distinct()
 
     @cached_property
     def linked_events(self) -> OrderedGroups:
         return journey.link_events(self.events_ordered_by(journey.EVENT_ORDER))
 
-    def events_ordered_by(self, order: list[str]) -> OrderedGroups:
-        return OrderedGroups.of(
-            self.events, CONVERSATION_KEY, order, like=self.cleaned_events, hot=self.hot
-        )
-
     @cached_property
     def timeline(self) -> DataFrame:
         return journey.timeline(self.linked_events.rows)
@@ -96,36 +105,48 @@ class EventLog:
 
     @cached_property
     def first_human_assignment(self) -> DataFrame:
-        return escalation.first_human_assignment(self.steps.rows)
+        return self.steps.per_group(escalation.first_human_assignment)
 
 
 class Desk(EventLog):
-    """All relations. Without hot conversations, events and snapshots are shuffled once each."""
-
-    @classmethod
-    def of_staged(
-        cls, dimensions: Mapping[str, DataFrame], conversations: DataFrame, events: DataFrame
-    ) -> "Desk":
-        """The model over raw accounts and agents, and conversations and events already staged."""
-        return cls(
-            dimensions,
-            cleaned_conversations=conversations,
-            conversations=conversations,
-            cleaned_events=events,
-            events=events,
+    """All relations. The events and snapshots of ordinary conversations are shuffled once each."""
+
+    def restricted_to(self, keys: Column) -> Self:
+        """The model of only those conversations whose key meets a condition."""
+        return type(self)(
+            self.raw,
+            cleaned_conversations=self.cleaned_conversations.where(keys),
+            cleaned_events=self.cleaned_events.where(keys),
         )
 
+    def with_stored_facts(self) -> Self:
+        """Compute metrics and escalations now, once, for a job that reads them several times."""
+        facts = materialize(self.facts)
+        metrics = facts.select(*column_names(SERVICE_TIME_METRICS))
+        known = {name: value for name, value in vars(self).items() if name != "escalations"}
+        return type(self)(**known | {"facts": facts, "metrics": metrics})
+
     @cached_property
     def cleaned_conversations(self) -> DataFrame:
+        """The snapshots typed and cleaned, repeats included."""
         return self._cleaned(staging.CONVERSATIONS)
 
     @cached_property
-    def hot(self) -> HotKeys:
-        return hot_conversations(self.cleaned_events, self.cleaned_conversations)
+    def hot_snapshots(self) -> HotKeys:
+        """The conversations with too many snapshots for one task."""
+        return HotKeys.detect(self.cleaned_conversations, CONVERSATION_KEY)
+
+    @cached_property
+    def snapshots(self) -> OrderedGroups:
+        """Each conversation's staged snapshots."""
+        cleaned, hot = self.cleaned_conversations, self.hot_snapshots
+        groups = OrderedGroups.of(cleaned, CONVERSATION_KEY, _SNAPSHOT_ORDER, hot)
+        return self._without_repeats(groups)
 
     @cached_property
     def conversations(self) -> DataFrame:
-        return self.hot.distinct(self.cleaned_conversations)
+        """The staged snapshots, partitioned by conversation."""
+        return self.snapshots.rows
 
     @cached_property
     def distinct_conversations(self) -> DataFrame:
@@ -134,23 +155,23 @@ class Desk(EventLog):
 
     @cached_property
     def latest_snapshots(self) -> DataFrame:
+        """One snapshot per conversation."""
         return staging.latest_snapshots(self.cleaned_conversations)
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return journey.intervals(self.steps.rows, self.conversations, self.accounts, self.hot)
+        steps, snapshots, accounts = self._sources
+        return journey.intervals(
+            steps.rows, snapshots.rows, accounts, self.hot_events, self.hot_snapshots
+        )
 
     @cached_property
     def event_summary(self) -> DataFrame:
-        return journey.event_summary_from_steps(
-            self.steps.rows, self.conversations, self.accounts, self.hot
-        )
+        return journey.event_summary_from_steps(*self._sources)
 
     @cached_property
     def journeys(self) -> DataFrame:
-        return journey.journey_summary_from_steps(
-            self.conversations, self.accounts, self.steps.rows, self.hot
-        )
+        return journey.journey_summary_from_steps(*self._sources, self.hot_snapshots)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -159,10 +180,11 @@ class Desk(EventLog):
     @cached_property
     def facts(self) -> DataFrame:
         """The metrics together with each conversation's first human assignment."""
+        steps, snapshots, accounts = self._sources
+        steps = escalation.count_human_steps(steps)
         assignment = escalation.first_assignment_aggregates()
-        steps = escalation.count_human_steps(self.steps).rows
         journeys = journey.journey_summary_from_steps(
-            self.conversations, self.accounts, steps, self.hot, **assignment
+            steps, snapshots, accounts, self.hot_snapshots, **assignment
         )
         return service.service_time_metrics(journeys, *assignment)
 
@@ -170,21 +192,42 @@ class Desk(EventLog):
     def escalations(self) -> DataFrame:
         return escalation.escalation_metrics_from_facts(self.facts, self.agents)
 
-    def checks(self, raw_conversation_rows: Column, raw_event_rows: Column) -> DataFrame:
-        """The checks of all four layers, given how many raw rows were staged."""
+    def staging_checks(self, raw_conversation_rows: Column, raw_event_rows: Column) -> DataFrame:
+        """The checks of the staged tables, given how many raw rows went into them."""
         staged = self.accounts, self.agent_records, self.conversations, self.events
+        return checks.staging_checks(*staged, raw_conversation_rows, raw_event_rows)
+
+    def journey_checks(self) -> DataFrame:
+        return checks.journey_checks(self.timeline, self.intervals, self.metrics)
+
+    def all_checks(self, raw_conversation_rows: Column, raw_event_rows: Column) -> DataFrame:
+        """The checks of all four layers."""
         return union_all(
             [
-                checks.staging_checks(*staged, raw_conversation_rows, raw_event_rows),
-                checks.journey_checks(self.timeline, self.intervals, self.metrics),
+                self.staging_checks(raw_conversation_rows, raw_event_rows),
+                self.journey_checks(),
                 checks.service_metrics_checks(self.metrics),
                 checks.escalation_checks(self.escalations),
             ]
         )
 
-    def with_stored_facts(self) -> "Desk":
-        """Compute metrics and escalations now, once, for a job that reads them several times."""
-        facts = materialize(self.facts)
-        metrics = facts.select(*column_names(SERVICE_TIME_METRICS))
-        known = {name: value for name, value in vars(self).items() if name != "escalations"}
-        return Desk(**known | {"facts": facts, "metrics": metrics})
+    @cached_property
+    def _sources(self) -> tuple[OrderedGroups, OrderedGroups, DataFrame]:
+        """Steps, snapshots and accounts. The two large tables are sampled side by side."""
+        accounts = self.accounts
+        sides = run_together(accounts.sparkSession, [lambda: self.steps, lambda: self.snapshots])
+        return *sides, accounts
+
+
+class StagedDesk(Desk):
+    """The model over conversations and events that are already cleaned and free of repeats."""
+
+    @classmethod
+    def of(
+        cls, dimensions: Mapping[str, DataFrame], conversations: DataFrame, events: DataFrame
+    ) -> Self:
+        """``dimensions`` gives the raw accounts and agents."""
+        return cls(dimensions, cleaned_conversations=conversations, cleaned_events=events)
+
+    def _without_repeats(self, groups: OrderedGroups) -> OrderedGroups:
+        return groups

@@ -4,22 +4,22 @@ A layer ends by storing its quality checks and registering them as a view of the
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deskclock.errors import LayerFailedError
 from deskclock.marts import checks, escalation, journey, reports, service, staging
 from deskclock.marts.measures import summarise
-from deskclock.operators.keys import union_all
-from deskclock.operators.ordered import OrderedGroups
+from deskclock.operators.keys import union_labelled
 from deskclock.operators.skew import HotKeys
-from deskclock.plans.desk import hot_conversations
+from deskclock.plans.desk import StagedDesk
 from deskclock.schema import CONVERSATION_KEY
-from deskclock.session import run_together
+from deskclock.session import local_table, run_together
 from deskclock.sources import csv_export
 from deskclock.sources.ingest import RAW_LAYER
 from deskclock.sources.tables import InputFolder
@@ -45,13 +45,19 @@ ESCALATION_ROLLUPS = {
     "human_escalation_by_team": escalation.by_team,
 }
 REPORT_FOLDER = "report_files"
+UNFINISHED = "unfinished"
 
 
 def load_raw(warehouse: Warehouse, inputs: InputFolder) -> None:
-    """Store the four exports unfiltered, once all of them are known to have their columns."""
+    """Store the four exports unfiltered, once all of them are known to have their columns.
+
+    The derived layers count as outdated from then on, so no resumed run can build on an old one.
+    """
     for export in staging.EXPORTS:
         export.require_columns(inputs[export.table])
     with warehouse.building(RAW_LAYER) as layer:
+        for derived in LAYERS:
+            warehouse.mark_outdated(derived.name)
         layer.write_all({export.table: inputs[export.table] for export in staging.EXPORTS})
 
 
@@ -66,34 +72,34 @@ def build_staging(warehouse: Warehouse, raw: InputFolder | None = None) -> DataF
             raw_conversation_rows=checks.row_total(raw[staging.CONVERSATIONS.table]),
             raw_event_rows=checks.row_total(raw[staging.EVENTS.table]),
         )
-        return _publish_checks(layer, "data_quality_checks", counts)
+        return _finish(layer, "data_quality_checks", counts)
 
 
 def build_journey(warehouse: Warehouse) -> DataFrame:
     """Rebuild the journeys from the staging layer, and return the checks."""
     staged = warehouse.layer("staging")
     accounts, agents, conversations, events = (staged[name] for name in STAGED_FROM)
-    hot = hot_conversations(events, conversations)
-    ordered = OrderedGroups.of(events, CONVERSATION_KEY, journey.EVENT_ORDER, hot=hot)
+    desk = StagedDesk(
+        raw={},
+        accounts=accounts,
+        agent_records=agents,
+        cleaned_conversations=conversations,
+        cleaned_events=events,
+    )
     with warehouse.building("journey") as layer:
-        layer.write_all(
+        _, timeline, intervals = layer.write_all(
             {
-                "dim_agents_by_user": journey.agents_by_user(agents),
-                "conversation_event_timeline": journey.timeline(journey.link_events(ordered).rows),
+                "dim_agents_by_user": desk.agents,
+                "conversation_event_timeline": desk.timeline,
+                "conversation_journey_intervals": desk.intervals,
             }
         )
-        timeline = layer["conversation_event_timeline"]
-        steps = journey.classify_steps(timeline, layer["dim_agents_by_user"])
-        intervals = layer.write(
-            "conversation_journey_intervals", journey.intervals(steps, conversations, accounts, hot)
-        )
-        summary = layer.write("conversation_journey_event_summary", journey.event_summary(intervals))
-        journeys = layer.write(
-            "conversation_journey_summary",
-            journey.journey_summary(conversations, accounts, summary, hot),
-        )
+        summary = journey.event_summary(intervals)
+        summary = layer.write("conversation_journey_event_summary", summary)
+        journeys = journey.journey_summary(conversations, accounts, summary, desk.hot_snapshots)
+        journeys = layer.write("conversation_journey_summary", journeys)
         counts = checks.journey_checks(timeline, intervals, journeys)
-        return _publish_checks(layer, "journey_quality_checks", counts)
+        return _finish(layer, "journey_quality_checks", counts)
 
 
 def build_service_metrics(warehouse: Warehouse) -> DataFrame:
@@ -101,24 +107,23 @@ def build_service_metrics(warehouse: Warehouse) -> DataFrame:
     journeys = warehouse.layer("journey")["conversation_journey_summary"]
     with warehouse.building("service_metrics") as layer:
         metrics = layer.write("service_time_metrics", service.service_time_metrics(journeys))
-        write_rollups(layer, metrics, SERVICE_ROLLUPS)
+        rollups = {name: rollup(metrics) for name, rollup in SERVICE_ROLLUPS.items()}
         counts = checks.service_metrics_checks(metrics)
-        return _publish_checks(layer, "service_metrics_quality_checks", counts)
+        return _finish(layer, "service_metrics_quality_checks", counts, **rollups)
 
 
 def build_escalation(warehouse: Warehouse) -> DataFrame:
     """Store the escalations from the journey and service-metrics layers, and return the checks."""
     intervals = warehouse.layer("journey")["conversation_journey_intervals"]
     metrics = warehouse.layer("service_metrics")["service_time_metrics"]
+    hot = HotKeys.detect(metrics, CONVERSATION_KEY)
     with warehouse.building("escalation") as layer:
         firsts = layer.write("first_human_assignment", escalation.first_human_assignment(intervals))
-        escalations = layer.write(
-            "human_escalation_metrics",
-            escalation.escalation_metrics(metrics, firsts, HotKeys.detect(metrics, CONVERSATION_KEY)),
-        )
-        write_rollups(layer, escalations, ESCALATION_ROLLUPS)
+        escalations = escalation.escalation_metrics(metrics, firsts, hot)
+        escalations = layer.write("human_escalation_metrics", escalations)
+        rollups = {name: rollup(escalations) for name, rollup in ESCALATION_ROLLUPS.items()}
         counts = checks.escalation_checks(escalations)
-        return _publish_checks(layer, "human_escalation_quality_checks", counts)
+        return _finish(layer, "human_escalation_quality_checks", counts, **rollups)
 
 
 def publish_report(
@@ -150,39 +155,32 @@ def publish_report(
         run_together(
             spark, [partial(csv_export.write_report, ordered[name], paths[name]) for name in paths]
         )
-    return union_all(
-        [
-            csv_export.read_report_records(spark, path).select(F.lit(name).alias("report_name"), "*")
-            for name, path in paths.items()
-        ]
-    )
-
-
-def write_rollups(
-    layer: StoredLayer, rows: DataFrame, rollups: Mapping[str, Callable[[DataFrame], DataFrame]]
-) -> None:
-    layer.write_all({name: rollup(rows) for name, rollup in rollups.items()})
+    records = {name: csv_export.read_report_records(spark, path) for name, path in paths.items()}
+    return union_labelled("report_name", records)
 
 
 def resolution_level_summary(warehouse: Warehouse) -> DataFrame:
     """The stored level rollup at full precision, ascending by level."""
-    return service.in_level_order(
-        warehouse.layer("service_metrics")["service_time_by_resolution_level"]
-    )
+    levels = warehouse.layer("service_metrics")["service_time_by_resolution_level"]
+    return service.in_level_order(levels)
 
 
 def account_summary(warehouse: Warehouse) -> DataFrame:
     """The columns of the account ranking from the stored rollup, ascending by account name."""
-    return reports.ACCOUNT_SUMMARY.table(warehouse.layer("service_metrics")["service_time_by_account"])
+    accounts = warehouse.layer("service_metrics")["service_time_by_account"]
+    return reports.ACCOUNT_SUMMARY.table(accounts)
 
 
 def agent_escalation_summary(warehouse: Warehouse) -> DataFrame:
     """The stored agent rollup, longest mean wait first."""
-    return reports.HUMAN_WAIT_BY_AGENT.table(warehouse.layer("escalation")["human_escalation_by_agent"])
+    agents = warehouse.layer("escalation")["human_escalation_by_agent"]
+    return reports.HUMAN_WAIT_BY_AGENT.table(agents)
 
 
 @dataclass(frozen=True)
 class Layer:
+    """A derived layer: how it is built, and the relations that it then holds."""
+
     name: str
     build: Callable[[Warehouse], DataFrame]
     relations: Sequence[str]
@@ -233,17 +231,26 @@ LAYERS = [
 
 
 def full_refresh(warehouse: Warehouse, inputs: InputFolder, resume_from: str = RAW_LAYER) -> None:
-    """Build the layers in order, from ``resume_from`` on. The first one to fail ends the run."""
-    steps = {RAW_LAYER: partial(load_raw, inputs=inputs)} | {x.name: x.build for x in LAYERS}
-    names = list(steps)
-    if resume_from not in names:
-        raise ValueError(f"unknown layer '{resume_from}'; choose one of {', '.join(names)}")
-    for name in names[names.index(resume_from) :]:
-        logger.info("building layer %s in %s", name, warehouse.root)
+    """Build the layers in order. The first one to fail ends the run.
+
+    ``resume_from`` is the first layer to build, or :data:`UNFINISHED` to go on where the last run
+    stopped.
+    """
+    steps = {RAW_LAYER: partial(load_raw, inputs=inputs)}
+    steps |= {layer.name: layer.build for layer in LAYERS}
+    if resume_from == UNFINISHED:
+        pending = dropwhile(warehouse.is_complete, steps)
+    elif resume_from in steps:
+        pending = dropwhile(lambda name: name != resume_from, steps)
+    else:
+        raise ValueError(f"unknown layer '{resume_from}'; choose one of {', '.join(steps)}")
+    for name in pending:
+        started = time.monotonic()
         try:
             steps[name](warehouse)
         except Exception as cause:
             raise LayerFailedError(name) from cause
+        logger.info("built %s in %s in %.1f s", name, warehouse.root, time.monotonic() - started)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -253,12 +260,12 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         return layer, relation, warehouse.layer(layer)[relation].count()
 
     jobs = [partial(count, layer.name, name) for layer in LAYERS for name in layer.relations]
-    return warehouse.spark.createDataFrame(
-        run_together(warehouse.spark, jobs), "layer string, relation_name string, row_count bigint"
-    )
+    layout = "layer string, relation_name string, row_count bigint"
+    return local_table(warehouse.spark, run_together(warehouse.spark, jobs), layout)
 
 
-def _publish_checks(layer: StoredLayer, name: str, counts: DataFrame) -> DataFrame:
-    stored = layer.write(name, counts)
+def _finish(layer: StoredLayer, name: str, counts: DataFrame, **rollups: DataFrame) -> DataFrame:
+    """Store a layer's checks beside its last tables, and register them as a view."""
+    stored, *_ = layer.write_all({name: counts, **rollups})
     stored.createOrReplaceTempView(name)
-    return stored.orderBy(*checks.CHECK_KEY)
+    return checks.in_order(stored)

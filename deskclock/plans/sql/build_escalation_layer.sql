@@ -1,10 +1 @@
-SELECT 'human_escalation_metrics' AS dataset, check_name, check_value
-FROM (
-    SELECT
-        count(*) AS "rows",
-        count(*) - count(first_human_reply_created_at_utc) AS missing_first_human_reply,
-        count(nullif(COLUMNS('^(human_wait.*)_minutes$') < 0, false)) AS "negative_\1",
-        count(nullif(has_human_reply_before_assignment, false)) AS reply_before_assignment,
-        count(nullif(has_data_quality_issue, false)) AS conversations_with_quality_issue
-    FROM human_escalation_metrics
-) UNPIVOT (check_value FOR check_name IN (COLUMNS(*)))
+SELECT * FROM human_escalation_quality_checks

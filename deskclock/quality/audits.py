@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from deskclock.functions.times import DAY, HOUR, MINUTE, WEEK, seconds_between
 from deskclock.marts import staging
-from deskclock.marts.journey import EVENT_ORDER
-from deskclock.operators.keys import join_groups, union_all
+from deskclock.marts.journey import EVENT_ORDER, seconds_in
+from deskclock.operators.keys import finest_first, join_groups, union_all
 from deskclock.operators.ordered import OrderedGroups, greatest_earlier, last_earlier, sort_key
+from deskclock.operators.skew import join_dimension
 from deskclock.schema import (
     ACCOUNT_KEY,
+    ACTIVE_STATES,
     AGENT_KEY,
     ASSIGNED,
+    CONVERSATION_INBOX_KEY,
     CONVERSATION_KEY,
     CREATED,
     EVENT_KEY,
@@ -36,7 +39,7 @@ DELAY_BANDS = {
     "under_1_day": DAY,
     "under_7_days": WEEK,
 }
-WRITE_ORDER = ["updated_at_utc", "created_at_utc", "event_id"]
+WRITE_ORDER = ["updated_at_utc", *(name for name in EVENT_ORDER if name != "updated_at_utc")]
 
 
 def conflicting_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -114,6 +117,45 @@ def reconcile_snapshots(latest_snapshots: DataFrame, events: DataFrame) -> DataF
     )
 
 
+def reconcile_minutes(
+    steps: OrderedGroups, conversations: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Per account, the bridge from the active minutes in the event log to those in the metrics.
+
+    The metrics lose the time of events without a snapshot or outside their snapshot's inbox, and
+    count time again for each conflicting version of a snapshot or account.
+    """
+
+    def logged(rows: DataFrame) -> DataFrame:
+        active = F.sum(seconds_in(*ACTIVE_STATES)).cast("double")
+        return rows.groupBy(*CONVERSATION_INBOX_KEY).agg(active.alias("seconds"))
+
+    def versions(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.count("*").alias(name))
+
+    def minutes(times: Column) -> Column:
+        return F.sum(F.col("seconds") * times.cast("double")) / MINUTE
+
+    key = finest_first(CONVERSATION_KEY)
+    inbox_key = [*key, "inbox_id"]
+    matched = (
+        steps.per_group(logged)
+        .join(versions(conversations, key, "snapshots"), key, "left")
+        .join(versions(conversations, inbox_key, "in_inbox"), inbox_key, "left")
+    )
+    matched = join_dimension(matched, versions(accounts, ACCOUNT_KEY, "accounts"), ACCOUNT_KEY)
+    # Each metrics row of the inbox holds the time once per version of the snapshot and account.
+    names = F.coalesce("accounts", F.lit(1.0))
+    copies = F.zeroifnull((F.col("in_inbox") * names) * (F.col("snapshots") * names))
+    return matched.groupBy(*ACCOUNT_KEY).agg(
+        minutes(F.lit(1)).alias("logged_minutes"),
+        minutes(F.isnull("snapshots")).alias("minutes_without_snapshot"),
+        minutes(F.isnotnull("snapshots") & F.isnull("in_inbox")).alias("minutes_in_other_inbox"),
+        minutes(F.greatest(copies - 1, F.lit(0))).alias("minutes_counted_again"),
+        minutes(copies).alias("reported_minutes"),
+    )
+
+
 def lateness_profile(as_written: OrderedGroups) -> DataFrame:
     """Per instance and band of delay: the events, and how many were overtaken by a later one.
 

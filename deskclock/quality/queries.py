@@ -58,3 +58,16 @@ def publish_checked_marts(
     """Publish both per-conversation marts, holding back accounts that fail the quality gate."""
     desk = Desk.open(spark, data_dir).with_stored_facts()
     return publishing.publish_checked(TableStore.at(spark, output), desk.metrics, desk.escalations)
+
+
+def service_minutes_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each account's reported minutes differ from those in the event log, by cause."""
+    desk = Desk.open(spark, data_dir)
+    return audits.reconcile_minutes(desk.steps, desk.conversations, desk.accounts)
+
+
+def feed_outages(
+    spark: SparkSession, data_dir: str, min_missed_events: int = alerts.MIN_MISSED_EVENTS
+) -> DataFrame:
+    """The stretches in which an account's events stopped although they were due."""
+    return alerts.feed_outages(EventLog.open(spark, data_dir).distinct_events, min_missed_events)

@@ -4,19 +4,26 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# These only make plans cheaper; no result depends on them.
+# These only make plans cheaper; no job relies on them.
 PLANNER_SETTINGS = {
     # Rows partitioned by conversation join on (conversation, inbox) without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Equal stages of successive batches share one generated class, which is then compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Lower-case with the JVM's tables. Loading ICU's stalls every new executor for seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 SESSION_SETTINGS = {
@@ -24,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One batch of an incremental job generates more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,6 +55,13 @@ def prefer_planner_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], layout: str) -> DataFrame:
+    """A few rows, such as a file listing, as a frame of known size that needs no Python task."""
+    schema = to_arrow_schema(StructType.fromDDL(layout))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that one job's tail leaves no executors idle.
 

@@ -6,6 +6,7 @@ fragment says how it changes the quoting or nesting; running totals over the fil
 fragments start a record.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from deskclock.operators.keys import union_all
 from deskclock.operators.ordered import OrderedGroups, last_earlier, position, running_sum
 from deskclock.operators.skew import join_dimension
+from deskclock.session import local_table
 from deskclock.sources import records
 from deskclock.sources.landing import FORMATS, Landing
 from deskclock.storage.files import FileSystem, escape_glob, join
@@ -35,28 +37,36 @@ def extension(path: str) -> str:
     return suffix.lower() if dot else ""
 
 
-def supported_files(spark: SparkSession, folder: str) -> list[str]:
-    """The supported files in a folder and its subfolders, relative to it and in code-point order.
+def supported_files(spark: SparkSession, folder: str, below: str = "") -> dict[str, list[str]]:
+    """The pieces of each supported file in a folder and its subfolders, all relative to it.
 
-    As everywhere in Spark, names that start with an underscore or a dot are not data.
+    A file is its own only piece. A folder that is named like a supported file, as Spark writes
+    them, is one file in many pieces. As everywhere in Spark, names that start with an underscore or
+    a dot are not data. With ``below``, only that entry of the folder is looked at.
     """
-    return sorted(
-        path
-        for path in FileSystem(spark, folder).walk(folder)
-        if extension(path) in FORMATS and not path.rpartition("/")[2].startswith(("_", "."))
-    )
+    files = defaultdict(list)
+    for path in sorted(FileSystem(spark, folder).walk(folder, below)):
+        names = path.split("/")
+        depth = next((i for i, name in enumerate(names) if extension(name) in FORMATS), None)
+        if depth is not None and not any(name.startswith(("_", ".")) for name in names[depth:]):
+            files["/".join(names[: depth + 1])].append(path)
+    return dict(files)
 
 
-def read_folder(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> Landing:
-    """The folder's supported files, or those named, as a :class:`Landing`. Blank lines are skipped."""
+def read_folder(spark: SparkSession, folder: str, below: str = "") -> Landing:
+    """The :func:`supported_files` as a :class:`Landing`. Blank lines are skipped."""
     folder = str(folder)
-    paths = supported_files(spark, folder) if paths is None else paths
     file_system = FileSystem(spark, folder)
-    listed = [(i, path, file_system.uri_path(join(folder, path))) for i, path in enumerate(paths)]
-    files = materialize(spark.createDataFrame(listed, "file_id long, file_path string, uri string"))
+    listed = [
+        (path, join(folder, piece))
+        for path, pieces in supported_files(spark, folder, below).items()
+        for piece in pieces
+    ]
+    entries = [(i, path, file_system.uri_path(piece)) for i, (path, piece) in enumerate(listed)]
+    files = local_table(spark, entries, "file_id bigint, file_path string, uri string")
 
     def fragments(separator: str, *extensions: str) -> DataFrame | None:
-        chosen = [join(folder, path) for path in paths if extension(path) in extensions]
+        chosen = [piece for path, piece in listed if extension(path) in extensions]
         return _fragments(spark, chosen, separator, files) if chosen else None
 
     bodies = [files.select("file_id", F.lit("").alias("body")).limit(0)]
@@ -70,8 +80,9 @@ def read_folder(spark: SparkSession, folder: str, paths: Sequence[str] | None =
     if pieces := fragments("}", "json"):
         bodies.append(_json_values(materialize(pieces)))
     found = union_all(bodies).where(F.col("body").rlike(r"[^ \r\n]"))
-    numbered = materialize(found.withColumn("record_id", F.monotonically_increasing_id()))
-    return Landing(materialize(files.drop("uri").join(headers, "file_id", "left")), numbered)
+    described = files.join(headers, "file_id", "left").select("file_id", "file_path", "header_line")
+    numbered = found.withColumn("record_id", F.monotonically_increasing_id())
+    return Landing(materialize(described), numbered)
 
 
 def _fragments(
@@ -96,35 +107,53 @@ def _without_line_end(text: Column | str) -> Column:
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    first = _without_line_end(F.min_by("text", "read_order"))
-    return lines.where("split_start = 0").groupBy("file_id").agg(first.alias("header_line"))
+    header = _without_line_end(F.min_by("text", "read_order"))
+    return (
+        lines.where("split_start = 0")
+        .groupBy("file_id")
+        .agg(header.alias("header_line"), F.min("read_order").alias("header_order"))
+        .withColumn("delimiter", records.detect_delimiter(F.col("header_line")))
+    )
+
+
+def _ends_inside_quotes(text: Column) -> Column:
+    matches = records.matches_per_delimiter(text, F.col("delimiter"), _ENDS_INSIDE_QUOTES)
+    return text.contains('"') & matches
 
 
 def _csv_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """A line leaves the quoting as it was, flips it, or sets it whatever it was before."""
-    delimiters = headers.select(
-        "file_id", records.detect_delimiter(F.col("header_line")).alias("delimiter")
+    """Where no line of a file leaves a quote open, its lines are its records, without a shuffle."""
+    lines = join_dimension(lines, headers.drop("header_line"), ["file_id"])
+    lines = lines.where(F.col("read_order") != F.col("header_order"))
+    broken = materialize(
+        lines.where(_ends_inside_quotes(F.col("text")))
+        .select("file_id", F.lit(True).alias("has_breaks"))
+        .distinct()
     )
+    lines = join_dimension(lines, broken, ["file_id"])
+    bodies = lines.where(F.isnull("has_breaks")).select("file_id", F.col("text").alias("body"))
+    if not broken.isEmpty():
+        bodies = bodies.union(_join_quoted_lines(lines.where("has_breaks")))
+    return bodies.withColumn("body", _without_line_end("body"))
 
-    def ends_inside(text: Column) -> Column:
-        return records.matches_per_delimiter(text, F.col("delimiter"), _ENDS_INSIDE_QUOTES)
 
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """A line leaves the quoting as it was, flips it, or sets it whatever it was before."""
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     flip, flips = F.col("flip"), F.col("flips")
     set_to = F.when(from_outside == from_inside, from_outside.cast("int") + flips)
-    lines = (
-        _in_file_order(join_dimension(lines, delimiters, ["file_id"]))
+    ordered = (
+        _in_file_order(lines)
         .with_columns(
-            from_outside=ends_inside(F.col("text")),
-            from_inside=ends_inside(F.concat(F.lit('"'), "text")),
+            from_outside=_ends_inside_quotes(F.col("text")),
+            from_inside=_ends_inside_quotes(F.concat(F.lit('"'), "text")),
         )
         .with_columns(flip=(from_outside & ~from_inside).cast("int"))
-        .scan(flips=running_sum("flip"))
+        .scan(flips=running_sum("flip"), fragment=position())
         .scan(last_set=last_earlier(set_to))
     )
     starts_outside = (F.coalesce("last_set", F.lit(0)) + flips - flip) % 2 == 0
-    joined = _join_fragments(lines, starts_outside, "\n").where("first_fragment > 1")
-    return joined.select("file_id", _without_line_end("body").alias("body"))
+    return _join_fragments(ordered, starts_outside, "\n")
 
 
 def _json_values(pieces: DataFrame) -> DataFrame:
@@ -139,7 +168,7 @@ def _json_values(pieces: DataFrame) -> DataFrame:
         _in_file_order(pieces)
         .with_columns(bare=F.regexp_replace("text", r"\\.", ""))
         .with_columns(quotes=F.regexp_count(bare, F.lit('"')))
-        .scan(quotes_so_far=running_sum(quotes))
+        .scan(quotes_so_far=running_sum(quotes), fragment=position())
         .with_columns(deeper=deeper)
         .scan(depth=running_sum("deeper"))
     )
@@ -155,15 +184,15 @@ def _json_values(pieces: DataFrame) -> DataFrame:
 
 
 def _join_fragments(fragments: OrderedGroups, starts_record: Column, separator: str) -> DataFrame:
+    """The ``file_id`` and ``body`` of each record, from fragments numbered in ``fragment``."""
     number = F.col("fragment")
     own_start = F.when(starts_record, number)
-    placed = (
-        fragments.scan(fragment=position())
-        .scan(earlier_start=last_earlier(own_start))
-        .rows.withColumn("first_fragment", F.coalesce(own_start, "earlier_start"))
-    )
-    overflow = F.floor((number - F.col("first_fragment")) / MAX_FRAGMENTS_PER_RECORD)
+    first = F.coalesce(own_start, "earlier_start")
+    overflow = F.floor((number - first) / MAX_FRAGMENTS_PER_RECORD)
     texts = F.sort_array(F.collect_list(F.struct("fragment", "text")))["text"]
-    return placed.groupBy("file_id", "first_fragment", overflow.alias("overflow")).agg(
-        F.array_join(texts, separator).alias("body")
+    return (
+        fragments.scan(earlier_start=last_earlier(own_start))
+        .rows.groupBy("file_id", first.alias("first_fragment"), overflow.alias("overflow"))
+        .agg(F.array_join(texts, separator).alias("body"))
+        .select("file_id", "body")
     )

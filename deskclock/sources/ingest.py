@@ -3,7 +3,6 @@
 import itertools
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskclock.functions.times import parse_time
-from deskclock.session import run_together
+from deskclock.session import local_table, run_together
 from deskclock.sources import framing
 from deskclock.sources.landing import PARQUET, Landing, infer_types, malformed_records
 from deskclock.sources.profile import sample_rows
@@ -43,9 +42,20 @@ class LoadedTable:
     rows: DataFrame
 
     def sample(self) -> DataFrame:
+        """A few arbitrary rows of the table."""
         return sample_rows(self.rows)
 
 
+@dataclass(frozen=True)
+class _File:
+    path: str
+    format: str
+    piece_ids: list[int]
+    types: dict[str, str]
+    row_count: int
+    malformed_count: int
+
+
 def ingest_folder(spark: SparkSession, folder: str, output: str) -> list[LoadedTable]:
     """Load the CSV, JSON and Parquet files below ``folder`` into the raw layer under ``output``.
 
@@ -64,45 +74,60 @@ def ingest(
     """
     spark = warehouse.spark
     by_file = scratch_path(spark, "parsed-records")
-    landing.parsed.write.partitionBy("file_id").parquet(by_file)
+    evidence = F.when(F.isnull("fields"), F.col("body"))
+    landing.parsed.withColumn("body", evidence).write.partitionBy("file_id").parquet(by_file)
     parsed = spark.read.schema(landing.parsed.schema).parquet(by_file)
-    tally = parsed.groupBy("file_id").agg(F.count("fields"), F.count_if(F.isnull("fields")))
-    files, counts, columns = run_together(
-        spark, [landing.catalog.collect, tally.collect, infer_types(landing.catalog, parsed).collect]
-    )
-    counts = {file_id: (good, malformed) for file_id, good, malformed in counts}
-    types = defaultdict(dict)
-    for column in sorted(columns):
-        types[column.file_path][column.column_name] = column.inferred_type
-    files.sort(key=lambda file: file.file_path)
-
     with warehouse.building(QUARANTINE_LAYER) as quarantine:
-        quarantine.write("malformed_records", malformed_records(parsed))
+        files, _ = run_together(
+            spark,
+            [
+                partial(_describe_files, landing.catalog, parsed),
+                partial(quarantine.write, "malformed_records", malformed_records(parsed)),
+            ],
+        )
     with warehouse.building(RAW_LAYER) as raw:
 
-        def load(file, table: str) -> LoadedTable:
+        def load(file: _File, table: str) -> LoadedTable:
             if file.format == PARQUET and parquet_folder is not None:
-                source = spark.read.parquet(escape_glob(join(parquet_folder, file.file_path)))
+                source = spark.read.parquet(escape_glob(join(parquet_folder, file.path)))
                 rows = raw.write(table, source)
-                names, (good, malformed) = rows.columns, (rows.count(), 0)
+                names, count = rows.columns, rows.count()
             else:
-                found = types[file.file_path]
-                names = {name: found[name] for name in file.header or found}
-                rows = raw.write(table, _typed(parsed.where(F.col("file_id") == file.file_id), names))
-                good, malformed = counts.get(file.file_id, (0, 0))
-            logger.info("%s -> %s: %d rows of %s", file.file_path, table, good, rows.dtypes)
-            return LoadedTable(file.file_path, table, good, malformed, sorted(names), rows)
-
-        tables = table_names(file.file_path for file in files)
+                own_records = parsed.where(F.col("file_id").isin(file.piece_ids))
+                rows = raw.write(table, _typed(own_records, file.types))
+                names, count = file.types, file.row_count
+            logger.info("%s -> %s: %d rows of %s", file.path, table, count, rows.dtypes)
+            return LoadedTable(file.path, table, count, file.malformed_count, sorted(names), rows)
+
+        tables = table_names(file.path for file in files)
         return run_together(spark, [partial(load, *pair) for pair in zip(files, tables)])
 
 
+def _describe_files(catalog: DataFrame, parsed: DataFrame) -> list[_File]:
+    """The files in code-point order of their paths, each with its columns in header order."""
+    listing = catalog.groupBy("file_path", "format").agg(
+        F.collect_list("file_id"), F.min_by("header", "file_id")
+    )
+    tally = parsed.groupBy("file_path").agg(F.count("fields"), F.count_if(F.isnull("fields")))
+    listed, tallied, columns = run_together(
+        catalog.sparkSession, [listing.collect, tally.collect, infer_types(catalog, parsed).collect]
+    )
+    counts = {path: (good, malformed) for path, good, malformed in tallied}
+    types = {path: dict.fromkeys(header or []) for path, _, _, header in listed}
+    for column in sorted(columns):
+        types[column.file_path][column.column_name] = column.inferred_type
+    return [
+        _File(path, file_format, piece_ids, types[path], *counts.get(path, (0, 0)))
+        for path, file_format, piece_ids, _ in sorted(listed)
+    ]
+
+
 def load_report(spark: SparkSession, loaded: Iterable[LoadedTable]) -> DataFrame:
     """One row per loaded file."""
     rows = [
         (t.file_path, t.table_name, t.row_count, t.malformed_count, t.column_names) for t in loaded
     ]
-    return spark.createDataFrame(rows, LOAD_REPORT)
+    return local_table(spark, rows, LOAD_REPORT)
 
 
 def table_names(paths: Iterable[str]) -> list[str]:

@@ -15,6 +15,7 @@ from deskclock.operators.keys import union_all
 from deskclock.operators.skew import join_dimension
 from deskclock.schema import STAGED_EVENTS, column_names
 from deskclock.sources import records
+from deskclock.storage.scratch import materialize
 
 CSV, JSON, PARQUET = "csv", "json", "parquet"
 # The supported file extensions, in any case, and the format of each.
@@ -35,7 +36,7 @@ class Landing:
     """Text files as two frames, so that the records of one large file spread over many tasks."""
 
     files: DataFrame
-    """``file_id``, ``file_path`` and, for a delimited file, ``header_line``."""
+    """``file_id``, ``file_path`` and any ``header_line``. The pieces of a file share its path."""
     records: DataFrame
     """``record_id``, ``file_id`` and ``body``: one CSV record or JSON value."""
 
@@ -85,12 +86,28 @@ class Landing:
             .select("record_id", "file_id", "file_path", "body", "fields", "nested")
         )
 
+    def field_names(self) -> list[str]:
+        """Every header name, in the order of the headers, then every other JSON key."""
+        names = self.catalog.select(F.posexplode("header").alias("place", "name"))
+        json_files = self.of_format(JSON)
+        if not json_files.files.isEmpty():
+            keys = json_files.parsed.select(F.explode(F.map_keys("fields")).alias("name"))
+            names = union_all([names, keys])
+        placed = names.groupBy("name").agg(F.min("place").alias("place"))
+        return [row.name for row in placed.orderBy(F.asc_nulls_last("place"), "name").collect()]
 
-def text_table(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The well-formed records with the named fields as text; a missing field is null."""
+
+def text_table(files: Landing, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The well-formed records with the named fields as text, and the :func:`malformed_records`.
+
+    A missing field is null. The records are split once, and both frames read the stored result.
+    """
     fields = F.col("fields")
     named = [fields[name].alias(name) for name in columns]
-    return parsed.where(fields.isNotNull()).select("file_path", *named)
+    misfit = F.when(fields.isNull(), F.struct("record_id", "file_path", "body")).alias("_misfit")
+    split = materialize(files.parsed.select("file_path", *named, misfit))
+    is_misfit = F.isnotnull("_misfit")
+    return split.where(~is_misfit).drop("_misfit"), split.where(is_misfit).select("_misfit.*")
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from deskclock.errors import RejectedRecordsError
 from deskclock.schema import RAW_CONVERSATIONS, RAW_EVENTS, STAGED_EVENTS, column_names
 from deskclock.sources.ingest import QUARANTINE_LAYER
-from deskclock.sources.landing import (
-    CSV,
-    JSON,
-    Landing,
-    malformed_records,
-    text_table,
-    validate_events,
-)
+from deskclock.sources.landing import CSV, JSON, Landing, text_table, validate_events
 from deskclock.storage.scratch import materialize
 from deskclock.storage.warehouse import Warehouse
 
@@ -49,6 +42,7 @@ def load_valid_events(exports: Landing, warehouse: Warehouse, strict: bool = Fal
 
 
 def _load_text(exports: Landing, layout: str, warehouse: Warehouse, subject: str) -> DataFrame:
+    rows, malformed = text_table(exports, column_names(layout))
     with warehouse.building(QUARANTINE_LAYER) as quarantine:
-        quarantine.write(f"malformed_{subject}", malformed_records(exports.parsed))
-    return text_table(exports.parsed, column_names(layout))
+        quarantine.write(f"malformed_{subject}", malformed)
+    return rows

@@ -16,6 +16,7 @@ from deskclock.sources import archive, csv_export, ingest, loads
 from deskclock.sources.landing import Landing, infer_types
 from deskclock.sources.profile import profile_columns
 from deskclock.sources.tables import InputFolder
+from deskclock.storage.files import join
 from deskclock.storage.scratch import scratch_path
 from deskclock.storage.warehouse import Warehouse
 
@@ -71,8 +72,8 @@ def archive_events_by_date(
 
 
 def export_metrics_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the per-conversation metrics as CSV, and return them as read back."""
-    folder = output or scratch_path(spark, "metrics-csv")
+    """Export the metrics as CSV files in ``output/service_time_metrics``, and read them back."""
+    folder = join(output or scratch_path(spark, "export"), "service_time_metrics")
     csv_export.write_table(Desk.open(spark, data_dir).metrics, folder)
     return csv_export.read_table(spark, folder, SERVICE_TIME_METRICS)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from deskclock.errors import MissingInputError, RejectedRecordsError
 from deskclock.sources import framing, landing
 from deskclock.storage.files import FileSystem, escape_glob, join
-from deskclock.storage.scratch import materialize
 
 # Other names under which a table is exported, tried after its own.
 OTHER_NAMES = {"support_conversations": ["conversations"]}
@@ -17,8 +16,8 @@ TEXT_SUFFIXES = (".csv", ".jsonl", ".ndjson", ".json")
 class InputFolder:
     """A folder with one entry per table, named after it.
 
-    The entry is Parquet (``NAME.parquet`` or ``NAME/``), or one CSV or JSON file. A text file is
-    read as text columns and left to staging to type.
+    The entry is Parquet (``NAME.parquet`` or ``NAME/``), or CSV or JSON (``NAME.csv`` and so on):
+    one file, or a folder of them. Text is read as text columns and left to staging to type.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -53,11 +52,8 @@ class InputFolder:
 
     def _read_text(self, entry: str) -> DataFrame:
         """Nothing may be lost silently here; ``ingest_folder`` is the way to set records aside."""
-        file = framing.read_folder(self.spark, self.path, [entry])
-        parsed = materialize(file.parsed)
-        if malformed := landing.malformed_records(parsed).count():
-            raise RejectedRecordsError(f"{entry} holds {malformed} malformed records")
-        keys = parsed.select(F.explode(F.map_keys("fields"))).distinct()
-        header = file.catalog.first().header
-        columns = dict.fromkeys(header or sorted(key for (key,) in keys.collect()))
-        return landing.text_table(parsed, list(columns)).drop("file_path")
+        files = framing.read_folder(self.spark, self.path, entry)
+        rows, malformed = landing.text_table(files, files.field_names())
+        if count := malformed.count():
+            raise RejectedRecordsError(f"{entry} holds {count} malformed records")
+        return rows.drop("file_path")

@@ -41,12 +41,12 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def walk(self, folder: str) -> Iterator[str]:
-        """The paths of all files below a folder, relative to it."""
-        if not self.exists(folder):
+    def walk(self, folder: str, below: str = "") -> Iterator[str]:
+        """The paths of all files in a folder, or in its entry ``below``, relative to the folder."""
+        if not self.exists(join(folder, below)):
             return
         prefix = self._fs.makeQualified(self._path(folder)).toString().rstrip("/") + "/"
-        entries = self._fs.listFiles(self._path(folder), True)
+        entries = self._fs.listFiles(self._path(join(folder, below)), True)
         while entries.hasNext():
             yield entries.next().getPath().toString().removeprefix(prefix)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from deskclock.errors import ConcurrentCommitError
 from deskclock.operators.keys import join_groups, union_all
+from deskclock.operators.semijoin import rows_matching
 from deskclock.schema import column_names
 from deskclock.session import prefer_planner_settings
 from deskclock.storage.files import FileSystem, escape_glob, join
@@ -26,6 +27,7 @@ from deskclock.storage.scratch import scratch_path
 MIN_BUCKETS = 4
 MAX_BUCKETS = 1 << 15
 BYTES_PER_BUCKET = 1 << 30
+IDS_PER_RANGE = 1 << 18
 # A partition is rewritten as one segment when it has gathered more than this many.
 MAX_SEGMENTS = 24
 
@@ -43,14 +45,19 @@ class Table:
 
 
 def by_bucket(key: Sequence[str]) -> str:
-    return f"pmod(xxhash64({', '.join(key)}), {{buckets}})"
+    """Buckets that keep neighbouring ids together, so that recent activity touches few of them."""
+    *scope, last = key
+    columns = ", ".join([*scope, f"{last} div {IDS_PER_RANGE}"])
+    return f"pmod(xxhash64({columns}), {{buckets}})"
 
 
 def by_date(time: str) -> str:
+    """One partition per date, and one for rows without."""
     return f"coalesce(string(date({time})), 'undated')"
 
 
 def by_month(time: str) -> str:
+    """One partition per month, and one for rows without."""
     return f"coalesce(string(trunc(date({time}), 'month')), 'undated')"
 
 
@@ -96,6 +103,12 @@ class TableStore:
             self._manifest = before
             raise
 
+    def snapshot(self) -> "TableStore":
+        """The tables as they are now, to be read after later writes."""
+        frozen = copy.copy(self)
+        frozen._manifest = copy.deepcopy(self._manifest)
+        return frozen
+
     def segments(self, table: Table) -> dict[str, list[str]]:
         """Per partition, the folders in force, oldest first and relative to the root."""
         return self._manifest["tables"].setdefault(table.name, {})
@@ -108,31 +121,44 @@ class TableStore:
         """The names of the table's partitions into which the rows fall."""
         return [row[0] for row in rows.select(self._partition(table)).distinct().collect()]
 
-    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table or some of its partitions. Later writes do not change the returned frame."""
+    def read(
+        self,
+        table: Table,
+        partitions: Iterable[str] | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table or some of its partitions. Later writes do not change the returned frame.
+
+        With ``matching``, only the rows that agree with one of its rows in all its columns.
+        """
         stored = self.segments(table)
         chosen = [stored.get(name, []) for name in (stored if partitions is None else partitions)]
         rows = self._scan(table, [folder for folders in chosen for folder in folders])
+        if matching is not None and any(chosen):
+            rows = rows_matching(rows, matching)
         upserts = [folder for folders in chosen for folder in folders[1:]]
         if table.key and upserts:
             keys = self._scan(table, upserts).groupBy(*table.key)
             rows = join_groups(rows, keys.agg(F.max("_version").alias("_last")), table.key, "left")
-            rows = rows.where("_last is null or _version = _last")
-        return self._live(table, rows)
+            rows = rows.where("_last is null or _version = _last").drop("_last")
+        return self._live(rows)
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Only those partitions of the table into which the rows fall."""
-        return self.read(table, [] if self.is_empty(table) else self.partitions_of(table, rows))
+    def lookup(self, table: Table, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the columns ``on``.
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match one of ``keys``, whose columns must determine the partition."""
-        return join_groups(self.read_near(table, keys), keys.distinct(), keys.columns, "left_semi")
+        Only the partitions into which ``rows`` fall are read, unless the table has very few.
+        """
+        has_many = len(self.segments(table)) > MIN_BUCKETS
+        partitions = self.partitions_of(table, rows) if has_many else None
+        return self.read(table, partitions, matching=rows.select(*on))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return them as stored."""
         return self._write(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None
+    ) -> DataFrame:
         """Put rows in the place of all stored rows with their keys, and return them as stored.
 
         Keys in ``replacing`` lose their rows even if they get no new ones. Only the change is
@@ -181,7 +207,7 @@ class TableStore:
                 stored.setdefault(name.removeprefix("part="), []).append(written[-1])
         if crowded := [name for name, folders in stored.items() if len(folders) > MAX_SEGMENTS]:
             self.compact(table, crowded)
-        return self._live(table, self._scan(table, written))
+        return self._live(self._scan(table, written))
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.layout}, _version int, _removed boolean")
@@ -189,8 +215,8 @@ class TableStore:
         return rows if folders else rows.limit(0)
 
     @staticmethod
-    def _live(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.where("_removed is null").select(*column_names(table.layout))
+    def _live(rows: DataFrame) -> DataFrame:
+        return rows.where("_removed is null").drop("_version", "_removed")
 
     def _publish(self) -> None:
         manifests = join(self.root, "manifests")

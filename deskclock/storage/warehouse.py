@@ -33,20 +33,31 @@ class Warehouse:
         """The warehouse at ``root``, or without one a new warehouse in scratch space."""
         return cls(spark, root or scratch_path(spark, "warehouse"))
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the layer's last build ran to the end, and its input has not been replaced."""
+        status = self._status_file(name)
+        return self._files.exists(status) and self._files.read_text(status) == COMPLETE
+
     def layer(self, name: str) -> "StoredLayer":
         """A completely built layer."""
-        status = join(self.root, name, STATUS_FILE)
-        if not self._files.exists(status) or self._files.read_text(status) != COMPLETE:
+        if not self.is_complete(name):
             raise MissingInputError(f"layer '{name}' is missing or unfinished in {self.root}")
         return StoredLayer(self.spark, join(self.root, name))
 
     @contextmanager
     def building(self, name: str) -> Iterator["StoredLayer"]:
         """The layer for writing; it is marked complete if the block ends without an error."""
-        status = join(self.root, name, STATUS_FILE)
-        self._files.write_text(status, "building")
+        self._files.write_text(self._status_file(name), "building")
         yield StoredLayer(self.spark, join(self.root, name))
-        self._files.write_text(status, COMPLETE)
+        self._files.write_text(self._status_file(name), COMPLETE)
+
+    def mark_outdated(self, name: str) -> None:
+        """Let no job build on the layer until it is rebuilt. Its files stay readable."""
+        if self.is_complete(name):
+            self._files.write_text(self._status_file(name), "outdated")
+
+    def _status_file(self, name: str) -> str:
+        return join(self.root, name, STATUS_FILE)
 
 
 class StoredLayer:
@@ -72,6 +83,6 @@ class StoredLayer:
         self._tables[table] = self.spark.read.schema(rows.schema).parquet(escape_glob(path))
         return self._tables[table]
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write tables that do not depend on each other, side by side."""
-        run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
+    def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """:meth:`write` for tables that do not depend on each other, side by side."""
+        return run_together(self.spark, [partial(self.write, *table) for table in tables.items()])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskclock.incremental.refresh import METRICS
 from deskclock.marts.journey import EVENT_ORDER, with_holder
 from deskclock.operators.ordered import sort_key
-from deskclock.plans.desk import Desk
+from deskclock.plans.desk import Desk, StagedDesk
 from deskclock.schema import CONVERSATION_KEY, OPENED, RESOLVED, STAGED_CONVERSATIONS, State
 from deskclock.storage.scratch import materialize_all
 from deskclock.storage.store import Table, TableStore, by_bucket
@@ -31,7 +31,7 @@ SNAPSHOTS = Table("staged_conversations", STAGED_CONVERSATIONS, by_bucket(CONVER
 
 
 def update_board(store: TableStore, batch: DataFrame, agents: DataFrame) -> None:
-    """Fold new events into their conversations' rows. The last in time wins, not the last to come."""
+    """Fold new events into their conversations' rows. The latest wins, not the last to come."""
     new = stage_events(store, batch).dropna(subset=["conversation_id", "created_at_utc"])
     as_rows = new.withColumns(
         {
@@ -40,7 +40,7 @@ def update_board(store: TableStore, batch: DataFrame, agents: DataFrame) -> None
             "reopened_count": F.col("event_type").eqNullSafe(OPENED).cast("int"),
         }
     )
-    stored = store.lookup(BOARD, new.select(*CONVERSATION_KEY)).drop("current_state")
+    stored = store.lookup(BOARD, new, CONVERSATION_KEY).drop("current_state")
     folded = (
         stored.unionByName(as_rows)
         .groupBy(*CONVERSATION_KEY)
@@ -84,6 +84,7 @@ def update_metrics(store: TableStore, batch: DataFrame, raw: Mapping[str, DataFr
     else:
         touched = new.select(*CONVERSATION_KEY).dropna()
         snapshots, events = materialize_all(
-            store.lookup(SNAPSHOTS, touched), store.lookup(EVENTS_BY_CONVERSATION, touched)
+            store.lookup(SNAPSHOTS, touched, CONVERSATION_KEY),
+            store.lookup(EVENTS_BY_CONVERSATION, touched, CONVERSATION_KEY),
         )
-    store.upsert(METRICS, Desk.of_staged(raw, snapshots, events).metrics)
+    store.upsert(METRICS, StagedDesk.of(raw, snapshots, events).metrics)

@@ -39,13 +39,14 @@ def update_orphans(store: TableStore, batch: DataFrame) -> None:
     An event that has its conversation is never needed again, so only orphans are logged.
     """
     sent = batch.where("is_snapshot").select(*CONVERSATION_KEY).distinct()
-    arrived = store.append(KNOWN, sent.subtract(store.read_near(KNOWN, sent)))
+    arrived = store.append(KNOWN, sent.subtract(store.lookup(KNOWN, sent, CONVERSATION_KEY)))
     events = batch.where("not is_snapshot")
-    unmatched = events.join(store.read_near(KNOWN, events), CONVERSATION_KEY, "left_anti")
+    known = store.lookup(KNOWN, events, CONVERSATION_KEY)
+    unmatched = events.join(known, CONVERSATION_KEY, "left_anti")
     new = log_new_events(store, EVENTS_BY_CONVERSATION, materialize(unmatched))
     as_rows = new.select(*CONVERSATION_KEY, F.lit(1), "created_at_utc", "created_at_utc")
     orphans = (
-        store.lookup(ORPHANS, new.select(*CONVERSATION_KEY))
+        store.lookup(ORPHANS, new, CONVERSATION_KEY)
         .union(as_rows)
         .groupBy(*CONVERSATION_KEY)
         .agg(
@@ -54,4 +55,4 @@ def update_orphans(store: TableStore, batch: DataFrame) -> None:
             F.max("last_event_at_utc").alias("last_event_at_utc"),
         )
     )
-    store.upsert(ORPHANS, orphans, replacing=store.lookup(ORPHANS, arrived))
+    store.upsert(ORPHANS, orphans, replacing=store.lookup(ORPHANS, arrived, CONVERSATION_KEY))

@@ -51,6 +51,7 @@ def update_alerts(
 
     An alert that a late event disproves is withdrawn, because its conversation's rows are replaced.
     """
+    before = store.snapshot()
     new = log_new_events(store, EVENTS_BY_CONVERSATION, batch)
     new = new.dropna(subset=["conversation_id", "created_at_utc"])
     newest = new.agg(epoch_seconds(F.max("created_at_utc"))).first()[0]
@@ -58,13 +59,12 @@ def update_alerts(
         return
     clock = store.progress["clock"] = max(newest, store.progress.get("clock", newest))
 
-    touched = new.select(*CONVERSATION_KEY)
     is_too_long, is_ongoing = F.col("wait_minutes") > max_wait_minutes, F.isnull("ended_at_utc")
-    history = materialize(store.lookup(EVENTS_BY_CONVERSATION, touched))
-    waits = materialize(queue_waits(history).where(is_too_long | is_ongoing))
+    earlier = materialize(before.lookup(EVENTS_BY_CONVERSATION, new, CONVERSATION_KEY))
+    waits = materialize(queue_waits(earlier.union(new)).where(is_too_long | is_ongoing))
 
     def replace(table: Table, rows: DataFrame) -> None:
-        store.upsert(table, rows, replacing=store.lookup(table, touched))
+        store.upsert(table, rows, replacing=store.lookup(table, new, CONVERSATION_KEY))
 
     run_together(
         store.spark,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deskclock.marts.staging import EVENTS
-from deskclock.schema import CONVERSATION_KEY, STAGED_EVENTS
+from deskclock.schema import CONVERSATION_KEY, EVENT_KEY, STAGED_EVENTS
 from deskclock.storage.files import escape_glob, join
 from deskclock.storage.store import Table, TableStore, by_bucket, by_date
 
@@ -23,7 +23,7 @@ EVENTS_BY_CONVERSATION = Table("staged_events", STAGED_EVENTS, by_bucket(CONVERS
 def arriving_files(
     spark: SparkSession, path: str, layout: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, or one file, as a stream with a declared schema."""
+    """The Parquet files that appear in a folder, or one file, as a stream of a declared schema."""
     folder, _, name = escape_glob(path.rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(layout).options(**options or DEFAULT_BATCH_LIMIT)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
@@ -33,7 +33,8 @@ def arriving_files(
 def log_new_events(store: TableStore, log: Table, raw_events: DataFrame) -> DataFrame:
     """Add to the log the cleaned events that it does not hold yet, and return those."""
     cleaned = EVENTS.clean(raw_events)
-    return store.append(log, cleaned.distinct().subtract(store.read_near(log, cleaned)))
+    logged = store.lookup(log, cleaned, EVENT_KEY)
+    return store.append(log, cleaned.distinct().subtract(logged))
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class StreamJob:
         return self.store
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        """Spark repeats a micro-batch whose end it did not see; the store knows if it took effect."""
+        """Spark repeats a micro-batch whose end it missed; the store knows if it took effect."""
         if batch_id <= self.store.progress.get("last_micro_batch", -1):
             return
         with self.store.transaction():

@@ -50,7 +50,7 @@ def update_sessions(
         (F.min(start) - gap).alias("earliest"), (F.max(end) + gap).alias("latest")
     )
     nearby = (
-        store.read_near(SESSIONS, bursts)
+        store.lookup(SESSIONS, bursts, AGENT_KEY)
         .join(reach, AGENT_KEY)
         .where((end >= F.col("earliest")) & (start <= F.col("latest")))
         .drop("earliest", "latest")

@@ -45,6 +45,6 @@ def count_hourly(store: TableStore, batch: DataFrame) -> None:
         .groupBy(*ACCOUNT_KEY, start_of_hour("created_at_utc").alias("hour_utc"))
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
-    hours = store.lookup(HOURLY_VOLUME, added.select(*HOURLY_VOLUME.key)).unionByName(added)
+    hours = store.lookup(HOURLY_VOLUME, added, HOURLY_VOLUME.key).unionByName(added)
     totals = hours.groupBy(*HOURLY_VOLUME.key).agg(*[F.sum(name).alias(name) for name in counts])
     store.upsert(HOURLY_VOLUME, totals)

@@ -10,7 +10,7 @@ from deskclock.plans import layers, queries
 from deskclock.schema import column_names
 from deskclock.storage.warehouse import Warehouse
 from tests.support import desks
-from tests.support.brute_force import CHECK_JOBS
+from tests.support.brute_force import CHECK_VIEWS
 from tests.support.results import assert_same_rows, defined
 
 
@@ -25,14 +25,16 @@ def test_a_resumed_refresh_leaves_only_the_new_input(spark, worked, messy, tmp_p
     warehouse = Warehouse(spark, output)
     with pytest.raises(MissingInputError, match="'service_metrics' is missing or unfinished"):
         layers.build_escalation(warehouse)
+    assert not warehouse.is_complete("escalation")
 
-    queries.run_full_refresh(spark, "/the/input/is/not/needed", output, failure.value.layer)
+    with pytest.raises(LayerFailedError, match="'report' failed"):
+        queries.run_full_refresh(spark, messy, output, resume_from="report")
+    queries.run_full_refresh(spark, "/the/input/is/not/needed", output, layers.UNFINISHED)
     for layer in layers.LAYERS:
         for name in layer.relations:
-            wanted = defined(CHECK_JOBS.get(name, name), messy)
-            assert_same_rows(warehouse.layer(layer.name)[name], wanted)
-    for view, job in CHECK_JOBS.items():
-        assert_same_rows(spark.table(view), defined(job, messy))
+            assert_same_rows(warehouse.layer(layer.name)[name], defined(name, messy))
+    for view in CHECK_VIEWS:
+        assert_same_rows(spark.table(view), defined(view, messy))
     for summary, job in [
         (layers.resolution_level_summary, "resolution_level_summary"),
         (layers.account_summary, "account_summary"),
