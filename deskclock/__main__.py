@@ -28,7 +28,7 @@ PARAMETER_READERS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("deskclock", description="Support-desk service times on Spark.")
+    parser = argparse.ArgumentParser("deskclock", description="Support-desk service times.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("folder")
     load.add_argument("warehouse")
 
-    build = commands.add_parser("build", help="rebuild one layer of a warehouse from those before it")
+    build = commands.add_parser("build", help="rebuild one layer from those before it")
     build.add_argument("layer", choices=LAYER_BUILDS)
     build.add_argument("warehouse")
 
@@ -63,7 +63,8 @@ def job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
             parameters[name] = PARAMETER_READERS.get(type(default), str)(text)
         except (KeyError, TypeError, ValueError) as problem:
             known = ", ".join(list(signature.parameters)[2:]) or "no parameters"
-            raise ValueError(f"cannot use '{assignment}': {job.__name__} takes {known}") from problem
+            message = f"cannot use '{assignment}': {job.__name__} takes {known}"
+            raise ValueError(message) from problem
     return parameters
 
 
@@ -106,7 +107,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         else:
             result = LAYER_BUILDS[arguments.layer](Warehouse(spark, arguments.warehouse))
     except DeskclockError as problem:
-        print(f"deskclock: {problem}", *filter(None, [problem.__cause__]), sep="\n", file=sys.stderr)
+        causes = [problem.__cause__] if problem.__cause__ else []
+        print(f"deskclock: {problem}", *causes, sep="\n", file=sys.stderr)
         return 1
     if arguments.save:
         result.write.parquet(arguments.save)

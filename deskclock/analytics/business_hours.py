@@ -38,16 +38,16 @@ def business_service_times(steps: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     start, end, zone = F.col("start"), F.col("end"), F.col("zone")
     before, after, change = F.col("offset_before"), F.col("offset_after"), F.col("change")
+    changes_at = offset_change(start, end, zone, before)
     spans = (
         join_dimension(steps, calendars(accounts), ACCOUNT_KEY)
         .withColumn("first", F.zeroifnull(epoch_seconds("interval_start_at_utc")))
         .withColumn("last", F.col("first") + seconds_in(*WORK_STATES.values()))
         .withColumn("start", F.explode(F.sequence("first", "last", F.lit(STEADY_SPAN))))
         .withColumn("end", F.least(start + STEADY_SPAN, "last"))
-        .withColumns({"offset_before": utc_offset(start, zone), "offset_after": utc_offset(end, zone)})
-        .withColumn(
-            "change", F.when(before != after, offset_change(start, end, zone, before)).otherwise(end)
-        )
+        .withColumn("offset_before", utc_offset(start, zone))
+        .withColumn("offset_after", utc_offset(end, zone))
+        .withColumn("change", F.when(before != after, changes_at).otherwise(end))
     )
     hours = F.col(OPEN_HOUR), F.col(CLOSE_HOUR)
     until_change = open_seconds(start + before, change + before, *hours)

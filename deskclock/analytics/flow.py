@@ -71,6 +71,7 @@ def ai_containment(steps: OrderedGroups) -> DataFrame:
     )
     handed = F.col("is_ai_first") & F.col("met_human")
     contained = F.col("is_ai_first") & F.col("was_resolved") & ~F.col("left_the_ai")
+    ai_minutes = mean_minutes(F.when(handed, F.col("ai_minutes")))
     return conversations.groupBy(*ACCOUNT_KEY).agg(
         F.count("*").alias("conversations"),
         F.count_if("is_ai_first").alias("ai_first"),
@@ -78,7 +79,7 @@ def ai_containment(steps: OrderedGroups) -> DataFrame:
         F.count_if(contained).alias("contained"),
         F.count_if(contained & F.col("was_reopened")).alias("contained_reopened"),
         F.try_divide(F.count_if(contained), F.count_if("is_ai_first")).alias("containment_rate"),
-        mean_minutes(F.when(handed, F.col("ai_minutes"))).column.alias("avg_ai_minutes_before_human"),
+        ai_minutes.column.alias("avg_ai_minutes_before_human"),
     )
 
 
@@ -112,7 +113,8 @@ def resolution_cycles(steps: OrderedGroups) -> DataFrame:
 def state_transitions(steps: OrderedGroups) -> DataFrame:
     """Per account: how often each state follows each other one, and after how long."""
     moves = steps.scan(to_state=following(_stage())).rows.where(~in_state(State.TERMINAL))
-    counted = moves.groupBy(*ACCOUNT_KEY, F.col("interval_state").alias("from_state"), "to_state").agg(
+    from_state = F.col("interval_state").alias("from_state")
+    counted = moves.groupBy(*ACCOUNT_KEY, from_state, "to_state").agg(
         F.count("*").alias("transitions"),
         mean_minutes("interval_minutes").column.alias("avg_minutes_before"),
     )
@@ -140,7 +142,8 @@ def path_variants(steps: OrderedGroups) -> DataFrame:
         placed = F.when(letters.isNotNull(), F.struct(place, letters.alias("letters")))
         return F.array_join(F.sort_array(F.collect_list(placed))["letters"], "").alias("letters")
 
-    lettered = steps.with_columns(letter=F.left(_stage(), F.lit(1))).scan(before=preceding("letter"))
+    lettered = steps.with_columns(letter=F.left(_stage(), F.lit(1)))
+    lettered = lettered.scan(before=preceding("letter"))
     entered = F.nullif("letter", "before")
     piece = F.floor(F.col("event_sequence") / STEPS_PER_PATH_PIECE).alias("piece")
     seconds = F.sum("interval_seconds").alias("interval_seconds")

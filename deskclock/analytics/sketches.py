@@ -62,7 +62,7 @@ def daily_contact_sketches(conversations: DataFrame) -> DataFrame:
 
 
 def distinct_contacts(sketches: DataFrame) -> DataFrame:
-    """Different contacts per account and month, and overall, from :func:`daily_contact_sketches`."""
+    """Contacts per account and month, and overall, from :func:`daily_contact_sketches`."""
     return (
         sketches.withColumn("period", _periods())
         .groupBy(*ACCOUNT_KEY, "period")

@@ -12,7 +12,7 @@ rates AS (
         *,
         breached / measured AS breach_rate,
         (
-            SELECT if(sum(earlier.measured) >= 30, sum(earlier.breached) / sum(earlier.measured), NULL)
+            SELECT if(sum(measured) >= 30, sum(breached) / sum(measured), NULL)
             FROM days AS earlier
             WHERE (earlier.instance, earlier.account_id) = (days.instance, days.account_id)
                 AND days.created_date - earlier.created_date BETWEEN 1 AND 28

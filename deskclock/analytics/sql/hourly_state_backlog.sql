@@ -9,7 +9,9 @@ SELECT
 FROM (
     SELECT
         *,
-        unnest(generate_series(date_trunc('hour', event_at_utc), next_event_at_utc, INTERVAL 1 HOUR))
+        unnest(
+            generate_series(date_trunc('hour', event_at_utc), next_event_at_utc, INTERVAL 1 HOUR)
+        )
             AS hour_utc
     FROM journey_steps
     WHERE state NOT IN ('terminal', 'resolved')

@@ -1,4 +1,4 @@
--- The steps of conversations. A final resolution's stage is resolved, although its state is terminal.
+-- The steps of conversations. A final resolution has the state terminal but the stage resolved.
 SELECT
     *,
     if(state = 'terminal' AND event_type = 'conversation_resolved', 'resolved', state) AS stage

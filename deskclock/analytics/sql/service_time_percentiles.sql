@@ -1,5 +1,8 @@
 WITH sorted AS (
-    SELECT instance, account_id, metric, count(*) AS n, list_sort(list(round(60 * minutes))) AS seconds
+    SELECT
+        instance, account_id, metric,
+        count(*) AS n,
+        list_sort(list(round(60 * minutes))) AS seconds
     FROM service_time_metrics UNPIVOT (minutes FOR metric IN (
         resolution_time_minutes, first_reply_time_minutes, queue_minutes, human_service_minutes
     ))
@@ -7,7 +10,8 @@ WITH sorted AS (
 ),
 interpolated AS (
     SELECT *, [
-        (seconds[h // 100 + 1] * (100 - h % 100) + seconds[least(h // 100 + 2, n)] * (h % 100)) / 6000
+        (seconds[h // 100 + 1] * (100 - h % 100) + seconds[least(h // 100 + 2, n)] * (h % 100))
+            / 6000
         FOR h IN [50 * (n - 1), 90 * (n - 1), 99 * (n - 1)]
     ] AS p
     FROM sorted

@@ -5,7 +5,10 @@ SELECT
     sum(seconds) / (60 * count(*)) AS avg_minutes_before
 FROM journey_steps
 JOIN (
-    SELECT instance, account_id, conversation_id, event_sequence - 1 AS event_sequence, stage AS to_state
+    SELECT
+        instance, account_id, conversation_id,
+        event_sequence - 1 AS event_sequence,
+        stage AS to_state
     FROM journey_steps
 ) USING (instance, account_id, conversation_id, event_sequence)
 WHERE state <> 'terminal'

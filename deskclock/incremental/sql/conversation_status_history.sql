@@ -16,7 +16,8 @@ starts AS (
     SELECT *
     FROM winners
     QUALIFY tracked IS DISTINCT FROM
-        lag(tracked) OVER (PARTITION BY instance, account_id, conversation_id ORDER BY updated_at_utc)
+        lag(tracked)
+            OVER (PARTITION BY instance, account_id, conversation_id ORDER BY updated_at_utc)
 )
 SELECT
     instance, account_id, conversation_id,

@@ -6,7 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ["marts", "plans", "sources", "incremental", "quality", "analytics", "streaming", "models"]
+PACKAGES = [
+    "marts",
+    "plans",
+    "sources",
+    "incremental",
+    "quality",
+    "analytics",
+    "streaming",
+    "models",
+]
 
 
 def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:

@@ -1,3 +1,6 @@
-SELECT instance, user_id, min(COLUMNS(['agent_name', 'agent_role'])), max(is_ai_agent) AS is_ai_agent
+SELECT
+    instance, user_id,
+    min(COLUMNS(['agent_name', 'agent_role'])),
+    max(is_ai_agent) AS is_ai_agent
 FROM stg_agents
 GROUP BY instance, user_id

@@ -54,8 +54,8 @@ def with_facts(cases: DataFrame, accounts: DataFrame, at: str, **more: ColumnOrN
 
 
 def _with_intake(cases: DataFrame, latest_snapshots: DataFrame) -> DataFrame:
-    intake = latest_snapshots.select(*CONVERSATION_KEY, "inbox_name", "team_name", "cached_label_list")
-    return cases.join(intake, CONVERSATION_KEY, "left")
+    intake = ["inbox_name", "team_name", "cached_label_list"]
+    return cases.join(latest_snapshots.select(*CONVERSATION_KEY, *intake), CONVERSATION_KEY, "left")
 
 
 def escalation_cases(
@@ -103,7 +103,9 @@ def handling_cases(
         **_journey_facts(),
     )
     actual = minutes_between("assigned_at_utc", "resolved_at_utc").alias("actual_minutes")
-    return described.select(*CONVERSATION_KEY, "assigned_at_utc", "resolved_at_utc", actual, "facts")
+    return described.select(
+        *CONVERSATION_KEY, "assigned_at_utc", "resolved_at_utc", actual, "facts"
+    )
 
 
 def reopening_cases(

@@ -20,7 +20,7 @@ MEMORY_DAYS = 10 * HALF_LIFE_DAYS
 # A day far below its weekday's usual volume, by share and in standard deviations, is an outage.
 OUTAGE_SHARE = 0.5
 OUTAGE_DEVIATIONS = 3
-# The conversations an account needs on a weekday before its own rhythm weighs as much as the common.
+# With this many conversations on a weekday, an account's own rhythm weighs as much as the common.
 RHYTHM_PRIOR = 50
 
 

@@ -26,7 +26,7 @@ def train_classifier(cases: DataFrame, outcome: str, path: str) -> None:
 
 
 def train_duration_model(cases: DataFrame, minutes: str, path: str) -> None:
-    """Learn a duration from ``facts`` on a log scale, where it is less skewed, and store the model."""
+    """Learn a duration from ``facts`` on the less skewed log scale, and store the model."""
     labelled = cases.select("facts", F.log1p(minutes).alias("label"))
     _train(LinearRegression(solver="l-bfgs"), labelled, REGRESSOR_PRIOR, path)
 
@@ -59,8 +59,10 @@ def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> Dat
     )
 
 
-def duration_quality(scored: DataFrame, training: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """One row: the mean absolute log error, beside that of always predicting the training median."""
+def duration_quality(
+    scored: DataFrame, training: DataFrame, actual: str, predicted: str
+) -> DataFrame:
+    """One row: the mean absolute log error, and that of always predicting the training median."""
     median = rollup(training, [], {"median": median_minutes(actual)}).scalar()
 
     def error_of(guess: str) -> Column:

@@ -51,7 +51,8 @@ def cluster_profiles(steps: DataFrame, clusters: int) -> tuple[DataFrame, DataFr
         )
         .withColumn("cluster_no", F.row_number().over(largest_first) - 1)
     )
-    members = join_dimension(placed, centres, ["prediction"]).select(*journeys.columns, "cluster_no")
+    numbered = join_dimension(placed, centres, ["prediction"])
+    members = numbered.select(*journeys.columns, "cluster_no")
     return members, centres.select("cluster_no", "conversations", *logarithms)
 
 

@@ -60,7 +60,8 @@ def _flatten_by_stars(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
 
     while True:
         around = with_smallest_neighbour(edges.unionByName(links(edges, "parent", "node")))
-        large_star = materialize(links(around.where(parent > node), "parent", "smallest").distinct())
+        larger_neighbours = around.where(parent > node)
+        large_star = materialize(links(larger_neighbours, "parent", "smallest").distinct())
         below = with_smallest_neighbour(large_star)
         moved = below.withColumn("node", F.when(parent == smallest, node).otherwise(parent))
         previous, edges = edges, materialize(links(moved, "node", "smallest").distinct())

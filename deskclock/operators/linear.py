@@ -18,7 +18,9 @@ TOLERANCE = 1e-12
 MAX_PASSES = 2000
 
 
-def solve(terms: DataFrame, block_size: int = BLOCK_SIZE, tolerance: float = TOLERANCE) -> DataFrame:
+def solve(
+    terms: DataFrame, block_size: int = BLOCK_SIZE, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The ``value`` of every ``unknown``.
 
     A row of ``terms`` adds ``weight`` times the value of ``depends_on`` to ``unknown``; with a null

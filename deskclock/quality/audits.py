@@ -68,7 +68,9 @@ def _conflicts(staged: DataFrame, key: list[str]) -> DataFrame:
 
     compared = sorted(set(staged.columns) - set(key))
     differing = F.array_compact(F.array(*map(name_if_differing, compared)))
-    keys = staged.groupBy(*key).agg(versions.alias("versions"), differing.alias("differing_columns"))
+    keys = staged.groupBy(*key).agg(
+        versions.alias("versions"), differing.alias("differing_columns")
+    )
     return keys.where(F.col("versions") > 1)
 
 
@@ -201,10 +203,12 @@ def sequence_violations(linked_events: OrderedGroups) -> DataFrame:
         .when((event_type == RESOLVED) & is_closed, "resolved_while_closed")
         .when((event_type == ASSIGNED) & is_closed, "assigned_while_closed")
     )
-    judged = timed.scan(was_closed=last_earlier(lifecycle)).rows.select(
-        *CONVERSATION_KEY, "event_sequence", "event_id", "event_at_utc", violation.alias("violation")
+    return (
+        timed.scan(was_closed=last_earlier(lifecycle))
+        .rows.withColumn("violation", violation)
+        .where(F.isnotnull("violation"))
+        .select(*CONVERSATION_KEY, "event_sequence", "event_id", "event_at_utc", "violation")
     )
-    return judged.where(F.isnotnull("violation"))
 
 
 def audit_sample(latest_snapshots: DataFrame, per_stratum: int) -> DataFrame:

@@ -53,11 +53,13 @@ def publish_checked(
         writes = [partial(store.overwrite, ALERTS, verdicts.where(~passes))]
         for rows, published, held in marts:
             judged = join_dimension(rows, verdicts, ACCOUNT_KEY)
-            writes.append(partial(store.replace_partitions, published, judged.where(passes), passing))
-            writes.append(partial(store.overwrite, held, judged.where(~passes)))
+            good, bad = judged.where(passes), judged.where(~passes)
+            writes.append(partial(store.replace_partitions, published, good, passing))
+            writes.append(partial(store.overwrite, held, bad))
         run_together(store.spark, writes)
 
-    for table, name in [(METRICS, "published_metric_rows"), (ESCALATIONS, "published_escalation_rows")]:
+    read_back = {"published_metric_rows": METRICS, "published_escalation_rows": ESCALATIONS}
+    for name, table in read_back.items():
         counts = store.read(table).groupBy(*ACCOUNT_KEY).agg(F.count("*").alias(name))
         verdicts = verdicts.join(counts, ACCOUNT_KEY, "left").fillna(0, name)
     return verdicts

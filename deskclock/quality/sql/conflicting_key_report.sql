@@ -10,7 +10,8 @@ WITH staged (dataset, instance, account_id, entity_id, content) AS (
     FROM stg_conversation_events AS r
 ),
 repeated AS (
-    SELECT * EXCLUDE (content), list(content) AS contents FROM staged GROUP BY ALL HAVING count(*) > 1
+    SELECT * EXCLUDE (content), list(content) AS contents
+    FROM staged GROUP BY ALL HAVING count(*) > 1
 )
 SELECT
     * EXCLUDE (contents),

@@ -16,7 +16,10 @@ days AS (
 ),
 counted AS (
     SELECT instance, check_date, metric, count(occurrences.metric) AS metric_value
-    FROM (SELECT *, unnest(['events', 'orphan_events', 'missing_resolution_time']) AS metric FROM days)
+    FROM (
+        SELECT *, unnest(['events', 'orphan_events', 'missing_resolution_time']) AS metric
+        FROM days
+    )
     LEFT JOIN occurrences USING (instance, check_date, metric)
     GROUP BY ALL
 )

@@ -4,7 +4,8 @@ WITH logged AS (
         count(*) AS events,
         list(inbox_id) AS inboxes,
         arg_max(event_type, event_sequence) FILTER (
-            event_at_utc IS NOT NULL AND event_type IN ('conversation_resolved', 'conversation_opened')
+            event_at_utc IS NOT NULL
+                AND event_type IN ('conversation_resolved', 'conversation_opened')
         ) AS last_lifecycle,
         arg_max([user_id], event_sequence) FILTER (
             event_at_utc IS NOT NULL AND event_type = 'conversation_assignment_changed'

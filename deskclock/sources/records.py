@@ -41,7 +41,8 @@ def detect_delimiter(header: Column) -> Column:
 
 def matches_per_delimiter(text: Column, delimiter: Column, pattern: str) -> Column:
     """Whether the text matches a pattern in which ``{d}`` stands for the row's delimiter."""
-    return F.coalesce(*[F.when(delimiter == d, text.rlike(pattern.format(d=d))) for d in DELIMITERS])
+    matches = [F.when(delimiter == d, text.rlike(pattern.format(d=d))) for d in DELIMITERS]
+    return F.coalesce(*matches)
 
 
 def csv_fields(record: Column, delimiter: Column) -> Column:
@@ -57,7 +58,8 @@ def csv_fields(record: Column, delimiter: Column) -> Column:
         fields = F.regexp_extract_all(F.concat(record, F.lit(d)), F.lit(rf"\G({field})[{d}]"))
         return F.when(~record.contains('"'), F.split(record, f"\\{d}")).when(is_well_quoted, fields)
 
-    return F.transform(F.coalesce(*[F.when(delimiter == d, split_at(d)) for d in DELIMITERS]), unquote)
+    splits = [F.when(delimiter == d, split_at(d)) for d in DELIMITERS]
+    return F.transform(F.coalesce(*splits), unquote)
 
 
 def json_envelope(record: Column) -> Column:

@@ -1,7 +1,6 @@
 """Finding the desk's tables in an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskclock.errors import MissingInputError, RejectedRecordsError
 from deskclock.sources import framing, landing

@@ -23,7 +23,8 @@ def stream_stage_events(
     spark: SparkSession, data_dir: str, output: str | None = None, **options: str
 ) -> DataFrame:
     """Clean arriving events into the staged event table, each exactly once."""
-    return _follow_events(spark, data_dir, output, options, volume.stage_events).read(EVENTS_BY_DATE)
+    store = _follow_events(spark, data_dir, output, options, volume.stage_events)
+    return store.read(EVENTS_BY_DATE)
 
 
 def stream_hourly_event_volume(

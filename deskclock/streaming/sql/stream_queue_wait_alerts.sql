@@ -6,4 +6,5 @@ SELECT
         AS wait_minutes
 FROM conversation_event_timeline
 WHERE conversation_id IS NOT NULL
-QUALIFY user_id IS NULL AND event_type IS DISTINCT FROM 'conversation_resolved' AND wait_minutes > 30
+QUALIFY user_id IS NULL AND event_type IS DISTINCT FROM 'conversation_resolved'
+    AND wait_minutes > 30

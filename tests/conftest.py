@@ -5,15 +5,17 @@ from contextlib import contextmanager
 
 import pytest
 
-from deskclock.operators.skew import MIN_PIECE_ROWS_SETTING
 from deskclock.session import build_session
 from tests.support import desks
+from tests.support.running import TINY_PIECES
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # The tests are thousands of tiny jobs, for which the quick compiler alone is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, which no result may depend on.
@@ -24,7 +26,7 @@ def spark():
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def settings(spark):
     """A context manager that changes session settings for a while."""
 
@@ -47,8 +49,7 @@ def settings(spark):
 
 @pytest.fixture
 def tiny_pieces(settings):
-    """Treat even small groups as hot, and leave no join to an automatic broadcast."""
-    with settings({MIN_PIECE_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(TINY_PIECES):
         yield
 
 

@@ -14,18 +14,19 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from deskclock import definitions
+from deskclock.marts.catalog import DEFINITIONS
 from deskclock.plans.layers import LAYERS
 from deskclock.schema import RAW_CONVERSATIONS, RAW_EVENTS, STAGED_EVENTS, column_names
 from tests.support.desks import LAYOUTS
 from tests.support.results import connect, defined, fetch
 
 KEY = ["instance", "account_id", "conversation_id"]
-CHECK_JOBS = {
-    "data_quality_checks": "build_staging_layer",
-    "journey_quality_checks": "build_journey_layer",
-    "service_metrics_quality_checks": "build_service_metrics_layer",
-    "human_escalation_quality_checks": "build_escalation_layer",
-}
+CHECK_VIEWS = [
+    "data_quality_checks",
+    "journey_quality_checks",
+    "service_metrics_quality_checks",
+    "human_escalation_quality_checks",
+]
 
 
 def expected_rows(job: str, folder: str) -> list[dict]:
@@ -99,11 +100,14 @@ def _landed_files(folder: str) -> list[dict]:
             body, record["fields"] = record["body"], None
             if body is not None and suffix != ".csv":
                 record["fields"] = _json_fields(body)
-            elif body is not None and names and len(_split_csv(body, delimiter) or []) == len(names):
-                record["fields"] = {n: v or None for n, v in zip(names, _split_csv(body, delimiter))}
+            elif body is not None and names:
+                values = _split_csv(body, delimiter) or []
+                if len(values) == len(names):
+                    record["fields"] = {name: value or None for name, value in zip(names, values)}
         good = [record["fields"] for record in own if record["fields"] is not None]
         names = sorted({*names, *(name for fields in good for name in fields)})
-        files.append(file | {"is_csv": suffix == ".csv", "names": names, "records": own, "good": good})
+        found = {"is_csv": suffix == ".csv", "names": names, "records": own, "good": good}
+        files.append(file | found)
     return files
 
 
@@ -201,7 +205,8 @@ def validate_landed_events(folder: str) -> list[dict]:
         for record in file["records"] if file["source_table"] == "conversation_events" else []:
             text = (record["fields"] or {}).get
             bad = [name for name in strict if text(name) and _integer(text(name)) is None]
-            verdict = "malformed" if record["fields"] is None else "bad_integer" if bad else "accepted"
+            verdict = "bad_integer" if bad else "accepted"
+            verdict = "malformed" if record["fields"] is None else verdict
             typed = dict.fromkeys(column_names(STAGED_EVENTS))
             if verdict == "accepted":
                 typed |= {name: _integer(text(name)) for name in [*strict[1:], "user_id"]}
@@ -251,13 +256,32 @@ def publish_stakeholder_report(folder: str) -> list[dict]:
 
 def run_full_refresh(folder: str) -> list[dict]:
     return [
-        {"layer": layer.name, "relation_name": name}
-        | {"row_count": len(defined(CHECK_JOBS.get(name, name), folder))}
+        {"layer": layer.name, "relation_name": name, "row_count": len(defined(name, folder))}
         for layer in LAYERS
         for name in layer.relations
     ]
 
 
+def metric_catalog(folder: str) -> list[dict]:
+    def entry(rows: list[dict], metric: str) -> dict:
+        values = [row[metric] for row in rows if row[metric] is not None]
+        return {
+            "measured_conversations": len(values),
+            "coverage": len(values) / len(rows) if rows else None,
+            "negative_values": sum(value < 0 for value in values),
+            "min_minutes": min(values, default=None),
+            "avg_minutes": _mean(rows, metric),
+            "max_minutes": max(values, default=None),
+        }
+
+    tables = {name: defined(name, folder) for name in DEFINITIONS}
+    return [
+        {"table_name": name, "metric": metric, "definition": text} | entry(tables[name], metric)
+        for name, metrics in DEFINITIONS.items()
+        for metric, text in metrics.items()
+    ]
+
+
 # Deliveries
 
 
@@ -285,6 +309,10 @@ def refresh_service_metrics(folder: str) -> list[dict]:
     return _rebuilt_after(folder, 2**31, "service_time_metrics")
 
 
+def refresh_escalation_metrics(folder: str) -> list[dict]:
+    return _rebuilt_after(folder, 2**31, "human_escalation_metrics")
+
+
 def refresh_daily_rollup(folder: str) -> list[dict]:
     key = ["instance", "account_id", "created_date"]
     metrics = [
@@ -333,8 +361,8 @@ def quality_check_history(folder: str) -> list[dict]:
     for batch_no in sorted({0}.union(*delivered.values())):
         values = {
             (check["dataset"], check["check_name"]): check["check_value"]
-            for job in CHECK_JOBS.values()
-            for check in _rebuilt_after(folder, batch_no, job)
+            for view in CHECK_VIEWS
+            for check in _rebuilt_after(folder, batch_no, view)
         }
         for dataset, batches in delivered.items():
             raw_rows = sum(number <= batch_no for number in batches)
@@ -361,7 +389,8 @@ def business_hours_service_times(folder: str) -> list[dict]:
         )
         for account, rows in grouped(defined("stg_accounts", folder), *KEY[:2]).items()
     }
-    columns = {state: f"business_{state}_minutes" for state in ["queue", "ai_service", "human_service"]}
+    states = ["queue", "ai_service", "human_service"]
+    columns = {state: f"business_{state}_minutes" for state in states}
     rows = []
     for key, steps in grouped(defined("journey_steps", folder), *KEY).items():
         zone, opens, closes = calendars.get(key[:2], [None] * 3)
@@ -377,7 +406,8 @@ def business_hours_service_times(folder: str) -> list[dict]:
                 seconds[columns[step["state"]] if is_open else "off_hours_minutes"] += length
                 now += length
         names = [*columns.values(), "off_hours_minutes"]
-        rows.append(dict(zip(KEY, key)) | {n: seconds[n] / 60 if is_usable else None for n in names})
+        minutes = {name: seconds[name] / 60 if is_usable else None for name in names}
+        rows.append(dict(zip(KEY, key)) | minutes)
     return rows
 
 
@@ -396,7 +426,8 @@ def agent_handoff_rank(folder: str) -> list[dict]:
             earlier, scores = scores, dict.fromkeys(users, (0.15 + 0.85 * stranded) / len(users))
             for edge in edges:
                 sender = edge["from_user_id"]
-                scores[edge["to_user_id"]] += 0.85 * earlier[sender] * edge["handoffs"] / sent[sender]
+                share = edge["handoffs"] / sent[sender]
+                scores[edge["to_user_id"]] += 0.85 * earlier[sender] * share
         rows += [
             {"instance": instance, "user_id": user, "handoffs_in": received[user]}
             | {"handoffs_out": sent[user], "score": scores[user]}

@@ -28,7 +28,12 @@ LAYOUTS = {
     "landing_files": "file_id bigint, file_path string, source_table string, header_line string",
     "landing_records": "record_id bigint, file_id bigint, body string",
 }
-ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+}
 HUGE_ID = 2**62 + 1
 
 
@@ -81,7 +86,7 @@ def snapshot(conversation_id, **other) -> dict:
 
 
 def worked_example() -> dict[str, list[dict]]:
-    """Six conversations whose metrics can be worked out by hand. User 1 is the AI, 99 is unknown."""
+    """Six conversations that can be worked out by hand. User 1 is the AI, and 99 is unknown."""
     journeys = {
         (1, 1): [(CREATED, "10:00", None), (ASSIGNED, "10:01", 1), (RESOLVED, "10:21", None)],
         (1, 2): [
@@ -137,6 +142,7 @@ def messy_desk(seed: int, conversations: int = 160) -> dict[str, list[dict]]:
     pick = dice.choice
     tenants = [(1, 1), (1, 2), (1, HUGE_ID), (2, 1), (2, 3), (2, 4), (2, 5)]
     users = [None, None, 1, 1, 10, 11, 12, 13, 99, HUGE_ID]
+    teams = ["Billing", '#1, "A" team', "Nuit\r\nblanche", "\tTabs\\", " ", None]
     # Days around clock changes and month ends.
     eras = [datetime(2025, *day) for day in [(3, 8), (3, 29), (3, 31), (4, 5), (4, 30, 23)]]
     gaps = [0, 0, 0.2, 0.9, 45, 600, 1800, 1800.000001, 3600, 20_000, 86_400, 400_000]
@@ -154,7 +160,7 @@ def messy_desk(seed: int, conversations: int = 160) -> dict[str, list[dict]]:
         return key | {
             "inbox_id": sometimes(1, 2, None),
             "inbox_name": pick(["Chat", "chat", " Chat ", "", None]),
-            "team_name": pick(["Billing", '#1, "A" team', "Nuit\r\nblanche", "\tTabs\\", " ", None]),
+            "team_name": pick(teams),
             "assignee_id": pick(users),
             "contact_id": sometimes(pick([0, dice.randrange(25)]), None, HUGE_ID),
             "contact_inbox_id": sometimes(dice.randrange(25), None),
@@ -203,7 +209,8 @@ def messy_desk(seed: int, conversations: int = 160) -> dict[str, list[dict]]:
         return exported, [row | {"batch_no": pick([1, 2, 5])} for row in late + corrections]
 
     snapshots, later_snapshots = deliver(snapshots, ["status", "team_name", "updated_at"])
-    events, later_events = deliver(events, ["created_at", "updated_at", "user_id", "conversation_id"])
+    correctable = ["created_at", "updated_at", "user_id", "conversation_id"]
+    events, later_events = deliver(events, correctable)
     account_rows = [
         (1, 1, "Acme", "America/Toronto", 22, 6),
         (1, 1, " Acme ", "America/Toronto ", 22, 6),
@@ -229,7 +236,8 @@ def messy_desk(seed: int, conversations: int = 160) -> dict[str, list[dict]]:
         "accounts": [dict(zip(account_columns, row)) for row in account_rows],
         "agents": [
             {"id": record, "instance": instance, "user_id": user, "agent_name": name}
-            | {"is_ai_agent": is_ai, "agent_role": pick(["AGENT ", None]), "active_at": spell(eras[0])}
+            | {"is_ai_agent": is_ai, "agent_role": pick(["AGENT ", None])}
+            | {"active_at": spell(eras[0])}
             for instance in (1, 2)
             for record, (user, name, is_ai) in enumerate(agent_rows)
         ],

@@ -41,7 +41,8 @@ def test_a_resumed_refresh_leaves_only_the_new_input(spark, worked, messy, tmp_p
         (layers.agent_escalation_summary, "report_human_wait_by_agent"),
     ]:
         assert_same_rows(summary(warehouse), defined(job, messy), ordered=True)
-    with open(tmp_path / layers.REPORT_FOLDER / "report_human_wait_by_team.csv", newline="") as file:
+    report = tmp_path / layers.REPORT_FOLDER / "report_human_wait_by_team.csv"
+    with open(report, newline="", encoding="utf-8") as file:
         teams = [row["team_name"] for row in csv.DictReader(file)]
     assert teams == [row["team_name"] or "" for row in defined("report_human_wait_by_team", messy)]
 
