@@ -28,6 +28,7 @@ PARAMETER_READERS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their arguments."""
     parser = argparse.ArgumentParser("deskclock", description="Support-desk service times.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
@@ -69,6 +70,7 @@ def job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
 
 
 def list_jobs() -> None:
+    """Print each package's jobs with the first line of their description."""
     for package in PACKAGES:
         print(package)
         for name, job in jobs_of(package).items():
@@ -76,6 +78,7 @@ def list_jobs() -> None:
 
 
 def ingest_and_show(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Ingest a folder, print each table's schema and a few rows, and return the load report."""
     loaded = ingest.ingest_folder(spark, folder, warehouse)
     for table in loaded:
         print(f"{table.table_name}: {table.row_count} rows of {table.rows.schema.simpleString()}")
@@ -84,6 +87,7 @@ def ingest_and_show(spark: SparkSession, folder: str, warehouse: str) -> DataFra
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "jobs":

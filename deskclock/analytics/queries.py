@@ -203,9 +203,9 @@ def contact_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.cohort_retention(Desk.open(spark, data_dir).latest_snapshots)
 
 
-def resolution_time_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_time_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly change in an account's resolution time, split by team into speed and mix."""
-    return trends.resolution_time_drivers(Desk.open(spark, data_dir).metrics)
+    return trends.resolution_time_changes(Desk.open(spark, data_dir).metrics)
 
 
 def daily_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

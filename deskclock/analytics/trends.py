@@ -13,7 +13,7 @@ MIN_BASELINE_CONVERSATIONS = 30
 ALERT_DEVIATIONS = 3
 
 
-def resolution_time_drivers(metrics: DataFrame) -> DataFrame:
+def resolution_time_changes(metrics: DataFrame) -> DataFrame:
     """Each team's part in the monthly change of its account's mean resolution time.
 
     ``speed_effect_minutes`` comes from the team getting slower or faster, ``mix_effect_minutes``

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskclock.marts.staging import CONVERSATIONS, EVENTS, Export
 from deskclock.operators.keys import union_all
 from deskclock.sources.tables import InputFolder
+from deskclock.storage.scratch import batch_scratch
 from deskclock.storage.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -43,15 +44,19 @@ class Delivery:
         return self.rows[EVENTS.table]
 
     def where(self, condition: Column) -> "Delivery":
+        """Only the rows that meet a condition, in every table."""
         return Delivery({table: rows.where(condition) for table, rows in self.rows.items()})
 
     def batch(self, batch_no: int) -> "Delivery":
+        """The rows of one batch."""
         return self.where(F.col("batch_no") == batch_no)
 
     def updates(self) -> "Delivery":
+        """Everything after the full export."""
         return self.where(F.col("batch_no") != FULL_EXPORT)
 
     def batch_numbers(self) -> list[int]:
+        """The full export's number and those of all later batches, in order."""
         numbers = union_all([rows.select("batch_no") for rows in self.updates().rows.values()])
         return sorted([FULL_EXPORT, *(number for (number,) in numbers.distinct().collect())])
 
@@ -68,6 +73,6 @@ def apply_new_batches(
         if batch_no in store.progress.get("applied_batches", []):
             continue
         logger.info("applying batch %d to %s", batch_no, store.root)
-        with store.transaction():
+        with batch_scratch(store.spark), store.transaction():
             apply(batch_no, deliveries.batch(batch_no))
             store.progress.setdefault("applied_batches", []).append(batch_no)

@@ -29,4 +29,5 @@ def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of all :data:`PACKAGES`."""
     return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}

@@ -114,4 +114,5 @@ def by_agent(escalations: DataFrame) -> DataFrame:
 
 
 def by_team(escalations: DataFrame, measures: Sequence[str] = TEAM_MEASURES) -> DataFrame:
+    """Per team of each account; no team is a group of its own."""
     return summarise(escalations, ["account_id", "account_name", "team_name"], measures)

@@ -25,6 +25,7 @@ ALL_MEASURES = [
 
 
 def all_measures_except(*left_out: str) -> list[str]:
+    """Some of :data:`ALL_MEASURES`, in their usual order."""
     return [name for name in ALL_MEASURES if name not in left_out]
 
 
@@ -67,11 +68,13 @@ def by_account(metrics: DataFrame, measures: Sequence[str] = tuple(ALL_MEASURES)
 
 
 def by_inbox(metrics: DataFrame) -> DataFrame:
+    """Per channel of each account."""
     keys = ["account_id", "account_name", "inbox_id", "inbox_name"]
     return summarise(metrics, keys, CORE_MEASURES)
 
 
 def by_team(metrics: DataFrame) -> DataFrame:
+    """Per team of each account; no team is a group of its own."""
     return summarise(metrics, ["account_id", "account_name", "team_name"], CORE_MEASURES)
 
 
@@ -83,6 +86,7 @@ def by_resolution_level(
 
 
 def in_level_order(levels: DataFrame) -> DataFrame:
+    """A rollup by tier in ascending order, the missing tier last."""
     return levels.orderBy(F.asc_nulls_last("resolution_level"))
 
 

@@ -1,7 +1,7 @@
 """Typing and cleaning of the four raw exports.
 
 An export may come as text or already typed. Identifying integers and flags are strict: a value
-that cannot be read stops the job. Times and optional references are lenient and become null.
+that cannot be read stops the job. Times and optional ids are lenient and become null.
 Repeats are removed after cleaning, so rows that differ only in padding or case count as one.
 """
 
@@ -34,6 +34,7 @@ def _or_fail(value: Column, field: T.StructField, expected: str) -> Column:
 
 
 def optional_id(field: T.StructField) -> Column:
+    """A 64-bit id from any numeric or text column; null if it cannot be read."""
     column = F.col(field.name)
     if isinstance(field.dataType, T.LongType):
         return column
@@ -45,40 +46,48 @@ def optional_id(field: T.StructField) -> Column:
 
 
 def strict_id(field: T.StructField) -> Column:
+    """An id that may be empty but not unreadable."""
     value = optional_id(field)
     is_typed = isinstance(field.dataType, T.IntegralType)
     return value if is_typed else _or_fail(value, field, "an integer")
 
 
 def strict_hour(field: T.StructField) -> Column:
+    """An hour of the day that may be empty but not unreadable."""
     if isinstance(field.dataType, T.IntegerType):
         return F.col(field.name)
     return _or_fail(optional_id(field).try_cast("int"), field, "an integer")
 
 
 def strict_flag(field: T.StructField) -> Column:
+    """A flag that may be empty but not unreadable."""
     if isinstance(field.dataType, T.BooleanType):
         return F.col(field.name)
     return _or_fail(F.col(field.name).try_cast("boolean"), field, "true or false")
 
 
 def name_text(field: T.StructField) -> Column:
+    """Trimmed text; blank text stays empty."""
     return trim_spaces(_as_text(field))
 
 
 def keyword_text(field: T.StructField) -> Column:
+    """Trimmed and lower-cased text; blank text stays empty."""
     return keyword(_as_text(field))
 
 
 def optional_text(field: T.StructField) -> Column:
+    """Trimmed text; blank text becomes null."""
     return empty_to_null(name_text(field))
 
 
 def optional_keyword(field: T.StructField) -> Column:
+    """Trimmed and lower-cased text; blank text becomes null."""
     return empty_to_null(keyword_text(field))
 
 
 def utc_time(field: T.StructField) -> Column:
+    """A time on the UTC clock; null if it cannot be read."""
     if isinstance(field.dataType, T.TimestampNTZType):
         return F.col(field.name)
     if isinstance(field.dataType, T.TimestampType):
@@ -94,6 +103,7 @@ class Export:
     columns: Mapping[str, tuple[str, Rule]]
 
     def require_columns(self, raw: DataFrame) -> None:
+        """Fail with the names of any raw columns that are missing."""
         present = set(raw.columns)
         missing = [source for source, _ in self.columns.values() if source not in present]
         if missing:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskclock.operators.keys import join_groups
+from deskclock.operators.skew import split_by_size
 from deskclock.storage.scratch import materialize
 
 MAX_EDGES_IN_ONE_TASK = 1_000_000
@@ -26,11 +27,11 @@ def component_roots(
     ``edges`` has the non-null columns ``graph``, ``node`` and ``parent``, the parent the smaller.
     """
     edges = materialize(edges.select(*graph, "node", "parent").distinct())
-    large = edges.groupBy(*graph).count().where(F.col("count") > max_edges_in_one_task)
-    if large.isEmpty():
-        return _flatten_in_tasks(edges, graph)
-    small = _flatten_in_tasks(edges.join(large, list(graph), "left_anti"), graph)
-    return small.unionByName(_flatten_by_stars(edges.join(large, list(graph), "left_semi"), graph))
+    small, large = split_by_size(edges, edges.groupBy(*graph).count(), graph, max_edges_in_one_task)
+    roots = _flatten_in_tasks(small, graph)
+    if large is None:
+        return roots
+    return roots.unionByName(_flatten_by_stars(large.drop("count"), graph))
 
 
 def _flatten_in_tasks(edges: DataFrame, graph: Sequence[str]) -> DataFrame:

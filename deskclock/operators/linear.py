@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskclock.errors import NotConvergedError
+from deskclock.operators.skew import split_by_size
 from deskclock.storage.scratch import materialize
 
 BLOCK_SIZE = 1000
@@ -28,14 +29,14 @@ def solve(
     ``system``, and each has at least one term. ``traffic`` says how busy a term's unknown is.
     ``terms`` is read several times, so it should come from stored rows.
     """
-    unknowns = terms.groupBy("system", "unknown").agg(F.sum("traffic").alias("traffic"))
-    large = unknowns.groupBy("system").count().where(F.col("count") > block_size)
-    if large.isEmpty():
-        return _solve_blocks(terms.withColumn("block", F.lit(0)))
-
-    small = terms.join(large, "system", "left_anti").withColumn("block", F.lit(0))
-    blocks = materialize(_assign_blocks(unknowns.join(large, "system"), block_size))
-    return _solve_blocks(small).union(_iterate(terms, blocks, tolerance))
+    sizes = terms.groupBy("system").agg(F.count_distinct("unknown").alias("count"))
+    small, large = split_by_size(terms, sizes, ["system"], block_size)
+    values = _solve_blocks(small.withColumn("block", F.lit(0)))
+    if large is None:
+        return values
+    unknowns = large.groupBy("system", "count", "unknown").agg(F.sum("traffic").alias("traffic"))
+    blocks = materialize(_assign_blocks(unknowns, block_size))
+    return values.union(_iterate(terms, blocks, tolerance))
 
 
 def _assign_blocks(unknowns: DataFrame, block_size: int) -> DataFrame:

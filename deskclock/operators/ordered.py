@@ -132,6 +132,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows of all groups as an ordinary frame."""
         return self.per_group(lambda rows: rows)
 
     def per_group(self, step: Step) -> DataFrame:
@@ -145,9 +146,11 @@ class OrderedGroups:
         return self._with(step(self.ordinary), step)
 
     def where(self, condition: ColumnOrName) -> "OrderedGroups":
+        """Keep the rows that meet a condition; later scans see only those."""
         return self.transform(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> "OrderedGroups":
+        """Add columns that depend on nothing but their own row."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
     def distinct(self) -> "OrderedGroups":

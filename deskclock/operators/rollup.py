@@ -39,6 +39,7 @@ class Percentile:
 
 
 def row_count() -> Measure:
+    """The number of rows, repeats included."""
     return Measure([F.count(F.lit(1))])
 
 
@@ -61,6 +62,7 @@ def mean_minutes(minutes: ColumnOrName) -> Measure:
 
 
 def median_minutes(minutes: str) -> Percentile:
+    """The exact median of the non-null durations."""
     return Percentile(minutes, 50)
 
 

@@ -121,6 +121,20 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) ->
     return join_skewed(facts, dimension, on, "left")
 
 
+def split_by_size(
+    rows: DataFrame, sizes: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups whose ``count`` in ``sizes`` is within the limit, and those of any others.
+
+    The latter come with that ``count``.
+    """
+    large = materialize(sizes.where(F.col("count") > limit))
+    if large.isEmpty():
+        return rows, None
+    sized = join_dimension(rows, large, keys)
+    return sized.where(F.isnull("count")).select(*rows.columns), sized.where(F.isnotnull("count"))
+
+
 def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
     """Whether the size that Spark works out from the files is within a share of the limit."""
     settings = rows.sparkSession.conf

@@ -59,10 +59,12 @@ class EventLog:
 
     @cached_property
     def accounts(self) -> DataFrame:
+        """The staged tenants."""
         return self._cleaned(staging.ACCOUNTS).distinct()
 
     @cached_property
     def agent_records(self) -> DataFrame:
+        """The staged agent records, of which a user can have several."""
         return self._cleaned(staging.AGENTS).distinct()
 
     @cached_property
@@ -87,10 +89,12 @@ class EventLog:
 
     @cached_property
     def linked_events(self) -> OrderedGroups:
+        """The staged events, numbered and each with the next one's time and type."""
         return journey.link_events(self.events_ordered_by(journey.EVENT_ORDER))
 
     @cached_property
     def timeline(self) -> DataFrame:
+        """The published form of :attr:`linked_events`."""
         return journey.timeline(self.linked_events.rows)
 
     @cached_property
@@ -105,6 +109,7 @@ class EventLog:
 
     @cached_property
     def first_human_assignment(self) -> DataFrame:
+        """Each conversation's first interval with a human."""
         return self.steps.per_group(escalation.first_human_assignment)
 
 
@@ -160,6 +165,7 @@ class Desk(EventLog):
 
     @cached_property
     def intervals(self) -> DataFrame:
+        """The steps with their conversation's and account's context."""
         steps, snapshots, accounts = self._sources
         return journey.intervals(
             steps.rows, snapshots.rows, accounts, self.hot_events, self.hot_snapshots
@@ -167,14 +173,17 @@ class Desk(EventLog):
 
     @cached_property
     def event_summary(self) -> DataFrame:
+        """Milestones and minutes per state for each conversation and inbox that has events."""
         return journey.event_summary_from_steps(*self._sources)
 
     @cached_property
     def journeys(self) -> DataFrame:
+        """Every staged conversation with its journey totals."""
         return journey.journey_summary_from_steps(*self._sources, self.hot_snapshots)
 
     @cached_property
     def metrics(self) -> DataFrame:
+        """The service times of every staged conversation."""
         return service.service_time_metrics(self.journeys)
 
     @cached_property
@@ -190,6 +199,7 @@ class Desk(EventLog):
 
     @cached_property
     def escalations(self) -> DataFrame:
+        """The conversations that reached a human, with their waits."""
         return escalation.escalation_metrics_from_facts(self.facts, self.agents)
 
     def staging_checks(self, raw_conversation_rows: Column, raw_event_rows: Column) -> DataFrame:
@@ -198,6 +208,7 @@ class Desk(EventLog):
         return checks.staging_checks(*staged, raw_conversation_rows, raw_event_rows)
 
     def journey_checks(self) -> DataFrame:
+        """The checks of the timeline, the intervals and the journeys."""
         return checks.journey_checks(self.timeline, self.intervals, self.metrics)
 
     def all_checks(self, raw_conversation_rows: Column, raw_event_rows: Column) -> DataFrame:

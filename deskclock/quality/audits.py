@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from deskclock.functions.times import DAY, HOUR, MINUTE, WEEK, seconds_between
 from deskclock.marts import staging
 from deskclock.marts.journey import EVENT_ORDER, seconds_in
-from deskclock.operators.keys import finest_first, join_groups, union_all
+from deskclock.operators.keys import finest_first, join_groups, union_labelled
 from deskclock.operators.ordered import OrderedGroups, greatest_earlier, last_earlier, sort_key
+from deskclock.operators.semijoin import rows_matching
 from deskclock.operators.skew import join_dimension
 from deskclock.schema import (
     ACCOUNT_KEY,
@@ -23,7 +24,7 @@ from deskclock.schema import (
     OPENED,
     RESOLVED,
 )
-from deskclock.storage.scratch import materialize
+from deskclock.storage.scratch import materialize, materialize_all
 
 DATASET_KEYS = {
     "accounts": (staging.ACCOUNTS, ACCOUNT_KEY),
@@ -43,20 +44,27 @@ WRITE_ORDER = ["updated_at_utc", *(name for name in EVENT_ORDER if name != "upda
 
 
 def conflicting_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that have several staged rows, and the columns in which those disagree."""
-    return union_all(
-        [
-            _conflicts(export.clean(raw[export.table]).distinct(), key).select(
-                F.lit(dataset).alias("dataset"),
-                "instance",
-                "account_id" if "account_id" in key else F.lit(None).alias("account_id"),
-                F.col(key[-1]).alias("entity_id"),
-                "versions",
-                "differing_columns",
-            )
-            for dataset, (export, key) in DATASET_KEYS.items()
-        ]
-    )
+    """The keys that have several staged rows, and the columns in which those disagree.
+
+    Repeated keys are found from the key columns alone, so only their rows are cleaned and compared.
+    """
+
+    def repeated(rows: DataFrame, key: list[str]) -> DataFrame:
+        return rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+
+    tables = [(export.clean(raw[export.table]), key) for export, key in DATASET_KEYS.values()]
+    suspects = materialize_all(*[repeated(rows, key) for rows, key in tables])
+    reports = [
+        _conflicts(rows_matching(rows, keys).distinct(), key).select(
+            "instance",
+            "account_id" if "account_id" in key else F.lit(None).alias("account_id"),
+            F.col(key[-1]).alias("entity_id"),
+            "versions",
+            "differing_columns",
+        )
+        for (rows, key), keys in zip(tables, suspects)
+    ]
+    return union_labelled("dataset", dict(zip(DATASET_KEYS, reports)))
 
 
 def _conflicts(staged: DataFrame, key: list[str]) -> DataFrame:

@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskclock.operators.keys import union_all
+from deskclock.functions.numbers import DECIMAL_TEXT
+from deskclock.functions.times import parse_time
+from deskclock.operators.keys import per_key, union_all
 from deskclock.operators.ordered import OrderedGroups, last_earlier, position, running_sum
 from deskclock.operators.skew import join_dimension
 from deskclock.session import local_table
@@ -73,7 +75,7 @@ def read_folder(spark: SparkSession, folder: str, below: str = "") -> Landing:
     headers = files.select("file_id", F.lit(None).cast("string").alias("header_line"))
     if lines := fragments("\n", "csv"):
         lines = materialize(lines)
-        headers = materialize(_first_lines(lines))
+        headers = materialize(_headers(lines))
         bodies.append(_csv_records(lines, headers))
     if lines := fragments("\n", "jsonl", "ndjson"):
         bodies.append(lines.select("file_id", _without_line_end("text").alias("body")))
@@ -82,7 +84,7 @@ def read_folder(spark: SparkSession, folder: str, below: str = "") -> Landing:
     found = union_all(bodies).where(F.col("body").rlike(r"[^ \r\n]"))
     described = files.join(headers, "file_id", "left").select("file_id", "file_path", "header_line")
     numbered = found.withColumn("record_id", F.monotonically_increasing_id())
-    return Landing(materialize(described), numbered)
+    return Landing(materialize(described), numbered, folder)
 
 
 def _fragments(
@@ -106,13 +108,44 @@ def _without_line_end(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    header = _without_line_end(F.min_by("text", "read_order"))
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``delimiter``, ``header_line``, and the ``header_order`` of a line that is one.
+
+    The first line is data if it holds a number or a time, and has no words where the second line
+    holds one. The columns are then called ``column0``, ``column1`` and so on.
+    """
+
+    def is_value(field: Column) -> Column:
+        return field.rlike(DECIMAL_TEXT) | parse_time(field).isNotNull()
+
+    def names_a_value(above: Column, below: Column) -> Column:
+        return ((above != "") & ~is_value(above) & is_value(below)).eqNullSafe(True)
+
+    def line(number: int) -> Column:
+        return _without_line_end(F.max(F.when(F.col("line_no") == number, F.col("text"))))
+
+    delimiter = F.col("delimiter")
+    first, second = F.col("first_fields"), F.col("second_fields")
+    named = F.array_contains(F.zip_with(first, second, names_a_value), True).eqNullSafe(True)
+    is_data = (F.exists(first, is_value) & ~named).eqNullSafe(True)
+    made_up = F.transform(first, lambda _, index: F.concat(F.lit("column"), index))
     return (
         lines.where("split_start = 0")
+        .withColumn("line_no", F.row_number().over(per_key(["file_id"]).orderBy("read_order")))
+        .where("line_no <= 2")
         .groupBy("file_id")
-        .agg(header.alias("header_line"), F.min("read_order").alias("header_order"))
-        .withColumn("delimiter", records.detect_delimiter(F.col("header_line")))
+        .agg(line(1).alias("first"), line(2).alias("second"), F.min("read_order").alias("order"))
+        .withColumn("delimiter", records.detect_delimiter(F.col("first")))
+        .withColumn("first_fields", records.csv_fields(F.col("first"), delimiter))
+        .withColumn("second_fields", records.csv_fields(F.col("second"), delimiter))
+        .select(
+            "file_id",
+            delimiter,
+            F.when(~is_data, F.col("order")).alias("header_order"),
+            F.when(~is_data, F.col("first"))
+            .otherwise(F.call_function("array_join", made_up, delimiter))
+            .alias("header_line"),
+        )
     )
 
 
@@ -124,7 +157,7 @@ def _ends_inside_quotes(text: Column) -> Column:
 def _csv_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Where no line of a file leaves a quote open, its lines are its records, without a shuffle."""
     lines = join_dimension(lines, headers.drop("header_line"), ["file_id"])
-    lines = lines.where(F.col("read_order") != F.col("header_order"))
+    lines = lines.where(~F.equal_null("read_order", "header_order"))
     broken = materialize(
         lines.where(_ends_inside_quotes(F.col("text")))
         .select("file_id", F.lit(True).alias("has_breaks"))

@@ -61,12 +61,10 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> list[LoadedT
 
     A missing or empty folder loads nothing and is not an error.
     """
-    return ingest(framing.read_folder(spark, folder), Warehouse(spark, output), str(folder))
+    return ingest(framing.read_folder(spark, folder), Warehouse(spark, output))
 
 
-def ingest(
-    landing: Landing, warehouse: Warehouse, parquet_folder: str | None = None
-) -> list[LoadedTable]:
+def ingest(landing: Landing, warehouse: Warehouse) -> list[LoadedTable]:
     """Store one raw table per file, and all malformed records in ``quarantine/malformed_records``.
 
     Records are split once and laid out by file, so each table's job reads only its own. What is
@@ -88,8 +86,8 @@ def ingest(
     with warehouse.building(RAW_LAYER) as raw:
 
         def load(file: _File, table: str) -> LoadedTable:
-            if file.format == PARQUET and parquet_folder is not None:
-                source = spark.read.parquet(escape_glob(join(parquet_folder, file.path)))
+            if file.format == PARQUET and landing.folder is not None:
+                source = spark.read.parquet(escape_glob(join(landing.folder, file.path)))
                 rows = raw.write(table, source)
                 names, count = rows.columns, rows.count()
             else:

@@ -13,7 +13,7 @@ from deskclock.functions.text import empty_to_null, keyword
 from deskclock.functions.times import parse_time
 from deskclock.operators.keys import union_all
 from deskclock.operators.skew import join_dimension
-from deskclock.schema import STAGED_EVENTS, column_names
+from deskclock.schema import RAW_EVENTS, STAGED_EVENTS, column_names
 from deskclock.sources import records
 from deskclock.storage.scratch import materialize
 
@@ -39,12 +39,15 @@ class Landing:
     """``file_id``, ``file_path`` and any ``header_line``. The pieces of a file share its path."""
     records: DataFrame
     """``record_id``, ``file_id`` and ``body``: one CSV record or JSON value."""
+    folder: str | None = None
+    """Where the files lie, if they are real ones; Parquet files are read from there."""
 
     def where(self, condition: Column) -> "Landing":
         """Only the files that meet a condition."""
         return replace(self, files=self.files.where(condition))
 
     def of_format(self, name: str) -> "Landing":
+        """Only the files of one of the :data:`FORMATS`."""
         return self.where(file_format("file_path") == name)
 
     @cached_property
@@ -147,19 +150,19 @@ def validate_events(parsed: DataFrame) -> DataFrame:
 
     This applies staging's casts one record at a time, where staging would stop at the first misfit.
     """
-
-    def field(name: str) -> Column:
-        return empty_to_null(F.col("fields")[name])
-
-    typed = parsed.withColumns(
+    texts = {name: f"{name}_text" for name in column_names(RAW_EVENTS)}
+    fields = parsed.withColumns(
+        {text: empty_to_null(F.col("fields")[name]) for name, text in texts.items()}
+    )
+    typed = fields.withColumns(
         {
-            **{name: parse_integer(field(name)) for name in [*STRICT_EVENT_FIELDS, "user_id"]},
-            "event_type": keyword(field("event_type")),
-            "created_at_utc": parse_time(field("created_at")),
-            "updated_at_utc": parse_time(field("updated_at")),
+            **{name: parse_integer(texts[name]) for name in [*STRICT_EVENT_FIELDS, "user_id"]},
+            "event_type": keyword(texts["event_type"]),
+            "created_at_utc": parse_time(texts["created_at"]),
+            "updated_at_utc": parse_time(texts["updated_at"]),
         }
     )
-    offenders = [F.when(field(n).isNotNull() & F.isnull(n), n) for n in STRICT_EVENT_FIELDS]
+    offenders = [F.when(F.isnotnull(texts[n]) & F.isnull(n), n) for n in STRICT_EVENT_FIELDS]
     verdict = (
         F.when(F.isnull("fields"), "malformed")
         .when(F.isnotnull("bad_column"), "bad_integer")

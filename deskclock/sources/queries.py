@@ -1,7 +1,7 @@
 """Loading and export jobs over a data folder.
 
 The landing jobs read a landing zone that is kept as the tables ``landing_files`` and
-``landing_records``; ``framing.read_folder`` gives the same two frames for a folder of real files.
+``landing_records``. A folder without those tables is taken to hold the landed files themselves.
 A job without an ``output`` writes to scratch space that lasts as long as the application.
 """
 
@@ -12,7 +12,7 @@ from deskclock.marts.staging import EVENTS, EXPORTS
 from deskclock.operators.keys import union_all
 from deskclock.plans.desk import Desk
 from deskclock.schema import SERVICE_TIME_METRICS
-from deskclock.sources import archive, csv_export, ingest, loads
+from deskclock.sources import archive, csv_export, framing, ingest, loads
 from deskclock.sources.landing import Landing, infer_types
 from deskclock.sources.profile import profile_columns
 from deskclock.sources.tables import InputFolder
@@ -80,5 +80,7 @@ def export_metrics_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 def _landing(spark: SparkSession, data_dir: str, source_table: str | None = None) -> Landing:
     tables = InputFolder(spark, data_dir)
+    if "landing_files" not in tables:
+        return framing.read_folder(spark, data_dir)
     landing = Landing(tables["landing_files"], tables["landing_records"])
     return landing.where(F.col("source_table") == source_table) if source_table else landing

@@ -27,18 +27,21 @@ class InputFolder:
 
     def entry_of(self, table: str) -> str:
         """The name of the file or subfolder that holds a table."""
-        for name in [table, *OTHER_NAMES.get(table, [])]:
-            for suffix in PARQUET_SUFFIXES + TEXT_SUFFIXES:
-                if self._files.exists(join(self.path, name + suffix)):
-                    return name + suffix
+        if entry := self._find(table):
+            return entry
         raise MissingInputError(f"table '{table}' is missing from {self.path}")
 
     def path_of(self, table: str) -> str:
+        """The full path of a table's entry."""
         return join(self.path, self.entry_of(table))
 
     def bytes_of(self, table: str) -> int:
+        """The size of a table's files."""
         return self._files.size(self.path_of(table))
 
+    def __contains__(self, table: str) -> bool:
+        return self._find(table) is not None
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
             entry = self.entry_of(table)
@@ -46,6 +49,11 @@ class InputFolder:
             self._tables[table] = read(entry)
         return self._tables[table]
 
+    def _find(self, table: str) -> str | None:
+        names = [table, *OTHER_NAMES.get(table, [])]
+        entries = (name + suffix for name in names for suffix in PARQUET_SUFFIXES + TEXT_SUFFIXES)
+        return next((name for name in entries if self._files.exists(join(self.path, name))), None)
+
     def _read_parquet(self, entry: str) -> DataFrame:
         return self.spark.read.parquet(escape_glob(join(self.path, entry)))
 

@@ -2,7 +2,9 @@
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,7 @@ class FileSystem:
         self._fs = self._path(location).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
     def uri_path(self, path: str) -> str:
@@ -84,9 +87,19 @@ class FileSystem:
             self._conf,
         )
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Make a new folder that goes away when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self._fs.mkdirs(self._path(path))
-        self._fs.deleteOnExit(self._path(path))
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a new name that goes away when the application ends."""
+        folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder with a new name that goes away when the block ends."""
+        folder = self.make_temporary_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+            self._fs.cancelDeleteOnExit(self._path(folder))

@@ -5,31 +5,48 @@ Nothing is kept on an executor's own disk or in its memory, so losing one loses
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from deskclock.errors import MissingInputError
 from deskclock.session import run_together
-from deskclock.storage.files import FileSystem, join
+from deskclock.storage.files import FileSystem, escape_glob, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_batch_folder: ContextVar[str | None] = ContextVar("batch_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach. It lasts until the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        shared = _set_local_checkpoint_folder(spark)
-    folder = _application_folder(spark.sparkContext.applicationId, shared)
-    return join(folder, f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path that every executor can reach.
+
+    It lasts until the application ends, or the enclosing :func:`batch_scratch`.
+    """
+    return join(_current_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def batch_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results at its end, so that batches do not pile them up."""
+    parent = _current_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent, "batch") as folder:
+        outer = _batch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _batch_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the written result, which cuts the lineage."""
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -37,16 +54,22 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
-@cache
-def _application_folder(application_id: str, shared: str) -> str:
-    folder = join(shared, f"deskclock-{application_id}-{uuid.uuid4().hex}")
-    FileSystem(SparkSession.active(), folder).make_temporary_folder(folder)
-    return folder
+def _current_folder(spark: SparkSession) -> str:
+    return _batch_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
 
 
-def _set_local_checkpoint_folder(spark: SparkSession) -> str:
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only on a single machine will a temporary one do instead."""
+    context = spark.sparkContext
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return shared
+    if context.master != "local" and not context.master.startswith("local["):
         raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskclock-"))
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="deskclock-"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _application_folder(context: SparkContext, shared: str) -> str:
+    files = FileSystem(SparkSession.active(), shared)
+    return files.make_temporary_folder(shared, f"deskclock-{context.applicationId}")

@@ -72,8 +72,7 @@ class TableStore:
         self.spark = spark
         self.root = str(root)
         self._files = FileSystem(spark, self.root)
-        names = self._files.names(join(self.root, "manifests"))
-        published = [name for name in names if name.endswith(".json")]
+        published = [name for name in self._names("manifests") if name.endswith(".json")]
         if published:
             newest = join(self.root, "manifests", published[-1])
             self._manifest = json.loads(self._files.read_text(newest))
@@ -129,17 +128,21 @@ class TableStore:
     ) -> DataFrame:
         """The table or some of its partitions. Later writes do not change the returned frame.
 
-        With ``matching``, only the rows that agree with one of its rows in all its columns.
+        With ``matching``, only the rows that agree with one of its rows in all its columns. If the
+        table has a key, those columns must be part of it.
         """
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(table, folders)
+            return rows_matching(rows, matching) if folders and matching is not None else rows
+
         stored = self.segments(table)
         chosen = [stored.get(name, []) for name in (stored if partitions is None else partitions)]
-        rows = self._scan(table, [folder for folders in chosen for folder in folders])
-        if matching is not None and any(chosen):
-            rows = rows_matching(rows, matching)
+        rows = scan([folder for folders in chosen for folder in folders])
         upserts = [folder for folders in chosen for folder in folders[1:]]
         if table.key and upserts:
-            keys = self._scan(table, upserts).groupBy(*table.key)
-            rows = join_groups(rows, keys.agg(F.max("_version").alias("_last")), table.key, "left")
+            last = scan(upserts).groupBy(*table.key).agg(F.max("_version").alias("_last"))
+            rows = join_groups(rows, last, table.key, "left")
             rows = rows.where("_last is null or _version = _last").drop("_last")
         return self._live(rows)
 
@@ -183,6 +186,23 @@ class TableStore:
         """Rewrite each of the partitions as one segment without superseded rows."""
         self.replace_partitions(table, self.read(table, partitions), partitions)
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that are superseded or were never published, relative to the root.
+
+        They can be deleted while no job is writing and no reader holds an older version.
+        """
+        in_force = {folder for folders in self.segments(table).values() for folder in folders}
+        segments = [join(table.name, name) for name in self._names(table.name)]
+        folders = [folder for segment in segments for folder in self._folders_of(segment).values()]
+        return [folder for folder in folders if folder not in in_force]
+
+    def _names(self, folder: str) -> list[str]:
+        return self._files.names(join(self.root, folder))
+
+    def _folders_of(self, segment: str) -> dict[str, str]:
+        names = [name for name in self._names(segment) if name.startswith("part=")]
+        return {name.removeprefix("part="): join(segment, name) for name in names}
+
     def _partition(self, table: Table) -> Column:
         return F.expr(table.partition.format(buckets=self._manifest["buckets"])).cast("string")
 
@@ -200,14 +220,12 @@ class TableStore:
         stored = self.segments(table)
         for name in emptied:
             stored.pop(name, None)
-        written = []
-        for name in self._files.names(join(self.root, segment)):
-            if name.startswith("part="):
-                written.append(join(segment, name))
-                stored.setdefault(name.removeprefix("part="), []).append(written[-1])
+        written = self._folders_of(segment)
+        for name, folder in written.items():
+            stored.setdefault(name, []).append(folder)
         if crowded := [name for name, folders in stored.items() if len(folders) > MAX_SEGMENTS]:
             self.compact(table, crowded)
-        return self._live(self._scan(table, written))
+        return self._live(self._scan(table, list(written.values())))
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.layout}, _version int, _removed boolean")

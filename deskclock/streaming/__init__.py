@@ -1,6 +1,7 @@
 """Tables that follow arriving event files through Structured Streaming.
 
 Events come up to weeks late and a conversation can reopen at any time. A watermark would drop such
-rows, and operator state without one would grow for ever. So each job keeps its state in stored
-tables, and a micro-batch reads and writes only the part of them that it touches.
+rows, and operator state without one would grow for ever. So the jobs keep their state in stored
+tables, and a micro-batch reads and writes only the part of them that it touches. Only the alerts in
+``loops`` lose their worth with age, and use a watermark.
 """

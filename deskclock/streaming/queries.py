@@ -15,7 +15,7 @@ from deskclock.plans.desk import EventLog
 from deskclock.schema import RAW_CONVERSATIONS, RAW_EVENTS
 from deskclock.sources.tables import InputFolder
 from deskclock.storage.store import TableStore
-from deskclock.streaming import conversations, orphans, queue_alerts, sessions, volume
+from deskclock.streaming import conversations, loops, orphans, queue_alerts, sessions, volume
 from deskclock.streaming.runner import EVENTS_BY_DATE, StreamJob, arriving_files
 
 
@@ -80,6 +80,16 @@ def stream_orphan_events(
     return job.catch_up().read(orphans.ORPHANS)
 
 
+def stream_routing_loops(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options: str
+) -> DataFrame:
+    """Alerts on conversations that are reassigned again and again within one hour."""
+    inputs = InputFolder(spark, data_dir)
+    events = arriving_files(spark, inputs.path_of(EVENTS.table), RAW_EVENTS, options)
+    job = StreamJob(loops.routing_loops(events), _store(inputs, output), loops.store_alerts)
+    return job.catch_up().read(loops.LOOP_ALERTS)
+
+
 def _follow_events(
     spark: SparkSession,
     data_dir: str,

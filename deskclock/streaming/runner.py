@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskclock.marts.staging import EVENTS
 from deskclock.schema import CONVERSATION_KEY, EVENT_KEY, STAGED_EVENTS
 from deskclock.storage.files import escape_glob, join
+from deskclock.storage.scratch import batch_scratch
 from deskclock.storage.store import Table, TableStore, by_bucket, by_date
 
 # A backlog is worked off in micro-batches of this size, so a failure costs at most one of them.
@@ -49,6 +50,7 @@ class StreamJob:
         """Run with a trigger such as ``processingTime="1 minute"``, resuming where it stopped."""
         return (
             self.arrivals.writeStream.foreachBatch(self._apply_once)
+            .outputMode("update")
             .option("checkpointLocation", join(self.store.root, "stream-offsets"))
             .trigger(**trigger)
             .start()
@@ -62,7 +64,9 @@ class StreamJob:
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         """Spark repeats a micro-batch whose end it missed; the store knows if it took effect."""
         if batch_id <= self.store.progress.get("last_micro_batch", -1):
+            # Any operator state upstream still has to see the rows.
+            batch.write.format("noop").mode("append").save()
             return
-        with self.store.transaction():
+        with batch_scratch(self.store.spark), self.store.transaction():
             self.apply(self.store, batch)
             self.store.progress["last_micro_batch"] = batch_id
