@@ -149,8 +149,9 @@ def identity_groups(conversations: DataFrame) -> DataFrame:
     links = join_skewed(uses.distinct(), shared, identity, "inner", like=uses)
     links = links.withColumnRenamed("contact_id", "node").where(F.col("parent") < F.col("node"))
     roots = component_roots(links, ACCOUNT_KEY).withColumnRenamed("node", "contact_id")
+    started = seen.select(*CONTACT_KEY, "conversation_id").distinct()
     members = materialize(
-        join_skewed(seen.select(*CONTACT_KEY, "conversation_id"), roots, CONTACT_KEY, "left")
+        join_skewed(started, roots, CONTACT_KEY, "left", like=seen)
         .withColumn("group_contact_id", F.coalesce("parent", "contact_id"))
         .drop("parent")
     )

@@ -13,8 +13,10 @@ WITH observed AS (
 )
 SELECT
     *,
-    product(1 - resolved / at_risk) OVER (PARTITION BY resolution_level ORDER BY duration_minutes)
-        AS unresolved_share
+    list_reduce(
+        list(1 - resolved / at_risk) OVER (PARTITION BY resolution_level ORDER BY duration_minutes),
+        lambda share, factor: share * factor
+    ) AS unresolved_share
 FROM (
     SELECT
         resolution_level, duration_minutes,

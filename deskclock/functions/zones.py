@@ -1,16 +1,15 @@
 """Local time and business hours, daylight saving included."""
 
-from functools import cache
-from zoneinfo import available_timezones
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskclock.functions import ColumnOrName, as_column
 from deskclock.functions.times import DAY, HOUR
 
-# Entries of a zone database that name no place.
-_NOT_ZONES = {"Factory", "localtime", "posixrules"}
+# What the JVM takes for a zone although it is no IANA name: offsets and its own abbreviations.
+_NOT_IANA = r"^(?:(?:UTC?|GMT)?[+-].*|Z|UT|[A-Z]{3}|SystemV/.*)\z"
+# The IANA names that look like one of those.
+_SHORT_IANA_NAMES = "CET EET EST GMT GMT+0 GMT-0 HST MET MST PRC ROK UCT UTC WET".split()
 # IANA names that the JVM knows only under their main name.
 _JVM_NAMES = {"ROC": "Asia/Taipei"}
 
@@ -19,11 +18,6 @@ STEADY_SPAN_BITS = 18
 STEADY_SPAN = 1 << STEADY_SPAN_BITS
 
 
-@cache
-def _zone_list() -> str:
-    return ",".join(sorted(available_timezones() - _NOT_ZONES))
-
-
 def iana_zone(name: ColumnOrName) -> Column:
     """The zone if it is an exact IANA name that the JVM can resolve, else null.
 
@@ -31,7 +25,7 @@ def iana_zone(name: ColumnOrName) -> Column:
     accounts and not to every conversation.
     """
     name = as_column(name)
-    zone = F.when(F.find_in_set(name, F.lit(_zone_list())) > 0, name)
+    zone = F.when(name.isin(_SHORT_IANA_NAMES) | ~name.rlike(_NOT_IANA), name)
     for alias, main_name in _JVM_NAMES.items():
         zone = F.when(name == alias, main_name).otherwise(zone)
     any_moment = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]

@@ -1,10 +1,10 @@
 """Small helpers for rows that are identified by several columns."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -33,8 +33,29 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join, other than right or full, in which null keys match as they do in a grouping."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    return _join(left, right, dict.fromkeys(keys, F.equal_null), how)
+
+
+def join_within(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], further: Sequence[str], how: str
+) -> DataFrame:
+    """A join, other than right or full, on ``keys`` and ``further`` that partitions by the keys.
+
+    Sides that are partitioned by the keys already need no shuffle. Spark would shuffle them by
+    every column that is tested for equality, so the further ones are tested as a range.
+    """
+    tests = {
+        **dict.fromkeys(keys, lambda own, other: F.col(own) == F.col(other)),
+        **dict.fromkeys(further, lambda own, other: F.col(own).between(F.col(other), F.col(other))),
+    }
+    return _join(left, right, tests, how)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, tests: Mapping[str, Callable[[str, str], Column]], how: str
+) -> DataFrame:
+    renamed = {column: f"_right_{column}" for column in tests}
+    matches = [test(column, renamed[column]) for column, test in tests.items()]
     joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
     return joined.drop(*renamed.values())
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskclock.operators.keys import finest_first, join_groups
+from deskclock.operators.keys import finest_first, join_groups, join_within
 from deskclock.storage.scratch import materialize
 
 # A key with fewer rows than this is never split, however small the table.
@@ -71,11 +71,8 @@ class HotKeys:
         The facts of a hot key are salted into pieces, and ``other`` repeats its rows of that key
         once per piece.
         """
-        on = [*finest_first(self.keys), *(column for column in on if column not in self.keys)]
-        if not self.found:
-            return facts.join(other, on, how)
-        facts, other = self._spread(facts, "_salt"), self._repeat(other, "_salt")
-        return facts.join(other, [*on, "_salt"], how).drop("_salt")
+        further = [column for column in on if column not in self.keys]
+        return join_within(*self._salted(facts, other), further, how).drop("_salt")
 
     def left_join_many(self, facts: DataFrame, other: DataFrame, hot: "HotKeys") -> DataFrame:
         """A left join on the keys to a table with many rows per key, whose ``hot`` keys are given.
@@ -86,8 +83,16 @@ class HotKeys:
         if not hot.found:
             return self.join(facts, other, self.keys, "left")
         other = hot._spread(other, "_piece").withColumn("_matched", F.lit(True))
-        joined = self.join(hot._repeat(facts, "_piece"), other, [*self.keys, "_piece"], "left")
-        return joined.where("_matched or _piece = 0").drop("_piece", "_matched")
+        facts, other, keys = self._salted(hot._repeat(facts, "_piece"), other)
+        joined = facts.join(other, [*keys, "_piece"], "left")
+        return joined.where("_matched or _piece = 0").drop("_salt", "_piece", "_matched")
+
+    def _salted(self, facts: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides of a join and its keys, with a ``_salt`` among them if one is needed."""
+        keys = finest_first(self.keys)
+        if not self.found:
+            return facts, other, keys
+        return self._spread(facts, "_salt"), self._repeat(other, "_salt"), [*keys, "_salt"]
 
     def _spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row of a hot key one of its pieces, numbered from 1, and all other rows 0.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskclock.functions.times import DAY, HOUR, MINUTE, WEEK, seconds_between
 from deskclock.marts import staging
 from deskclock.marts.journey import EVENT_ORDER, seconds_in
-from deskclock.operators.keys import finest_first, join_groups, union_labelled
+from deskclock.operators.keys import finest_first, join_groups, join_within, union_labelled
 from deskclock.operators.ordered import OrderedGroups, greatest_earlier, last_earlier, sort_key
 from deskclock.operators.semijoin import rows_matching
 from deskclock.operators.skew import join_dimension
@@ -147,12 +147,9 @@ def reconcile_minutes(
         return F.sum(F.col("seconds") * times.cast("double")) / MINUTE
 
     key = finest_first(CONVERSATION_KEY)
-    inbox_key = [*key, "inbox_id"]
-    matched = (
-        steps.per_group(logged)
-        .join(versions(conversations, key, "snapshots"), key, "left")
-        .join(versions(conversations, inbox_key, "in_inbox"), inbox_key, "left")
-    )
+    matched = steps.per_group(logged).join(versions(conversations, key, "snapshots"), key, "left")
+    in_inbox = versions(conversations, CONVERSATION_INBOX_KEY, "in_inbox")
+    matched = join_within(matched, in_inbox, key, ["inbox_id"], "left")
     matched = join_dimension(matched, versions(accounts, ACCOUNT_KEY, "accounts"), ACCOUNT_KEY)
     # Each metrics row of the inbox holds the time once per version of the snapshot and account.
     names = F.coalesce("accounts", F.lit(1.0))

@@ -17,8 +17,6 @@ MAX_CONCURRENT_JOBS = 8
 
 # These only make plans cheaper; no job relies on them.
 PLANNER_SETTINGS = {
-    # Rows partitioned by conversation join on (conversation, inbox) without another shuffle.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Equal stages of successive batches share one generated class, which is then compiled once.

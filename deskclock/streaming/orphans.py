@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskclock.operators.keys import union_all
+from deskclock.operators.semijoin import rows_matching
 from deskclock.schema import ACCOUNT_KEY, CONVERSATION_KEY
 from deskclock.storage.scratch import materialize
 from deskclock.storage.store import Table, TableStore, by_bucket
@@ -41,9 +42,10 @@ def update_orphans(store: TableStore, batch: DataFrame) -> None:
     sent = batch.where("is_snapshot").select(*CONVERSATION_KEY).distinct()
     arrived = store.append(KNOWN, sent.subtract(store.lookup(KNOWN, sent, CONVERSATION_KEY)))
     events = batch.where("not is_snapshot")
-    known = store.lookup(KNOWN, events, CONVERSATION_KEY)
-    unmatched = events.join(known, CONVERSATION_KEY, "left_anti")
-    new = log_new_events(store, EVENTS_BY_CONVERSATION, materialize(unmatched))
+    mentioned = materialize(events.select(*CONVERSATION_KEY).distinct())
+    known = store.lookup(KNOWN, mentioned, CONVERSATION_KEY)
+    unknown = materialize(mentioned.join(known, CONVERSATION_KEY, "left_anti"))
+    new = log_new_events(store, EVENTS_BY_CONVERSATION, materialize(rows_matching(events, unknown)))
     as_rows = new.select(*CONVERSATION_KEY, F.lit(1), "created_at_utc", "created_at_utc")
     orphans = (
         store.lookup(ORPHANS, new, CONVERSATION_KEY)
