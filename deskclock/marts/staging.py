@@ -103,8 +103,8 @@ class Export:
     columns: Mapping[str, tuple[str, Rule]]
 
     def require_columns(self, raw: DataFrame) -> None:
-        """Fail with the names of any raw columns that are missing."""
-        present = set(raw.columns)
+        """Fail with the names of any raw columns that are missing; their case does not matter."""
+        present = {name.lower() for name in raw.columns}
         missing = [source for source, _ in self.columns.values() if source not in present]
         if missing:
             raise MissingInputError(f"table '{self.table}' lacks the columns {', '.join(missing)}")
@@ -112,7 +112,7 @@ class Export:
     def clean(self, raw: DataFrame, *keep: str) -> DataFrame:
         """The staged columns, then those in ``keep``. Works on streams; repeated rows stay."""
         self.require_columns(raw)
-        fields = raw.schema
+        fields = {field.name.lower(): field for field in raw.schema}
         staged = [rule(fields[source]).alias(name) for name, (source, rule) in self.columns.items()]
         return raw.select(*staged, *keep)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskclock.errors import MissingInputError, RejectedRecordsError
 from deskclock.sources import framing, landing
 from deskclock.storage.files import FileSystem, escape_glob, join
+from deskclock.storage.scratch import lasting_scratch
 
 # Other names under which a table is exported, tried after its own.
 OTHER_NAMES = {"support_conversations": ["conversations"]}
@@ -46,7 +47,8 @@ class InputFolder:
         if table not in self._tables:
             entry = self.entry_of(table)
             read = self._read_text if entry.endswith(TEXT_SUFFIXES) else self._read_parquet
-            self._tables[table] = read(entry)
+            with lasting_scratch():
+                self._tables[table] = read(entry)
         return self._tables[table]
 
     def _find(self, table: str) -> str | None:

@@ -6,7 +6,7 @@ Nothing is kept on an executor's own disk or in its memory, so losing one loses
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 
@@ -34,12 +34,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def batch_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the block's intermediate results at its end, so that batches do not pile them up."""
     parent = _current_folder(spark)
-    with FileSystem(spark, parent).temporary_folder(parent, "batch") as folder:
-        outer = _batch_folder.set(folder)
-        try:
-            yield
-        finally:
-            _batch_folder.reset(outer)
+    with FileSystem(spark, parent).temporary_folder(parent, "batch") as folder, _writing_to(folder):
+        yield
+
+
+def lasting_scratch() -> AbstractContextManager[None]:
+    """Keep the block's intermediate results until the application ends, even within a batch."""
+    return _writing_to(None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,6 +55,15 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
+@contextmanager
+def _writing_to(batch_folder: str | None) -> Iterator[None]:
+    outer = _batch_folder.set(batch_folder)
+    try:
+        yield
+    finally:
+        _batch_folder.reset(outer)
+
+
 def _current_folder(spark: SparkSession) -> str:
     return _batch_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskclock.marts.staging import CONVERSATIONS, EVENTS
 from deskclock.plans.desk import EventLog
 from deskclock.schema import RAW_CONVERSATIONS, RAW_EVENTS
+from deskclock.session import local_table
 from deskclock.sources.tables import InputFolder
 from deskclock.storage.store import TableStore
 from deskclock.streaming import conversations, loops, orphans, queue_alerts, sessions, volume
@@ -48,7 +49,12 @@ def stream_service_metrics(
 ) -> DataFrame:
     """The per-conversation metrics, with journeys repaired as late events arrive."""
     update = partial(conversations.update_metrics, raw=InputFolder(spark, data_dir))
-    return _follow_events(spark, data_dir, output, options, update).read(conversations.METRICS)
+    store = _follow_events(spark, data_dir, output, options, update)
+    if store.is_empty(conversations.METRICS):
+        # No event file has come yet, and still every conversation gets its row.
+        with store.transaction():
+            update(store, local_table(spark, [], RAW_EVENTS))
+    return store.read(conversations.METRICS)
 
 
 def stream_queue_wait_alerts(

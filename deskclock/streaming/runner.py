@@ -14,6 +14,8 @@ from deskclock.storage.store import Table, TableStore, by_bucket, by_date
 
 # A backlog is worked off in micro-batches of this size, so a failure costs at most one of them.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 << 30)}
+# By default the file source skips files that are a week older than the newest, such as a backfill.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # Copies of an event have the same date, so a micro-batch is compared only with its own dates.
 EVENTS_BY_DATE = Table("staged_events", STAGED_EVENTS, by_date("created_at_utc"))
@@ -26,7 +28,9 @@ def arriving_files(
 ) -> DataFrame:
     """The Parquet files that appear in a folder, or one file, as a stream of a declared schema."""
     folder, _, name = escape_glob(path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(layout).options(**options or DEFAULT_BATCH_LIMIT)
+    options = dict(options or {})
+    limit = {} if "maxFilesPerTrigger" in options else DEFAULT_BATCH_LIMIT
+    reader = spark.readStream.schema(layout).options(**ANY_FILE_AGE | limit | options)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(join(folder, f"{{{name}}}"))
 

@@ -16,6 +16,7 @@ def spark():
         "spark.driver.memory": "4g",
         # The tests are thousands of tiny jobs, for which the quick compiler alone is faster.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, which no result may depend on.
