@@ -23,7 +23,7 @@ from deskclock.schema import (
     SERVICE_TIME_METRICS,
 )
 from deskclock.session import run_together
-from deskclock.storage.scratch import materialize
+from deskclock.storage.scratch import materialize, materialize_all
 from deskclock.storage.store import Table, TableStore, by_bucket, by_month
 
 METRICS = Table(
@@ -139,9 +139,9 @@ def record_checks(
     delivered = checks.row_total(delivery.conversations), checks.row_total(delivery.events)
 
     def evaluate(state: MergedState, raw_rows: tuple, sign: int) -> DataFrame:
-        values = state.desk(dimensions).with_stored_facts().all_checks(*raw_rows)
+        layers = state.desk(dimensions).with_stored_facts().checks_per_layer(*raw_rows)
         change = (sign * F.col("check_value")).alias("change")
-        return materialize(values.select(*checks.CHECK_KEY, change))
+        return union_all(materialize_all(*layers)).select(*checks.CHECK_KEY, change)
 
     sides = [partial(evaluate, after, delivered, 1)]
     if before:

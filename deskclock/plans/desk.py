@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskclock.marts import checks, escalation, journey, service, staging
-from deskclock.operators.keys import union_all
 from deskclock.operators.ordered import OrderedGroups
 from deskclock.operators.skew import HotKeys
 from deskclock.schema import CONVERSATION_KEY, SERVICE_TIME_METRICS, column_names
@@ -211,16 +210,16 @@ class Desk(EventLog):
         """The checks of the timeline, the intervals and the journeys."""
         return checks.journey_checks(self.timeline, self.intervals, self.metrics)
 
-    def all_checks(self, raw_conversation_rows: Column, raw_event_rows: Column) -> DataFrame:
-        """The checks of all four layers."""
-        return union_all(
-            [
-                self.staging_checks(raw_conversation_rows, raw_event_rows),
-                self.journey_checks(),
-                checks.service_metrics_checks(self.metrics),
-                checks.escalation_checks(self.escalations),
-            ]
-        )
+    def checks_per_layer(
+        self, raw_conversation_rows: Column, raw_event_rows: Column
+    ) -> list[DataFrame]:
+        """The checks of the staging, journey, service-metrics and escalation layers."""
+        return [
+            self.staging_checks(raw_conversation_rows, raw_event_rows),
+            self.journey_checks(),
+            checks.service_metrics_checks(self.metrics),
+            checks.escalation_checks(self.escalations),
+        ]
 
     @cached_property
     def _sources(self) -> tuple[OrderedGroups, OrderedGroups, DataFrame]:

@@ -53,8 +53,9 @@ def load_raw(warehouse: Warehouse, inputs: InputFolder) -> None:
 
     The derived layers count as outdated from then on, so no resumed run can build on an old one.
     """
-    for export in staging.EXPORTS:
-        export.require_columns(inputs[export.table])
+    tables = inputs.read_all(export.table for export in staging.EXPORTS)
+    for export, rows in zip(staging.EXPORTS, tables):
+        export.require_columns(rows)
     with warehouse.building(RAW_LAYER) as layer:
         for derived in LAYERS:
             warehouse.mark_outdated(derived.name)

@@ -27,9 +27,6 @@ from deskclock.storage.scratch import materialize
 # is kept as several malformed records of this many fragments each.
 MAX_FRAGMENTS_PER_RECORD = 100_000
 
-_ENDS_INSIDE_QUOTES = (
-    rf'^(?:(?:"{records.CSV_QUOTED_TEXT}"|(?!"))[^{{d}}]*+[{{d}}])*+"{records.CSV_QUOTED_TEXT}\z'
-)
 _TEXT_BEFORE_OBJECT = rf'^((?:{records.JSON_STRING}|[^"{{]++)*+)'
 
 
@@ -150,8 +147,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _ends_inside_quotes(text: Column) -> Column:
-    matches = records.matches_per_delimiter(text, F.col("delimiter"), _ENDS_INSIDE_QUOTES)
-    return text.contains('"') & matches
+    return records.ends_inside_quotes(text, F.col("delimiter"))
 
 
 def _csv_records(lines: DataFrame, headers: DataFrame) -> DataFrame:

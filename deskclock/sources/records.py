@@ -5,15 +5,17 @@ and rewrite JSON numbers. A landing zone needs each file read by its own header,
 as written.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # In order of preference when two are equally frequent in a header.
 DELIMITERS = [",", ";", "\t", "|"]
 
-CSV_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+_CSV_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_ENVELOPE = "records array<map<string, string>>, complete boolean, _corrupt_record string"
 _REWRITTEN_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
@@ -39,10 +41,14 @@ def detect_delimiter(header: Column) -> Column:
     return F.least(*candidates)["delimiter"]
 
 
-def matches_per_delimiter(text: Column, delimiter: Column, pattern: str) -> Column:
-    """Whether the text matches a pattern in which ``{d}`` stands for the row's delimiter."""
-    matches = [F.when(delimiter == d, text.rlike(pattern.format(d=d))) for d in DELIMITERS]
-    return F.coalesce(*matches)
+def ends_inside_quotes(line: Column, delimiter: Column) -> Column:
+    """Whether a line that starts a record ends within a quoted field."""
+
+    def with_delimiter(d: str) -> Column:
+        closed_field = rf'(?:"{_CSV_QUOTED_TEXT}"|(?!"))[^{d}]*+[{d}]'
+        return line.rlike(rf'^(?:{closed_field})*+"{_CSV_QUOTED_TEXT}\z')
+
+    return line.contains('"') & _per_delimiter(delimiter, with_delimiter)
 
 
 def csv_fields(record: Column, delimiter: Column) -> Column:
@@ -52,14 +58,14 @@ def csv_fields(record: Column, delimiter: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    def split_at(d: str) -> Column:
-        field = f'(?:"{CSV_QUOTED_TEXT}"|(?!")[^{d}]*+)'
-        is_well_quoted = record.rlike(rf"^{field}(?:[{d}]{field})*+\z")
+    def split_around_quotes(d: str) -> Column:
+        field = f'(?:"{_CSV_QUOTED_TEXT}"|(?!")[^{d}]*+)'
         fields = F.regexp_extract_all(F.concat(record, F.lit(d)), F.lit(rf"\G({field})[{d}]"))
-        return F.when(~record.contains('"'), F.split(record, f"\\{d}")).when(is_well_quoted, fields)
+        return F.when(record.rlike(rf"^{field}(?:[{d}]{field})*+\z"), fields)
 
-    splits = [F.when(delimiter == d, split_at(d)) for d in DELIMITERS]
-    return F.transform(F.coalesce(*splits), unquote)
+    plain = _per_delimiter(delimiter, lambda d: F.split(record, f"\\{d}"))
+    quoted = F.transform(_per_delimiter(delimiter, split_around_quotes), unquote)
+    return F.when(record.contains('"'), quoted).otherwise(plain)
 
 
 def json_envelope(record: Column) -> Column:
@@ -106,6 +112,11 @@ def by_name(names: Column, values: Column) -> Column:
     )
 
 
+def _per_delimiter(delimiter: Column, build: Callable[[str], Column]) -> Column:
+    """One branch per delimiter, so that each pattern is a constant and is compiled only once."""
+    return F.coalesce(*[F.when(delimiter == d, build(d)) for d in DELIMITERS])
+
+
 def _values(record: Column) -> Column:
     return F.map_values(F.from_json(record, "map<string, string>"))
 

@@ -1,9 +1,13 @@
 """Finding the desk's tables in an input folder."""
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from deskclock.errors import MissingInputError, RejectedRecordsError
-from deskclock.sources import framing, landing
+from deskclock.errors import MissingInputError
+from deskclock.session import run_together
+from deskclock.sources.text_tables import read_text_table
 from deskclock.storage.files import FileSystem, escape_glob, join
 from deskclock.storage.scratch import lasting_scratch
 
@@ -40,15 +44,16 @@ class InputFolder:
         """The size of a table's files."""
         return self._files.size(self.path_of(table))
 
+    def read_all(self, tables: Iterable[str]) -> list[DataFrame]:
+        """Several tables, opened side by side."""
+        return run_together(self.spark, [partial(self.__getitem__, table) for table in tables])
+
     def __contains__(self, table: str) -> bool:
         return self._find(table) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            entry = self.entry_of(table)
-            read = self._read_text if entry.endswith(TEXT_SUFFIXES) else self._read_parquet
-            with lasting_scratch():
-                self._tables[table] = read(entry)
+            self._tables[table] = self._read(self.entry_of(table))
         return self._tables[table]
 
     def _find(self, table: str) -> str | None:
@@ -56,13 +61,8 @@ class InputFolder:
         entries = (name + suffix for name in names for suffix in PARQUET_SUFFIXES + TEXT_SUFFIXES)
         return next((name for name in entries if self._files.exists(join(self.path, name))), None)
 
-    def _read_parquet(self, entry: str) -> DataFrame:
-        return self.spark.read.parquet(escape_glob(join(self.path, entry)))
-
-    def _read_text(self, entry: str) -> DataFrame:
-        """Nothing may be lost silently here; ``ingest_folder`` is the way to set records aside."""
-        files = framing.read_folder(self.spark, self.path, entry)
-        rows, malformed = landing.text_table(files, files.field_names())
-        if count := malformed.count():
-            raise RejectedRecordsError(f"{entry} holds {count} malformed records")
-        return rows.drop("file_path")
+    def _read(self, entry: str) -> DataFrame:
+        if not entry.endswith(TEXT_SUFFIXES):
+            return self.spark.read.parquet(escape_glob(join(self.path, entry)))
+        with lasting_scratch():
+            return read_text_table(self.spark, self.path, entry)

@@ -138,11 +138,14 @@ class TableStore:
 
         stored = self.segments(table)
         chosen = [stored.get(name, []) for name in (stored if partitions is None else partitions)]
-        rows = scan([folder for folders in chosen for folder in folders])
-        upserts = [folder for folders in chosen for folder in folders[1:]]
-        if table.key and upserts:
-            last = scan(upserts).groupBy(*table.key).agg(F.max("_version").alias("_last"))
-            rows = join_groups(rows, last, table.key, "left")
+        if not table.key:
+            return self._live(scan([folder for folders in chosen for folder in folders]))
+
+        rows = scan([folder for folders in chosen for folder in folders[:1]])
+        if later := [folder for folders in chosen for folder in folders[1:]]:
+            upserts = scan(later)
+            last = upserts.groupBy(*table.key).agg(F.max("_version").alias("_last"))
+            rows = join_groups(rows.union(upserts), last, table.key, "left")
             rows = rows.where("_last is null or _version = _last").drop("_last")
         return self._live(rows)
 

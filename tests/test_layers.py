@@ -1,11 +1,13 @@
 """Stored layers: rebuilding, failing, resuming, and the command line."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
 from deskclock.__main__ import main
 from deskclock.errors import LayerFailedError, MissingInputError
+from deskclock.jobs import all_jobs
 from deskclock.plans import layers, queries
 from deskclock.schema import column_names
 from deskclock.storage.warehouse import Warehouse
@@ -89,3 +91,10 @@ def test_bad_parameters_are_refused(parameter, capsys):
     with pytest.raises(SystemExit):
         main(["run", "journey_sample", "anywhere", parameter])
     assert "journey_sample takes size" in capsys.readouterr().err
+
+
+def test_every_job_is_listed_and_documented(capsys):
+    assert main(["jobs"]) == 0
+    listing = capsys.readouterr().out
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert all(name in listing and f"| `{name}` |" in manual for name in all_jobs())
