@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskclock.errors import DeskclockError
 from deskclock.jobs import PACKAGES, all_jobs, jobs_of
-from deskclock.plans import layers
+from deskclock.plans import layers, views
 from deskclock.session import build_session
 from deskclock.sources import ingest
 from deskclock.storage.warehouse import Warehouse
@@ -46,7 +46,11 @@ def build_parser() -> argparse.ArgumentParser:
     build.add_argument("layer", choices=LAYER_BUILDS)
     build.add_argument("warehouse")
 
-    for command in (run, load, build):
+    query = commands.add_parser("sql", help="query a warehouse's raw, staging and analytics tables")
+    query.add_argument("warehouse")
+    query.add_argument("statement", help="such as 'SELECT * FROM analytics.report_kpis'")
+
+    for command in (run, load, build, query):
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet files")
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
     return parser
@@ -108,6 +112,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = job(spark, arguments.data_dir, **parameters)
         elif arguments.command == "ingest":
             result = ingest_and_show(spark, arguments.folder, arguments.warehouse)
+        elif arguments.command == "sql":
+            views.register_views(Warehouse(spark, arguments.warehouse))
+            result = spark.sql(arguments.statement)
         else:
             result = LAYER_BUILDS[arguments.layer](Warehouse(spark, arguments.warehouse))
     except DeskclockError as problem:

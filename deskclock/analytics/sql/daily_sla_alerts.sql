@@ -21,6 +21,6 @@ rates AS (
 )
 SELECT
     *,
-    usual_rate + 3 * sqrt(usual_rate * (1 - usual_rate) / measured) AS upper_limit,
+    usual_rate + 3 * sqrt(usual_rate * (1 - usual_rate) / measured) + 1 / measured AS upper_limit,
     (breach_rate > upper_limit) IS TRUE AS is_alert
 FROM rates

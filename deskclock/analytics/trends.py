@@ -74,7 +74,7 @@ def daily_sla_alerts(
 ) -> DataFrame:
     """A control chart of each account's daily breach rate against its own previous four weeks.
 
-    The limit widens on days with few conversations, so one late reply on a Sunday raises nothing.
+    The limit widens on quiet days and allows for one more breach, so a single one never alerts.
     """
     day = F.col("created_at_utc").cast("date").alias("created_date")
     days = (
@@ -92,10 +92,10 @@ def daily_sla_alerts(
     )
     seen = F.sum("measured").over(earlier)
     baseline = F.when(seen >= MIN_BASELINE_CONVERSATIONS, F.sum("breached").over(earlier) / seen)
-    usual = F.col("usual_rate")
-    limit = usual + ALERT_DEVIATIONS * F.sqrt(usual * (1 - usual) / F.col("measured"))
+    usual, measured = F.col("usual_rate"), F.col("measured")
+    limit = usual + ALERT_DEVIATIONS * F.sqrt(usual * (1 - usual) / measured) + 1 / measured
     return (
-        days.withColumn("breach_rate", F.col("breached") / F.col("measured"))
+        days.withColumn("breach_rate", F.col("breached") / measured)
         .withColumn("usual_rate", baseline)
         .withColumn("upper_limit", limit)
         .withColumn("is_alert", (F.col("breach_rate") > limit).eqNullSafe(True))

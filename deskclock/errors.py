@@ -13,6 +13,10 @@ class RejectedRecordsError(DeskclockError):
     """A strict load met records that it could not accept."""
 
 
+class UnsafeOutputError(DeskclockError):
+    """Writing to an output location would replace an input, or files that are someone else's."""
+
+
 class LayerFailedError(DeskclockError):
     """A layer of a full refresh failed; ``layer`` is the one to resume from."""
 

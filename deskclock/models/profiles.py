@@ -10,18 +10,19 @@ from deskclock.functions.times import MINUTE
 from deskclock.marts.journey import in_state, seconds_in
 from deskclock.operators.ordered import OrderedGroups, last_earlier
 from deskclock.operators.skew import join_dimension
-from deskclock.schema import ACCOUNT_KEY, CONVERSATION_KEY, OPENED, SERVICE_STATES, State
+from deskclock.schema import ACCOUNT_KEY, ASSIGNED, CONVERSATION_KEY, OPENED, SERVICE_STATES, State
 from deskclock.storage.scratch import materialize
 
 CLUSTER_SEED = 11
 CLUSTER_ITERATIONS = 60
 CLUSTER_TOLERANCE = 5e-3
 
-# A journey is unusual if a signal lies this many spreads above its account's median. The spread is
-# the distance from the median to the 95th percentile on a log scale, and at least MIN_SPREAD.
-UNUSUAL_SCORE = 2.0
-USUAL_QUANTILE = 0.95
-MIN_SPREAD = 0.7
+# A journey is unusual if a signal is this many times its account's high mark. That mark is the 99th
+# percentile, so that overnight waits count as normal where they are common. Among few values one
+# outlier would set that mark itself, so a small account uses the 95th.
+UNUSUAL_SCORE = 3.0
+HIGH_QUANTILE, SMALL_ACCOUNT_QUANTILE = 0.99, 0.95
+SMALL_ACCOUNT_VALUES = 300
 
 
 def cluster_profiles(steps: DataFrame, clusters: int) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +64,7 @@ def journey_signals(steps: OrderedGroups) -> DataFrame:
     queued = seconds_in(State.QUEUE)
     followed = steps.scan(previous_user=last_earlier(F.when(is_served, user))).rows
     signals = {
-        "routing_loop": F.count_if(is_served & (user != previous_user)),
+        "routing_loop": F.count_if(F.col("event_type") == ASSIGNED),
         "repeated_reopening": F.count_if(F.col("event_type") == OPENED),
         "slow_pickup": F.sum(F.when(previous_user.isNull(), queued)) / MINUTE,
         "stalled_handoff": F.max(F.when(previous_user.isNotNull() & (queued > 0), queued)) / MINUTE,
@@ -77,11 +78,12 @@ def journey_signals(steps: OrderedGroups) -> DataFrame:
 
 def account_norms(signals: DataFrame) -> DataFrame:
     """Per account and signal: the ``typical_value`` and the ``high_value`` that few exceed."""
-    quantiles = F.percentile_approx("value", [0.5, USUAL_QUANTILE])
+    quantiles = F.percentile_approx("value", [0.5, SMALL_ACCOUNT_QUANTILE, HIGH_QUANTILE])
+    high = F.when(F.count("*") < SMALL_ACCOUNT_VALUES, quantiles[1]).otherwise(quantiles[2])
     return (
         _one_row_per_signal(signals)
         .groupBy(*ACCOUNT_KEY, "reason")
-        .agg(quantiles[0].alias("typical_value"), quantiles[1].alias("high_value"))
+        .agg(quantiles[0].alias("typical_value"), high.alias("high_value"))
     )
 
 
@@ -89,14 +91,13 @@ def unusual_journeys(
     signals: DataFrame, norms: DataFrame, min_score: float = UNUSUAL_SCORE
 ) -> DataFrame:
     """The conversations far outside their account's norms, with the strongest and all reasons."""
-    typical = F.log1p("typical_value")
-    spread = F.greatest(F.log1p("high_value") - typical, F.lit(MIN_SPREAD))
     findings = (
         join_dimension(_one_row_per_signal(signals), norms, [*ACCOUNT_KEY, "reason"])
-        .withColumn("score", (F.log1p("value") - typical) / spread)
+        .withColumn("score", (1 + F.col("value")) / (1 + F.col("high_value")))
         .where(F.col("score") >= min_score)
     )
-    strongest = F.max(F.struct("score", "reason", "value", "typical_value")).alias("strongest")
+    finding = F.struct("score", "reason", "value", "typical_value", "high_value")
+    strongest = F.max(finding).alias("strongest")
     reasons = F.array_join(F.sort_array(F.collect_list("reason")), ",").alias("all_reasons")
     flagged = findings.groupBy(*CONVERSATION_KEY).agg(strongest, reasons)
     return flagged.select(*CONVERSATION_KEY, "strongest.*", "all_reasons")

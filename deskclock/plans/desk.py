@@ -81,11 +81,6 @@ class EventLog:
         """The staged events, partitioned by conversation."""
         return self.events_ordered_by(journey.EVENT_ORDER).rows
 
-    @cached_property
-    def distinct_events(self) -> DataFrame:
-        """The rows of :attr:`events`, for jobs that do not follow conversations."""
-        return self.cleaned_events.distinct()
-
     @cached_property
     def linked_events(self) -> OrderedGroups:
         """The staged events, numbered and each with the next one's time and type."""

@@ -53,6 +53,7 @@ def load_raw(warehouse: Warehouse, inputs: InputFolder) -> None:
 
     The derived layers count as outdated from then on, so no resumed run can build on an old one.
     """
+    warehouse.require_outside(RAW_LAYER, inputs.path)
     tables = inputs.read_all(export.table for export in staging.EXPORTS)
     for export, rows in zip(staging.EXPORTS, tables):
         export.require_columns(rows)

@@ -17,8 +17,8 @@ COMPARED_DAYS_BACK = 7
 # Volume alerts when it falls by this factor; a defect count when it grows by it.
 ALERT_FACTOR = 2
 MIN_ALERTING_DEFECTS = 5
-# A silence is an outage if the same hours had at least this many events a week earlier.
-MIN_MISSED_EVENTS = 20
+# A silence is an outage if the same hours had at least this much activity a week earlier.
+MIN_MISSED_ACTIVITY = 15
 
 
 def daily_health(events: DataFrame, conversations: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -42,36 +42,39 @@ def daily_health(events: DataFrame, conversations: DataFrame, metrics: DataFrame
     return compared.withColumn("is_alert", is_alert.eqNullSafe(True))
 
 
-def feed_outages(events: DataFrame, min_missed_events: int = MIN_MISSED_EVENTS) -> DataFrame:
+def feed_outages(events: DataFrame, min_missed: int = MIN_MISSED_ACTIVITY) -> DataFrame:
     """Runs of full hours in which an account sent nothing, although it did a week earlier.
 
-    Events are counted per hour first, and each count is set down a second time one week later. The
-    window then sees two rows per active hour, however long the silences between them are.
+    An hour's activity is its number of conversations with events, which neither repeated rows nor a
+    routing loop can inflate. Each is set down a second time one week later, so the window sees two
+    rows per active hour, however long the silences between them are.
     """
     hour, weeks_later = F.col("hour"), F.col("weeks_later")
     hours = (
         events.where(F.isnotnull("created_at_utc"))
-        .groupBy(*ACCOUNT_KEY, F.floor(epoch_seconds("created_at_utc") / HOUR).alias("hour"))
-        .agg(F.count("*").alias("events"))
+        .select(*CONVERSATION_KEY, F.floor(epoch_seconds("created_at_utc") / HOUR).alias("hour"))
+        .distinct()
+        .groupBy(*ACCOUNT_KEY, "hour")
+        .agg(F.count("*").alias("activity"))
         .withColumn("weeks_later", F.explode(F.lit([0, 1])))
         .withColumn("hour", hour + weeks_later * (WEEK // HOUR))
     )
     in_order = Window.partitionBy(*ACCOUNT_KEY).orderBy("hour", "weeks_later")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     active_hour, silent_from = F.when(weeks_later == 0, hour), F.col("silent_from")
-    missed = F.when((weeks_later == 1) & (hour >= silent_from), F.col("events"))
+    missed = F.when((weeks_later == 1) & (hour >= silent_from), F.col("activity"))
     silences = (
         hours.withColumn("silent_from", F.max(active_hour).over(earlier) + 1)
         .groupBy(*ACCOUNT_KEY, "silent_from")
-        .agg(F.max(active_hour).alias("resumed"), F.sum(missed).alias("events_week_before"))
+        .agg(F.max(active_hour).alias("resumed"), F.sum(missed).alias("activity_week_before"))
         .dropna()
     )
-    return silences.where(F.col("events_week_before") >= min_missed_events).select(
+    return silences.where(F.col("activity_week_before") >= min_missed).select(
         *ACCOUNT_KEY,
         from_epoch("silent_from", "HOUR").alias("silent_from_utc"),
         from_epoch("resumed", "HOUR").alias("resumed_at_utc"),
         (F.col("resumed") - silent_from).alias("silent_hours"),
-        "events_week_before",
+        "activity_week_before",
     )
 
 

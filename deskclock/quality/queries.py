@@ -67,7 +67,7 @@ def service_minutes_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def feed_outages(
-    spark: SparkSession, data_dir: str, min_missed_events: int = alerts.MIN_MISSED_EVENTS
+    spark: SparkSession, data_dir: str, min_missed: int = alerts.MIN_MISSED_ACTIVITY
 ) -> DataFrame:
     """The stretches in which an account's events stopped although they were due."""
-    return alerts.feed_outages(EventLog.open(spark, data_dir).distinct_events, min_missed_events)
+    return alerts.feed_outages(EventLog.open(spark, data_dir).cleaned_events, min_missed)

@@ -13,10 +13,10 @@ WITH silences AS (
 SELECT
     silences.*,
     date_diff('hour', silent_from_utc, resumed_at_utc) AS silent_hours,
-    count(*) AS events_week_before
+    count(DISTINCT (conversation_id, date_trunc('hour', created_at_utc))) AS activity_week_before
 FROM silences
 JOIN stg_conversation_events USING (instance, account_id)
 WHERE created_at_utc + INTERVAL 7 DAY >= silent_from_utc
     AND created_at_utc + INTERVAL 7 DAY < resumed_at_utc
 GROUP BY ALL
-HAVING events_week_before >= 20
+HAVING activity_week_before >= 15

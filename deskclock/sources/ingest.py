@@ -70,6 +70,8 @@ def ingest(landing: Landing, warehouse: Warehouse) -> list[LoadedTable]:
     Records are split once and laid out by file, so each table's job reads only its own. What is
     fetched from Spark is one row per file and column, as is needed to declare the tables.
     """
+    if landing.folder is not None:
+        warehouse.require_outside(RAW_LAYER, landing.folder)
     spark = warehouse.spark
     by_file = scratch_path(spark, "parsed-records")
     evidence = F.when(F.isnull("fields"), F.col("body"))

@@ -20,6 +20,8 @@ from deskclock.storage.files import join
 from deskclock.storage.scratch import scratch_path
 from deskclock.storage.warehouse import Warehouse
 
+EXPORT_LAYER = "export"
+
 
 def ingest_raw_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every supported landed file as a raw table named after it, and report on each."""
@@ -72,9 +74,10 @@ def archive_events_by_date(
 
 
 def export_metrics_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the metrics as CSV files in ``output/service_time_metrics``, and read them back."""
-    folder = join(output or scratch_path(spark, "export"), "service_time_metrics")
-    csv_export.write_table(Desk.open(spark, data_dir).metrics, folder)
+    """Export the metrics as CSV in ``export/service_time_metrics``, and read them back."""
+    with Warehouse.at(spark, output).building(EXPORT_LAYER) as layer:
+        folder = join(layer.path, "service_time_metrics")
+        csv_export.write_table(Desk.open(spark, data_dir).metrics, folder)
     return csv_export.read_table(spark, folder, SERVICE_TIME_METRICS)
 
 

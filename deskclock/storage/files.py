@@ -29,6 +29,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The absolute path with its scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def uri_path(self, path: str) -> str:
         """The absolute path as it stands in a URI: percent-encoded, without scheme or host."""
         return self._fs.makeQualified(self._path(path)).toUri().getRawPath()
@@ -48,7 +52,7 @@ class FileSystem:
         """The paths of all files in a folder, or in its entry ``below``, relative to the folder."""
         if not self.exists(join(folder, below)):
             return
-        prefix = self._fs.makeQualified(self._path(folder)).toString().rstrip("/") + "/"
+        prefix = join(self.uri(folder), "")
         entries = self._fs.listFiles(self._path(join(folder, below)), True)
         while entries.hasNext():
             yield entries.next().getPath().toString().removeprefix(prefix)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskclock.errors import MissingInputError
+from deskclock.errors import MissingInputError, UnsafeOutputError
 from deskclock.session import prefer_planner_settings, run_together
 from deskclock.storage.files import FileSystem, escape_glob, join
 from deskclock.storage.scratch import scratch_path
@@ -46,11 +46,23 @@ class Warehouse:
 
     @contextmanager
     def building(self, name: str) -> Iterator["StoredLayer"]:
-        """The layer for writing; it is marked complete if the block ends without an error."""
+        """The layer for writing; it is marked complete if the block ends without an error.
+
+        Writing replaces tables, so a folder that holds files but is no layer is refused.
+        """
+        present = self._files.names(join(self.root, name))
+        if present and STATUS_FILE not in present:
+            raise UnsafeOutputError(f"{join(self.root, name)} holds files that are not a layer's")
         self._files.write_text(self._status_file(name), "building")
         yield StoredLayer(self.spark, join(self.root, name))
         self._files.write_text(self._status_file(name), COMPLETE)
 
+    def require_outside(self, name: str, input_folder: str) -> None:
+        """Fail if building the layer would replace the very files that it is built from."""
+        own = join(self._files.uri(join(self.root, name)), "")
+        if join(FileSystem(self.spark, input_folder).uri(input_folder), "").startswith(own):
+            raise UnsafeOutputError(f"the input {input_folder} lies within layer '{name}'")
+
     def mark_outdated(self, name: str) -> None:
         """Let no job build on the layer until it is rebuilt. Its files stay readable."""
         if self.is_complete(name):
@@ -76,6 +88,11 @@ class StoredLayer:
             self._tables[table] = self.spark.read.parquet(escape_glob(path))
         return self._tables[table]
 
+    def table_names(self) -> list[str]:
+        """The tables that are stored, in alphabetical order."""
+        names = FileSystem(self.spark, self.path).names(self.path)
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents, and return them as stored."""
         path = join(self.path, table)

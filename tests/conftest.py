@@ -11,13 +11,14 @@ from tests.support.running import TINY_PIECES
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         # The tests are thousands of tiny jobs, for which the quick compiler alone is faster.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalogue")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, which no result may depend on.
         "spark.sql.session.timeZone": "America/Toronto",

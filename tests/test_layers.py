@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from deskclock.__main__ import main
-from deskclock.errors import LayerFailedError, MissingInputError
+from deskclock.errors import LayerFailedError, MissingInputError, UnsafeOutputError
 from deskclock.jobs import all_jobs
 from deskclock.plans import layers, queries
 from deskclock.schema import column_names
+from deskclock.sources.tables import InputFolder
 from deskclock.storage.warehouse import Warehouse
 from tests.support import desks
 from tests.support.brute_force import CHECK_VIEWS
@@ -72,13 +73,29 @@ def test_a_job_runs_straight_on_csv_exports(spark, csv_exports, capsys):
     assert "|155.0 " in capsys.readouterr().out
 
 
-def test_csv_exports_are_ingested_and_staged(spark, csv_exports, worked, tmp_path):
+def test_csv_exports_are_ingested_and_staged(spark, csv_exports, worked, tmp_path, capsys):
     warehouse = str(tmp_path / "warehouse")
     assert main(["ingest", csv_exports, warehouse]) == 0
     assert main(["build", "staging", warehouse]) == 0
     for name in layers.STAGED_FROM:
         assert_same_rows(Warehouse(spark, warehouse).layer("staging")[name], defined(name, worked))
 
+    joined = "raw.accounts JOIN staging.stg_conversations USING (instance, account_id)"
+    assert main(["sql", warehouse, f"SELECT count(*) * 1001 FROM {joined}"]) == 0
+    assert "|6006" in capsys.readouterr().out
+
+    with pytest.raises(UnsafeOutputError, match="lies within layer 'raw'"):
+        layers.load_raw(Warehouse(spark, warehouse), InputFolder(spark, f"{warehouse}/raw"))
+
+
+def test_someone_elses_folder_is_not_built_over(spark, worked, tmp_path):
+    foreign = tmp_path / "staging" / "stg_accounts" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    with pytest.raises(UnsafeOutputError):
+        queries.build_staging_layer(spark, worked, str(tmp_path))
+    assert foreign.exists()
+
 
 def test_a_missing_table_is_named(spark, tmp_path, capsys):
     assert main(["run", "run_full_refresh", str(tmp_path)]) == 1
