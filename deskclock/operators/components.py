@@ -12,8 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskclock.operators.keys import join_groups
-from deskclock.operators.skew import split_by_size
+from deskclock.operators.skew import join_skewed, split_by_size
 from deskclock.storage.scratch import materialize
 
 MAX_EDGES_IN_ONE_TASK = 1_000_000
@@ -57,7 +56,7 @@ def _flatten_by_stars(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
 
     def with_smallest_neighbour(rows: DataFrame) -> DataFrame:
         least = rows.groupBy(*graph, "node").agg(F.min(F.least(node, parent)).alias("smallest"))
-        return join_groups(rows, least, [*graph, "node"], "inner")
+        return join_skewed(rows, least, [*graph, "node"], "inner")
 
     while True:
         around = with_smallest_neighbour(edges.unionByName(links(edges, "parent", "node")))
