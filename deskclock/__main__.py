@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from deskclock.storage.warehouse import Warehouse
 LAYER_BUILDS = {layer.name: layer.build for layer in layers.LAYERS}
 # How the text of a job parameter is read, by the type of the parameter's default.
 PARAMETER_READERS = {
+    NoneType: str,
+    str: str,
     bool: {"true": True, "false": False}.__getitem__,
     int: int,
     float: float,
@@ -65,7 +68,7 @@ def job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
             name, text = assignment.split("=", 1)
             signature.bind(None, None, **{name: text})
             default = signature.parameters[name].default if name in signature.parameters else None
-            parameters[name] = PARAMETER_READERS.get(type(default), str)(text)
+            parameters[name] = PARAMETER_READERS[type(default)](text)
         except (KeyError, TypeError, ValueError) as problem:
             known = ", ".join(list(signature.parameters)[2:]) or "no parameters"
             message = f"cannot use '{assignment}': {job.__name__} takes {known}"

@@ -20,7 +20,7 @@ def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns; null matches null.
 
     Few keys are broadcast. Many are condensed into a Bloom filter, so that only the matching rows
-    and a few others are shuffled for the exact join.
+    and a few others are shuffled for the exact join, in which adaptive execution splits a hot key.
     """
     wanted = keys.distinct()
     if fits_broadcast(keys, BROADCAST_SHARE):

@@ -10,7 +10,7 @@ from deskclock.marts import staging
 from deskclock.marts.journey import EVENT_ORDER, seconds_in
 from deskclock.operators.keys import finest_first, join_groups, join_within, union_labelled
 from deskclock.operators.ordered import OrderedGroups, greatest_earlier, last_earlier, sort_key
-from deskclock.operators.semijoin import rows_matching
+from deskclock.operators.semijoin import rows_probably_matching
 from deskclock.operators.skew import join_dimension
 from deskclock.schema import (
     ACCOUNT_KEY,
@@ -46,7 +46,7 @@ WRITE_ORDER = ["updated_at_utc", *(name for name in EVENT_ORDER if name != "upda
 def conflicting_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The keys that have several staged rows, and the columns in which those disagree.
 
-    Repeated keys are found from the key columns alone, so only their rows are cleaned and compared.
+    Repeated keys are found from the key columns alone, so few other rows are cleaned and compared.
     """
 
     def repeated(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def conflicting_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     tables = [(export.clean(raw[export.table]), key) for export, key in DATASET_KEYS.values()]
     suspects = materialize_all(*[repeated(rows, key) for rows, key in tables])
     reports = [
-        _conflicts(rows_matching(rows, keys).distinct(), key).select(
+        _conflicts(rows_probably_matching(rows, keys).distinct(), key).select(
             "instance",
             "account_id" if "account_id" in key else F.lit(None).alias("account_id"),
             F.col(key[-1]).alias("entity_id"),

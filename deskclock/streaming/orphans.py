@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskclock.operators.keys import union_all
-from deskclock.operators.semijoin import rows_matching
+from deskclock.operators.keys import join_groups, union_all
+from deskclock.operators.semijoin import rows_probably_matching
 from deskclock.schema import ACCOUNT_KEY, CONVERSATION_KEY
 from deskclock.storage.scratch import materialize
 from deskclock.storage.store import Table, TableStore, by_bucket
@@ -45,7 +45,9 @@ def update_orphans(store: TableStore, batch: DataFrame) -> None:
     mentioned = materialize(events.select(*CONVERSATION_KEY).distinct())
     known = store.lookup(KNOWN, mentioned, CONVERSATION_KEY)
     unknown = materialize(mentioned.join(known, CONVERSATION_KEY, "left_anti"))
-    new = log_new_events(store, EVENTS_BY_CONVERSATION, materialize(rows_matching(events, unknown)))
+    suspects = rows_probably_matching(events, unknown).distinct()
+    unmatched = materialize(join_groups(suspects, unknown, CONVERSATION_KEY, "left_semi"))
+    new = log_new_events(store, EVENTS_BY_CONVERSATION, unmatched)
     as_rows = new.select(*CONVERSATION_KEY, F.lit(1), "created_at_utc", "created_at_utc")
     orphans = (
         store.lookup(ORPHANS, new, CONVERSATION_KEY)
