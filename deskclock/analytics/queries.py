@@ -11,6 +11,7 @@ from deskclock.analytics import (
     flow,
     network,
     sketches,
+    staffing,
     trends,
     workload,
 )
@@ -211,3 +212,16 @@ def resolution_time_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an account missed its first-reply target far more often than usual."""
     return trends.daily_sla_alerts(Desk.open(spark, data_dir).metrics)
+
+
+def staffing_requirements(
+    spark: SparkSession,
+    data_dir: str,
+    max_waiting_share: float = staffing.MAX_WAITING_SHARE,
+    conversations_per_agent: int = staffing.CONVERSATIONS_PER_AGENT,
+) -> DataFrame:
+    """The human agents that each hour of an account's week needs so that few customers wait."""
+    log = EventLog.open(spark, data_dir)
+    return staffing.requirements(
+        log.journey_steps.rows, log.accounts, max_waiting_share, conversations_per_agent
+    )

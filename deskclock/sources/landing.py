@@ -126,22 +126,24 @@ def infer_types(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
     fields = parsed.select("file_path", "nested", F.explode("fields").alias("column_name", "value"))
     header_names = catalog.select("file_path", F.explode("header").alias("column_name"))
     value = F.col("value")
+    # A value stops at the first type that fits. Only integers fit another, that of doubles.
     fits = {
-        "boolean": value.rlike(r"(?i)^ *(?:true|false) *\z"),
         "bigint": value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull(),
         "double": value.rlike(DECIMAL_TEXT),
         "timestamp": parse_time(value).isNotNull(),
-        "nested": F.try_element_at("nested", "column_name").eqNullSafe(True),
+        "boolean": value.rlike(r"(?i)^ *(?:true|false) *\z"),
+        "nested": F.try_element_at("nested", "column_name"),
+        "string": F.lit(True),
     }
-    has_value = value != ""
-    fitting = [F.when(F.bool_and(F.when(has_value, fit)), name) for name, fit in fits.items()]
+    types = list(fits)
+    own_type = F.coalesce(*[F.when(fit, index) for index, fit in enumerate(fits.values())])
+    lowest, highest = F.min("type_index"), F.max("type_index")
+    agree = (lowest == highest) | (highest == types.index("double"))
+    common_type = F.when(agree, F.get(F.lit(types), highest)).otherwise("string")
     return (
-        union_all([fields, header_names])
+        union_all([fields.withColumn("type_index", F.when(value != "", own_type)), header_names])
         .groupBy("file_path", "column_name")
-        .agg(
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-            F.count_if(has_value).alias("value_count"),
-        )
+        .agg(common_type.alias("inferred_type"), F.count("type_index").alias("value_count"))
     )
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import math
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
@@ -378,23 +379,76 @@ def quality_check_history(folder: str) -> list[dict]:
 # Analyses
 
 
-def business_hours_service_times(folder: str) -> list[dict]:
-    """Walks every interval a quarter of an hour at a time; all zones in use change on those."""
+def _usable_calendars(folder: str) -> dict[tuple, tuple]:
     calendar_columns = ["timezone", "business_open_hour", "business_close_hour"]
     zones = available_timezones()
-    calendars = {
+    first_rows = {
         account: min(
             ([row[name] for name in calendar_columns] for row in rows),
             key=lambda values: [(value is None, value) for value in values],
         )
         for account, rows in grouped(defined("stg_accounts", folder), *KEY[:2]).items()
     }
+    return {
+        account: (zone, opens, closes)
+        for account, (zone, opens, closes) in first_rows.items()
+        if zone in zones and opens in range(25) and closes in range(25)
+    }
+
+
+def erlang_c_seats(load: float, max_waiting_share: float) -> int:
+    """The closed formula in Poisson terms, tried for one seat after another."""
+
+    def poisson(count: int) -> float:
+        if not load:
+            return float(count == 0)
+        return math.exp(count * math.log(load) - load - math.lgamma(count + 1))
+
+    seats, with_a_free_seat = 0, 0.0
+    while True:
+        with_a_free_seat += poisson(seats)
+        seats += 1
+        if seats > load:
+            all_taken = poisson(seats) * seats / (seats - load)
+            if all_taken / (with_a_free_seat + all_taken) <= max_waiting_share:
+                return seats
+
+
+def staffing_requirements(folder: str) -> list[dict]:
+    calendars = _usable_calendars(folder)
+    served = [step for step in defined("journey_steps", folder) if step["state"] == "human_service"]
+    slot = [*KEY[:2], "local_weekday", "local_hour"]
+    rows = []
+    for account, steps in grouped(served, *KEY[:2]).items():
+        times = [step["event_at_utc"].replace(microsecond=0, tzinfo=UTC) for step in steps]
+        weeks = (max(times) - min(times)).days // 7 + 1
+        for step, time in zip(steps, times):
+            local = time.astimezone(ZoneInfo(calendars.get(account, ["UTC"])[0]))
+            step |= {"local_weekday": local.isoweekday(), "local_hour": local.hour}
+        for key, own in grouped(steps, *slot).items():
+            seconds = sum(step["seconds"] for step in own)
+            load = seconds / (weeks * 3600)
+            seats = erlang_c_seats(load, 0.2)
+            figures = {
+                "assignments": len(own),
+                "avg_handling_minutes": seconds / (60 * len(own)),
+                "offered_load": load,
+                "seats_needed": seats,
+                "agents_needed": math.ceil(seats / 3),
+            }
+            rows.append(dict(zip(slot, key)) | figures)
+    return rows
+
+
+def business_hours_service_times(folder: str) -> list[dict]:
+    """Walks every interval a quarter of an hour at a time; all zones in use change on those."""
+    calendars = _usable_calendars(folder)
     states = ["queue", "ai_service", "human_service"]
     columns = {state: f"business_{state}_minutes" for state in states}
     rows = []
     for key, steps in grouped(defined("journey_steps", folder), *KEY).items():
         zone, opens, closes = calendars.get(key[:2], [None] * 3)
-        is_usable = zone in zones and opens in range(25) and closes in range(25)
+        is_usable = zone is not None
         seconds = Counter()
         for step in (step for step in steps if is_usable and step["state"] in columns):
             now = int(step["event_at_utc"].replace(microsecond=0, tzinfo=UTC).timestamp())
