@@ -1,7 +1,8 @@
 """The stored layers as jobs over a data folder.
 
-A single-layer job first stores the few upstream tables that its layer reads, in a new warehouse in
-scratch space. To rebuild one layer of a lasting warehouse, call its function in ``layers``.
+Given a ``warehouse``, a single-layer job rebuilds its layer there from the stored layers before it,
+and does not read the data folder. Otherwise it first stores the few upstream tables that it needs,
+in a new warehouse in scratch space.
 """
 
 from functools import partial
@@ -21,8 +22,12 @@ def build_staging_layer(spark: SparkSession, data_dir: str, output: str | None =
     return layers.build_staging(Warehouse.at(spark, output), InputFolder(spark, data_dir))
 
 
-def build_journey_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_journey_layer(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Store the five journey tables, and return the journey checks."""
+    if warehouse:
+        return layers.build_journey(Warehouse(spark, warehouse))
     raw = InputFolder(spark, data_dir)
     staged = {
         name: export.clean(raw[export.table]).distinct()
@@ -31,30 +36,40 @@ def build_journey_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.build_journey(_warehouse_with(spark, staging=staged))
 
 
-def build_service_metrics_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_service_metrics_layer(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Store the service times and their four rollups, and return the metric checks."""
+    if warehouse:
+        return layers.build_service_metrics(Warehouse(spark, warehouse))
     journey = {"conversation_journey_summary": Desk.open(spark, data_dir).journeys}
     return layers.build_service_metrics(_warehouse_with(spark, journey=journey))
 
 
-def build_escalation_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_escalation_layer(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Store first human assignments, waits and their two rollups, and return their checks."""
+    if warehouse:
+        return layers.build_escalation(Warehouse(spark, warehouse))
     desk = Desk.open(spark, data_dir)
-    warehouse = _warehouse_with(
+    upstream = _warehouse_with(
         spark,
         journey={"conversation_journey_intervals": desk.intervals},
         service_metrics={"service_time_metrics": desk.metrics},
     )
-    return layers.build_escalation(warehouse)
+    return layers.build_escalation(upstream)
 
 
 def publish_stakeholder_report(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Export the six report tables as CSV files in ``output``, and return the files' records."""
+    if warehouse:
+        return layers.publish_report(Warehouse(spark, warehouse), output)
     desk = Desk.open(spark, data_dir).with_stored_facts()
     served = ["service_time_by_account", "service_time_by_resolution_level"]
-    warehouse = _warehouse_with(
+    upstream = _warehouse_with(
         spark,
         service_metrics={
             "service_time_metrics": desk.metrics,
@@ -64,7 +79,7 @@ def publish_stakeholder_report(
             name: rollup(desk.escalations) for name, rollup in layers.ESCALATION_ROLLUPS.items()
         },
     )
-    return layers.publish_report(warehouse, output)
+    return layers.publish_report(upstream, output)
 
 
 def run_full_refresh(

@@ -13,7 +13,7 @@ from deskclock.schema import column_names
 from deskclock.sources.tables import InputFolder
 from deskclock.storage.warehouse import Warehouse
 from tests.support import desks
-from tests.support.brute_force import CHECK_VIEWS
+from tests.support.brute_force import CHECK_VIEWS, expected_rows
 from tests.support.results import assert_same_rows, defined
 
 
@@ -56,6 +56,18 @@ def test_a_layer_needs_the_ones_before_it(spark, tmp_path, layer):
         layer.build(Warehouse(spark, tmp_path))
 
 
+def test_layer_jobs_run_alone_from_a_warehouse(spark, worked, tmp_path):
+    queries.build_staging_layer(spark, worked, str(tmp_path))
+    for job in [
+        queries.build_journey_layer,
+        queries.build_service_metrics_layer,
+        queries.build_escalation_layer,
+        queries.publish_stakeholder_report,
+    ]:
+        result = job(spark, "/the/input/is/not/needed", warehouse=str(tmp_path))
+        assert_same_rows(result, expected_rows(job.__name__, worked))
+
+
 @pytest.fixture
 def csv_exports(tmp_path):
     folder = tmp_path / "exports"
