@@ -30,7 +30,7 @@ def component_roots(
     roots = _flatten_in_tasks(small, graph)
     if large is None:
         return roots
-    return roots.unionByName(_flatten_by_stars(large.drop("count"), graph))
+    return roots.unionByName(flatten_by_stars(large.drop("count"), graph))
 
 
 def _flatten_in_tasks(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -48,7 +48,8 @@ def _flatten_in_tasks(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     return edges.groupBy(*graph).applyInPandas(flatten, edges.schema)
 
 
-def _flatten_by_stars(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+def flatten_by_stars(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
+    """:func:`component_roots` of stored, distinct edges, with no graph ever held by one task."""
     node, parent, smallest = F.col("node"), F.col("parent"), F.col("smallest")
 
     def links(rows: DataFrame, source: str, target: str) -> DataFrame:
@@ -58,12 +59,19 @@ def _flatten_by_stars(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
         least = rows.groupBy(*graph, "node").agg(F.min(F.least(node, parent)).alias("smallest"))
         return join_skewed(rows, least, [*graph, "node"], "inner")
 
-    while True:
-        around = with_smallest_neighbour(edges.unionByName(links(edges, "parent", "node")))
-        larger_neighbours = around.where(parent > node)
+    def both_ways(rows: DataFrame) -> DataFrame:
+        return rows.unionByName(links(rows, "parent", "node"))
+
+    def only_stars(rows: DataFrame) -> bool:
+        """In a star, a node with a smaller neighbour has no other neighbour."""
+        neighbours = both_ways(rows).groupBy(*graph, "node")
+        around = neighbours.agg(F.min(parent).alias("smallest"), F.count("*").alias("degree"))
+        return around.where("smallest < node and degree > 1").count() == 0
+
+    while not only_stars(edges):
+        larger_neighbours = with_smallest_neighbour(both_ways(edges)).where(parent > node)
         large_star = materialize(links(larger_neighbours, "parent", "smallest").distinct())
         below = with_smallest_neighbour(large_star)
         moved = below.withColumn("node", F.when(parent == smallest, node).otherwise(parent))
-        previous, edges = edges, materialize(links(moved, "node", "smallest").distinct())
-        if previous.subtract(edges).isEmpty():
-            return edges
+        edges = materialize(links(moved, "node", "smallest").distinct())
+    return edges

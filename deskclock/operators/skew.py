@@ -119,11 +119,13 @@ def join_skewed(
     return HotKeys.detect(facts if like is None else like, on).join(facts, other, on, how)
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Left-join a lookup table: by broadcast if it is small enough, else by a salted shuffle."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), "left")
-    return join_skewed(facts, dimension, on, "left")
+    return join_skewed(facts, dimension, on, "left", like)
 
 
 def split_by_size(

@@ -67,9 +67,13 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Set the content of a small UTF-8 file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Set the content of a small file."""
         stream = self._fs.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
