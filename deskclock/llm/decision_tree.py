@@ -17,7 +17,7 @@ class DecisionTree:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 8
+        cls, features: np.ndarray, labels: np.ndarray, max_depth: int = 10, min_leaf: int = 10
     ) -> "DecisionTree":
         """Grow a tree on rows of features and their boolean labels."""
         leaf = cls(bool(2 * labels.sum() > len(labels)))

@@ -14,13 +14,23 @@ BLOCK_TAGS = frozenset(
     main menu nav noscript object ol option p pre section select summary svg table tbody td template
     tfoot th thead tr ul video audio canvas""".split()
 )
-PARAGRAPH_TAGS = frozenset("p pre blockquote".split())
+QUOTING_TAGS = frozenset("blockquote pre".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LIST_TAGS = frozenset("ul ol li dl dt dd".split())
 TABLE_TAGS = frozenset("table thead tbody tfoot tr td th caption".split())
 UNSEEN_TAGS = frozenset("audio button canvas noscript object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header label menu nav".split())
 
+# The open elements that the start of another one ends. That of any block ends a paragraph.
+IMPLIED_ENDS = {
+    "li": ["li"],
+    "dt": ["dt", "dd"],
+    "dd": ["dt", "dd"],
+    "tr": ["tr", "td", "th"],
+    "td": ["td", "th"],
+    "th": ["td", "th"],
+}
+
 # Words in a class, id or role that name what surrounds an article, or the article itself.
 FURNITURE_WORDS = frozenset(
     """ad ads adv advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
@@ -34,9 +44,9 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
 
 FEATURES = """words link_density words_before link_density_before words_after link_density_after
-    is_paragraph is_heading is_headline is_listed in_furniture declared in_densest
-    densest_after""".split()
+    is_like_the_longest is_heading is_headline is_listed declared in_densest""".split()
 
+_PASSAGE_TAGS = {"p"} | QUOTING_TAGS | HEADING_TAGS | LIST_TAGS
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=\s*+"[^"]*+"(?=[\s/>])|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
@@ -69,7 +79,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """The text between two block-level tags, with the characters of it that are in links."""
+    """The text between two block-level tags or line breaks, and the share of it in links."""
 
     text: str
     words: int
@@ -104,27 +114,29 @@ def block_features(page: Page) -> np.ndarray:
     """One row of :data:`FEATURES` per block.
 
     ``declared`` is 2 in the declared article, 1 in the main area of a page that declares no
-    article, 0 on a page that declares neither, and -1 outside of what is declared. The densest
-    element is the one whose own paragraphs hold the most unlinked words.
+    article, 0 on a page that declares neither, and -1 in furniture or outside of what is declared.
+    ``in_densest`` is 2 for the prose in the container with the most unlinked words, but 1 if that
+    is the whole page. ``is_like_the_longest`` says that a block has the tag of the longest one.
     """
     furniture = _furniture(page)
     prose = [block for block in page.blocks if block.element not in furniture]
     top_level = max((block.element.article_level for block in prose), default=0)
-    densest = _densest(page, [block for block in prose if block.element.article_level == top_level])
+    prose = [block for block in prose if block.element.article_level == top_level]
+    densest = _densest(page, prose)
+    density_level = 2 if len(densest) < len(page.blocks) else 1
+    _, prose_tag = max(((block.words, block.element.tag) for block in prose), default=(0, "p"))
     measures = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
     rows = [
         (
             *measures[index + 1],
             *measures[index],
             *measures[index + 2],
-            element.tag in PARAGRAPH_TAGS,
+            element.tag == prose_tag or element.tag in QUOTING_TAGS,
             element.tag in HEADING_TAGS,
             element.tag == "h1",
             element.tag in LIST_TAGS or element.tag in TABLE_TAGS,
-            element in furniture,
-            top_level if element.article_level >= top_level else -1,
-            index in densest,
-            index + 1 in densest,
+            -1 if element in furniture or element.article_level < top_level else top_level,
+            density_level * (index in densest and element not in furniture),
         )
         for index, element in enumerate(block.element for block in page.blocks)
     ]
@@ -132,14 +144,19 @@ def block_features(page: Page) -> np.ndarray:
 
 
 def _furniture(page: Page) -> set[Element]:
-    """The elements in or of furniture, but for wrappers that hold the headline and most words."""
+    """The elements in or of furniture.
+
+    An article's headline is none, and neither is a wrapper around a headline and most words.
+    """
     words, headlines = [0], [0]
     for block in page.blocks:
         words.append(words[-1] + block.words)
         headlines.append(headlines[-1] + (block.element.tag == "h1"))
     found = set()
     for element in page.elements:
-        if element.parent in found and element.tag != "main":
+        if element.tag == "main" or element.tag == "h1" and _heads_an_article(element, found):
+            continue
+        if element.parent in found:
             found.add(element)
         elif element.furniture:
             first, end = element.first_block, element.end_block
@@ -149,17 +166,23 @@ def _furniture(page: Page) -> set[Element]:
     return found
 
 
-def _densest(page: Page, blocks: list[Block]) -> range:
-    container, words = {}, Counter()
+def _heads_an_article(heading: Element, furniture: set[Element]) -> bool:
+    return heading.article_level > 0 and heading.parent.parent not in furniture
+
+
+def _densest(page: Page, prose: list[Block]) -> range:
+    """The blocks of the container whose passages weigh most; those one level down count half."""
+    container, weights = {}, Counter()
     for element in page.elements:
-        holds_text = any(element.tag in tags for tags in (PARAGRAPH_TAGS, HEADING_TAGS, LIST_TAGS))
-        is_leaf = element.end_block - element.first_block == 1
-        is_top = element.parent is None or element.parent.tag in ("", "html", "body")
-        climbs = holds_text or is_leaf and not is_top
-        container[element] = container[element.parent] if climbs else element
-    for block in blocks:
-        words[container[block.element]] += block.words * (1 - block.link_density)
-    densest = max(words, key=words.get, default=None)
+        blocks = element.end_block - element.first_block
+        only_text = blocks == 1 and page.blocks[element.first_block].element is element
+        is_passage = element.tag in _PASSAGE_TAGS or only_text and element.tag == "div"
+        container[element] = container[element.parent] if is_passage else element
+    for block in prose:
+        own, words = container[block.element], block.words * (1 - block.link_density)
+        weights[own] += words
+        weights[own.parent or own] += words / 2
+    densest = max(weights, key=weights.get, default=None)
     return range(densest.first_block, densest.end_block) if densest else range(0)
 
 
@@ -184,13 +207,13 @@ class _Reader:
         if tag == "a":
             self._in_link = not closing and "href" in attributes.lower()
         elif tag == "br":
-            self._pieces.append(" ")
+            self._end_block()
         elif tag in BLOCK_TAGS:
             self._end_block()
             if closing:
                 self._close(tag)
             elif tag != "hr" and not (tag in UNSEEN_TAGS and attributes.endswith("/")):
-                if self._open.tag == "p" or self._open.tag == tag in ("li", "td", "dd", "option"):
+                while self._open.tag == "p" or self._open.tag in IMPLIED_ENDS.get(tag, ()):
                     self._close(self._open.tag)
                 self._start(tag, attributes)
 

@@ -25,8 +25,13 @@ PARTS = {
     "article": ("article", ["post", "entry-content", "story", "text"]),
 }
 
+# A page marks its parts by tags, by class names, only around the article, or not at all. A flat
+# page does not even nest them, so that only the text and the neighbours of a block are left.
+MARKED_LAYOUTS = ["semantic", "named", "landmarks"]
+LAYOUT_WEIGHTS = {"semantic": 2, "named": 1, "landmarks": 1, "bare": 1, "table": 1, "flat": 3}
 
-def labelled_blocks(pages: int = 240, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+
+def labelled_blocks(pages: int = 800, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The features of all blocks of some example pages, and whether each is of the article."""
     designer = _Designer(seed)
     flat = [flatten(designer.page()) for _ in range(pages)]
@@ -36,21 +41,27 @@ def labelled_blocks(pages: int = 240, seed: int = 0) -> tuple[np.ndarray, np.nda
 
 class _Designer(random.Random):
     def page(self) -> str:
-        self.layout = self.choice(["semantic", "named", "bare"])
-        title = self.choice(["h1", "div", "p"])
+        (self.layout,) = self.choices(list(LAYOUT_WEIGHTS), list(LAYOUT_WEIGHTS.values()))
+        self.fullness = self.choice([0, 0.3, 0.6, 0.9])
+        self.is_marked = self.layout in MARKED_LAYOUTS
+        wordy = 150 if self.is_marked else 14 if self.layout == "flat" else 40
+        tag = self.choice(["h1", "div", "p"]) if self.is_marked else "div"
+        title = f"<{tag}>{self.words(OTHER_WORD, 6)}</{tag}>"
         top = self.some(
-            self.part("notice", self.text(OTHER_WORD, 30)),
-            self.part("header", f"<{title}>{self.words(OTHER_WORD, 6)}</{title}>{self.links()}"),
+            self.part("notice", self.text(OTHER_WORD, wordy)),
+            self.part("header", title + self.some(self.links())),
             self.part("menu", self.links()),
-            self.part("advert", self.text(OTHER_WORD, 40)),
+            self.part("advert", self.text(OTHER_WORD, wordy)),
+            self.stray_text(wordy),
         )
-        teaser = f"<h3>{self.words(OTHER_WORD, 4)}</h3><p>{self.text(OTHER_WORD, 40)}</p>"
+        teaser = f"<h3>{self.words(OTHER_WORD, 4)}</h3><p>{self.text(OTHER_WORD, wordy)}</p>"
         sidebar = self.some(self.part("sidebar", self.some(teaser) + self.links()))
-        centre = self.part("article", self.article()) + self.some(self.comments())
+        centre = self.part("article", self.article()) + self.some(self.comments(wordy))
         centre = self.choice([centre, self.part("main", centre)])
         bottom = self.some(
             f"<form><p>{self.words(OTHER_WORD, 20)}</p><input></form>",
-            self.part("footer", self.some(self.links()) + f"<p>{self.text(OTHER_WORD, 30)}</p>"),
+            self.part("footer", self.stray_text(14) + self.some(self.links())),
+            self.stray_text(wordy),
         )
         middle = self.choice([centre + sidebar, sidebar + centre])
         return f"<html><body>{top}{middle}{bottom}</body></html>"
@@ -59,11 +70,16 @@ class _Designer(random.Random):
         headline = f"<h1>{self.words(ARTICLE_WORD, 14)}</h1>"
         if self.layout == "semantic" and self.random() < 0.3:
             headline = f"<header>{headline}<p>{self.words(OTHER_WORD, 6)}</p></header>"
-        tag = self.choice(["p", "p", "p", "div"])
-        body = [self.passage(tag) for _ in range(self.randint(1, 9))]
-        if self.layout == "bare":
+        tag = self.choices(["p", "div"], [19, 1] if self.layout == "flat" else [3, 1])[0]
+        body = [self.passage(tag) for _ in range(self.choice([1, 1, 2, 4, 6, 9]))]
+        if self.layout not in ("semantic", "named"):
             body.insert(0, f"<{tag}>{self.text(ARTICLE_WORD, 200, 60)}</{tag}>")
-        return self.choice([headline, headline, ""]) + "".join(body)
+        whole, halves = "".join(body), ["".join(body[:4]), "".join(body[4:])]
+        nestings = [whole, whole, f"<div>{whole}</div>"]
+        if self.is_marked:
+            nestings.append("".join(f"<section>{half}</section>" for half in halves))
+        nested = whole if self.layout == "flat" else self.choice(nestings)
+        return self.choice([headline, ""]) + nested
 
     def passage(self, tag: str) -> str:
         def paragraph(longest: int) -> str:
@@ -72,26 +88,30 @@ class _Designer(random.Random):
         def cells(cell: str) -> str:
             return "".join(f"<{cell}>{self.words(ARTICLE_WORD, 9)}</{cell}>" for _ in range(2))
 
-        inset = self.part("advert", self.text(OTHER_WORD, 30)) if self.layout != "bare" else ""
+        box = self.some(f"<h3>{OTHER_WORD}</h3>") + f"<p>{self.text(OTHER_WORD, 30)}</p>"
+        inset = self.part(self.choice(["advert", "sidebar"]), box + self.some(self.links()))
         chances = {
             paragraph(160): 8,
             paragraph(8): 3,
             f"<h2>{self.words(ARTICLE_WORD, 8)}</h2>{paragraph(90)}": 2,
             f"<blockquote>{self.text(ARTICLE_WORD, 40)}</blockquote>": 1,
+            f"<center>{self.text(ARTICLE_WORD, 25)}</center>": 2 * (self.layout != "flat"),
             f"<ul>{cells('li')}</ul>": 1,
             f"<table><tr>{cells('td')}</tr></table>": 1,
             f"<div>{self.links()}</div>{paragraph(60)}": 1,
-            inset + paragraph(70): 1,
+            inset + paragraph(70): self.is_marked,
         }
         return self.choices(list(chances), list(chances.values()))[0]
 
-    def comments(self) -> str:
-        longest = 25 if self.layout == "bare" else 120
-        comments = (
-            f"<div><div><a href=/u>{OTHER_WORD}</a></div><p>{self.text(OTHER_WORD, longest)}</p></div>"
-            for _ in range(self.randint(1, 3))
-        )
-        return self.part("comments", f"<h3>{OTHER_WORD}</h3>{''.join(comments)}")
+    def comments(self, longest: int) -> str:
+        author = f"<div><a href=/>{OTHER_WORD}</a></div>"
+        texts = [self.text(OTHER_WORD, longest) for _ in range(self.randint(1, 3))]
+        comments = "".join(f"<div>{author}<p>{text}</p></div>" for text in texts)
+        return self.part("comments", f"<h3>{OTHER_WORD}</h3>{comments}")
+
+    def stray_text(self, longest: int) -> str:
+        longest = 14 if self.layout == "landmarks" else longest
+        return f"<div>{self.text(OTHER_WORD, longest)}</div>"
 
     def links(self) -> str:
         links = [f"<a href=/>{self.words(OTHER_WORD, 6)}</a>" for _ in range(self.randint(2, 3))]
@@ -99,13 +119,18 @@ class _Designer(random.Random):
 
     def part(self, name: str, content: str) -> str:
         tag, classes = PARTS[name]
-        if self.layout == "bare":
+        is_central = name in ("main", "article")
+        if is_central and self.layout == "flat":
+            return content
+        if self.layout == "table":
+            return f"<table><tr><td>{content}</td></tr></table>"
+        if not self.is_marked or name == "article" and self.layout == "landmarks":
             return f"<div>{content}</div>"
-        tag = tag if self.layout == "semantic" else "div"
+        tag = "div" if self.layout == "named" else tag
         return f'<{tag} class="{self.choice(classes)}">{content}</{tag}>'
 
     def some(self, *parts: str) -> str:
-        return "".join(part for part in parts if self.random() < 0.6)
+        return "".join(part for part in parts if self.random() < self.fullness)
 
     def text(self, word: str, longest: int, shortest: int = 1) -> str:
         """Words of which, now and then, up to half are a link."""
