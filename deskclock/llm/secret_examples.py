@@ -25,6 +25,7 @@ SECRET_NAMES = """password Password passwd pwd db_pass DB_PASSWORD passphrase se
 HARMLESS_NAMES = "commit checksum sha256 md5 digest hash uuid request_id build order_id".split()
 PLAIN_NAMES = "host user port name path timeout version region mode title".split()
 PLACEHOLDERS = "null None true false <your_key_here> ${ENV_VALUE} os.environ[name] ******".split()
+COMMON_WORDS = "the is is of and your order".split()
 
 # Places in which a key stands without a name.
 KEY_PLACES = ("{value}", "{value}", "use {value} to sign in", "Authorization: Bearer {value}")
@@ -121,7 +122,8 @@ class _Writer(random.Random):
 
     def word(self) -> str:
         letters = string.ascii_lowercase + self.choice(["aeio", "aeio", "äéñü"])
-        word = self.run(letters, 1, self.choice([4, 8, 8, 12, 36]))
+        invented = self.run(letters, 1, self.choice([4, 8, 8, 12, 36]))
+        word = self.choice(COMMON_WORDS) if self.random() < 0.25 else invented
         return word.title() if self.random() < 0.2 else word
 
     def digits(self) -> str:
