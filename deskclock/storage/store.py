@@ -20,7 +20,6 @@ from deskclock.errors import ConcurrentCommitError
 from deskclock.operators.keys import join_groups, union_all
 from deskclock.operators.semijoin import rows_matching
 from deskclock.schema import column_names
-from deskclock.session import prefer_planner_settings
 from deskclock.storage.files import FileSystem, escape_glob, join
 from deskclock.storage.scratch import scratch_path
 
@@ -68,7 +67,6 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = MIN_BUCKETS):
-        prefer_planner_settings(spark)
         self.spark = spark
         self.root = str(root)
         self._files = FileSystem(spark, self.root)
