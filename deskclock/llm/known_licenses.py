@@ -35,7 +35,7 @@ EDITIONS = {"3.0": "Unported", "4.0": "International"}
 # The parts of a notice before the name.
 SUBJECTS = ["", "This work is", "This project is", "This software is"]
 VERBS = ["licensed under", "released under", "distributed under", "available under"]
-ARTICLES = ["", "the", "a", "the terms of the"]
+ARTICLES = ["", "the", "the terms of the"]
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
@@ -49,6 +49,9 @@ def known_texts() -> Iterator[tuple[str, str]]:
         yield identifier, f"License: {identifier}"
         for words in product(SUBJECTS, VERBS, ARTICLES, names):
             yield identifier, " ".join(words)
+        # Only before a full name: without its spaces, "a GPL" would read as another licence.
+        for words in product(SUBJECTS, VERBS, ["a"], [n for n in names if n.endswith("License")]):
+            yield identifier, " ".join(words)
     yield PROPRIETARY, "All rights reserved."
 
 
