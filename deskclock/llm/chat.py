@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from deskclock.llm.batches import SLICE_BYTES, Columns, map_partitions
 from deskclock.llm.documents import text_of
-from deskclock.llm.vocabulary import share_tokenizer, shared_tokenizer
+from deskclock.llm.vocabulary import load_tokenizer
 from deskclock.operators.skew import join_dimension
 from deskclock.storage.scratch import materialize
 
@@ -93,7 +93,7 @@ class ChatTemplate:
 
 def chat_tokenizer(path: str, template: ChatTemplate) -> Tokenizer:
     """The tokenizer in a file, with one special token for each of the template's marks."""
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     tokenizer.add_special_tokens(list(template.marks))
     return tokenizer
 
@@ -128,13 +128,13 @@ def format_conversations(
     added = tokenizer.get_added_tokens_decoder().values()
     special = [token.content for token in added if token.special]
     template = replace(template, reserved=(*template.reserved, *special))
-    shared = share_tokenizer(turns.sparkSession, tokenizer)
+    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder, done, chars = shared_tokenizer(shared), [], 0
+        done, chars = [], 0
         for identity, record in _records(slices, max_record_chars):
             text, spans = template.render(record)
-            encoding = encoder.encode(text, add_special_tokens=False)
+            encoding = shared.value.encode(text, add_special_tokens=False)
             ids = np.array(encoding.ids, np.int32)
             done.append((*identity, text, ids, loss_mask(encoding.offsets, spans)))
             if (chars := chars + len(text)) >= SLICE_BYTES:
@@ -171,7 +171,9 @@ def _in_stretches(turns: DataFrame, max_chars: int) -> DataFrame:
     )
 
 
-def _records(slices: Iterator[pa.RecordBatch], max_chars: int) -> Iterator[tuple[tuple, list[Turn]]]:
+def _records(
+    slices: Iterator[pa.RecordBatch], max_chars: int
+) -> Iterator[tuple[tuple, list[Turn]]]:
     """The turns of each record. A stretch that is still too long is cut as it streams by."""
     names = "conv_id", "stretch", "is_whole", "role", "text"
     rows = (row for part in slices for row in zip(*(part[name].to_pylist() for name in names)))

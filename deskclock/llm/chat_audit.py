@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from deskclock.llm.batches import Columns, map_partitions
 from deskclock.llm.chat import ChatTemplate, chat_tokenizer
-from deskclock.llm.vocabulary import share_tokenizer, shared_tokenizer
 from deskclock.storage.scratch import materialize
 
 _DECODED = """conv_id long, part long, is_whole boolean,
@@ -28,13 +27,13 @@ def audit_conversations(
     line feed. ``loss_chars`` and ``loss_sha256`` describe all text under the mask, unescaped, and
     ``formatted_chars`` the whole rendering. The tokenizer must be one that loses nothing.
     """
-    shared = share_tokenizer(records.sparkSession, chat_tokenizer(tokenizer_path, template))
+    shared = records.sparkSession.sparkContext.broadcast(chat_tokenizer(tokenizer_path, template))
 
     def decode(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = shared_tokenizer(shared)
+        tokenizer = shared.value
 
         def read(ids: pa.ListScalar, mask: pa.ListScalar) -> tuple:
-            ids, mask = (each.values.to_numpy(zero_copy_only=False).tolist() for each in (ids, mask))
+            ids, mask = (row.values.to_numpy(zero_copy_only=False).tolist() for row in (ids, mask))
             rendered = tokenizer.decode(ids, skip_special_tokens=False)
             learned = tokenizer.decode(list(compress(ids, mask)), skip_special_tokens=False)
             turns = [f"{role}\n{text}\n" for role, text in template.parse(rendered)]

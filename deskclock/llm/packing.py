@@ -13,23 +13,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from deskclock.llm.batches import Columns, map_groups, map_partitions
 from deskclock.llm.documents import bytes_of, text_of
-from deskclock.llm.vocabulary import (
-    ID_TYPE,
-    TextEncoder,
-    WordEncoder,
-    share_tokenizer,
-    shared_tokenizer,
-)
+from deskclock.llm.vocabulary import ID_TYPE, TextEncoder, WordEncoder, load_tokenizer
 
 SEQUENCE_TOKENS = 2048
 
 # The text of one group. Some hundreds of sequences are enough to leave almost no padding.
 GROUP_BYTES = 4 << 20
+ENCODED_BYTES_AT_ONCE = 8 << 20
 
 _PIECES = "doc_id long, start long, doc_tokens long, copy long, ids binary"
 _SEQUENCES = """sequence_id long, n_tokens long, input_ids binary,
@@ -88,27 +82,25 @@ def pack_sequences(
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence holds at least one token")
-    shared = share_tokenizer(docs.sparkSession, Tokenizer.from_file(tokenizer_path))
+    encoder = (WordEncoder if drops_white_space else TextEncoder)(load_tokenizer(tokenizer_path))
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = (WordEncoder if drops_white_space else TextEncoder)(shared_tokenizer(shared))
-        return _cut_into_pieces(slices, encoder, end_id, sequence_tokens)
+        return _cut_into_pieces(slices, shared.value, end_id, sequence_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of())
     total_bytes = docs.agg(F.sum(F.length(bytes_of()) + ID_TYPE.itemsize)).first()[0]
     groups = math.ceil((total_bytes or 1) / group_bytes)
     lot = F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens", "copy", "ids")
-    pieces = map_partitions(texts, cut, _PIECES).withColumn("lot", lot)
+    pieces = map_partitions(texts, cut, _PIECES, ENCODED_BYTES_AT_ONCE).withColumn("lot", lot)
     pack = partial(_pack_group, sequence_tokens=sequence_tokens, pad_id=pad_id)
     grouped = pieces.withColumn("group", F.pmod("lot", F.lit(groups)))
     return map_groups(grouped, "group", pack, _SEQUENCES)
 
 
 def _cut_into_pieces(
-    slices: Iterator[pa.RecordBatch],
-    encoder: TextEncoder | WordEncoder,
-    end_id: int,
-    sequence_tokens: int,
+    slices: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, sequence_tokens: int
 ) -> Iterator[Columns]:
     """``copy`` numbers a task's identical documents, so that they do not all draw one group."""
     end, seen = np.array(end_id, ID_TYPE).tobytes(), Counter()

@@ -1,12 +1,10 @@
-"""Loading a tokenizer on the driver and using it in tasks."""
+"""Tokenizers and encoders. They are broadcast, so that executors need no vocabulary file."""
 
 import os
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from deskclock.errors import MissingInputError
@@ -14,7 +12,10 @@ from deskclock.errors import MissingInputError
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED_WORDS = 1 << 19
+MAX_REMEMBERED_WORDS = 1 << 20
+WORDS_AT_ONCE = 256
+
+_MARKER_WORD = "^"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,17 +26,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
-    """Broadcast a tokenizer, whose size is that of its vocabulary, set to take texts whole."""
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer in a file, set to take texts whole whatever the file says."""
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return spark.sparkContext.broadcast(tokenizer.to_str())
-
-
-def shared_tokenizer(shared: Broadcast) -> Tokenizer:
-    """The tokenizer inside a task, held to that task's one core."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(shared.value)
+    return tokenizer
 
 
 class TextEncoder:
@@ -45,36 +41,43 @@ class TextEncoder:
         self._tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return self._encode_each(texts.to_pylist())
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-class WordEncoder:
+class WordEncoder(TextEncoder):
     """A faster :class:`TextEncoder` for tokenizers that drop white space.
 
     A text's ids are then those of its words in a row, and a word met before is only looked up.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        super().__init__(tokenizer)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         words_per_text = pc.ascii_split_whitespace(texts)
-        words = words_per_text.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array(map(self._known.get, distinct), pa.binary()).take(words.indices)
-        ids_per_text = pa.ListArray.from_arrays(words_per_text.offsets, ids)
+        # Of too many words those that came first stay, as most frequent ones are among them.
+        is_full = len(self._words) > MAX_REMEMBERED_WORDS
+        known = MAX_REMEMBERED_WORDS * 3 // 4 if is_full else len(self._words)
+        met = [self._words[:known], words_per_text.flatten().cast(pa.string())]
+        numbered = pa.concat_arrays(met).dictionary_encode()
+        words, ids = numbered.dictionary, [self._ids[:known]]
+        for first in range(known, len(words), WORDS_AT_ONCE):
+            new = words[first : first + WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+            ids.append(pa.array(self._encode_together(new.tolist()), pa.binary()))
+        self._words, self._ids = words, pa.concat_arrays(ids)
+        in_order = self._ids.take(numbered.indices[known:])
+        ids_per_text = pa.ListArray.from_arrays(words_per_text.offsets, in_order)
         return pc.binary_join(ids_per_text, b"").to_pylist()
 
-    def _learn(self, words: list[str], at_once: int = 512) -> None:
-        for first in range(0, len(words), at_once):
-            some = words[first : first + at_once]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            starts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            cuts = (starts * ID_TYPE.itemsize).tolist()
-            self._known.update(zip(some, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """One call for all words costs half as much as one each. A marker word parts their ids."""
+        marker, joined = self._encode_each([_MARKER_WORD, f" {_MARKER_WORD} ".join(words)])
+        parts = joined.split(marker) if marker else []
+        is_clear = len(parts) == len(words) and not any(len(p) % ID_TYPE.itemsize for p in parts)
+        return parts if is_clear else self._encode_each(words)
