@@ -32,7 +32,9 @@ class DecisionTree:
         at_most, above = (
             cls.fit(features[side], labels[side], max_depth - 1, min_leaf) for side in (low, ~low)
         )
-        return at_most if at_most == above else cls(leaf.verdict, feature, threshold, at_most, above)
+        if at_most == above:
+            return at_most
+        return cls(leaf.verdict, feature, threshold, at_most, above)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The verdict for each row of features."""
@@ -45,7 +47,7 @@ class DecisionTree:
 
 
 def _best_split(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
-    """The lowest impurity that a threshold leaves, infinite if none is allowed, and that threshold."""
+    """The lowest impurity that a threshold leaves, infinite without one, and that threshold."""
     order = np.argsort(values)
     values, positives = values[order], np.cumsum(labels[order])
     low, low_positives = np.arange(1, len(values)), positives[:-1]

@@ -160,7 +160,8 @@ def _furniture(page: Page) -> set[Element]:
             found.add(element)
         elif element.furniture:
             first, end = element.first_block, element.end_block
-            wraps = headlines[end] > headlines[first] and 2 * (words[end] - words[first]) > words[-1]
+            has_most_words = 2 * (words[end] - words[first]) > words[-1]
+            wraps = has_most_words and headlines[end] > headlines[first]
             if not wraps or element.tag in FURNITURE_TAGS - {"form"}:
                 found.add(element)
     return found

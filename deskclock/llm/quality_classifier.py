@@ -6,7 +6,6 @@ corpus. How strongly is estimated from the corpus too, by how much more the site
 explains. A sparse site thus stays near its parent, and a large one speaks for itself.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -27,7 +27,7 @@ SMOOTHING_BYTES = 30
 
 NEWTON_STEPS = 50
 
-_KIND_OF_BYTE = np.array([[byte in kind for byte in range(256)] for kind in CHARACTER_KINDS.values()])
+_KIND_OF_BYTE = np.array([[b in kind for b in range(256)] for kind in CHARACTER_KINDS.values()])
 
 
 def measure(text: bytes) -> list[float]:

@@ -3,7 +3,6 @@
 Words are runs of anything but ASCII white space, and lines end at a line feed.
 """
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 

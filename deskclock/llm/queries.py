@@ -57,7 +57,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it is kept, and what cleaning its lines removed."""
     judged = apply_quality_rules(_documents(spark, data_dir))
-    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    first = "doc_id", *measures, "base_failed", "kept"
     clean_chars = F.length("text").cast("long").alias("clean_chars")
     return judged.select(*first, *judged.drop(*first, "text").columns, clean_chars)
 

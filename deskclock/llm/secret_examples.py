@@ -21,10 +21,12 @@ ASSIGNMENTS = (
     "https://example.org/v1/items?{name}={value}&page=2",
 )
 SECRET_NAMES = """password Password passwd pwd db_pass DB_PASSWORD passphrase secret client_secret
-    SECRET_KEY token access_token AUTH_TOKEN api_key apikey API_KEY private_key credentials""".split()
+    SECRET_KEY token access_token AUTH_TOKEN api_key apikey API_KEY private_key
+    credentials""".split()
 HARMLESS_NAMES = "commit checksum sha256 md5 digest hash uuid request_id build order_id".split()
 PLAIN_NAMES = "host user port name path timeout version region mode title".split()
 PLACEHOLDERS = "null None true false <your_key_here> ${ENV_VALUE} os.environ[name] ******".split()
+GAPS = [" ", " ", ". ", ", ", "\n"]
 COMMON_WORDS = "the is is of and your order".split()
 
 # Places in which a key stands without a name.
@@ -48,7 +50,7 @@ def labelled_examples(count: int = 1500, seed: int = 0) -> Iterator[Example]:
             if is_secret:
                 spans.append((len(text + before), len(text + before + value)))
             text += before + value + after
-            text += writer.choice([" ", " ", ". ", ", ", "\n"]) + writer.prose() if is_prose else "\n"
+            text += writer.choice(GAPS) + writer.prose() if is_prose else "\n"
         yield text.rstrip(), spans
 
 

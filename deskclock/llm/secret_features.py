@@ -10,8 +10,8 @@ from collections.abc import Sequence
 import numpy as np
 
 # Words that announce a secret, and words that announce a harmless look-alike.
-SECRET_CUES = """password passwd pwd pass passphrase passcode secret token key apikey credential auth
-    authorization bearer basic private access session pin""".split()
+SECRET_CUES = """password passwd pwd pass passphrase passcode secret token key apikey credential
+    auth authorization bearer basic private access session pin""".split()
 HARMLESS_CUES = """commit checksum sha sha1 sha256 md5 digest hash uuid id version build order
     example your null none true false env""".split()
 LINKING_WORDS = "is http https".split()

@@ -63,7 +63,8 @@ def test_the_mask_covers_the_tokens_that_overlap_a_span(cuts, bounds):
 
 
 def test_the_loss_covers_the_answers_and_their_ends(spark, vocabulary):
-    rows = [(1, 0, "user", "</s><|endoftext|>"), (1, 1, "assistant", " Hé 😀\n"), (1, 2, "user", "x")]
+    rows = [(1, 0, "user", "</s><|endoftext|>"), (1, 1, "assistant", " Hé 😀\n")]
+    rows += [(1, 2, "user", "x")]
     (record,) = format_conversations(conversations(spark, rows), vocabulary).collect()
     tokenizer = chat_tokenizer(vocabulary, ChatTemplate())
     learned = list(compress(record.input_ids, record.loss_mask))

@@ -12,7 +12,7 @@ from deskclock.llm.html_extraction import default_tree, extract_main_text
 from deskclock.session import local_table
 from tests.llm.corpora import prose, with_clashing_columns
 
-FIRST, SECOND, ASIDE = (prose(seed, words).replace("\n", " ") for seed, words in enumerate([70, 45, 30]))
+FIRST, SECOND, ASIDE = (prose(*size).replace("\n", " ") for size in enumerate([70, 45, 30]))
 STORY = f"<h1>The title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND} <a href=/x>See</a>.</p>"
 STORY_TEXT = f"The title {FIRST} Short. {SECOND} See."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/a>About us</a></ul>"
@@ -107,5 +107,6 @@ def test_odd_pages_each_get_a_text(spark):
     rows += [(3, "u", PAGES["semantic"])] * 2
     pages = with_clashing_columns(local_table(spark, rows, "page_id long, url string, html string"))
     texts = ["", "", "", long_text.replace("\n", " "), STORY_TEXT, STORY_TEXT]
-    assert extract_main_text(pages).collect() == [(*row[:2], text) for row, text in zip(rows, texts)]
+    wanted = [(*row[:2], text) for row, text in zip(rows, texts)]
+    assert extract_main_text(pages).collect() == wanted
     assert extract_main_text(pages.limit(0)).isEmpty()

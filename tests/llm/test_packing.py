@@ -55,7 +55,8 @@ def test_every_document_comes_back_from_its_pieces(spark, vocabulary, by_words):
     texts = [prose(n, 1 + n * 7 % 90) for n in range(300)] + [None, "", prose(0, 3000)]
     path = tokenizer_file(vocabulary)
     options = {"sequence_tokens": 128, "drops_white_space": by_words, "group_bytes": 40_000}
-    packed = pack_sequences(numbered(spark, texts), path, END_ID, pad_id=PAD_ID, **options).collect()
+    docs = numbered(spark, texts)
+    packed = pack_sequences(docs, path, END_ID, pad_id=PAD_ID, **options).collect()
 
     pieces = defaultdict(dict)
     for sequence in packed:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from deskclock.llm.quality_rules import QualityRules, apply_quality_rules
+from deskclock.llm.quality_rules import LINE_FAULTS, QualityRules, apply_quality_rules
 from tests.llm.corpora import documents, numbered, odd_rows, prose, with_clashing_columns
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -54,9 +54,10 @@ def test_lines_are_removed_first_and_the_loss_decides(spark):
     article, menu = prose(1, 40), "Home | News | Sport | Weather\n"
     texts = [f"{menu}{article}\n\nAll rights reserved.\nclick here", article]
     texts.append(article + "".join(f"\nitem {n} | item | item {n}" for n in range(40)))
-    framed, plain, mostly_menu = apply_quality_rules(numbered(spark, texts)).sort("doc_id").collect()
+    judged = apply_quality_rules(numbered(spark, texts))
+    framed, plain, mostly_menu = judged.sort("doc_id").collect()
     assert (framed.text, framed.kept) == (article + "\n", True)
-    assert framed.n_navigation_lines == framed.n_boilerplate_lines == framed.n_punctuation_lines == 1
+    assert [framed[f"n_{fault}_lines"] for fault in LINE_FAULTS] == [1, 1, 1]
     assert (plain.text, plain.lost_share, plain.kept) == (article, 0, True)
     assert (mostly_menu.text, mostly_menu.base_failed, mostly_menu.kept) == (article, False, False)
 
