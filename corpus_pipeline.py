@@ -2,11 +2,16 @@
 
 Each stage's result is written as Parquet to the cluster's shared checkpoint folder and read back as
 the next stage's documents, so a lost executor costs only the tasks that it was running.
+
+Usage: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskclock.llm import stages
+from deskclock.session import build_session
 from deskclock.sources.tables import InputFolder
 from deskclock.storage.files import escape_glob
 from deskclock.storage.scratch import batch_scratch, scratch_path
@@ -29,3 +34,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(escape_glob(path))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
