@@ -25,6 +25,10 @@ class Delivery:
 
     rows: dict[str, DataFrame]
 
+    @classmethod
+    def of(cls, conversations: DataFrame, events: DataFrame) -> "Delivery":
+        return cls({CONVERSATIONS.table: conversations, EVENTS.table: events})
+
     @classmethod
     def all_in(cls, inputs: InputFolder, *exports: Export) -> "Delivery":
         """Everything delivered for the exports: each in full as batch 0, then its updates."""

@@ -9,13 +9,15 @@ from deskclock.operators.ordered import OrderedGroups, following, position, prec
 from deskclock.operators.skew import HotKeys
 from deskclock.schema import CONVERSATION_KEY, STAGED_CONVERSATIONS, column_names
 from deskclock.storage.scratch import materialize
-from deskclock.storage.store import Table, TableStore, by_bucket
+from deskclock.storage.store import Table, TableStore, by_id_range
 
 TRACKED = ["status", "team_name", "current_assignee_id", "resolution_level"]
 
 # Versions alone would not do: a late snapshot can split a version at a snapshot that it absorbed.
 SNAPSHOTS = Table(
-    "conversation_snapshots", f"{STAGED_CONVERSATIONS}, batch_no int", by_bucket(CONVERSATION_KEY)
+    "conversation_snapshots",
+    f"{STAGED_CONVERSATIONS}, batch_no int",
+    by_id_range("conversation_id"),
 )
 HISTORY = Table(
     "conversation_status_history",
@@ -24,7 +26,7 @@ HISTORY = Table(
     team_name string, current_assignee_id bigint, resolution_level string,
     valid_from_utc timestamp_ntz, valid_to_utc timestamp_ntz, is_current boolean
     """,
-    by_bucket(CONVERSATION_KEY),
+    by_id_range("conversation_id"),
     key=CONVERSATION_KEY,
 )
 

@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from deskclock.incremental.deliveries import Delivery
 from deskclock.marts.staging import latest_events, latest_snapshots
+from deskclock.operators.keys import union_all
+from deskclock.operators.semijoin import rows_matching
 from deskclock.plans.desk import StagedDesk
 from deskclock.schema import CONVERSATION_KEY, EVENT_KEY, STAGED_CONVERSATIONS, STAGED_EVENTS
 from deskclock.session import run_together
-from deskclock.storage.scratch import materialize
-from deskclock.storage.store import Table, TableStore, by_bucket, by_date
+from deskclock.storage.scratch import materialize, materialize_all
+from deskclock.storage.store import Table, TableStore, by_date, by_id_range
 
 CONVERSATIONS = Table(
     "conversations",
     f"{STAGED_CONVERSATIONS}, batch_no int",
-    by_bucket(CONVERSATION_KEY),
+    by_id_range("conversation_id"),
     key=CONVERSATION_KEY,
 )
 # A correction can move an event to another partition, so what places it is part of the stored key.
@@ -36,7 +38,7 @@ EVENTS_BY_DATE = Table(
 EVENTS_BY_CONVERSATION = replace(
     EVENTS_BY_DATE,
     name="events_by_conversation",
-    partition=by_bucket(CONVERSATION_KEY),
+    partition=by_id_range("conversation_id"),
     key=[*EVENT_KEY, "conversation_id"],
 )
 
@@ -51,20 +53,51 @@ def merge_conversations(store: TableStore, delivered: DataFrame) -> DataFrame:
 def merge_events(store: TableStore, table: Table, delivered: DataFrame) -> DataFrame:
     """Merge new, late and corrected events, and return the keys of the conversations affected.
 
-    Only partitions that gain, lose or change a row are written to. The stored version of an event
-    can lie in any partition, so all of them are searched for it.
+    A correction can carry any date or conversation, so :func:`event_places` is asked where the
+    stored versions lie. Only those partitions are read, and only those that change are written to.
     """
     delivered = delivered.withColumn("event_date", F.col("created_at_utc").cast("date"))
+    places = event_places(table)
     if store.is_empty(table):
-        return store.upsert(table, latest_events(delivered)).select(*CONVERSATION_KEY)
+        stored = store.upsert(table, latest_events(delivered))
+        return store.append(places, stored).select(*CONVERSATION_KEY)
 
-    rivals = materialize(store.read(table, matching=delivered.select(*EVENT_KEY)))
+    former_places = materialize(store.lookup(places, delivered, EVENT_KEY))
+    rivals = materialize(store.lookup(table, former_places, EVENT_KEY))
     winners = materialize(latest_events(_contest(rivals, delivered)).where("is_delivered"))
     displaced = rivals.join(winners, EVENT_KEY, "left_semi")
-    store.upsert(table, winners, replacing=displaced)
+    run_together(
+        store.spark,
+        [partial(store.upsert, table, winners, displaced), partial(store.append, places, winners)],
+    )
     return winners.select(*CONVERSATION_KEY).union(displaced.select(*CONVERSATION_KEY))
 
 
+def event_places(table: Table) -> Table:
+    """The narrow companion of an event table: by event id, every place where an event was put."""
+    layout = """
+        instance bigint, account_id bigint, event_id bigint, conversation_id bigint, event_date date
+    """
+    return Table(f"{table.name}_places", layout, by_id_range("event_id"))
+
+
+def touched_by_updates(deliveries: Delivery) -> Delivery:
+    """Of all rows ever delivered, those that decide a conversation which the updates can affect.
+
+    An updated event affects every conversation that one of its versions names. Whether an event
+    belongs to such a conversation depends on its other versions too, wherever those point.
+    """
+    updates, events = deliveries.updates(), deliveries.events
+
+    def versions_of(some: DataFrame) -> DataFrame:
+        return rows_matching(events, materialize(some.select(*EVENT_KEY).distinct()))
+
+    naming = updates.conversations, versions_of(updates.events)
+    touched = materialize(union_all([rows.select(*CONVERSATION_KEY) for rows in naming]).distinct())
+    snapshots = rows_matching(deliveries.conversations, touched)
+    return Delivery.of(*materialize_all(snapshots, versions_of(rows_matching(events, touched))))
+
+
 @dataclass(frozen=True)
 class MergedState:
     """The store at one moment, and the conversations of interest in it."""

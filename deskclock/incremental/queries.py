@@ -4,12 +4,17 @@ Each job keeps its own store at ``output`` and applies only the batches that the
 seen. Without an ``output`` it starts a new store in scratch space.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskclock.incremental import history, merge, refresh
 from deskclock.incremental.deliveries import FULL_EXPORT, Delivery, apply_new_batches
-from deskclock.marts.staging import CONVERSATIONS, EVENTS, Export
+from deskclock.marts.staging import CONVERSATIONS, EVENTS, Export, latest_events, latest_snapshots
+from deskclock.plans.desk import StagedDesk
+from deskclock.session import run_together
 from deskclock.sources.tables import InputFolder
+from deskclock.storage.scratch import materialize_all
 from deskclock.storage.store import TableStore
 
 
@@ -93,18 +98,19 @@ def quality_check_history(
 
 def metric_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that the deliveries since the full export have added or changed."""
-    inputs, deliveries, store = _open(spark, data_dir, None, CONVERSATIONS, EVENTS)
-    with store.transaction():
-        _, exported = merge.merge_delivery(store, deliveries.batch(FULL_EXPORT))
-    with store.transaction():
-        before, after = merge.merge_delivery(store, deliveries.updates())
-    old, new = ((before or exported).desk(inputs), after.desk(inputs))
-    return refresh.restatements(old.metrics, new.metrics)
+    inputs = InputFolder(spark, data_dir)
+    touched = merge.touched_by_updates(Delivery.all_in(inputs, CONVERSATIONS, EVENTS))
+
+    def metrics_of(rows: Delivery) -> DataFrame:
+        winners = latest_snapshots(rows.conversations), latest_events(rows.events)
+        return StagedDesk.of(inputs, *materialize_all(*winners)).metrics
+
+    sides = [partial(metrics_of, rows) for rows in (touched.batch(FULL_EXPORT), touched)]
+    return refresh.restatements(*run_together(spark, sides))
 
 
 def _open(
     spark: SparkSession, data_dir: str, output: str | None, *exports: Export
 ) -> tuple[InputFolder, Delivery, TableStore]:
     inputs = InputFolder(spark, data_dir)
-    store = TableStore.at(spark, output, inputs.bytes_of(exports[0].table))
-    return inputs, Delivery.all_in(inputs, *exports), store
+    return inputs, Delivery.all_in(inputs, *exports), TableStore.at(spark, output)

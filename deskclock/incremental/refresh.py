@@ -24,10 +24,13 @@ from deskclock.schema import (
 )
 from deskclock.session import run_together
 from deskclock.storage.scratch import materialize, materialize_all
-from deskclock.storage.store import Table, TableStore, by_bucket, by_month
+from deskclock.storage.store import Table, TableStore, by_id_range, by_month
 
 METRICS = Table(
-    "service_time_metrics", SERVICE_TIME_METRICS, by_bucket(CONVERSATION_KEY), key=CONVERSATION_KEY
+    "service_time_metrics",
+    SERVICE_TIME_METRICS,
+    by_id_range("conversation_id"),
+    key=CONVERSATION_KEY,
 )
 ESCALATIONS = replace(METRICS, name="human_escalation_metrics", layout=HUMAN_ESCALATION_METRICS)
 

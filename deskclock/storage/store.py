@@ -23,11 +23,10 @@ from deskclock.schema import column_names
 from deskclock.storage.files import FileSystem, escape_glob, join
 from deskclock.storage.scratch import scratch_path
 
-MIN_BUCKETS = 4
-MAX_BUCKETS = 1 << 15
-BYTES_PER_BUCKET = 1 << 30
+# Ids are serial numbers, so these bound a partition, and partitions grow in number with the data.
+ACCOUNTS_PER_RANGE = 64
 IDS_PER_RANGE = 1 << 18
-# A partition is rewritten as one segment when it has gathered more than this many.
+# A partition is compacted when it has gathered more segments than this.
 MAX_SEGMENTS = 24
 
 
@@ -38,16 +37,15 @@ class Table:
     name: str
     layout: str
     partition: str
-    """SQL that names a row's partition; ``{buckets}`` stands for the store's bucket count."""
+    """SQL that names a row's partition."""
     key: Sequence[str] = ()
     """The columns by which rows are upserted. They must determine the partition."""
 
 
-def by_bucket(key: Sequence[str]) -> str:
-    """Buckets that keep neighbouring ids together, so that recent activity touches few of them."""
-    *scope, last = key
-    columns = ", ".join([*scope, f"{last} div {IDS_PER_RANGE}"])
-    return f"pmod(xxhash64({columns}), {{buckets}})"
+def by_id_range(number: str) -> str:
+    """One partition per range of accounts and of their ids; recent activity touches few of them."""
+    ranges = ["instance", f"account_id div {ACCOUNTS_PER_RANGE}", f"{number} div {IDS_PER_RANGE}"]
+    return f"array_join(array({', '.join(f'string({each})' for each in ranges)}), '_', 'null')"
 
 
 def by_date(time: str) -> str:
@@ -63,10 +61,10 @@ def by_month(time: str) -> str:
 class TableStore:
     """The tables under ``root`` as last published, plus this object's own later writes.
 
-    There can be one writer at a time. ``buckets`` counts only when the store is new.
+    There can be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
         self._files = FileSystem(spark, self.root)
@@ -75,13 +73,12 @@ class TableStore:
             newest = join(self.root, "manifests", published[-1])
             self._manifest = json.loads(self._files.read_text(newest))
         else:
-            self._manifest = {"version": 0, "buckets": buckets, "progress": {}, "tables": {}}
+            self._manifest = {"version": 0, "progress": {}, "tables": {}}
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None, table_bytes: int = 0) -> "TableStore":
-        """The store at ``root``, or a new one in scratch space, sized for tables this large."""
-        buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, table_bytes // BYTES_PER_BUCKET))
-        return cls(spark, root or scratch_path(spark, "store"), buckets)
+    def at(cls, spark: SparkSession, root: str | None) -> "TableStore":
+        """The store at ``root``, or without one a new store in scratch space."""
+        return cls(spark, root or scratch_path(spark, "store"))
 
     @property
     def progress(self) -> dict:
@@ -142,23 +139,20 @@ class TableStore:
         rows = scan([folder for folders in chosen for folder in folders[:1]])
         if later := [folder for folders in chosen for folder in folders[1:]]:
             upserts = scan(later)
-            last = upserts.groupBy(*table.key).agg(F.max("_version").alias("_last"))
-            rows = join_groups(rows.union(upserts), last, table.key, "left")
-            rows = rows.where("_last is null or _version = _last").drop("_last")
+            rows = self._not_superseded(table, rows.union(upserts), upserts)
         return self._live(rows)
 
     def lookup(self, table: Table, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the columns ``on``.
 
-        Only the partitions into which ``rows`` fall are read, unless the table has very few.
+        Only the partitions into which ``rows`` fall are read.
         """
-        has_many = len(self.segments(table)) > MIN_BUCKETS
-        partitions = self.partitions_of(table, rows) if has_many else None
+        partitions = [] if self.is_empty(table) else self.partitions_of(table, rows)
         return self.read(table, partitions, matching=rows.select(*on))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return them as stored."""
-        return self._write(table, rows)
+        return self._add(table, rows)
 
     def upsert(
         self, table: Table, rows: DataFrame, replacing: DataFrame | None = None
@@ -171,21 +165,37 @@ class TableStore:
         if replacing is not None and not self.is_empty(table):
             removals = replacing.select(*table.key, F.lit(True).alias("_removed"))
             rows = union_all([rows, removals])
-        return self._write(table, rows)
+        return self._add(table, rows)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Iterable[str]
     ) -> DataFrame:
         """Empty the named partitions, add the rows, and return them as stored."""
-        return self._write(table, rows, emptied=list(partitions))
+        for name in list(partitions):
+            self.segments(table).pop(name, None)
+        return self._add(table, rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         return self.replace_partitions(table, rows, self.segments(table))
 
     def compact(self, table: Table, partitions: Sequence[str]) -> None:
-        """Rewrite each of the partitions as one segment without superseded rows."""
-        self.replace_partitions(table, self.read(table, partitions), partitions)
+        """Merge each partition's later segments into one, without superseded rows.
+
+        The first segment is rewritten with them only once they outweigh it.
+        """
+        stored, merged, whole = self.segments(table), [], []
+        for name in partitions:
+            first, *later = (self._files.size(join(self.root, folder)) for folder in stored[name])
+            spared = int(first > sum(later))
+            whole += [] if spared else [name]
+            merged += stored[name][spared:]
+            stored[name] = stored[name][:spared]
+        rows = self._scan(table, merged)
+        if table.key:
+            nothing_to_remove = F.isnotnull("_removed") & self._partition(table).isin(whole)
+            rows = self._not_superseded(table, rows, rows).where(~nothing_to_remove)
+        self._write(table, rows)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that are superseded or were never published, relative to the root.
@@ -204,29 +214,32 @@ class TableStore:
         names = [name for name in self._names(segment) if name.startswith("part=")]
         return {name.removeprefix("part="): join(segment, name) for name in names}
 
-    def _partition(self, table: Table) -> Column:
-        return F.expr(table.partition.format(buckets=self._manifest["buckets"])).cast("string")
+    @staticmethod
+    def _partition(table: Table) -> Column:
+        return F.expr(table.partition).cast("string")
 
-    def _write(self, table: Table, rows: DataFrame, emptied: Sequence[str] = ()) -> DataFrame:
-        version = self._manifest["version"]
-        segment = join(table.name, f"{version:08d}-{uuid.uuid4().hex}")
+    def _add(self, table: Table, rows: DataFrame) -> DataFrame:
         removed = F.col("_removed") if "_removed" in rows.columns else F.lit(None).cast("boolean")
-        rows.select(
-            *column_names(table.layout),
-            F.lit(version).alias("_version"),
-            removed.alias("_removed"),
-            self._partition(table).alias("part"),
-        ).hint("rebalance", "part").write.partitionBy("part").parquet(join(self.root, segment))
+        marks = F.lit(self._manifest["version"]).alias("_version"), removed.alias("_removed")
+        written = self._write(table, rows.select(*column_names(table.layout), *marks))
+        if crowded := [name for name in written if len(self.segments(table)[name]) > MAX_SEGMENTS]:
+            self.compact(table, crowded)
+        return self._live(self._scan(table, list(written.values())))
 
-        stored = self.segments(table)
-        for name in emptied:
-            stored.pop(name, None)
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        segment = join(table.name, f"{self._manifest['version']:08d}-{uuid.uuid4().hex}")
+        placed = rows.withColumn("part", self._partition(table)).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(join(self.root, segment))
         written = self._folders_of(segment)
         for name, folder in written.items():
-            stored.setdefault(name, []).append(folder)
-        if crowded := [name for name, folders in stored.items() if len(folders) > MAX_SEGMENTS]:
-            self.compact(table, crowded)
-        return self._live(self._scan(table, list(written.values())))
+            self.segments(table).setdefault(name, []).append(folder)
+        return written
+
+    @staticmethod
+    def _not_superseded(table: Table, rows: DataFrame, upserts: DataFrame) -> DataFrame:
+        last = upserts.groupBy(*table.key).agg(F.max("_version").alias("_last"))
+        dated = join_groups(rows, last, table.key, "left")
+        return dated.where("_last is null or _version = _last").drop("_last")
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.layout}, _version int, _removed boolean")

@@ -11,7 +11,7 @@ from deskclock.operators.ordered import sort_key
 from deskclock.plans.desk import Desk, StagedDesk
 from deskclock.schema import CONVERSATION_KEY, OPENED, RESOLVED, STAGED_CONVERSATIONS, State
 from deskclock.storage.scratch import materialize_all
-from deskclock.storage.store import Table, TableStore, by_bucket
+from deskclock.storage.store import Table, TableStore, by_id_range
 from deskclock.streaming.runner import EVENTS_BY_CONVERSATION, log_new_events
 from deskclock.streaming.volume import stage_events
 
@@ -24,10 +24,10 @@ BOARD = Table(
     created_at_utc timestamp_ntz, event_id bigint, event_type string, user_id bigint,
     inbox_id bigint, updated_at_utc timestamp_ntz
     """,
-    by_bucket(CONVERSATION_KEY),
+    by_id_range("conversation_id"),
     key=CONVERSATION_KEY,
 )
-SNAPSHOTS = Table("staged_conversations", STAGED_CONVERSATIONS, by_bucket(CONVERSATION_KEY))
+SNAPSHOTS = Table("staged_conversations", STAGED_CONVERSATIONS, by_id_range("conversation_id"))
 
 
 def update_board(store: TableStore, batch: DataFrame, agents: DataFrame) -> None:

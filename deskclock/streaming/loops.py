@@ -1,60 +1,55 @@
-"""Alerts on conversations that routing rules keep passing around.
-
-Such an alert is of use only while the loop still runs. So this job, unlike the others, lets Spark
-keep the counts in operator state, and a watermark ends each hour's state a while after that hour.
-"""
+"""Alerts on conversations that routing rules keep passing around."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskclock.functions.times import epoch_seconds, from_epoch
+from deskclock.functions.times import start_of_hour
 from deskclock.marts.staging import EVENTS
 from deskclock.schema import ASSIGNED, CONVERSATION_KEY
-from deskclock.storage.store import Table, TableStore, by_month
+from deskclock.storage.scratch import materialize
+from deskclock.storage.store import Table, TableStore, by_date, by_month
 
 MIN_BUSY_MINUTES = 10
-ALLOWED_LATENESS = "2 days"
 
+_HOUR_KEY = [*CONVERSATION_KEY, "hour_utc"]
+_HOUR = "instance bigint, account_id bigint, conversation_id bigint, hour_utc timestamp_ntz"
+_CHANGES = "first_change_at_utc timestamp_ntz, last_change_at_utc timestamp_ntz"
+
+REASSIGNMENTS = Table(
+    "reassignment_hours", f"{_HOUR}, minutes bigint, {_CHANGES}", by_date("hour_utc"), _HOUR_KEY
+)
 LOOP_ALERTS = Table(
-    "routing_loop_alerts",
-    """
-    instance bigint, account_id bigint, conversation_id bigint, hour_utc timestamp_ntz,
-    busy_minutes int, first_change_at_utc timestamp_ntz, last_change_at_utc timestamp_ntz
-    """,
-    by_month("hour_utc"),
-    key=[*CONVERSATION_KEY, "hour_utc"],
+    "routing_loop_alerts", f"{_HOUR}, busy_minutes int, {_CHANGES}", by_month("hour_utc"), _HOUR_KEY
 )
 
 
-def routing_loops(
-    raw_events: DataFrame,
-    min_busy_minutes: int = MIN_BUSY_MINUTES,
-    allowed_lateness: str = ALLOWED_LATENESS,
-) -> DataFrame:
-    """The hours in which a conversation was reassigned during many different minutes.
+def update_alerts(
+    store: TableStore, batch: DataFrame, min_busy_minutes: int = MIN_BUSY_MINUTES
+) -> None:
+    """Alert on the hours in which a conversation was reassigned during many different minutes.
 
-    Each minute sets one bit of the hour's state, so a repeated event changes nothing and need not
-    be remembered. An event dated in the future is ignored: it would end every hour that is open.
+    Each minute sets one bit of its hour. So a repeated event changes nothing and need not be
+    remembered, and an event counts however late it comes.
     """
     at = F.col("created_at_utc")
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.minute(at))
-    return (
-        EVENTS.clean(raw_events)
-        .withColumn("event_time", F.timestamp_seconds(epoch_seconds(at)))
-        .where((F.col("event_type") == ASSIGNED) & F.isnotnull("conversation_id"))
-        .where(F.col("event_time") <= F.current_timestamp())
-        .withWatermark("event_time", allowed_lateness)
-        .groupBy(*CONVERSATION_KEY, F.window("event_time", "1 hour"))
-        .agg(
-            F.bit_count(F.bit_or(minute_bit)).alias("busy_minutes"),
-            F.min(at).alias("first_change_at_utc"),
-            F.max(at).alias("last_change_at_utc"),
-        )
-        .where(F.col("busy_minutes") >= min_busy_minutes)
-        .withColumn("hour_utc", from_epoch(F.unix_seconds("window.start")))
+    changes = EVENTS.clean(batch).where(F.col("event_type") == ASSIGNED)
+    as_hours = changes.dropna(subset=["conversation_id", "created_at_utc"]).select(
+        *CONVERSATION_KEY,
+        start_of_hour(at).alias("hour_utc"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.minute(at)).alias("minutes"),
+        at.alias("first_change_at_utc"),
+        at.alias("last_change_at_utc"),
+    )
+    arrived = materialize(_merged(as_hours))
+    known = store.lookup(REASSIGNMENTS, arrived, _HOUR_KEY)
+    hours = store.upsert(REASSIGNMENTS, _merged(known.unionByName(arrived)))
+    counted = hours.withColumn("busy_minutes", F.bit_count("minutes"))
+    store.upsert(LOOP_ALERTS, counted.where(F.col("busy_minutes") >= min_busy_minutes))
+
+
+def _merged(hours: DataFrame) -> DataFrame:
+    return hours.groupBy(*_HOUR_KEY).agg(
+        F.bit_or("minutes").alias("minutes"),
+        F.min("first_change_at_utc").alias("first_change_at_utc"),
+        F.max("last_change_at_utc").alias("last_change_at_utc"),
     )
-
-
-def store_alerts(store: TableStore, changed: DataFrame) -> None:
-    """Raise or update the alerts of the hours that a micro-batch has changed."""
-    store.upsert(LOOP_ALERTS, changed)

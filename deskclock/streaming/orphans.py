@@ -7,13 +7,13 @@ from deskclock.operators.keys import join_groups, union_all
 from deskclock.operators.semijoin import rows_probably_matching
 from deskclock.schema import ACCOUNT_KEY, CONVERSATION_KEY
 from deskclock.storage.scratch import materialize
-from deskclock.storage.store import Table, TableStore, by_bucket
+from deskclock.storage.store import Table, TableStore, by_id_range
 from deskclock.streaming.runner import EVENTS_BY_CONVERSATION, log_new_events
 
 KNOWN = Table(
     "known_conversations",
     "instance bigint, account_id bigint, conversation_id bigint",
-    by_bucket(CONVERSATION_KEY),
+    by_id_range("conversation_id"),
 )
 ORPHANS = Table(
     "orphan_events",
@@ -21,7 +21,7 @@ ORPHANS = Table(
     instance bigint, account_id bigint, conversation_id bigint, orphan_events bigint,
     first_event_at_utc timestamp_ntz, last_event_at_utc timestamp_ntz
     """,
-    by_bucket(CONVERSATION_KEY),
+    by_id_range("conversation_id"),
     key=CONVERSATION_KEY,
 )
 

@@ -82,7 +82,7 @@ def stream_orphan_events(
         arriving_files(spark, inputs.path_of(EVENTS.table), RAW_EVENTS, options),
         arriving_files(spark, inputs.path_of(CONVERSATIONS.table), RAW_CONVERSATIONS, options),
     )
-    job = StreamJob(both, _store(inputs, output), orphans.update_orphans)
+    job = StreamJob(both, TableStore.at(spark, output), orphans.update_orphans)
     return job.catch_up().read(orphans.ORPHANS)
 
 
@@ -90,10 +90,8 @@ def stream_routing_loops(
     spark: SparkSession, data_dir: str, output: str | None = None, **options: str
 ) -> DataFrame:
     """Alerts on conversations that are reassigned again and again within one hour."""
-    inputs = InputFolder(spark, data_dir)
-    events = arriving_files(spark, inputs.path_of(EVENTS.table), RAW_EVENTS, options)
-    job = StreamJob(loops.routing_loops(events), _store(inputs, output), loops.store_alerts)
-    return job.catch_up().read(loops.LOOP_ALERTS)
+    store = _follow_events(spark, data_dir, output, options, loops.update_alerts)
+    return store.read(loops.LOOP_ALERTS)
 
 
 def _follow_events(
@@ -105,8 +103,4 @@ def _follow_events(
 ) -> TableStore:
     inputs = InputFolder(spark, data_dir)
     events = arriving_files(spark, inputs.path_of(EVENTS.table), RAW_EVENTS, options)
-    return StreamJob(events, _store(inputs, output), apply).catch_up()
-
-
-def _store(inputs: InputFolder, output: str | None) -> TableStore:
-    return TableStore.at(inputs.spark, output, inputs.bytes_of(EVENTS.table))
+    return StreamJob(events, TableStore.at(spark, output), apply).catch_up()

@@ -14,7 +14,7 @@ from deskclock.operators.ordered import OrderedGroups, following
 from deskclock.schema import CONVERSATION_KEY, RESOLVED
 from deskclock.session import run_together
 from deskclock.storage.scratch import materialize
-from deskclock.storage.store import Table, TableStore, by_bucket
+from deskclock.storage.store import Table, TableStore, by_id_range
 from deskclock.streaming.runner import EVENTS_BY_CONVERSATION, log_new_events
 
 MAX_WAIT_MINUTES = 30
@@ -23,9 +23,8 @@ _WAIT = """
     instance bigint, account_id bigint, conversation_id bigint, event_id bigint,
     queued_at_utc timestamp_ntz, ended_at_utc timestamp_ntz, wait_minutes double
 """
-ENDED_ALERTS = Table("ended_wait_alerts", _WAIT, by_bucket(CONVERSATION_KEY), key=CONVERSATION_KEY)
-ONGOING_WAITS = Table("ongoing_waits", _WAIT, by_bucket(CONVERSATION_KEY), key=CONVERSATION_KEY)
-ONGOING_ALERTS = Table("ongoing_wait_alerts", _WAIT, by_bucket(CONVERSATION_KEY))
+ENDED_ALERTS = Table("ended_wait_alerts", _WAIT, by_id_range("conversation_id"), CONVERSATION_KEY)
+ONGOING_WAITS = Table("ongoing_waits", _WAIT, by_id_range("conversation_id"), CONVERSATION_KEY)
 
 
 def queue_waits(events: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def queue_waits(events: DataFrame) -> DataFrame:
 def update_alerts(
     store: TableStore, batch: DataFrame, max_wait_minutes: float = MAX_WAIT_MINUTES
 ) -> None:
-    """Redo the waits of touched conversations, then measure all ongoing waits to the new clock.
+    """Redo the waits of touched conversations, and move the clock. No other wait is rewritten.
 
     An alert that a late event disproves is withdrawn, because its conversation's rows are replaced.
     """
@@ -57,7 +56,8 @@ def update_alerts(
     newest = new.agg(epoch_seconds(F.max("created_at_utc"))).first()[0]
     if newest is None:
         return
-    clock = store.progress["clock"] = max(newest, store.progress.get("clock", newest))
+    store.progress["clock"] = max(newest, store.progress.get("clock", newest))
+    store.progress["max_wait_minutes"] = max_wait_minutes
 
     is_too_long, is_ongoing = F.col("wait_minutes") > max_wait_minutes, F.isnull("ended_at_utc")
     earlier = materialize(before.lookup(EVENTS_BY_CONVERSATION, new, CONVERSATION_KEY))
@@ -73,11 +73,11 @@ def update_alerts(
             partial(replace, ONGOING_WAITS, waits.where(is_ongoing)),
         ],
     )
-    so_far = (clock - epoch_seconds("queued_at_utc")) / MINUTE
-    ongoing = store.read(ONGOING_WAITS).withColumn("wait_minutes", so_far)
-    store.overwrite(ONGOING_ALERTS, ongoing.where(is_too_long))
 
 
 def read_alerts(store: TableStore) -> DataFrame:
-    """All standing alerts, ended and ongoing."""
-    return store.read(ENDED_ALERTS).union(store.read(ONGOING_ALERTS))
+    """All standing alerts: the ended ones, and the ongoing waits that are too long by now."""
+    clock, limit = (F.lit(store.progress.get(name)) for name in ("clock", "max_wait_minutes"))
+    so_far = (clock - epoch_seconds("queued_at_utc")) / MINUTE
+    ongoing = store.read(ONGOING_WAITS).withColumn("wait_minutes", so_far)
+    return store.read(ENDED_ALERTS).union(ongoing.where(F.col("wait_minutes") > limit))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deskclock.marts.staging import EVENTS
-from deskclock.schema import CONVERSATION_KEY, EVENT_KEY, STAGED_EVENTS
+from deskclock.schema import EVENT_KEY, STAGED_EVENTS
 from deskclock.storage.files import escape_glob, join
 from deskclock.storage.scratch import batch_scratch
-from deskclock.storage.store import Table, TableStore, by_bucket, by_date
+from deskclock.storage.store import Table, TableStore, by_date, by_id_range
 
 # A backlog is worked off in micro-batches of this size, so a failure costs at most one of them.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 << 30)}
@@ -20,7 +20,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # Copies of an event have the same date, so a micro-batch is compared only with its own dates.
 EVENTS_BY_DATE = Table("staged_events", STAGED_EVENTS, by_date("created_at_utc"))
 # For jobs that look up the whole history of a conversation.
-EVENTS_BY_CONVERSATION = Table("staged_events", STAGED_EVENTS, by_bucket(CONVERSATION_KEY))
+EVENTS_BY_CONVERSATION = Table("staged_events", STAGED_EVENTS, by_id_range("conversation_id"))
 
 
 def arriving_files(

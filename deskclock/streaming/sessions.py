@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskclock.functions.times import MINUTE, epoch_seconds
+from deskclock.functions.times import MINUTE, epoch_seconds, seconds_between, start_of_month
 from deskclock.marts.journey import with_holder
 from deskclock.schema import AGENT_KEY, RESOLVED, State
 from deskclock.storage.scratch import materialize
-from deskclock.storage.store import Table, TableStore, by_bucket
+from deskclock.storage.store import Table, TableStore, by_month
 from deskclock.streaming.volume import stage_events
 
 SESSION_GAP_MINUTES = 30
@@ -18,7 +18,7 @@ SESSIONS = Table(
     instance bigint, user_id bigint, session_start_utc timestamp_ntz, session_end_utc timestamp_ntz,
     events bigint, resolved_events bigint
     """,
-    by_bucket(AGENT_KEY),
+    by_month("session_start_utc"),
     key=[*AGENT_KEY, "session_start_utc"],
 )
 
@@ -49,8 +49,13 @@ def update_sessions(
     reach = bursts.groupBy(*AGENT_KEY).agg(
         (F.min(start) - gap).alias("earliest"), (F.max(end) + gap).alias("latest")
     )
+    # A session lies in the month of its start, which is at most the longest session before its end.
+    longest = store.progress.get("longest_session_seconds", 0)
+    look_back = gap + F.make_dt_interval(mins=F.lit(longest // MINUTE + 1))
+    bounds = start_of_month(start - look_back), start_of_month(end + gap)
+    months = F.explode(F.sequence(*bounds, F.expr("interval 1 month")))
     nearby = (
-        store.lookup(SESSIONS, bursts, AGENT_KEY)
+        store.lookup(SESSIONS, bursts.withColumn("session_start_utc", months), AGENT_KEY)
         .join(reach, AGENT_KEY)
         .where((end >= F.col("earliest")) & (start <= F.col("latest")))
         .drop("earliest", "latest")
@@ -62,7 +67,9 @@ def update_sessions(
         .withColumn("follows_gap", start > active_until + gap)
         .withColumn("session", F.count_if("follows_gap").over(in_order))
     )
-    store.upsert(SESSIONS, _merged(numbered), replacing=nearby)
+    stored = store.upsert(SESSIONS, _merged(numbered), replacing=nearby)
+    (seconds,) = stored.agg(F.max(seconds_between(start, end))).first()
+    store.progress["longest_session_seconds"] = max(longest, seconds or 0)
 
 
 def _merged(stretches: DataFrame) -> DataFrame:

@@ -1,4 +1,3 @@
--- The alerts when no event arrives behind the watermark.
 SELECT
     instance, account_id, conversation_id,
     date_trunc('hour', created_at_utc) AS hour_utc,
@@ -8,6 +7,6 @@ SELECT
 FROM stg_conversation_events
 WHERE event_type = 'conversation_assignment_changed'
     AND conversation_id IS NOT NULL
-    AND epoch(created_at_utc) <= epoch(now())
+    AND created_at_utc IS NOT NULL
 GROUP BY ALL
 HAVING busy_minutes >= 10
