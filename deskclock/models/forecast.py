@@ -6,17 +6,15 @@ from all accounts together. A large account's own rhythm takes over as its evide
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskclock.schema import ACCOUNT_KEY, CONVERSATION_KEY
 from deskclock.storage.scratch import materialize
 
 DAYS_PER_WEEK = 7
-# A day's weight in an account's level halves with this many days of age.
+# A day's weight in levels, rhythms and the trend halves with this many days of age.
 HALF_LIFE_DAYS = 60
-# Days older than this have lost over 99.9 percent of their weight.
-MEMORY_DAYS = 10 * HALF_LIFE_DAYS
 # A day far below its weekday's usual volume, by share and in standard deviations, is an outage.
 OUTAGE_SHARE = 0.5
 OUTAGE_DEVIATIONS = 3
@@ -38,11 +36,10 @@ def forecast(volumes: DataFrame, start: date, days: int) -> DataFrame:
     ``volumes`` is read twice, so it should come from stored rows.
     """
     day, volume = F.col("day"), F.col("volume")
-    first_day = F.greatest(F.min(day), F.lit(start - timedelta(MEMORY_DAYS)))
     calendar = (
         volumes.where(day < F.lit(start))
         .groupBy(*ACCOUNT_KEY)
-        .agg(F.explode(F.sequence(first_day, F.lit(start + timedelta(days - 1)))).alias("day"))
+        .agg(F.explode(F.sequence(F.min(day), F.lit(start + timedelta(days - 1)))).alias("day"))
     )
     series = materialize(
         calendar.join(volumes, [*ACCOUNT_KEY, "day"], "left")
@@ -52,8 +49,7 @@ def forecast(volumes: DataFrame, start: date, days: int) -> DataFrame:
 
     account = Window.partitionBy(*ACCOUNT_KEY)
     weekday = Window.partitionBy(*ACCOUNT_KEY, "weekday")
-    weight = F.when(F.col("is_usable"), F.pow(2, F.col("offset") / HALF_LIFE_DAYS)).otherwise(0)
-    seen, due = F.sum(weight * volume), F.sum(weight * F.col("common"))
+    seen, due = F.sum(F.col("weight") * volume), F.sum(F.col("weight") * F.col("common"))
     level = F.zeroifnull(F.try_divide(seen.over(account), due.over(account)))
     own_rhythm = (seen.over(weekday) + RHYTHM_PRIOR) / (level * due.over(weekday) + RHYTHM_PRIOR)
     last_week = F.when(F.col("offset").between(-DAYS_PER_WEEK, -1), volume).otherwise(0)
@@ -84,22 +80,31 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
 
 
 def _common_pattern(series: DataFrame) -> DataFrame:
-    """Per day, the volume due from all accounts together, and whether to learn from that day.
+    """Per day, the volume due from all accounts together, and the day's ``weight`` in learning.
 
-    There are at most ``MEMORY_DAYS`` plus the forecast days, so the windows are small.
+    The windows see one row per calendar day, however many accounts and conversations there are.
     """
-    offset, total, is_usable = F.col("offset"), F.col("total"), F.col("is_usable")
+    offset, total, weight = F.col("offset"), F.col("total"), F.col("weight")
     weekday, all_days = Window.partitionBy("weekday"), Window.partitionBy()
-    usual = F.percentile(total, 0.5).over(weekday)
+
+    def mean(value: Column, days: WindowSpec) -> Column:
+        counted = F.sum(F.when(value.isNotNull(), weight))
+        return F.try_divide(F.sum(weight * value).over(days), counted.over(days))
+
+    # The usual volume is the weighted median: the least that half of the weight does not exceed.
+    is_upper_half = 2 * F.sum(weight).over(weekday.orderBy(total)) >= F.sum(weight).over(weekday)
+    usual = F.min(F.when(F.col("is_upper_half"), total)).over(weekday)
     is_outage = total < F.least(OUTAGE_SHARE * usual, usual - OUTAGE_DEVIATIONS * F.sqrt(usual))
-    relative = F.when(is_usable, F.try_divide(total, "rhythm"))
-    slope, mean_offset = F.regr_slope(relative, offset), F.regr_avgx(relative, offset)
-    growth = 1 + F.zeroifnull(slope.over(all_days) * (offset - mean_offset.over(all_days)))
-    mean_total = F.avg(F.when(is_usable, total))
+    relative, lapse = F.try_divide(total, "rhythm") - 1, F.col("lapse")
+    slope = F.try_divide(mean(relative * lapse, all_days), mean(lapse * lapse, all_days))
+    common = F.greatest(F.col("rhythm") * (1 + F.zeroifnull(slope * lapse)), F.lit(0.0))
     return (
         series.groupBy("offset", "weekday")
         .agg(F.sum(F.when(offset < 0, F.col("volume"))).alias("total"))
-        .withColumn("is_usable", (offset < 0) & ~is_outage)
-        .withColumn("rhythm", F.coalesce(mean_total.over(weekday), mean_total.over(all_days)))
-        .select(offset, is_usable, F.greatest(F.col("rhythm") * growth, F.lit(0.0)).alias("common"))
+        .withColumn("weight", F.when(offset < 0, F.pow(2, offset / HALF_LIFE_DAYS)).otherwise(0))
+        .withColumn("is_upper_half", is_upper_half)
+        .withColumn("weight", F.when(is_outage, 0).otherwise(weight))
+        .withColumn("rhythm", F.coalesce(mean(total, weekday), mean(total, all_days)))
+        .withColumn("lapse", offset - mean(offset, weekday))
+        .select(offset, weight, common.alias("common"))
     )

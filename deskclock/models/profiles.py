@@ -17,12 +17,12 @@ CLUSTER_SEED = 11
 CLUSTER_ITERATIONS = 60
 CLUSTER_TOLERANCE = 5e-3
 
-# A journey is unusual if a signal is this many times its account's high mark. That mark is the 99th
-# percentile, so that overnight waits count as normal where they are common. Among few values one
-# outlier would set that mark itself, so a small account uses the 95th.
+# A journey is unusual if a signal is this many times its account's high mark. That mark tends to
+# the 99th percentile, so that overnight waits count as normal where they are common. Among few
+# values one outlier would set it, so it is shrunk toward the 95th, which counts as so many values.
 UNUSUAL_SCORE = 3.0
-HIGH_QUANTILE, SMALL_ACCOUNT_QUANTILE = 0.99, 0.95
-SMALL_ACCOUNT_VALUES = 300
+HIGH_QUANTILE, STEADY_QUANTILE = 0.99, 0.95
+STEADY_PRIOR = 300
 
 
 def cluster_profiles(steps: DataFrame, clusters: int) -> tuple[DataFrame, DataFrame]:
@@ -78,8 +78,9 @@ def journey_signals(steps: OrderedGroups) -> DataFrame:
 
 def account_norms(signals: DataFrame) -> DataFrame:
     """Per account and signal: the ``typical_value`` and the ``high_value`` that few exceed."""
-    quantiles = F.percentile_approx("value", [0.5, SMALL_ACCOUNT_QUANTILE, HIGH_QUANTILE])
-    high = F.when(F.count("*") < SMALL_ACCOUNT_VALUES, quantiles[1]).otherwise(quantiles[2])
+    quantiles = F.percentile_approx("value", [0.5, STEADY_QUANTILE, HIGH_QUANTILE])
+    trust = F.count("*") / (F.count("*") + STEADY_PRIOR)
+    high = F.expm1((1 - trust) * F.log1p(quantiles[1]) + trust * F.log1p(quantiles[2]))
     return (
         _one_row_per_signal(signals)
         .groupBy(*ACCOUNT_KEY, "reason")
