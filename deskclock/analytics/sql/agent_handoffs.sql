@@ -5,7 +5,7 @@ WITH passes AS (
         lag(state) OVER journey AS from_state,
         lag(event_sequence) OVER journey AS from_sequence
     FROM journey_steps
-    WHERE state LIKE '%service'
+    WHERE state IN ('ai_service', 'human_service', 'unknown_assignee_service')
     WINDOW journey AS (PARTITION BY instance, account_id, conversation_id ORDER BY event_sequence)
     QUALIFY from_user_id <> user_id
 )

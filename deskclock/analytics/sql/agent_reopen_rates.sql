@@ -14,7 +14,10 @@ tallies AS (
         count(*) AS resolutions,
         count(*) FILTER (next_turn = 'conversation_opened') AS reopened
     FROM turns
-    ASOF JOIN (SELECT * FROM journey_steps WHERE state LIKE '%service') AS served
+    ASOF JOIN (
+        SELECT * FROM journey_steps
+        WHERE state IN ('ai_service', 'human_service', 'unknown_assignee_service')
+    ) AS served
         USING (instance, account_id, conversation_id, event_sequence)
     WHERE turns.event_type = 'conversation_resolved'
     GROUP BY ALL

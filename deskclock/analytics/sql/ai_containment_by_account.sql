@@ -1,7 +1,9 @@
 WITH journeys AS (
     SELECT
         instance, account_id,
-        arg_min(state, event_sequence) FILTER (state LIKE '%service') = 'ai_service' AS by_ai,
+        arg_min(state, event_sequence) FILTER (
+            state IN ('ai_service', 'human_service', 'unknown_assignee_service')
+        ) = 'ai_service' AS by_ai,
         by_ai AND bool_or(state = 'human_service') AS handed,
         by_ai AND bool_or(event_type = 'conversation_resolved')
             AND NOT bool_or(state IN ('human_service', 'unknown_assignee_service')) AS kept,

@@ -8,7 +8,7 @@ WITH pieces AS (
 SELECT
     instance, account_id, label,
     count(*) AS conversations,
-    count(nullif(was_reopened, false)) AS reopened_conversations,
+    count(*) FILTER (was_reopened) AS reopened_conversations,
     sum(round(60 * human_service_minutes)) / 60 AS human_service_minutes,
     sum(round(60 * resolution_time_minutes)) / (60 * count(resolution_time_minutes))
         AS avg_resolution_time_minutes

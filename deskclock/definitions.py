@@ -2,12 +2,17 @@
 
 Each package keeps them in its ``sql`` folder, one relation per file. They are written for clarity,
 not for scale, and the tests hold the Spark jobs to them. A file uses other relations by name.
+
+The event summary and the service-time metrics have no statement. Statements that build on them read
+them as tables, so they can also be run over a warehouse's stored layers.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+STORED_RELATIONS = ["conversation_journey_event_summary", "service_time_metrics"]
+
 
 @cache
 def _bodies() -> dict[str, str]:
@@ -21,7 +26,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained query for a relation, over the input tables."""
+    """One query for a relation, over the input tables and its :func:`stored_inputs`."""
     *needed, _ = dict.fromkeys(_with_dependencies(name))
     if not needed:
         return _bodies()[name]
@@ -29,7 +34,15 @@ def statement(name: str) -> str:
     return f"WITH {clauses}\nSELECT * FROM (\n{_bodies()[name]}\n)"
 
 
+def stored_inputs(name: str) -> list[str]:
+    """Those of the :data:`STORED_RELATIONS` that a relation's statement reads."""
+    return [table for table in STORED_RELATIONS if table in _read_by(statement(name))]
+
+
+def _read_by(sql: str) -> list[str]:
+    return list(dict.fromkeys(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql)))
+
+
 def _with_dependencies(name: str) -> list[str]:
-    used = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _bodies()[name])
-    defined = [other for other in dict.fromkeys(used) if other in _bodies()]
+    defined = [other for other in _read_by(_bodies()[name]) if other in _bodies()]
     return [*(relation for other in defined for relation in _with_dependencies(other)), name]

@@ -20,7 +20,10 @@ FROM (
         'duplicate_event_key': count(*) - count(DISTINCT (instance, account_id, event_id)),
         'events_without_matching_conversation': (SELECT count(*) FROM orphaned_events),
         'unknown_event_type': count(*) FILTER (
-            event_type NOT SIMILAR TO 'conversation_(created|assignment_changed|resolved|opened)'
+            event_type NOT IN (
+                'conversation_created', 'conversation_assignment_changed',
+                'conversation_resolved', 'conversation_opened'
+            )
         )
     }
     FROM stg_conversation_events

@@ -10,8 +10,8 @@ SELECT
     sum(lead_time) / (60 * count(lead_time)) AS avg_minutes_until_human_assignment,
     sum(handling) / (60 * count(handling)) AS avg_human_service_minutes,
     sum(resolution) / (60 * count(resolution)) AS avg_resolution_time_minutes,
-    count(nullif(wait < 0, false)) AS conversations_with_reply_before_assignment,
-    count(nullif(has_data_quality_issue, false)) AS conversations_with_quality_issue
+    count(*) FILTER (wait < 0) AS conversations_with_reply_before_assignment,
+    count(*) FILTER (has_data_quality_issue) AS conversations_with_quality_issue
 FROM (
     SELECT
         *,

@@ -1,7 +1,8 @@
 SELECT
     instance, account_id, account_name, timezone, inbox_id, inbox_name, team_name,
     conversation_id, display_id, current_status, resolution_level, created_at_utc,
-    COLUMNS('^first_human_assign'), first_human_reply_created_at_utc,
+    first_human_assignee_id, first_human_assignee_name, first_human_assigned_at_utc,
+    first_human_reply_created_at_utc,
     wait_seconds / 60 AS human_wait_until_first_reply_minutes,
     lead_seconds / 60 AS minutes_until_human_assignment,
     resolution_time_minutes, queue_minutes, human_service_minutes, ai_service_minutes,

@@ -3,8 +3,9 @@ FROM (
     SELECT
         count(*) AS "rows",
         count(*) - count(first_human_reply_created_at_utc) AS missing_first_human_reply,
-        count(nullif(COLUMNS('^(human_wait.*)_minutes$') < 0, false)) AS "negative_\1",
-        count(nullif(has_human_reply_before_assignment, false)) AS reply_before_assignment,
-        count(nullif(has_data_quality_issue, false)) AS conversations_with_quality_issue
+        count(*) FILTER (human_wait_until_first_reply_minutes < 0)
+            AS negative_human_wait_until_first_reply,
+        count(*) FILTER (has_human_reply_before_assignment) AS reply_before_assignment,
+        count(*) FILTER (has_data_quality_issue) AS conversations_with_quality_issue
     FROM human_escalation_metrics
 ) UNPIVOT (check_value FOR check_name IN (COLUMNS(*)))

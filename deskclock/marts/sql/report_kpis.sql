@@ -1,6 +1,11 @@
 SELECT
-    COLUMNS('conversations$'),
-    round(100 * COLUMNS('^avg_(resolution|queue|.*service|first_reply)')) / 100 + 0.0,
+    conversations, resolved_conversations, reopened_conversations,
+    round(100 * avg_resolution_time_minutes) / 100 + 0.0 AS avg_resolution_time_minutes,
+    round(100 * avg_queue_minutes) / 100 + 0.0 AS avg_queue_minutes,
+    round(100 * avg_service_minutes) / 100 + 0.0 AS avg_service_minutes,
+    round(100 * avg_ai_service_minutes) / 100 + 0.0 AS avg_ai_service_minutes,
+    round(100 * avg_human_service_minutes) / 100 + 0.0 AS avg_human_service_minutes,
+    round(100 * avg_first_reply_time_minutes) / 100 + 0.0 AS avg_first_reply_time_minutes,
     conversations_with_quality_issue
 FROM service_time_groups
 WHERE grain = 'all'

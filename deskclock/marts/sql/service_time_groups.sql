@@ -5,15 +5,23 @@ SELECT
     END AS grain,
     account_id, account_name, inbox_id, inbox_name, team_name, resolution_level,
     count(*) AS conversations,
-    count(nullif(is_resolved, false)) AS resolved_conversations,
-    count(nullif(was_reopened, false)) AS reopened_conversations,
-    sum(resolution_time) / (60 * count(resolution_time)) AS avg_resolution_time_minutes,
-    median(resolution_time) / 60 AS median_resolution_time_minutes,
-    sum(COLUMNS('^(queue|service|ai_service|human_service|.*_reply_time)$'))
-        / (60 * count(COLUMNS('^(queue|service|ai_service|human_service|.*_reply_time)$')))
-        AS "avg_\1_minutes",
-    count(nullif(has_data_quality_issue, false)) AS conversations_with_quality_issue
-FROM (SELECT *, round(COLUMNS('^(.*)_minutes$') * 60) AS "\1" FROM service_time_metrics)
+    count(*) FILTER (is_resolved) AS resolved_conversations,
+    count(*) FILTER (was_reopened) AS reopened_conversations,
+    sum(round(60 * resolution_time_minutes)) / (60 * count(resolution_time_minutes))
+        AS avg_resolution_time_minutes,
+    median(round(60 * resolution_time_minutes)) / 60 AS median_resolution_time_minutes,
+    sum(round(60 * queue_minutes)) / (60 * count(queue_minutes)) AS avg_queue_minutes,
+    sum(round(60 * service_minutes)) / (60 * count(service_minutes)) AS avg_service_minutes,
+    sum(round(60 * ai_service_minutes)) / (60 * count(ai_service_minutes))
+        AS avg_ai_service_minutes,
+    sum(round(60 * human_service_minutes)) / (60 * count(human_service_minutes))
+        AS avg_human_service_minutes,
+    sum(round(60 * first_reply_time_minutes)) / (60 * count(first_reply_time_minutes))
+        AS avg_first_reply_time_minutes,
+    sum(round(60 * first_human_reply_time_minutes)) / (60 * count(first_human_reply_time_minutes))
+        AS avg_first_human_reply_time_minutes,
+    count(*) FILTER (has_data_quality_issue) AS conversations_with_quality_issue
+FROM service_time_metrics
 GROUP BY GROUPING SETS (
     (account_id, account_name, inbox_id, inbox_name),
     (account_id, account_name, team_name),

@@ -1,7 +1,8 @@
 SELECT DISTINCT
     instance,
     account_id,
-    regexp_replace(COLUMNS(['account_name', 'timezone']), '^\p{Zs}+|\p{Zs}+$', '', 'g'),
+    regexp_replace(account_name, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS account_name,
+    regexp_replace(timezone, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS timezone,
     business_open_hour,
     business_close_hour
 FROM accounts

@@ -30,5 +30,8 @@ compared AS (
     FULL JOIN logged USING (instance, account_id, conversation_id)
 )
 SELECT instance, account_id, conversation_id, finding, event_count
-FROM compared UNPIVOT (applies FOR finding IN (COLUMNS('^no_|_mismatch$')))
+FROM compared UNPIVOT (
+    applies FOR finding
+    IN (no_events, no_snapshot, status_mismatch, assignee_mismatch, inbox_mismatch)
+)
 WHERE applies

@@ -9,11 +9,11 @@ FROM (
   SELECT
     instance, account_id, conversation_id,
     try_cast(regexp_extract(
-        COLUMNS('^(.*_at)$'),
+        created_at,
         '^ *(\d{4}(?:-\d\d-|/\d\d/)\d\d(?: *$|[ T](?:[01]\d|2[0-3]):\d\d(?::\d\d(?:\.\d+)?)?))'
             || '(?:Z|[+-]\d\d(?::?\d\d)?)? *$',
         1
-    ) AS TIMESTAMP) AS "\1_utc"
+    ) AS TIMESTAMP) AS created_at_utc
   FROM conversation_events
 )
 GROUP BY event_date

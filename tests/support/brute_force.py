@@ -8,7 +8,8 @@ import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
-from pathlib import PurePosixPath
+from pathlib import Path, PurePosixPath
+from tempfile import TemporaryDirectory
 from zoneinfo import ZoneInfo, available_timezones
 
 import numpy as np
@@ -18,8 +19,8 @@ from deskclock import definitions
 from deskclock.marts.catalog import DEFINITIONS
 from deskclock.plans.layers import LAYERS
 from deskclock.schema import RAW_CONVERSATIONS, RAW_EVENTS, STAGED_EVENTS, column_names
-from tests.support.desks import LAYOUTS
-from tests.support.results import connect, defined, fetch
+from tests.support.desks import LAYOUTS, write_desk
+from tests.support.results import connect, defined, evaluate, has_definition
 
 KEY = ["instance", "account_id", "conversation_id"]
 CHECK_VIEWS = [
@@ -31,12 +32,12 @@ CHECK_VIEWS = [
 
 
 def expected_rows(job: str, folder: str) -> list[dict]:
-    """A job's rows by its SQL definition, or else by the function of its name in this module."""
-    return defined(job, folder) if job in definitions.names() else globals()[job](folder)
+    """A job's rows by its definition, or else by the function of its name in this module."""
+    return defined(job, folder) if has_definition(job) else globals()[job](folder)
 
 
 def has_exact_result(job: str) -> bool:
-    return job in definitions.names() or job in globals()
+    return has_definition(job) or job in globals()
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -220,6 +221,60 @@ def validate_landed_events(folder: str) -> list[dict]:
     return rows
 
 
+def ingest_typed_json(folder: str) -> list[dict]:
+    kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+
+    def members(value, path: str):
+        steps = [(f".{key}", value[key]) for key in value] if type(value) is dict else []
+        steps += [("[]", member) for member in value] if type(value) is list else []
+        for step, member in steps:
+            if member is not None:
+                yield {"path": path + step, "value_type": kinds[type(member)], "value": member}
+                yield from members(member, path + step)
+
+    key = ["file_path", "path", "value_type"]
+    values = [
+        member | {"file_path": file["file_path"], "record_id": record["record_id"]}
+        for file in _landed_files(folder)
+        for record in file["records"]
+        if not file["is_csv"] and record["fields"] is not None
+        for member in members(json.loads(record["body"], parse_int=float), "$")
+    ]
+    rows = []
+    for group, own in grouped(values, *key).items():
+        row = dict(zip(key, group)) | {"value_count": len(own)}
+        row["record_count"] = len(grouped(own, "record_id"))
+        for kind, name in [("number", "number"), ("string", "text")]:
+            found = [each["value"] for each in own if each["value_type"] == kind]
+            row |= {f"{end.__name__}_{name}": end(found, default=None) for end in (min, max)}
+        rows.append(row)
+    return rows
+
+
+def run_from_landing_folder(folder: str) -> list[dict]:
+    """The report of a desk whose tables are the readable landed records."""
+    strict = {
+        "conversation_events": "id account_id inbox_id conversation_id instance",
+        "conversations": "id instance account_id inbox_id display_id contact_id contact_inbox_id",
+        "agents": "id instance user_id auto_offline is_ai_agent",
+    }
+    readers = {
+        "bigint": _integer,
+        "string": str,
+        "boolean": lambda text: {"true": True, "false": False}.get(text.strip(" ").lower()),
+    }
+    tables = defaultdict(list, {name: table(folder, name) for name in ("accounts", "agents")})
+    for file in (file for file in _landed_files(folder) if file["source_table"]):
+        name = file["source_table"].replace("conversations", "support_conversations")
+        types = dict(map(str.split, LAYOUTS[name].split(",")))
+        for fields in file["good"]:
+            row = {n: readers[kind](fields[n]) for n, kind in types.items() if fields.get(n)}
+            if all(row.get(n, "") is not None for n in strict[file["source_table"]].split()):
+                tables[name].append(row)
+    with TemporaryDirectory() as desk:
+        return publish_stakeholder_report(write_desk(Path(desk), **tables))
+
+
 def profile_raw_tables(folder: str) -> list[dict]:
     rows = []
     for name in ["accounts", "agents", "support_conversations", "conversation_events"]:
@@ -303,7 +358,7 @@ def _rebuilt_after(folder: str, batch_no: int, relation: str) -> list[dict]:
         raw = [column.split() for column in LAYOUTS[export].split(",")]
         columns = ", ".join(f"{old}::{kind} AS {new}" for old, (new, kind) in zip(staged, raw))
         connection.execute(f"CREATE OR REPLACE VIEW {export} AS SELECT {columns} FROM {state}_rows")
-    return fetch(connection, definitions.statement(relation))
+    return evaluate(connection, relation)
 
 
 def refresh_service_metrics(folder: str) -> list[dict]:
@@ -465,6 +520,30 @@ def business_hours_service_times(folder: str) -> list[dict]:
     return rows
 
 
+def queue_overtaking(folder: str) -> list[dict]:
+    """Compares every wait with every other of its queue."""
+    waits = []
+    for key, steps in grouped(defined("journey_steps", folder), *KEY).items():
+        run = []
+        for step in sorted(steps, key=lambda step: step["event_sequence"]):
+            if run and step["state"] == "human_service":
+                taker = {name: step[name] for name in ["event_sequence", "inbox_id", "user_id"]}
+                times = {
+                    "queued_at_utc": run[0]["event_at_utc"],
+                    "taken_at_utc": step["event_at_utc"],
+                    "wait_minutes": sum(queued["seconds"] for queued in run) / 60,
+                }
+                waits.append(dict(zip(KEY, key)) | taker | times)
+            run = [*run, step] if step["state"] == "queue" else []
+    for queue in grouped(waits, *KEY[:2], "inbox_id").values():
+        spans = [(wait["queued_at_utc"], wait["taken_at_utc"]) for wait in queue]
+        for wait, (queued, taken) in zip(queue, spans):
+            wait["waiting_ahead"] = sum(start < queued < end for start, end in spans)
+            wait["overtaken_by"] = sum(start > queued and end < taken for start, end in spans)
+            wait["skipped"] = sum(start < queued and end > taken for start, end in spans)
+    return waits
+
+
 def agent_handoff_rank(folder: str) -> list[dict]:
     """Power iteration, far beyond convergence."""
     rows = []

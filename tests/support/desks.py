@@ -33,16 +33,21 @@ ARROW_TYPES = {
     "int": pa.int32(),
     "string": pa.string(),
     "boolean": pa.bool_(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
 }
 HUGE_ID = 2**62 + 1
 
 
+def arrow_schema(layout: str) -> pa.Schema:
+    columns = [column.split() for column in layout.split(",")]
+    return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
+
+
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows in the layout of one of the input tables; columns left out are null."""
-    columns = [column.split() for column in LAYOUTS[table].split(",")]
-    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(LAYOUTS[table])), path)
 
 
 def write_desk(folder: Path, **tables: list[dict]) -> str:

@@ -3,10 +3,12 @@
 import math
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskclock import definitions
-from tests.support.desks import LAYOUTS
+from tests.support import conversation_rules
+from tests.support.desks import LAYOUTS, arrow_schema
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -23,8 +25,23 @@ def fetch(connection: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
 
 
 def defined(name: str, folder: str) -> list[dict]:
-    """The rows of a relation according to its SQL definition."""
-    return fetch(connect(folder), definitions.statement(name))
+    """The rows of a relation according to its definition, in SQL or in plain Python."""
+    return evaluate(connect(folder), name)
+
+
+def has_definition(name: str) -> bool:
+    return name in definitions.names() or name in conversation_rules.RELATIONS
+
+
+def evaluate(connection: duckdb.DuckDBPyConnection, name: str) -> list[dict]:
+    """The rows of a relation over the connection's input tables."""
+    if name in conversation_rules.RELATIONS:
+        rule, source = conversation_rules.RELATIONS[name]
+        return rule(evaluate(connection, source))
+    for table in definitions.stored_inputs(name):
+        schema = arrow_schema(conversation_rules.LAYOUTS[table])
+        connection.register(table, pa.Table.from_pylist(evaluate(connection, table), schema))
+    return fetch(connection, definitions.statement(name))
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
