@@ -42,12 +42,7 @@ def handoff_rank(handoffs: DataFrame, damping: float = DAMPING) -> DataFrame:
         _name("instance", "from_user_id").alias("depends_on"),
         (damping * F.col("handoffs") / F.col("handoffs_out")).alias("weight"),
     )
-    jumps = users.select(
-        _name("instance").alias("system"),
-        "unknown",
-        F.lit(1.0).alias("weight"),
-        F.col("handoffs_in").alias("traffic"),
-    )
+    jumps = users.select(_name("instance").alias("system"), "unknown", F.lit(1.0).alias("weight"))
     valued = materialize(users.join(solve(union_all([jumps, passed_on])), "unknown"))
     totals = valued.groupBy("instance").agg(F.sum("value").alias("total"))
     score = (F.col("value") / F.col("total")).alias("score")
@@ -82,7 +77,7 @@ def expected_remaining(steps: OrderedGroups) -> DataFrame:
         moves.where(F.isnotnull("depends_on"))
         .join(holders.select("unknown", "intervals"), "unknown")
         .withColumn("weight", F.col("traffic") / F.col("intervals"))
-        .select("system", "unknown", "depends_on", "weight", "traffic")
+        .select("system", "unknown", "depends_on", "weight")
     )
     own_time = holders.select("system", "unknown", F.col("avg_minutes").alias("weight"))
     # Onward time is never negative; this only keeps the last binary digit from saying otherwise.

@@ -8,6 +8,7 @@ from deskclock.analytics import (
     business_hours,
     contacts,
     dashboards,
+    fairness,
     flow,
     network,
     sketches,
@@ -176,6 +177,20 @@ def expected_remaining_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.expected_remaining(EventLog.open(spark, data_dir).journey_steps)
 
 
+def queue_overtaking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every wait for a human, how many were ahead in the queue and how many went first."""
+    return fairness.queue_overtaking(EventLog.open(spark, data_dir).journey_steps)
+
+
+def adjusted_agent_handling_times(
+    spark: SparkSession, data_dir: str, shrinkage: float = fairness.SHRINKAGE
+) -> DataFrame:
+    """Each human's effect on handling time, apart from that of their inboxes and teams."""
+    desk = Desk.open(spark, data_dir)
+    steps, snapshots = desk.journey_steps.rows, desk.latest_snapshots
+    return fairness.adjusted_handling_times(steps, snapshots, shrinkage)
+
+
 def inbox_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often conversations move from one inbox to another, and how old they are by then."""
     return flow.inbox_transfers(EventLog.open(spark, data_dir).journey_steps)

@@ -1,93 +1,151 @@
 """Solving many sparse linear systems of the form x = c + W x, as Markov chains give them.
 
-A system that fits one block is solved directly in a task. A larger one is cut into blocks that
-are solved directly against each other's latest values until nothing moves (block Jacobi). Its
-busiest unknowns share a block, so the tight loops that stall plain iteration are solved outright.
+One method serves every size: generalised conjugate residuals, a form of GMRES. A pass multiplies by
+W with a join and an aggregate, and then moves each system to the least residual that all its
+directions so far can reach. A slow loop, on which plain iteration spends thousands of passes, costs
+only a few more. A system leaves the iteration when its residual is down to rounding.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskclock.errors import NotConvergedError
-from deskclock.operators.skew import split_by_size
+from deskclock.operators.keys import union_all
+from deskclock.operators.skew import join_dimension
 from deskclock.storage.scratch import materialize
 
-BLOCK_SIZE = 1000
-TOLERANCE = 1e-12
-MAX_PASSES = 2000
+# The residual that is allowed per term of an equation, relative to the values.
+TOLERANCE = 1e-15
 
+# A direction of which no more than this share is new starts the search afresh from the residual.
+_NEGLIGIBLE = 1e-10
 
-def solve(
-    terms: DataFrame, block_size: int = BLOCK_SIZE, tolerance: float = TOLERANCE
-) -> DataFrame:
+# Where the residual has shrunk by less than this share, it would make a poor next direction.
+_PROGRESS = 0.1
+
+
+def solve(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The ``value`` of every ``unknown``.
 
     A row of ``terms`` adds ``weight`` times the value of ``depends_on`` to ``unknown``; with a null
     ``depends_on`` it adds the bare weight. Unknowns are strings, unique across all values of
-    ``system``, and each has at least one term. ``traffic`` says how busy a term's unknown is.
-    ``terms`` is read several times, so it should come from stored rows.
+    ``system``, and each has at least one term. ``terms`` is read twice.
     """
-    sizes = terms.groupBy("system").agg(F.count_distinct("unknown").alias("count"))
-    small, large = split_by_size(terms, sizes, ["system"], block_size)
-    values = _solve_blocks(small.withColumn("block", F.lit(0)))
-    if large is None:
-        return values
-    unknowns = large.groupBy("system", "count", "unknown").agg(F.sum("traffic").alias("traffic"))
-    blocks = materialize(_assign_blocks(unknowns, block_size))
-    return values.union(_iterate(terms, blocks, tolerance))
-
-
-def _assign_blocks(unknowns: DataFrame, block_size: int) -> DataFrame:
-    """Block -1 for a system's busiest unknowns; the others are spread evenly by hash."""
-    busiest_first = Window.partitionBy("system").orderBy(F.desc("traffic"), "unknown")
-    busiest = (
-        unknowns.withColumn("rank", F.row_number().over(busiest_first))
-        .where(F.col("rank") <= block_size)
-        .select("unknown", F.lit(-1).alias("block"))
+    weight, source = F.col("weight"), F.col("depends_on")
+    is_link = source != F.col("unknown")
+    # What an unknown owes to itself is divided out of its equation at once.
+    pivot = 1 - F.zeroifnull(F.sum(F.when(~is_link, weight)))
+    equations = materialize(
+        terms.groupBy("system", "unknown").agg(
+            pivot.alias("pivot"),
+            (F.zeroifnull(F.sum(F.when(source.isNull(), weight))) / pivot).alias("constant"),
+            (F.count_if(is_link) + 1).alias("terms"),
+        )
     )
-    spread = F.pmod(F.xxhash64("unknown"), F.floor(F.col("count") / block_size))
-    return unknowns.join(busiest, "unknown", "left").select(
-        "unknown", F.coalesce("block", spread).alias("block")
+    scaled = join_dimension(terms.where(is_link).drop("system"), equations, ["unknown"])
+    links = materialize(scaled.select("unknown", source, (weight / F.col("pivot")).alias("weight")))
+    constant, none = F.col("constant"), F.array().cast("array<double>")
+    state = equations.drop("pivot").withColumns(
+        {
+            "value": constant,
+            "direction": constant,
+            "directions": none,
+            "images": none,
+            "restarted_at": F.lit(None).cast("double"),
+        }
     )
+    solved = []
+    while True:
+        state = materialize(_multiplied(state, links))
+        systems = materialize(_inner_products(state, tolerance))
+        outcomes = {row.outcome for row in systems.select("outcome").distinct().collect()}
+        if "stuck" in outcomes:
+            raise NotConvergedError("a system has no solution within the tolerance")
+        state = join_dimension(state, systems, ["system"])
+        if outcomes != {"open"}:
+            solved.append(state.where("outcome = 'solved'").select("unknown", "value"))
+        if "open" not in outcomes:
+            return union_all(solved)
+        state = _advanced(state.where("outcome = 'open'"))
 
 
-def _iterate(terms: DataFrame, blocks: DataFrame, tolerance: float) -> DataFrame:
-    placed = materialize(
-        terms.join(blocks, "unknown").join(blocks.toDF("depends_on", "other"), "depends_on", "left")
+def _multiplied(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the true ``residual`` of the values, and the ``image`` of the direction under I - W."""
+    value, direction, weight = F.col("value"), F.col("direction"), F.col("weight")
+    sources = state.select(F.col("unknown").alias("depends_on"), value, direction)
+    sent = join_dimension(links, sources, ["depends_on"]).where(value.isNotNull())
+    received = sent.groupBy("unknown").agg(
+        F.sum(weight * value).alias("by_values"), F.sum(weight * direction).alias("by_directions")
     )
-    crosses_blocks = F.col("other").isNotNull() & (F.col("other") != F.col("block"))
-    columns = ["system", "block", "unknown", "depends_on", "weight"]
-    within = placed.where(~crosses_blocks).select(*columns)
-    values = materialize(_solve_blocks(within))
-    for _ in range(MAX_PASSES):
-        from_outside = (
-            placed.where(crosses_blocks)
-            .join(values.toDF("depends_on", "value"), "depends_on")
-            .groupBy("system", "block", "unknown")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("weight"))
-        )
-        previous = values.toDF("unknown", "previous")
-        values = materialize(_solve_blocks(within.unionByName(from_outside, True)))
-        moved = F.abs(F.col("value") - F.col("previous")) > tolerance * F.abs("value")
-        if values.join(previous, "unknown").where(moved).isEmpty():
-            return values
-    raise NotConvergedError(f"the values still move after {MAX_PASSES} passes")
-
-
-def _solve_blocks(terms: DataFrame) -> DataFrame:
-    def solve_block(block: pd.DataFrame) -> pd.DataFrame:
-        rows, unknowns = pd.factorize(block["unknown"], sort=True)
-        size = len(unknowns)
-        # A term without a dependency gets column -1, the last, which holds the constants.
-        columns = unknowns.get_indexer(block["depends_on"])
-        weights = np.zeros((size, size + 1))
-        np.add.at(weights, (rows, columns), block["weight"].to_numpy())
-        values = np.linalg.solve(np.eye(size) - weights[:, :size], weights[:, size])
-        return pd.DataFrame({"unknown": unknowns, "value": values})
-
-    blocks = terms.select("system", "block", "unknown", "depends_on", "weight")
-    return blocks.groupBy("system", "block").applyInPandas(
-        solve_block, "unknown string, value double"
+    return state.join(received, "unknown", "left").select(
+        *state.columns,
+        (F.col("constant") + F.zeroifnull("by_values") - value).alias("residual"),
+        (direction - F.zeroifnull("by_directions")).alias("image"),
+    )
+
+
+def _inner_products(state: DataFrame, tolerance: float) -> DataFrame:
+    """Per system, the new image and the residual in terms of the earlier, orthonormal images."""
+    image, residual, other = F.col("image"), F.col("residual"), F.col("other")
+    pairs = state.select("*", F.posexplode(F.array_append("images", image)).alias("place", "other"))
+    restarts = F.max("restarted_at").alias("restarted_at")
+    products = pairs.groupBy("system", "place").agg(
+        F.sum(other * image).alias("overlap"),
+        F.sum(other * residual).alias("step"),
+        F.sum(residual * residual).alias("error"),
+        F.sum(F.col("terms") * (tolerance * F.col("value")) ** 2).alias("allowed"),
+        restarts,
+    )
+    listed = F.collect_list(F.struct("place", "overlap", "step", "error", "allowed"))
+    gathered = products.groupBy("system").agg(F.sort_array(listed).alias("all"), restarts)
+    earlier, own = F.slice("all", 1, F.size("all") - 1), F.element_at("all", -1)
+    new_part = own["overlap"] - _dot(earlier["overlap"], earlier["overlap"])
+    length = F.when(new_part > _NEGLIGIBLE * own["overlap"], F.sqrt(new_part))
+    outcome = (
+        F.when(own["error"] <= own["allowed"], "solved")
+        .when(length.isNull() & (own["error"] >= F.col("restarted_at")), "stuck")
+        .otherwise("open")
     )
+    return gathered.select(
+        "system",
+        outcome.alias("outcome"),
+        own["error"].alias("error"),
+        earlier["overlap"].alias("overlaps"),
+        earlier["step"].alias("steps"),
+        length.alias("length"),
+        ((own["step"] - _dot(earlier["overlap"], earlier["step"])) / length).alias("step"),
+    )
+
+
+def _advanced(state: DataFrame) -> DataFrame:
+    """Keep the new part of the direction, take the best step, and choose the next direction."""
+    is_new = F.isnotnull("length")
+
+    def extended(earlier: str, own: str) -> Column:
+        new_part = (F.col(own) - _dot(F.col(earlier), F.col("overlaps"))) / F.col("length")
+        return F.array_compact(F.array_append(earlier, new_part))
+
+    directions, images, steps = F.col("directions"), F.col("images"), F.col("steps")
+    residual = F.col("residual") - _dot(images, steps)
+    stagnates = is_new & (_dot(steps, steps) < _PROGRESS * F.col("error"))
+    return state.withColumns(
+        {
+            "directions": extended("directions", "direction"),
+            "images": extended("images", "image"),
+            "steps": F.array_compact(F.array_append(steps, F.col("step"))),
+        }
+    ).select(
+        "system",
+        "unknown",
+        "constant",
+        "terms",
+        (F.col("value") + _dot(directions, steps)).alias("value"),
+        F.when(stagnates, F.element_at(images, -1)).otherwise(residual).alias("direction"),
+        F.when(is_new, directions).otherwise(F.array()).alias("directions"),
+        F.when(is_new, images).otherwise(F.array()).alias("images"),
+        F.when(is_new, F.col("restarted_at")).otherwise(F.col("error")).alias("restarted_at"),
+    )
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
