@@ -44,6 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     load = commands.add_parser("ingest", help="load a folder of files as a warehouse's raw layer")
     load.add_argument("folder")
     load.add_argument("warehouse")
+    either_way = argparse.BooleanOptionalAction
+    load.add_argument("--header", action=either_way, help="of CSV files (default: detect it)")
 
     build = commands.add_parser("build", help="rebuild one layer from those before it")
     build.add_argument("layer", choices=LAYER_BUILDS)
@@ -84,9 +86,9 @@ def list_jobs() -> None:
             print(f"  {name:36}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def ingest_and_show(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+def ingest_and_show(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Ingest a folder, print each table's schema and a few rows, and return the load report."""
-    loaded = ingest.ingest_folder(spark, folder, warehouse)
+    loaded = ingest.ingest_folder(spark, arguments.folder, arguments.warehouse, arguments.header)
     for table in loaded:
         print(f"{table.table_name}: {table.row_count} rows of {table.rows.schema.simpleString()}")
         table.sample().show(truncate=False)
@@ -114,7 +116,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.command == "run":
             result = job(spark, arguments.data_dir, **parameters)
         elif arguments.command == "ingest":
-            result = ingest_and_show(spark, arguments.folder, arguments.warehouse)
+            result = ingest_and_show(spark, arguments)
         elif arguments.command == "sql":
             views.register_views(Warehouse(spark, arguments.warehouse))
             result = spark.sql(arguments.statement)

@@ -102,6 +102,12 @@ class Export:
     table: str
     columns: Mapping[str, tuple[str, Rule]]
 
+    @property
+    def strict_columns(self) -> list[str]:
+        """The raw columns in which an unreadable value stops the job."""
+        strict = strict_id, strict_hour, strict_flag
+        return [source for source, rule in self.columns.values() if rule in strict]
+
     def require_columns(self, raw: DataFrame) -> None:
         """Fail with the names of any raw columns that are missing; their case does not matter."""
         present = {name.lower() for name in raw.columns}

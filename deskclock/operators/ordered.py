@@ -108,6 +108,24 @@ def greatest_earlier(value: ColumnOrName) -> Scan:
     )
 
 
+def least_later(value: ColumnOrName, number: str) -> Scan:
+    """The least value after the row. ``number`` is a column that holds the :func:`position`.
+
+    It runs backwards, because Spark evaluates a frame that reaches to the end anew for every row.
+    """
+    least = F.min(value)
+
+    def after(window: WindowSpec, order: str) -> WindowSpec:
+        return _before(window.orderBy(F.desc(order)))
+
+    return Scan(
+        over=lambda window: least.over(after(window, number)),
+        summary=least,
+        carry=lambda summary, slices: F.min(summary).over(after(slices, _SLICE)),
+        resume=lambda window, carry: F.least(least.over(after(window, number)), carry),
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls last.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskclock.marts import checks, escalation, journey, service, staging
+from deskclock.operators.keys import union_all
 from deskclock.operators.ordered import OrderedGroups
 from deskclock.operators.skew import HotKeys
 from deskclock.schema import CONVERSATION_KEY, SERVICE_TIME_METRICS, column_names
@@ -117,9 +118,13 @@ class Desk(EventLog):
             cleaned_events=self.cleaned_events.where(keys),
         )
 
-    def with_stored_facts(self) -> Self:
-        """Compute metrics and escalations now, once, for a job that reads them several times."""
-        facts = materialize(self.facts)
+    def with_stored_facts(self, only: Sequence[str] | None = None) -> Self:
+        """Compute metrics and escalations now, once, for a job that reads them several times.
+
+        With ``only``, just those columns are computed and stored, and the others read as null.
+        """
+        stored = materialize(self.facts.select(*only or ["*"]))
+        facts = union_all([self.facts.limit(0), stored]) if only else stored
         metrics = facts.select(*column_names(SERVICE_TIME_METRICS))
         known = {name: value for name, value in vars(self).items() if name != "escalations"}
         return type(self)(**known | {"facts": facts, "metrics": metrics})

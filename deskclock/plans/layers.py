@@ -11,6 +11,7 @@ from functools import partial
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from deskclock.errors import LayerFailedError
 from deskclock.marts import checks, escalation, journey, reports, service, staging
@@ -22,8 +23,8 @@ from deskclock.schema import CONVERSATION_KEY
 from deskclock.session import local_table, run_together
 from deskclock.sources import csv_export
 from deskclock.sources.ingest import RAW_LAYER
-from deskclock.sources.tables import InputFolder
-from deskclock.storage.files import join
+from deskclock.sources.tables import InputFolder, names_of
+from deskclock.storage.files import escape_glob, join
 from deskclock.storage.warehouse import StoredLayer, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -49,23 +50,18 @@ UNFINISHED = "unfinished"
 
 
 def load_raw(warehouse: Warehouse, inputs: InputFolder) -> None:
-    """Store the four exports unfiltered, once all of them are known to have their columns.
-
-    The derived layers count as outdated from then on, so no resumed run can build on an old one.
-    """
+    """Store the four exports unfiltered, once all of them are known to have their columns."""
     warehouse.require_outside(RAW_LAYER, inputs.path)
     tables = inputs.read_all(export.table for export in staging.EXPORTS)
     for export, rows in zip(staging.EXPORTS, tables):
         export.require_columns(rows)
     with warehouse.building(RAW_LAYER) as layer:
-        for derived in LAYERS:
-            warehouse.mark_outdated(derived.name)
         layer.write_all({export.table: inputs[export.table] for export in staging.EXPORTS})
 
 
 def build_staging(warehouse: Warehouse, raw: InputFolder | None = None) -> DataFrame:
     """Stage the raw tables, by default those of the warehouse, and return the checks."""
-    raw = raw or InputFolder(warehouse.spark, warehouse.layer(RAW_LAYER).path)
+    raw = raw or _stored_exports(warehouse)
     cleaned = {name: export.clean(raw[export.table]) for name, export in STAGED_FROM.items()}
     with warehouse.building("staging") as layer:
         layer.write_all({name: rows.distinct() for name, rows in cleaned.items()})
@@ -89,13 +85,18 @@ def build_journey(warehouse: Warehouse) -> DataFrame:
         cleaned_events=events,
     )
     with warehouse.building("journey") as layer:
-        _, timeline, intervals = layer.write_all(
-            {
-                "dim_agents_by_user": desk.agents,
-                "conversation_event_timeline": desk.timeline,
-                "conversation_journey_intervals": desk.intervals,
-            }
+        agents, timeline, _ = run_together(
+            warehouse.spark,
+            [
+                partial(layer.write, "dim_agents_by_user", desk.agents),
+                lambda: layer.write("conversation_event_timeline", desk.timeline),
+                lambda: desk.hot_snapshots,
+            ],
         )
+        steps = journey.classify_steps(timeline, agents)
+        hot = desk.hot_events, desk.hot_snapshots
+        intervals = journey.intervals(steps, conversations, accounts, *hot)
+        intervals = layer.write("conversation_journey_intervals", intervals)
         summary = journey.event_summary(intervals)
         summary = layer.write("conversation_journey_event_summary", summary)
         journeys = journey.journey_summary(conversations, accounts, summary, desk.hot_snapshots)
@@ -157,6 +158,13 @@ def publish_report(
         run_together(
             spark, [partial(csv_export.write_report, ordered[name], paths[name]) for name in paths]
         )
+    return report_records(warehouse, folder)
+
+
+def report_records(warehouse: Warehouse, folder: str | None = None) -> DataFrame:
+    """The records of the six exported report files, as text."""
+    spark, folder = warehouse.spark, folder or join(warehouse.root, REPORT_FOLDER)
+    paths = {name: join(folder, f"{name}.csv") for name in LAYERS[-1].relations}
     records = {name: csv_export.read_report_records(spark, path) for name, path in paths.items()}
     return union_labelled("report_name", records)
 
@@ -232,14 +240,15 @@ LAYERS = [
 ]
 
 
-def full_refresh(warehouse: Warehouse, inputs: InputFolder, resume_from: str = RAW_LAYER) -> None:
-    """Build the layers in order. The first one to fail ends the run.
+def full_refresh(
+    warehouse: Warehouse, load: Callable[[Warehouse], None], resume_from: str = RAW_LAYER
+) -> None:
+    """``load`` the raw layer and build the others in order. The first one to fail ends the run.
 
     ``resume_from`` is the first layer to build, or :data:`UNFINISHED` to go on where the last run
     stopped.
     """
-    steps = {RAW_LAYER: partial(load_raw, inputs=inputs)}
-    steps |= {layer.name: layer.build for layer in LAYERS}
+    steps = {RAW_LAYER: load} | {layer.name: layer.build for layer in LAYERS}
     if resume_from == UNFINISHED:
         pending = dropwhile(warehouse.is_complete, steps)
     elif resume_from in steps:
@@ -257,13 +266,28 @@ def full_refresh(warehouse: Warehouse, inputs: InputFolder, resume_from: str = R
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The row count of every derived relation, read back from storage."""
+    stored = {layer.name: warehouse.layer(layer.name) for layer in LAYERS}
+    listed = [(layer.name, name) for layer in LAYERS for name in layer.relations]
+    # With no columns to read, the files need neither their schemas nor more than their footers.
+    reader = warehouse.spark.read.schema(StructType())
+    rows = {name: reader.parquet(escape_glob(join(stored[at].path, name))) for at, name in listed}
+    counts = dict(union_labelled("relation_name", rows).groupBy("relation_name").count().collect())
+    entries = [(layer, name, counts.get(name, 0)) for layer, name in listed]
+    layout = "layer string, relation_name string, row_count bigint"
+    return local_table(warehouse.spark, entries, layout)
 
-    def count(layer: str, relation: str) -> tuple[str, str, int]:
-        return layer, relation, warehouse.layer(layer)[relation].count()
 
-    jobs = [partial(count, layer.name, name) for layer in LAYERS for name in layer.relations]
-    layout = "layer string, relation_name string, row_count bigint"
-    return local_table(warehouse.spark, run_together(warehouse.spark, jobs), layout)
+def _stored_exports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The raw tables. One that is stored under two of its names counts as it was loaded last."""
+    layer = warehouse.layer(RAW_LAYER)
+    newest_first = warehouse.last_built(RAW_LAYER), layer.table_names()
+
+    def read(table: str) -> DataFrame:
+        stored = (name for load in newest_first for name in names_of(table) if name in load)
+        return layer[next(stored, table)]
+
+    tables = [export.table for export in staging.EXPORTS]
+    return dict(zip(tables, run_together(warehouse.spark, [partial(read, t) for t in tables])))
 
 
 def _finish(layer: StoredLayer, name: str, counts: DataFrame, **rollups: DataFrame) -> DataFrame:

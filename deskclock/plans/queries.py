@@ -5,6 +5,7 @@ and does not read the data folder. Otherwise it first stores the few upstream ta
 in a new warehouse in scratch space.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from deskclock.plans import layers
 from deskclock.plans.desk import Desk
 from deskclock.session import run_together
 from deskclock.sources.ingest import RAW_LAYER
+from deskclock.sources.loads import load_exports
 from deskclock.sources.tables import InputFolder
 from deskclock.storage.warehouse import Warehouse
 
@@ -87,16 +89,31 @@ def run_full_refresh(
 ) -> DataFrame:
     """Run everything from the exports to the report files, and count each stored relation."""
     warehouse = Warehouse.at(spark, output)
-    layers.full_refresh(warehouse, InputFolder(spark, data_dir), resume_from)
+    load = partial(layers.load_raw, inputs=InputFolder(spark, data_dir))
+    layers.full_refresh(warehouse, load, resume_from)
     return layers.inventory(warehouse)
 
 
-def _warehouse_with(spark: SparkSession, **upstream: dict[str, DataFrame]) -> Warehouse:
-    warehouse = Warehouse.at(spark, None)
+def run_from_landing_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    resume_from: str = RAW_LAYER,
+) -> DataFrame:
+    """Run everything from a nested folder of mixed exports, and return the report files' records.
 
-    def store(name: str, tables: dict[str, DataFrame]) -> None:
-        with warehouse.building(name) as layer:
-            layer.write_all(tables)
+    Records that would stop staging are set aside, or with ``strict`` fail the run.
+    """
+    warehouse = Warehouse.at(spark, output)
+    load = partial(load_exports, data_dir=data_dir, strict=strict)
+    layers.full_refresh(warehouse, load, resume_from)
+    return layers.report_records(warehouse)
 
-    run_together(spark, [partial(store, *layer) for layer in upstream.items()])
+
+def _warehouse_with(spark: SparkSession, **upstream: dict[str, DataFrame]) -> Warehouse:
+    warehouse = Warehouse.at(spark, None)
+    with ExitStack() as builds:
+        stored = {name: builds.enter_context(warehouse.building(name)) for name in upstream}
+        run_together(spark, [partial(stored[name].write_all, upstream[name]) for name in upstream])
     return warehouse

@@ -1,94 +1,93 @@
 """Cutting text files into records without reading any file in a single task.
 
-Spark's multi-line readers cannot split a file, since a line break may lie inside a quoted field
-and a JSON array has no lines at all. Here a file is read in splits as small fragments. Each
-fragment says how it changes the quoting or nesting; running totals over the file then tell which
-fragments start a record.
+In most files a line is a record, and Spark's text reader is all it takes. Its multi-line readers
+cannot split the other files, and give up on the rest of one after a single damaged record. Those
+are read in splits as small fragments instead, and running totals tell which ones start a record.
+
+A record of any size stays whole. A quote or brace that never closes spoils only its own record.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskclock.errors import RejectedRecordsError
 from deskclock.functions.numbers import DECIMAL_TEXT
 from deskclock.functions.times import parse_time
-from deskclock.operators.keys import per_key, union_all
-from deskclock.operators.ordered import OrderedGroups, last_earlier, position, running_sum
+from deskclock.operators.keys import union_all
+from deskclock.operators.ordered import (
+    OrderedGroups,
+    following,
+    greatest_earlier,
+    last_earlier,
+    least_later,
+    position,
+    preceding,
+    running_sum,
+)
 from deskclock.operators.skew import join_dimension
 from deskclock.session import local_table
 from deskclock.sources import records
-from deskclock.sources.landing import FORMATS, Landing
-from deskclock.storage.files import FileSystem, escape_glob, join
+from deskclock.sources.folders import extension, source_table, supported_files
+from deskclock.sources.landing import Landing
+from deskclock.storage.files import escape_glob, join
 from deskclock.storage.scratch import materialize
 
-# A quote or brace that is never closed would make one record of the rest of a file. Such a run
-# is kept as several malformed records of this many fragments each.
-MAX_FRAGMENTS_PER_RECORD = 100_000
-
-_TEXT_BEFORE_OBJECT = rf'^((?:{records.JSON_STRING}|[^"{{]++)*+)'
-
+_FILE_ORDER = ["split_start", "read_order"]
 
-def extension(path: str) -> str:
-    """The lower-cased text after the last dot of the file name; empty if it has no dot."""
-    _, dot, suffix = path.rpartition("/")[2].rpartition(".")
-    return suffix.lower() if dot else ""
+# After an opening brace: a quote that cannot be the end of a string, so the brace is outside one.
+_FIRST_KEY = r'^\s*+"(?!\s*+[,:}\]])'
+_UP_TO_LAST_BRACE = rf'^(?:(?:{records.JSON_STRING}|[^"}}]++)*+\}})*+'
+_ELEMENT = rf"(?=\S)(?:{records.JSON_STRING}|\[(?:{records.JSON_STRING}|[^\]])*+|[^,])++"
 
 
-def supported_files(spark: SparkSession, folder: str, below: str = "") -> dict[str, list[str]]:
-    """The pieces of each supported file in a folder and its subfolders, all relative to it.
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    below: str = "",
+    where: Column | None = None,
+    header: bool | None = None,
+) -> Landing:
+    """The :func:`supported_files` as a :class:`Landing`. Blank lines are skipped.
 
-    A file is its own only piece. A folder that is named like a supported file, as Spark writes
-    them, is one file in many pieces. As everywhere in Spark, names that start with an underscore or
-    a dot are not data. With ``below``, only that entry of the folder is looked at.
+    ``where`` picks files by ``file_path`` or ``source_table`` before any is read. ``header`` says
+    whether CSV files start with one; by default that is detected per file.
     """
-    files = defaultdict(list)
-    for path in sorted(FileSystem(spark, folder).walk(folder, below)):
-        names = path.split("/")
-        depth = next((i for i, name in enumerate(names) if extension(name) in FORMATS), None)
-        if depth is not None and not any(name.startswith(("_", ".")) for name in names[depth:]):
-            files["/".join(names[: depth + 1])].append(path)
-    return dict(files)
-
-
-def read_folder(spark: SparkSession, folder: str, below: str = "") -> Landing:
-    """The :func:`supported_files` as a :class:`Landing`. Blank lines are skipped."""
     folder = str(folder)
-    file_system = FileSystem(spark, folder)
-    listed = [
-        (path, join(folder, piece))
-        for path, pieces in supported_files(spark, folder, below).items()
-        for piece in pieces
-    ]
-    entries = [(i, path, file_system.uri_path(piece)) for i, (path, piece) in enumerate(listed)]
-    files = local_table(spark, entries, "file_id bigint, file_path string, uri string")
+    found = supported_files(spark, folder, below)
+    if where is not None:
+        named = [(path, source_table(path)) for path in found]
+        chosen = local_table(spark, named, "file_path string, source_table string").where(where)
+        found = {row.file_path: found[row.file_path] for row in chosen.collect()}
+    pieces = [(path, source_table(path), uri) for path, uris in found.items() for uri in uris]
+    layout = "file_id bigint, file_path string, source_table string, uri string"
+    files = local_table(spark, [(number, *piece) for number, piece in enumerate(pieces)], layout)
 
     def fragments(separator: str, *extensions: str) -> DataFrame | None:
-        chosen = [piece for path, piece in listed if extension(path) in extensions]
-        return _fragments(spark, chosen, separator, files) if chosen else None
+        paths = [join(folder, path) for path in found if extension(path) in extensions]
+        return _fragments(spark, paths, separator, files) if paths else None
 
     bodies = [files.select("file_id", F.lit("").alias("body")).limit(0)]
-    headers = files.select("file_id", F.lit(None).cast("string").alias("header_line"))
+    described = files.withColumn("header_line", F.lit(None).cast("string"))
     if lines := fragments("\n", "csv"):
-        lines = materialize(lines)
-        headers = materialize(_headers(lines))
-        bodies.append(_csv_records(lines, headers))
+        rows, headers = _without_headers(*_csv_records(lines), header)
+        described = materialize(files.join(headers, "file_id", "left"))
+        bodies.append(rows)
     if lines := fragments("\n", "jsonl", "ndjson"):
         bodies.append(lines.select("file_id", _without_line_end("text").alias("body")))
-    if pieces := fragments("}", "json"):
-        bodies.append(_json_values(materialize(pieces)))
-    found = union_all(bodies).where(F.col("body").rlike(r"[^ \r\n]"))
-    described = files.join(headers, "file_id", "left").select("file_id", "file_path", "header_line")
-    numbered = found.withColumn("record_id", F.monotonically_increasing_id())
-    return Landing(materialize(described), numbered, folder)
+    if braced := fragments("{", "json"):
+        bodies.append(_json_values(materialize(braced), files))
+    filled = union_all(bodies).where(_is_filled("body"))
+    numbered = filled.withColumn("record_id", F.monotonically_increasing_id())
+    return Landing(described.drop("uri"), numbered, folder)
 
 
 def _fragments(
     spark: SparkSession, paths: Sequence[str], separator: str, files: DataFrame
 ) -> DataFrame:
-    text = spark.read.text([escape_glob(path) for path in paths], lineSep=separator)
-    placed = text.select(
+    patterns = [escape_glob(path) for path in paths]
+    placed = spark.read.text(patterns, lineSep=separator, recursiveFileLookup=True).select(
         F.regexp_replace("_metadata.file_path", r"^[^/]*(?://[^/]*)?", "").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -97,131 +96,210 @@ def _fragments(
     return join_dimension(placed, files.select("uri", "file_id"), ["uri"]).drop("uri")
 
 
-def _in_file_order(fragments: DataFrame) -> OrderedGroups:
-    return OrderedGroups.of(fragments, ["file_id"], ["split_start", "read_order"])
-
-
 def _without_line_end(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``delimiter``, ``header_line``, and the ``header_order`` of a line that is one.
+def _is_filled(text: str) -> Column:
+    return F.col(text).rlike(r"[^ \r\n]")
 
-    The first line is data if it holds a number or a time, and has no words where the second line
-    holds one. The columns are then called ``column0``, ``column1`` and so on.
-    """
 
-    def is_value(field: Column) -> Column:
-        return field.rlike(DECIMAL_TEXT) | parse_time(field).isNotNull()
+def _csv_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every record's ``body``, and each file's ``first`` record.
 
-    def names_a_value(above: Column, below: Column) -> Column:
-        return ((above != "") & ~is_value(above) & is_value(below)).eqNullSafe(True)
+    Where no line of a file leaves a quote open, its lines are its records, without a shuffle.
+    """
+    text, first = F.col("text"), F.col("first")
 
-    def line(number: int) -> Column:
-        return _without_line_end(F.max(F.when(F.col("line_no") == number, F.col("text"))))
+    def earliest(condition: Column) -> Column:
+        return F.min_by(text, F.when(condition, F.struct(*_FILE_ORDER)))
 
-    delimiter = F.col("delimiter")
-    first, second = F.col("first_fields"), F.col("second_fields")
-    named = F.array_contains(F.zip_with(first, second, names_a_value), True).eqNullSafe(True)
-    is_data = (F.exists(first, is_value) & ~named).eqNullSafe(True)
-    made_up = F.transform(first, lambda _, index: F.concat(F.lit("column"), index))
-    return (
-        lines.where("split_start = 0")
-        .withColumn("line_no", F.row_number().over(per_key(["file_id"]).orderBy("read_order")))
-        .where("line_no <= 2")
-        .groupBy("file_id")
-        .agg(line(1).alias("first"), line(2).alias("second"), F.min("read_order").alias("order"))
-        .withColumn("delimiter", records.detect_delimiter(F.col("first")))
-        .withColumn("first_fields", records.csv_fields(F.col("first"), delimiter))
-        .withColumn("second_fields", records.csv_fields(F.col("second"), delimiter))
-        .select(
-            "file_id",
-            delimiter,
-            F.when(~is_data, F.col("order")).alias("header_order"),
-            F.when(~is_data, F.col("first"))
-            .otherwise(F.call_function("array_join", made_up, delimiter))
-            .alias("header_line"),
-        )
+    # A first line that only begins a quoted name shows no delimiter; the line that ends it does.
+    rest = F.when(records.may_end_inside_quotes(first), F.col("rest"))
+    files = lines.groupBy("file_id").agg(
+        earliest(_is_filled("text")).alias("first"),
+        earliest(records.may_close_a_field(text)).alias("rest"),
+        F.bool_or(records.may_end_inside_quotes(text)).alias("has_breaks"),
     )
-
-
-def _ends_inside_quotes(text: Column) -> Column:
-    return records.ends_inside_quotes(text, F.col("delimiter"))
-
-
-def _csv_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Where no line of a file leaves a quote open, its lines are its records, without a shuffle."""
-    lines = join_dimension(lines, headers.drop("header_line"), ["file_id"])
-    lines = lines.where(~F.equal_null("read_order", "header_order"))
-    broken = materialize(
-        lines.where(_ends_inside_quotes(F.col("text")))
-        .select("file_id", F.lit(True).alias("has_breaks"))
-        .distinct()
+    delimiter = records.detect_delimiter(F.concat_ws("", first, rest)).alias("delimiter")
+    files = materialize(files.select("file_id", "first", "has_breaks", delimiter))
+    lines = join_dimension(lines, files.drop("first"), ["file_id"])
+    bodies = lines.where("not has_breaks").select("file_id", text.alias("body"))
+    firsts = files.where("not has_breaks").select("file_id", first)
+    if not files.where("has_breaks").isEmpty():
+        joined = materialize(_join_quoted_lines(materialize(lines.where("has_breaks"))))
+        bodies = bodies.union(joined.select("file_id", "body"))
+        leading = joined.where(_is_filled("body")).groupBy("file_id").agg(F.min_by("body", "start"))
+        firsts = materialize(firsts.union(leading))
+    return (
+        bodies.withColumn("body", _without_line_end("body")),
+        firsts.withColumn("first", _without_line_end(first)),
     )
-    lines = join_dimension(lines, broken, ["file_id"])
-    bodies = lines.where(F.isnull("has_breaks")).select("file_id", F.col("text").alias("body"))
-    if not broken.isEmpty():
-        bodies = bodies.union(_join_quoted_lines(lines.where("has_breaks")))
-    return bodies.withColumn("body", _without_line_end("body"))
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """A line leaves the quoting as it was, flips it, or sets it whatever it was before."""
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    flip, flips = F.col("flip"), F.col("flips")
-    set_to = F.when(from_outside == from_inside, from_outside.cast("int") + flips)
+    """A line leaves the quoting as it was, flips it, or sets it whatever it was before.
+
+    A quote counts as opened only if the first later line that would end its record ends it well.
+    """
+    text, delimiter = F.col("text"), F.col("delimiter")
+    resumed = F.concat(F.lit('"'), _without_line_end(text))
+    can_be_closed = records.is_csv_record(F.concat(resumed, F.lit('"')), delimiter)
+    stays_inside, flip, flips = F.col("stays_inside"), F.col("flip"), F.col("flips")
+    ending = F.when(~stays_inside, F.struct("fragment", "ends_well"))
+    opens = records.ends_inside_quotes(text, delimiter) & F.col("ending.ends_well").eqNullSafe(True)
+    set_to = F.when(F.col("opens") == stays_inside, stays_inside.cast("int") + flips)
     ordered = (
-        _in_file_order(lines)
+        OrderedGroups.of(lines, ["file_id"], _FILE_ORDER)
         .with_columns(
-            from_outside=_ends_inside_quotes(F.col("text")),
-            from_inside=_ends_inside_quotes(F.concat(F.lit('"'), "text")),
+            stays_inside=records.ends_inside_quotes(resumed, delimiter) & can_be_closed,
+            ends_well=records.is_csv_record(resumed, delimiter),
         )
-        .with_columns(flip=(from_outside & ~from_inside).cast("int"))
-        .scan(flips=running_sum("flip"), fragment=position())
+        .scan(fragment=position())
+        .scan(ending=least_later(ending, "fragment"))
+        .with_columns(opens=opens)
+        .with_columns(flip=(F.col("opens") & ~stays_inside).cast("int"))
+        .scan(flips=running_sum("flip"))
         .scan(last_set=last_earlier(set_to))
     )
     starts_outside = (F.coalesce("last_set", F.lit(0)) + flips - flip) % 2 == 0
-    return _join_fragments(ordered, starts_outside, "\n")
-
-
-def _json_values(pieces: DataFrame) -> DataFrame:
-    """The elements of a JSON array, or a plain run of objects, from text cut at closing braces."""
-    quotes, bare = F.col("quotes"), F.col("bare")
-    ends_in_string = F.col("quotes_so_far") % 2 == 1
-    starts_in_string = (F.col("quotes_so_far") - quotes) % 2 == 1
-    reopened = F.when(starts_in_string, F.concat(F.lit('"'), bare)).otherwise(bare)
-    outside_strings = F.regexp_replace(reopened, r'"[^"]*+"?', "")
-    deeper = F.regexp_count(outside_strings, F.lit(r"\{")) - (~ends_in_string).cast("int")
-    pieces = (
-        _in_file_order(pieces)
-        .with_columns(bare=F.regexp_replace("text", r"\\.", ""))
-        .with_columns(quotes=F.regexp_count(bare, F.lit('"')))
-        .scan(quotes_so_far=running_sum(quotes), fragment=position())
-        .with_columns(deeper=deeper)
-        .scan(depth=running_sum("deeper"))
+    return _join_fragments(ordered, F.when(starts_outside, F.col("fragment")), "\n")
+
+
+def _without_headers(
+    bodies: DataFrame, firsts: DataFrame, header: bool | None
+) -> tuple[DataFrame, DataFrame]:
+    """The records that are data, and each file's ``header_line``.
+
+    A first record is data if it holds a number or a time, and has one in just those columns that
+    mostly hold them. The columns are then called ``column0``, ``column1`` and so on.
+    """
+
+    def is_value(field: Column) -> Column:
+        return field.rlike(DECIMAL_TEXT) | parse_time(field).isNotNull()
+
+    first, delimiter, field = F.col("first"), F.col("delimiter"), F.col("field")
+    names = records.csv_fields(first, delimiter)
+    firsts = materialize(
+        firsts.withColumn("delimiter", records.detect_delimiter(first)).withColumn(
+            "in_doubt", F.lit(header is None) & F.exists(names, is_value).eqNullSafe(True)
+        )
+    )
+    is_first = F.col("body") == first
+    cells = (
+        join_dimension(bodies, firsts, ["file_id"])
+        .where(is_first | F.col("in_doubt"))
+        .select("*", F.posexplode_outer(records.csv_fields(F.col("body"), delimiter)))
+        .withColumnRenamed("col", "field")
+    )
+
+    def mostly_values(among: Column) -> Column:
+        return F.avg(F.when(among & (field != ""), is_value(field).cast("int"))) > 0.5
+
+    columns = cells.groupBy(*firsts.columns, "pos").agg(
+        F.count_if(is_first).alias("copies"),
+        (mostly_values(is_first) != mostly_values(~is_first)).eqNullSafe(True).alias("stands_out"),
+    )
+    is_data = F.lit(header is False) | F.col("in_doubt") & ~F.bool_or("stands_out")
+    verdicts = F.max("copies").alias("copies"), is_data.alias("is_data")
+    judged = materialize(columns.groupBy(*firsts.columns).agg(*verdicts))
+    numbered = F.transform(names, lambda _, index: F.concat(F.lit("column"), index))
+    made_up = F.call_function("array_join", numbered, delimiter)
+    line = F.when(F.col("is_data"), made_up).otherwise(first)
+    # All records that equal the first are taken out, and those that are no header are put back.
+    copies = F.array_repeat(first, (F.col("copies") - (~F.col("is_data")).cast("int")).cast("int"))
+    others = join_dimension(bodies, firsts, ["file_id"]).where(~is_first).select("file_id", "body")
+    data = others.union(judged.select("file_id", F.explode(copies)))
+    return data, judged.select("file_id", line.alias("header_line"))
+
+
+def _json_values(pieces: DataFrame, files: DataFrame) -> DataFrame:
+    """The elements of a JSON array, or a plain run of objects, from text cut at opening braces.
+
+    An object starts a record unless it is a member's value or lies within brackets that do close.
+    Objects in a list that never closes cannot be told from records, so such a file is refused.
+    """
+    text, depth, lowest = F.col("text"), F.col("depth"), F.col("lowest")
+    is_enclosed = depth > F.greatest(-F.col("deepest_dip"), F.least(lowest, "lowest_later"))
+    is_loose = F.col("opens") & ~is_enclosed
+    starts = (F.col("fragment") == 1) | is_loose & (F.col("sign_before") != ":")
+    closes = F.when(lowest <= F.col("start.depth"), F.col("offset") + F.col("closed_length"))
+    joined = materialize(
+        _join_fragments(
+            _with_depths(OrderedGroups.of(pieces, ["file_id"], _FILE_ORDER)).scan(
+                deepest_dip=greatest_earlier(-F.least(lowest, depth)),
+                lowest_later=least_later(lowest, "fragment"),
+                sign_before=preceding(F.right(F.rtrim(text, F.lit(" \t\r\n")), F.lit(1))),
+            ),
+            F.when(starts, F.struct("fragment", "offset", depth)),
+            "{",
+            F.min(closes).alias("end"),
+            F.bool_or(is_loose & (F.col("sign_before") == "[") & (depth > 0)).alias("is_unclear"),
+        )
     )
-    starts_at_top = ~starts_in_string & (F.col("depth") <= F.col("deeper"))
-    joined = _join_fragments(pieces, starts_at_top, "}")
-
-    # Before each object stand the array's punctuation and any elements that are not objects.
-    lead_in = F.regexp_extract("body", _TEXT_BEFORE_OBJECT, 1)
-    rest = F.substr("body", F.length(lead_in) + 1)
-    others = F.regexp_replace(lead_in, r"^[\s,\[]++|[\s,\]]++\z", "")
-    values = F.array(others, F.when(rest != "", F.concat(rest, F.lit("}"))))
+    if unclear := files.join(joined.where("is_unclear"), "file_id", "left_semi").first():
+        raise RejectedRecordsError(f"{unclear.file_path} has a list of objects that never closes")
+
+    is_lead_in = F.col("start.fragment") == 1
+    up_to_end = F.when(is_lead_in, 0).otherwise(F.col("end") - F.col("start.offset"))
+    length = F.coalesce(up_to_end, F.length(F.rtrim("body", F.lit(", \t\r\n"))))
+    record = F.when(~is_lead_in, F.concat(F.lit("{"), F.left("body", length)))
+    other_elements = F.regexp_extract_all(F.substr("body", length + 1), F.lit(_ELEMENT), 0)
+    values = F.array_prepend(other_elements, record)
     return joined.select("file_id", F.explode(values).alias("body"))
 
 
-def _join_fragments(fragments: OrderedGroups, starts_record: Column, separator: str) -> DataFrame:
-    """The ``file_id`` and ``body`` of each record, from fragments numbered in ``fragment``."""
-    number = F.col("fragment")
-    own_start = F.when(starts_record, number)
-    first = F.coalesce(own_start, "earlier_start")
-    overflow = F.floor((number - first) / MAX_FRAGMENTS_PER_RECORD)
+def _with_depths(pieces: OrderedGroups) -> OrderedGroups:
+    """Take off the array's own brackets, and say where each piece stands in the nesting.
+
+    ``opens`` tells that its brace is outside of strings. ``depth`` is that before it and ``lowest``
+    the least within it. ``closed_length`` reaches from its ``offset`` to its last closing brace.
+    """
+    text, quotes, in_string = F.col("text"), F.col("quotes"), F.col("in_string")
+    is_first, is_last = F.col("fragment") == 1, F.isnull("has_next")
+    without_opening = F.when(is_first, F.regexp_replace(text, r"^\s*+\[", "")).otherwise(text)
+    without_closing = F.when(is_last, F.regexp_replace(text, r"\]\s*+\z", "")).otherwise(text)
+    # A cut-off string leaves an odd quote behind, so counting starts anew at every first key.
+    quotes_before = F.col("quotes_so_far") - quotes
+    restart = F.when(is_first | text.rlike(_FIRST_KEY), quotes_before)
+    reopened = F.when(in_string, F.concat(F.lit('"'), text)).otherwise(text)
+    brackets = F.regexp_replace(reopened, rf'(?s){records.JSON_STRING}?|[^"\[\]}}]++', "")
+    each_bracket = F.regexp_extract_all(brackets, F.lit("."), 0)
+
+    def walk(so_far: Column, bracket: Column) -> Column:
+        step = F.when(bracket == "[", 1).otherwise(-1)
+        return F.array(so_far[0] + step, F.least(so_far[1], so_far[0] + step))
+
+    opened = F.col("opens").cast("int")
+    return (
+        pieces.scan(fragment=position(), has_next=following(F.isnotnull("text")))
+        .with_columns(text=without_opening)
+        .with_columns(text=without_closing)
+        .with_columns(quotes=F.regexp_count(F.regexp_replace(text, r"\\.", ""), F.lit('"')))
+        .scan(quotes_so_far=running_sum(quotes), offset=running_sum(F.length(text) + 1))
+        .scan(last_restart=last_earlier(restart))
+        .with_columns(in_string=(quotes_before - F.coalesce(restart, "last_restart")) % 2 == 1)
+        .with_columns(
+            opens=~in_string & ~is_first,
+            offset=F.col("offset") - F.length(text),
+            closed_length=F.length(F.regexp_extract(reopened, _UP_TO_LAST_BRACE, 0))
+            - in_string.cast("int"),
+        )
+        .with_columns(walk=F.aggregate(each_bracket, F.array(opened, opened), walk))
+        .scan(depth=running_sum(F.col("walk")[0]))
+        .with_columns(depth=F.col("depth") - F.col("walk")[0])
+        .with_columns(lowest=F.col("depth") + F.col("walk")[1])
+    )
+
+
+def _join_fragments(
+    fragments: OrderedGroups, own_start: Column, separator: str, *aggregates: Column
+) -> DataFrame:
+    """Each record's ``file_id``, ``start`` and ``body``; ``own_start`` is null within a record."""
     texts = F.sort_array(F.collect_list(F.struct("fragment", "text")))["text"]
     return (
-        fragments.scan(earlier_start=last_earlier(own_start))
-        .rows.groupBy("file_id", first.alias("first_fragment"), overflow.alias("overflow"))
-        .agg(F.array_join(texts, separator).alias("body"))
-        .select("file_id", "body")
+        fragments.scan(start=last_earlier(own_start))
+        .rows.withColumn("start", F.coalesce(own_start, "start"))
+        .groupBy("file_id", "start")
+        .agg(F.array_join(texts, separator).alias("body"), *aggregates)
     )

@@ -50,18 +50,35 @@ class LoadedTable:
 class _File:
     path: str
     format: str
-    piece_ids: list[int]
     types: dict[str, str]
     row_count: int
     malformed_count: int
 
 
-def ingest_folder(spark: SparkSession, folder: str, output: str) -> list[LoadedTable]:
+class RecordsByFile:
+    """Parsed records, stored once and laid out so that each file's can be read without the rest."""
+
+    def __init__(self, parsed: DataFrame):
+        spark, evidence = parsed.sparkSession, F.when(F.isnull("fields"), F.col("body"))
+        rows = parsed.withColumns({"body": evidence, "file_key": F.xxhash64("file_path")})
+        path = scratch_path(spark, "parsed-records")
+        rows.write.partitionBy("file_key").parquet(path)
+        self.all = spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+    def __getitem__(self, file_path: str) -> DataFrame:
+        is_in_folder = F.col("file_key") == F.xxhash64(F.lit(file_path))
+        return self.all.where(is_in_folder & (F.col("file_path") == file_path))
+
+
+def ingest_folder(
+    spark: SparkSession, folder: str, output: str, header: bool | None = None
+) -> list[LoadedTable]:
     """Load the CSV, JSON and Parquet files below ``folder`` into the raw layer under ``output``.
 
-    A missing or empty folder loads nothing and is not an error.
+    A missing or empty folder loads nothing and is not an error. ``header`` says whether CSV files
+    start with one, where that is not to be detected.
     """
-    return ingest(framing.read_folder(spark, folder), Warehouse(spark, output))
+    return ingest(framing.read_folder(spark, folder, header=header), Warehouse(spark, output))
 
 
 def ingest(landing: Landing, warehouse: Warehouse) -> list[LoadedTable]:
@@ -72,11 +89,8 @@ def ingest(landing: Landing, warehouse: Warehouse) -> list[LoadedTable]:
     """
     if landing.folder is not None:
         warehouse.require_outside(RAW_LAYER, landing.folder)
-    spark = warehouse.spark
-    by_file = scratch_path(spark, "parsed-records")
-    evidence = F.when(F.isnull("fields"), F.col("body"))
-    landing.parsed.withColumn("body", evidence).write.partitionBy("file_id").parquet(by_file)
-    parsed = spark.read.schema(landing.parsed.schema).parquet(by_file)
+    spark, by_file = warehouse.spark, RecordsByFile(landing.parsed)
+    parsed = by_file.all
     with warehouse.building(QUARANTINE_LAYER) as quarantine:
         files, _ = run_together(
             spark,
@@ -93,8 +107,7 @@ def ingest(landing: Landing, warehouse: Warehouse) -> list[LoadedTable]:
                 rows = raw.write(table, source)
                 names, count = rows.columns, rows.count()
             else:
-                own_records = parsed.where(F.col("file_id").isin(file.piece_ids))
-                rows = raw.write(table, _typed(own_records, file.types))
+                rows = raw.write(table, _typed(by_file[file.path], file.types))
                 names, count = file.types, file.row_count
             logger.info("%s -> %s: %d rows of %s", file.path, table, count, rows.dtypes)
             return LoadedTable(file.path, table, count, file.malformed_count, sorted(names), rows)
@@ -105,20 +118,18 @@ def ingest(landing: Landing, warehouse: Warehouse) -> list[LoadedTable]:
 
 def _describe_files(catalog: DataFrame, parsed: DataFrame) -> list[_File]:
     """The files in code-point order of their paths, each with its columns in header order."""
-    listing = catalog.groupBy("file_path", "format").agg(
-        F.collect_list("file_id"), F.min_by("header", "file_id")
-    )
+    listing = catalog.groupBy("file_path", "format").agg(F.min_by("header", "file_id"))
     tally = parsed.groupBy("file_path").agg(F.count("fields"), F.count_if(F.isnull("fields")))
     listed, tallied, columns = run_together(
         catalog.sparkSession, [listing.collect, tally.collect, infer_types(catalog, parsed).collect]
     )
     counts = {path: (good, malformed) for path, good, malformed in tallied}
-    types = {path: dict.fromkeys(header or []) for path, _, _, header in listed}
+    types = {path: dict.fromkeys(header or []) for path, _, header in listed}
     for column in sorted(columns):
         types[column.file_path][column.column_name] = column.inferred_type
     return [
-        _File(path, file_format, piece_ids, types[path], *counts.get(path, (0, 0)))
-        for path, file_format, piece_ids, _ in sorted(listed)
+        _File(path, file_format, types[path], *counts.get(path, (0, 0)))
+        for path, file_format, _ in sorted(listed)
     ]
 
 
@@ -152,13 +163,16 @@ def _made_distinct(names: Iterable[str]) -> list[str]:
 
 
 def _typed(parsed: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Nested values stay JSON text. Parquet needs a column, so a file without any gets one."""
+    """Nested values become variants. Parquet needs a column, so a file without any gets one."""
 
     def convert(name: str, inferred_type: str) -> Column:
         text = F.col("fields")[name]
         if inferred_type == "timestamp":
             return parse_time(text)
-        return text if inferred_type == "nested" else text.try_cast(inferred_type)
+        if inferred_type == "nested":
+            # A variant cannot hold a repeated key, so such a value is kept as its text.
+            return F.coalesce(F.try_parse_json(text), text.cast("variant"))
+        return text.try_cast(inferred_type)
 
     aliases = _made_distinct(name or "unnamed" for name in types)
     columns = [convert(*column).alias(alias) for column, alias in zip(types.items(), aliases)]

@@ -1,17 +1,53 @@
 """Loading many differently shaped exports of one table, keeping aside what does not fit."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from deskclock.errors import RejectedRecordsError
-from deskclock.schema import RAW_CONVERSATIONS, RAW_EVENTS, STAGED_EVENTS, column_names
-from deskclock.sources.ingest import QUARANTINE_LAYER
-from deskclock.sources.landing import CSV, JSON, Landing, text_table, validate_events
+from deskclock.errors import MissingInputError, RejectedRecordsError
+from deskclock.functions.numbers import parse_integer
+from deskclock.functions.text import empty_to_null
+from deskclock.marts import staging
+from deskclock.operators.keys import union_all
+from deskclock.schema import (
+    RAW_ACCOUNTS,
+    RAW_AGENTS,
+    RAW_CONVERSATIONS,
+    RAW_EVENTS,
+    STAGED_EVENTS,
+    column_names,
+)
+from deskclock.session import run_together
+from deskclock.sources import framing
+from deskclock.sources.ingest import QUARANTINE_LAYER, RAW_LAYER
+from deskclock.sources.landing import CSV, JSON, PARQUET, Landing, text_table, validate_events
+from deskclock.sources.tables import InputFolder, names_of
+from deskclock.storage.files import escape_glob, join
 from deskclock.storage.scratch import materialize
 from deskclock.storage.warehouse import Warehouse
 
 VALIDATED_LAYER = "validated"
 
+_RAW_LAYOUTS = {
+    staging.ACCOUNTS.table: RAW_ACCOUNTS,
+    staging.AGENTS.table: RAW_AGENTS,
+    staging.CONVERSATIONS.table: RAW_CONVERSATIONS,
+    staging.EVENTS.table: RAW_EVENTS,
+}
+# A landing zone that is kept as tables holds only text. These lists lie beside it, already typed.
+_LISTS = [staging.ACCOUNTS.table, staging.AGENTS.table]
+
+
+def open_landing(spark: SparkSession, data_dir: str, where: Column | None = None) -> Landing:
+    """The folder's landing tables, or without those its own files; ``where`` picks some files."""
+    tables = InputFolder(spark, data_dir)
+    if "landing_files" not in tables:
+        return framing.read_folder(spark, data_dir, where=where)
+    landing = Landing(tables["landing_files"], tables["landing_records"])
+    return landing if where is None else landing.where(where)
+
 
 def load_csv_conversations(exports: Landing, warehouse: Warehouse) -> DataFrame:
     """The CSV files as raw conversations; misfits go to ``quarantine/malformed_conversations``."""
@@ -41,6 +77,81 @@ def load_valid_events(exports: Landing, warehouse: Warehouse, strict: bool = Fal
     return judged.drop("body")
 
 
+def load_exports(warehouse: Warehouse, data_dir: str, strict: bool = False) -> None:
+    """Unite all landed files of each of the four exports, by column name, as the raw layer.
+
+    Records that would stop staging go to ``quarantine/rejected_records`` with their text and the
+    reason. A strict load that meets any stores only those and fails.
+    """
+    spark = warehouse.spark
+    warehouse.require_outside(RAW_LAYER, data_dir)
+    landing = open_landing(spark, data_dir, F.isnotnull("source_table"))
+    gather = partial(_gather, landing, InputFolder(spark, data_dir))
+    tables, misfits = zip(*run_together(spark, [partial(gather, e) for e in staging.EXPORTS]))
+    with warehouse.building(QUARANTINE_LAYER) as quarantine:
+        rejected = quarantine.write("rejected_records", union_all(misfits))
+    if strict and (count := rejected.count()):
+        raise RejectedRecordsError(f"{count} records were rejected; see {quarantine.path}")
+    with warehouse.building(RAW_LAYER) as raw:
+        raw.write_all({export.table: rows for export, rows in zip(staging.EXPORTS, tables)})
+
+
+def _gather(
+    landing: Landing, beside: InputFolder, export: staging.Export
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows of all of an export's files, and the rejected records."""
+    layout = T.StructType.fromDDL(_RAW_LAYOUTS[export.table])
+    own = landing.where(F.col("source_table").isin(names_of(export.table)))
+    if landing.folder is None:
+        typed = [beside[export.table]] if export.table in _LISTS and export.table in beside else []
+    else:
+        paths = own.of_format(PARQUET).files.select("file_path").distinct().collect()
+        typed = [beside.spark.read.parquet(escape_glob(join(own.folder, *path))) for path in paths]
+    if not typed and own.catalog.isEmpty():
+        raise MissingInputError(f"no file in {beside.path} holds table '{export.table}'")
+    judged = materialize(_judged(own.parsed, export, layout))
+    accepted = judged.where(F.isnull("reason")).select(*layout.names)
+    rejected = judged.dropna(subset="reason").select("record_id", "file_path", "body", "reason")
+    return union_all([accepted, *(_conformed(rows, export, layout) for rows in typed)]), rejected
+
+
+def _judged(parsed: DataFrame, export: staging.Export, layout: T.StructType) -> DataFrame:
+    """Each record's typed fields, and the ``reason`` and ``body`` of one that is rejected."""
+
+    def text(name: str) -> Column:
+        return empty_to_null(F.col("fields")[name])
+
+    def typed(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.BooleanType):
+            word = F.lower(F.trim(text(field.name)))
+            return F.when(word.isin("true", "false"), word == "true")
+        if isinstance(field.dataType, T.IntegralType):
+            return parse_integer(text(field.name)).try_cast(field.dataType)
+        return text(field.name)
+
+    unreadable = [
+        F.when(text(name).isNotNull() & F.isnull(name), f"unreadable {name}")
+        for name in export.strict_columns
+    ]
+    reason = F.coalesce(F.when(F.isnull("fields"), "malformed"), *unreadable)
+    rows = parsed.select("*", *[typed(field).alias(field.name) for field in layout])
+    evidence = F.when(F.isnotnull("reason"), F.col("body"))
+    return rows.withColumn("reason", reason).withColumn("body", evidence).drop("fields", "nested")
+
+
+def _conformed(rows: DataFrame, export: staging.Export, layout: T.StructType) -> DataFrame:
+    """A typed file's columns in the types of the layout, converted as staging would."""
+    present = {field.name.lower(): field for field in rows.schema}
+    rules = dict(export.columns.values())
+
+    def conform(wanted: T.StructField, found: T.StructField) -> Column:
+        fits = found.dataType == wanted.dataType
+        value = F.col(found.name) if fits else rules[wanted.name](found)
+        return value.cast(wanted.dataType).alias(wanted.name)
+
+    return rows.select([conform(f, present[f.name]) for f in layout if f.name in present])
+
+
 def _load_text(exports: Landing, layout: str, warehouse: Warehouse, subject: str) -> DataFrame:
     rows, malformed = text_table(exports, column_names(layout))
     with warehouse.building(QUARANTINE_LAYER) as quarantine:

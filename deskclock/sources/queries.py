@@ -2,19 +2,22 @@
 
 The landing jobs read a landing zone that is kept as the tables ``landing_files`` and
 ``landing_records``. A folder without those tables is taken to hold the landed files themselves.
+A file's table then follows from its name or its folder's, unless ``files`` gives a regular
+expression for the paths to read.
+
 A job without an ``output`` writes to scratch space that lasts as long as the application.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskclock.marts.staging import EVENTS, EXPORTS
 from deskclock.operators.keys import union_all
 from deskclock.plans.desk import Desk
 from deskclock.schema import SERVICE_TIME_METRICS
-from deskclock.sources import archive, csv_export, framing, ingest, loads
-from deskclock.sources.landing import Landing, infer_types
-from deskclock.sources.profile import profile_columns
+from deskclock.sources import archive, csv_export, ingest, loads, typed_json
+from deskclock.sources.landing import infer_types
+from deskclock.sources.profile import profile_columns, sample_rows
 from deskclock.sources.tables import InputFolder
 from deskclock.storage.files import join
 from deskclock.storage.scratch import scratch_path
@@ -25,41 +28,58 @@ EXPORT_LAYER = "export"
 
 def ingest_raw_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every supported landed file as a raw table named after it, and report on each."""
-    loaded = ingest.ingest(_landing(spark, data_dir), Warehouse.at(spark, output))
+    loaded = ingest.ingest(loads.open_landing(spark, data_dir), Warehouse.at(spark, output))
     return ingest.load_report(spark, loaded)
 
 
+def ingest_typed_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the JSON files with their nesting and types, and list every field path they hold."""
+    landing = loads.open_landing(spark, data_dir)
+    return typed_json.field_paths(typed_json.ingest_json(landing, Warehouse.at(spark, output)))
+
+
 def read_csv_conversations(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Conversation exports with differing delimiters and columns, as one table of raw text."""
-    exports = _landing(spark, data_dir, "conversations")
+    exports = loads.open_landing(spark, data_dir, _exports_of("conversations", files))
     return loads.load_csv_conversations(exports, Warehouse.at(spark, output))
 
 
-def read_json_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_json_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Event exports in JSON lines and JSON arrays, as one table of raw text."""
-    exports = _landing(spark, data_dir, "conversation_events")
+    exports = loads.open_landing(spark, data_dir, _exports_of("conversation_events", files))
     return loads.load_json_events(exports, Warehouse.at(spark, output))
 
 
 def infer_landing_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every landed file, judged on all its values."""
-    landing = _landing(spark, data_dir)
+    landing = loads.open_landing(spark, data_dir)
     return infer_types(landing.catalog, landing.parsed)
 
 
 def validate_landed_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    files: str | None = None,
 ) -> DataFrame:
     """Store the landed events that staging would accept, and quarantine the others."""
-    exports = _landing(spark, data_dir, "conversation_events")
+    exports = loads.open_landing(spark, data_dir, _exports_of("conversation_events", files))
     return loads.load_valid_events(exports, Warehouse.at(spark, output), strict)
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, rows, nulls and distinct values of every column of the four exports."""
+    """Type, rows, nulls and distinct values of every column of the four exports.
+
+    Five rows of each are offered as a temporary view, such as ``sample_accounts``.
+    """
     tables = InputFolder(spark, data_dir)
+    for export in EXPORTS:
+        sample_rows(tables[export.table]).createOrReplaceTempView(f"sample_{export.table}")
     return union_all([profile_columns(export.table, tables[export.table]) for export in EXPORTS])
 
 
@@ -81,9 +101,5 @@ def export_metrics_csv(spark: SparkSession, data_dir: str, output: str | None =
     return csv_export.read_table(spark, folder, SERVICE_TIME_METRICS)
 
 
-def _landing(spark: SparkSession, data_dir: str, source_table: str | None = None) -> Landing:
-    tables = InputFolder(spark, data_dir)
-    if "landing_files" not in tables:
-        return framing.read_folder(spark, data_dir)
-    landing = Landing(tables["landing_files"], tables["landing_records"])
-    return landing.where(F.col("source_table") == source_table) if source_table else landing
+def _exports_of(table: str, files: str | None) -> Column:
+    return F.col("file_path").rlike(files) if files else F.col("source_table") == table

@@ -5,6 +5,7 @@ and rewrite JSON numbers. A landing zone needs each file read by its own header,
 as written.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,7 +19,9 @@ JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _CSV_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_ENVELOPE = "records array<map<string, string>>, complete boolean, _corrupt_record string"
-_REWRITTEN_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
+_REWRITTEN_NUMBER = r'(?:"\s*+:|[\[,])\s*+(?:-0|-?\d++[.eE])'
+# Marks a number that is passed through the parser as a string. No record can hold it already.
+_NUMBER_MARK = uuid.uuid4().hex
 _NEXT_NUMBER = rf'\G((?:{JSON_STRING}|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 _NEXT_STRING_VALUE = rf'\G((?:{JSON_STRING}\s*+:|[^"]++)*+){JSON_STRING}'
 
@@ -43,12 +46,26 @@ def detect_delimiter(header: Column) -> Column:
 
 def ends_inside_quotes(line: Column, delimiter: Column) -> Column:
     """Whether a line that starts a record ends within a quoted field."""
+    return line.contains('"') & _per_delimiter(delimiter, lambda d: line.rlike(_open_line(d)))
+
+
+def may_end_inside_quotes(line: Column) -> Column:
+    """:func:`ends_inside_quotes` for any of the :data:`DELIMITERS`."""
+    return line.contains('"') & line.rlike("|".join(map(_open_line, DELIMITERS)))
+
+
+def may_close_a_field(line: Column) -> Column:
+    """Whether a line that starts within quotes ends them before any of the :data:`DELIMITERS`."""
+    return line.rlike(f'^{_CSV_QUOTED_TEXT}"[{"".join(DELIMITERS)}]')
+
+
+def is_csv_record(text: Column, delimiter: Column) -> Column:
+    """Whether every quoted field of a text is closed where it should be."""
 
     def with_delimiter(d: str) -> Column:
-        closed_field = rf'(?:"{_CSV_QUOTED_TEXT}"|(?!"))[^{d}]*+[{d}]'
-        return line.rlike(rf'^(?:{closed_field})*+"{_CSV_QUOTED_TEXT}\z')
+        return text.rlike(rf"^{_csv_field(d)}(?:[{d}]{_csv_field(d)})*+\z")
 
-    return line.contains('"') & _per_delimiter(delimiter, with_delimiter)
+    return _per_delimiter(delimiter, with_delimiter)
 
 
 def csv_fields(record: Column, delimiter: Column) -> Column:
@@ -59,13 +76,12 @@ def csv_fields(record: Column, delimiter: Column) -> Column:
         return F.when(field.startswith('"'), inner).otherwise(field)
 
     def split_around_quotes(d: str) -> Column:
-        field = f'(?:"{_CSV_QUOTED_TEXT}"|(?!")[^{d}]*+)'
-        fields = F.regexp_extract_all(F.concat(record, F.lit(d)), F.lit(rf"\G({field})[{d}]"))
-        return F.when(record.rlike(rf"^{field}(?:[{d}]{field})*+\z"), fields)
+        each_field = F.lit(rf"\G({_csv_field(d)})[{d}]")
+        return F.regexp_extract_all(F.concat(record, F.lit(d)), each_field)
 
     plain = _per_delimiter(delimiter, lambda d: F.split(record, f"\\{d}"))
     quoted = F.transform(_per_delimiter(delimiter, split_around_quotes), unquote)
-    return F.when(record.contains('"'), quoted).otherwise(plain)
+    return F.when(~record.contains('"'), plain).when(is_csv_record(record, delimiter), quoted)
 
 
 def json_envelope(record: Column) -> Column:
@@ -83,10 +99,10 @@ def json_object(envelope: Column) -> Column:
 
 def json_values_as_written(record: Column, members: Column) -> Column:
     """The members' values. Spark turns ``1e2`` into ``100.0``; such records are read once more."""
-    values = F.map_values(members)
-    quoted = _values(F.regexp_replace(record, _NEXT_NUMBER, '$1"$2"'))
-    exact = F.zip_with(values, quoted, lambda a, b: F.when(_looks_nested(a), a).otherwise(b))
-    return F.when(record.rlike(_REWRITTEN_NUMBER), exact).otherwise(values)
+    marked = _values(F.regexp_replace(record, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+    marks = f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"'
+    exact = F.transform(marked, lambda value: F.regexp_replace(value, marks, "$1"))
+    return F.when(record.rlike(_REWRITTEN_NUMBER), exact).otherwise(F.map_values(members))
 
 
 def json_nested_flags(record: Column, members: Column) -> Column:
@@ -112,6 +128,14 @@ def by_name(names: Column, values: Column) -> Column:
     )
 
 
+def _csv_field(d: str) -> str:
+    return f'(?:"{_CSV_QUOTED_TEXT}"|(?!")[^{d}]*+)'
+
+
+def _open_line(d: str) -> str:
+    return rf'^(?:(?:"{_CSV_QUOTED_TEXT}"|(?!"))[^{d}]*+[{d}])*+"{_CSV_QUOTED_TEXT}\z'
+
+
 def _per_delimiter(delimiter: Column, build: Callable[[str], Column]) -> Column:
     """One branch per delimiter, so that each pattern is a constant and is compiled only once."""
     return F.coalesce(*[F.when(delimiter == d, build(d)) for d in DELIMITERS])

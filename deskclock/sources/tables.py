@@ -1,12 +1,13 @@
 """Finding the desk's tables in an input folder."""
 
 from collections.abc import Iterable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskclock.errors import MissingInputError
 from deskclock.session import run_together
+from deskclock.sources.folders import supported_files
 from deskclock.sources.text_tables import read_text_table
 from deskclock.storage.files import FileSystem, escape_glob, join
 from deskclock.storage.scratch import lasting_scratch
@@ -17,11 +18,17 @@ PARQUET_SUFFIXES = (".parquet", "")
 TEXT_SUFFIXES = (".csv", ".jsonl", ".ndjson", ".json")
 
 
+def names_of(table: str) -> list[str]:
+    """The names under which a table may be found, in order of preference."""
+    return [table, *OTHER_NAMES.get(table, [])]
+
+
 class InputFolder:
     """A folder with one entry per table, named after it.
 
     The entry is Parquet (``NAME.parquet`` or ``NAME/``), or CSV or JSON (``NAME.csv`` and so on):
-    one file, or a folder of them. Text is read as text columns and left to staging to type.
+    one file, or a folder of them. Where none lies at the top, all subfolders are searched for the
+    name in any case, and the first path counts. Text is left to staging to type.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,10 +47,6 @@ class InputFolder:
         """The full path of a table's entry."""
         return join(self.path, self.entry_of(table))
 
-    def bytes_of(self, table: str) -> int:
-        """The size of a table's files."""
-        return self._files.size(self.path_of(table))
-
     def read_all(self, tables: Iterable[str]) -> list[DataFrame]:
         """Several tables, opened side by side."""
         return run_together(self.spark, [partial(self.__getitem__, table) for table in tables])
@@ -57,12 +60,18 @@ class InputFolder:
         return self._tables[table]
 
     def _find(self, table: str) -> str | None:
-        names = [table, *OTHER_NAMES.get(table, [])]
-        entries = (name + suffix for name in names for suffix in PARQUET_SUFFIXES + TEXT_SUFFIXES)
-        return next((name for name in entries if self._files.exists(join(self.path, name))), None)
+        names = [name + end for name in names_of(table) for end in PARQUET_SUFFIXES + TEXT_SUFFIXES]
+        for name in names:
+            if self._files.exists(join(self.path, name)):
+                return name
+        return min((p for p in self._all_files if p.split("/")[-1].lower() in names), default=None)
+
+    @cached_property
+    def _all_files(self) -> list[str]:
+        return list(supported_files(self.spark, self.path))
 
     def _read(self, entry: str) -> DataFrame:
-        if not entry.endswith(TEXT_SUFFIXES):
+        if not entry.lower().endswith(TEXT_SUFFIXES):
             return self.spark.read.parquet(escape_glob(join(self.path, entry)))
         with lasting_scratch():
             return read_text_table(self.spark, self.path, entry)

@@ -4,17 +4,17 @@ Most exports are CSV with one record per line, which Spark's own reader splits a
 Only JSON, quoted line breaks and pieces with differing headers take the way through ``framing``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskclock.errors import RejectedRecordsError
 from deskclock.sources import framing, landing, records
+from deskclock.sources.folders import extension
 from deskclock.storage.files import escape_glob, join
 from deskclock.storage.scratch import materialize
 
 _MISFIT = "_misfit"
+_ALL_PIECES = {"recursiveFileLookup": True}
 
 
 def read_text_table(spark: SparkSession, folder: str, entry: str) -> DataFrame:
@@ -22,13 +22,11 @@ def read_text_table(spark: SparkSession, folder: str, entry: str) -> DataFrame:
 
     A malformed record is an error here; ``ingest_folder`` is the way to set such records aside.
     """
-    pieces = framing.supported_files(spark, folder, entry).get(entry, [])
-    paths = [escape_glob(join(folder, piece)) for piece in pieces]
-    is_csv = framing.extension(entry) == landing.CSV
-    if is_csv and paths and (delimiter := _delimiter_if_plain(spark.read.text(paths))):
-        rows, malformed = _read_plain_csv(spark, paths, delimiter)
+    path, is_csv = escape_glob(join(folder, entry)), extension(entry) == landing.CSV
+    if is_csv and (delimiter := _delimiter_if_plain(spark.read.text(path, **_ALL_PIECES))):
+        rows, malformed = _read_plain_csv(spark, path, delimiter)
     else:
-        files = framing.read_folder(spark, folder, entry)
+        files = framing.read_folder(spark, folder, entry, header=True)
         rows, malformed = landing.text_table(files, files.field_names())
     if count := malformed.count():
         raise RejectedRecordsError(f"{entry} holds {count} malformed records")
@@ -48,10 +46,8 @@ def _delimiter_if_plain(lines: DataFrame) -> str | None:
     return delimiter if pieces.where("not is_plain").isEmpty() else None
 
 
-def _read_plain_csv(
-    spark: SparkSession, paths: Sequence[str], delimiter: str
-) -> tuple[DataFrame, DataFrame]:
-    dialect = {"sep": delimiter, "header": True, "escape": '"'}
-    schema = spark.read.csv(paths, **dialect).schema.add(_MISFIT, "string")
-    rows = materialize(spark.read.csv(paths, schema, columnNameOfCorruptRecord=_MISFIT, **dialect))
+def _read_plain_csv(spark: SparkSession, path: str, delimiter: str) -> tuple[DataFrame, DataFrame]:
+    dialect = {"sep": delimiter, "header": True, "escape": '"', **_ALL_PIECES}
+    schema = spark.read.csv(path, **dialect).schema.add(_MISFIT, "string")
+    rows = materialize(spark.read.csv(path, schema, columnNameOfCorruptRecord=_MISFIT, **dialect))
     return rows.where(F.isnull(_MISFIT)).drop(_MISFIT), rows.where(F.isnotnull(_MISFIT))

@@ -48,15 +48,6 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def walk(self, folder: str, below: str = "") -> Iterator[str]:
-        """The paths of all files in a folder, or in its entry ``below``, relative to the folder."""
-        if not self.exists(join(folder, below)):
-            return
-        prefix = join(self.uri(folder), "")
-        entries = self._fs.listFiles(self._path(join(folder, below)), True)
-        while entries.hasNext():
-            yield entries.next().getPath().toString().removeprefix(prefix)
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,15 @@ from deskclock.storage.scratch import scratch_path
 STATUS_FILE = "_status"
 COMPLETE = "complete"
 
+# Each of these layers is derived from those before it.
+LAYER_ORDER = ["raw", "staging", "journey", "service_metrics", "escalation", "report"]
+
 
 class Warehouse:
     """Tables at ``root/LAYER/TABLE``, plain Parquet that any tool can read.
 
-    A layer counts as present only after its last build ran to the end, so a job never starts from
-    a mixture of old and new tables.
+    A layer counts as present only after its last build ran to the end, and only until a layer
+    before it is built again. So a job never starts from a mixture of old and new tables.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,8 +38,11 @@ class Warehouse:
 
     def is_complete(self, name: str) -> bool:
         """Whether the layer's last build ran to the end, and its input has not been replaced."""
-        status = self._status_file(name)
-        return self._files.exists(status) and self._files.read_text(status) == COMPLETE
+        return self._status(name)[:1] == [COMPLETE]
+
+    def last_built(self, name: str) -> list[str]:
+        """The tables that the last build of a complete layer wrote. It may hold older ones too."""
+        return self._status(name)[1:]
 
     def layer(self, name: str) -> "StoredLayer":
         """A completely built layer."""
@@ -47,14 +54,20 @@ class Warehouse:
     def building(self, name: str) -> Iterator["StoredLayer"]:
         """The layer for writing; it is marked complete if the block ends without an error.
 
+        The layers derived from it count as outdated from now on, though their files stay readable.
         Writing replaces tables, so a folder that holds files but is no layer is refused.
         """
         present = self._files.names(join(self.root, name))
         if present and STATUS_FILE not in present:
             raise UnsafeOutputError(f"{join(self.root, name)} holds files that are not a layer's")
+        # Last first, so that a stop in between leaves no complete layer after an outdated one.
+        for later in reversed(list(dropwhile(name.__ne__, LAYER_ORDER))[1:]):
+            if self.is_complete(later):
+                self._files.write_text(self._status_file(later), "outdated")
         self._files.write_text(self._status_file(name), "building")
-        yield StoredLayer(self.spark, join(self.root, name))
-        self._files.write_text(self._status_file(name), COMPLETE)
+        layer = StoredLayer(self.spark, join(self.root, name))
+        yield layer
+        self._files.write_text(self._status_file(name), "\n".join([COMPLETE, *layer.written]))
 
     def require_outside(self, name: str, input_folder: str) -> None:
         """Fail if building the layer would replace the very files that it is built from."""
@@ -62,10 +75,9 @@ class Warehouse:
         if join(FileSystem(self.spark, input_folder).uri(input_folder), "").startswith(own):
             raise UnsafeOutputError(f"the input {input_folder} lies within layer '{name}'")
 
-    def mark_outdated(self, name: str) -> None:
-        """Let no job build on the layer until it is rebuilt. Its files stay readable."""
-        if self.is_complete(name):
-            self._files.write_text(self._status_file(name), "outdated")
+    def _status(self, name: str) -> list[str]:
+        path = self._status_file(name)
+        return self._files.read_text(path).splitlines() if self._files.exists(path) else []
 
     def _status_file(self, name: str) -> str:
         return join(self.root, name, STATUS_FILE)
@@ -77,6 +89,7 @@ class StoredLayer:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.written: list[str] = []
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -96,6 +109,7 @@ class StoredLayer:
         """Replace a table's contents, and return them as stored."""
         path = join(self.path, table)
         rows.write.parquet(path, mode="overwrite")
+        self.written.append(table)
         self._tables[table] = self.spark.read.schema(rows.schema).parquet(escape_glob(path))
         return self._tables[table]
 

@@ -1,15 +1,23 @@
 """Stored layers: rebuilding, failing, resuming, and the command line."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
 
 from deskclock.__main__ import main
-from deskclock.errors import LayerFailedError, MissingInputError, UnsafeOutputError
+from deskclock.errors import (
+    LayerFailedError,
+    MissingInputError,
+    RejectedRecordsError,
+    UnsafeOutputError,
+)
 from deskclock.jobs import all_jobs
 from deskclock.plans import layers, queries
 from deskclock.schema import column_names
+from deskclock.sources.ingest import ingest_folder
+from deskclock.sources.loads import load_exports
 from deskclock.sources.tables import InputFolder
 from deskclock.storage.warehouse import Warehouse
 from tests.support import desks
@@ -100,6 +108,48 @@ def test_csv_exports_are_ingested_and_staged(spark, csv_exports, worked, tmp_pat
         layers.load_raw(Warehouse(spark, warehouse), InputFolder(spark, f"{warehouse}/raw"))
 
 
+@pytest.mark.parametrize("rebuilt", ["staging", "raw"])
+def test_rebuilding_a_layer_outdates_all_later_ones(spark, messy, worked, csv_exports, rebuilt):
+    warehouse = Warehouse.at(spark, None)
+    queries.run_full_refresh(spark, messy, warehouse.root)
+    if rebuilt == "staging":
+        queries.build_staging_layer(spark, worked, warehouse.root)
+    else:
+        ingest_folder(spark, csv_exports, warehouse.root)
+    with pytest.raises(MissingInputError, match="'journey' is missing or unfinished"):
+        layers.build_escalation(warehouse)
+    counts = queries.run_full_refresh(spark, worked, warehouse.root, layers.UNFINISHED)
+    assert_same_rows(counts, expected_rows("run_full_refresh", worked))
+
+
+@pytest.mark.parametrize("job", [queries.run_full_refresh, queries.run_from_landing_folder])
+def test_inputs_are_found_in_subfolders_and_in_any_case(spark, worked, csv_exports, tmp_path, job):
+    copies = {
+        f"{worked}/accounts.parquet": "2025/Accounts.PARQUET",
+        f"{worked}/agents.parquet": "2025/staff/Agents.parquet",
+        f"{csv_exports}/conversations.csv": "2025/Conversations.CSV",
+        f"{csv_exports}/conversation_events.csv": "CONVERSATION_EVENTS.csv",
+    }
+    (tmp_path / "nested/2025/staff").mkdir(parents=True)
+    for source, target in copies.items():
+        shutil.copy(source, tmp_path / "nested" / target)
+    warehouse = Warehouse.at(spark, None)
+    job(spark, str(tmp_path / "nested"), warehouse.root)
+    report = expected_rows("publish_stakeholder_report", worked)
+    assert_same_rows(layers.report_records(warehouse), report)
+
+
+def test_a_landing_folder_needs_all_inputs_and_a_strict_one_clean_records(spark, messy, worked):
+    warehouse = Warehouse.at(spark, None)
+    with pytest.raises(MissingInputError, match="holds table 'support_conversations'"):
+        load_exports(warehouse, worked)
+    with pytest.raises(RejectedRecordsError):
+        load_exports(warehouse, messy, strict=True)
+    rejected = warehouse.layer("quarantine")["rejected_records"].where("body = 'abc,xyz,1,x,,'")
+    assert rejected.select("file_path", "reason").collect() == [("a/Events.CSV", "unreadable id")]
+    assert not warehouse.is_complete("raw")
+
+
 def test_someone_elses_folder_is_not_built_over(spark, worked, tmp_path):
     foreign = tmp_path / "staging" / "stg_accounts" / "notes.txt"
     foreign.parent.mkdir(parents=True)
