@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deskclock.marts.escalation import WAIT
 from deskclock.marts.journey import in_state
-from deskclock.operators.keys import union_all
+from deskclock.operators.keys import finest_first, union_all
 from deskclock.schema import CONVERSATION_KEY, EVENT_KEY, EVENT_TYPES, State
 
 CHECK_KEY = ["dataset", "check_name"]
@@ -57,38 +57,39 @@ def staging_checks(
     """Volumes, repeats, missing times, events without a conversation and unknown event types."""
     rows = F.count("*")
     surplus_rows = F.sum(F.col("rows_of_key") - 1)
-    known = _rows_per_key(conversations, CONVERSATION_KEY)
-    orphans = _rows_per_key(events, CONVERSATION_KEY).join(known, CONVERSATION_KEY, "left_anti")
+    rows_and_undated = rows.alias("rows_of_key"), _is_null("created_at_utc").alias("undated")
+    unknown_types = F.count_if(~F.col("event_type").isin(EVENT_TYPES)).alias("unknown_types")
+    known = conversations.groupBy(*CONVERSATION_KEY).agg(*rows_and_undated)
+    logged = events.groupBy(*CONVERSATION_KEY).agg(*rows_and_undated, unknown_types)
+    is_known = known.select(*CONVERSATION_KEY, F.lit(True).alias("is_known"))
+    all_rows = F.zeroifnull(F.sum("rows_of_key"))
+    orphans = F.sum(F.when(F.isnull("is_known"), F.col("rows_of_key")))
     return union_all(
         [
             _checks("accounts", accounts, rows=rows),
             _checks("agents", agents, rows=rows),
             _checks(
                 "conversations",
-                conversations,
-                rows=rows,
-                raw_exact_duplicates_removed=raw_conversation_rows - rows,
-                missing_created_at=_is_null("created_at_utc"),
+                known,
+                rows=all_rows,
+                raw_exact_duplicates_removed=raw_conversation_rows - all_rows,
+                missing_created_at=F.sum("undated"),
+                duplicate_conversation_key=surplus_rows,
             ),
-            _checks("conversations", known, duplicate_conversation_key=surplus_rows),
             _checks(
                 "conversation_events",
-                events,
-                rows=rows,
-                raw_exact_duplicates_removed=raw_event_rows - rows,
-                missing_created_at=_is_null("created_at_utc"),
-                unknown_event_type=F.count_if(~F.col("event_type").isin(EVENT_TYPES)),
+                logged.join(is_known, finest_first(CONVERSATION_KEY), "left"),
+                rows=all_rows,
+                raw_exact_duplicates_removed=raw_event_rows - all_rows,
+                missing_created_at=F.sum("undated"),
+                unknown_event_type=F.sum("unknown_types"),
+                events_without_matching_conversation=orphans,
             ),
             _checks(
                 "conversation_events",
                 _rows_per_key(events, EVENT_KEY),
                 duplicate_event_key=surplus_rows,
             ),
-            _checks(
-                "conversation_events",
-                orphans,
-                events_without_matching_conversation=F.sum("rows_of_key"),
-            ),
         ]
     )
 

@@ -7,6 +7,12 @@ from deskclock.marts import catalog, checks, escalation, journey, reports, servi
 from deskclock.marts.measures import summarise
 from deskclock.operators.keys import union_all, union_labelled
 from deskclock.plans.desk import Desk, EventLog
+from deskclock.schema import CONVERSATION_KEY
+
+# What the findings and the charts show of the facts: their labels, and the means that they rank by.
+_RANKED_FACTS = """account_id account_name team_name resolution_level resolution_time_minutes
+    human_service_minutes first_human_assignee_id first_human_assigned_at_utc
+    first_human_reply_created_at_utc""".split()
 
 
 def stg_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +135,7 @@ def report_key_insights(
     spark: SparkSession, data_dir: str, wording: reports.Wording = reports.DEFAULT_WORDING
 ) -> DataFrame:
     """Three findings in words: the gap between tiers, the slowest account, the longest wait."""
-    desk = Desk.open(spark, data_dir).with_stored_facts()
+    desk = Desk.open(spark, data_dir).with_stored_facts(_RANKED_FACTS)
     levels = service.by_resolution_level(desk.metrics, ["avg_human_service_minutes"])
     return reports.key_insights(levels, _account_means(desk), _team_means(desk), wording)
 
@@ -138,7 +144,7 @@ def report_ranked_bars(
     spark: SparkSession, data_dir: str, accounts: int = 10, teams: int = 15
 ) -> DataFrame:
     """The two bar charts: the slowest accounts and the teams with the longest waits."""
-    desk = Desk.open(spark, data_dir).with_stored_facts()
+    desk = Desk.open(spark, data_dir).with_stored_facts(_RANKED_FACTS)
     charts = {
         "accounts": reports.ranked_bars(
             reports.ACCOUNT_RANKING, _account_means(desk), "account_name", accounts
@@ -171,7 +177,12 @@ def conversation_lookup(
 
 def journey_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """A preview of the journey summaries with the lowest conversation ids."""
-    return journey.journey_sample(conversation_journey_summary(spark, data_dir), size)
+    desk, number = Desk.open(spark, data_dir), F.col("conversation_id")
+    keys = desk.cleaned_conversations.where(number.isNotNull()).select(*CONVERSATION_KEY).distinct()
+    found, highest = keys.orderBy(number).limit(size).agg(F.count("*"), F.max(number)).first()
+    if found == size:
+        desk = desk.restricted_to(number <= highest)
+    return journey.journey_sample(desk.journeys, size)
 
 
 def resolution_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
