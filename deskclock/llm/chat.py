@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 from deskclock.llm.batches import SLICE_BYTES, Columns, map_partitions
 from deskclock.llm.documents import text_of
 from deskclock.llm.vocabulary import load_tokenizer
-from deskclock.operators.skew import join_dimension
-from deskclock.storage.scratch import materialize
+from deskclock.operators.ordered import OrderedGroups, running_sum
+from deskclock.operators.skew import split_by_size
 
 Turn = tuple[str, str]
 Span = tuple[int, int]
@@ -32,6 +32,7 @@ MAX_RECORD_CHARS = 1 << 20
 # What a turn counts toward that size besides its role and text.
 TURN_OVERHEAD_CHARS = 32
 
+_TURN_ORDER = ["turn", "role", "text"]
 _RECORDS = """conv_id long, part long, is_whole boolean,
     text string, input_ids array<int>, loss_mask array<boolean>"""
 
@@ -121,8 +122,9 @@ def format_conversations(
     ties by role and text; repeated rows all stay. A null role or text is empty, and the rows with a
     null ``conv_id`` are one conversation.
 
-    A conversation is one record. Beyond ``max_record_chars`` it is cut between turns into several,
-    which different tasks encode and ``part`` orders. No turn is ever cut or left out.
+    A conversation is one record. Beyond ``max_record_chars`` it becomes several, which different
+    tasks encode and ``part`` orders. Each has the turns that start within so many characters: no
+    turn is ever cut or left out.
     """
     tokenizer = chat_tokenizer(tokenizer_path, template)
     added = tokenizer.get_added_tokens_decoder().values()
@@ -132,7 +134,7 @@ def format_conversations(
 
     def encode(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         done, chars = [], 0
-        for identity, record in _records(slices, max_record_chars):
+        for identity, record in _records(slices):
             text, spans = template.render(record)
             encoding = shared.value.encode(text, add_special_tokens=False)
             ids = np.array(encoding.ids, np.int32)
@@ -143,50 +145,32 @@ def format_conversations(
         if done:
             yield _as_columns(done)
 
-    stretches = _in_stretches(turns, max_record_chars).repartition("conv_id", "stretch")
-    order = "conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text"
-    return map_partitions(stretches.sortWithinPartitions(*order), encode, _RECORDS)
+    parts = _in_parts(turns, max_record_chars).repartition("conv_id", "part")
+    order = "conv_id", "part", *map(F.asc_nulls_last, _TURN_ORDER)
+    return map_partitions(parts.sortWithinPartitions(*order), encode, _RECORDS)
 
 
-def _in_stretches(turns: DataFrame, max_chars: int) -> DataFrame:
-    """Give the rows of an oversized conversation a ``stretch``: an equal range of its turns."""
-    turn = F.col("turn").cast("double")
+def _in_parts(turns: DataFrame, max_chars: int) -> DataFrame:
+    """Give each row the ``part`` in which it starts. Only oversized conversations are measured."""
     conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")
     rows = turns.select(conversation, "turn", text_of("role"), text_of("text"))
-    chars = F.sum(F.length("role") + F.length("text") + TURN_OVERHEAD_CHARS)
-    sizes = rows.groupBy("conversation").agg(
-        F.ceil(chars / max_chars).alias("stretches"),
-        F.min(turn).alias("first"),
-        (F.max(turn) - F.min(turn) + 1).alias("range"),
-    )
-    sized = join_dimension(rows, materialize(sizes.where("stretches > 1")), ["conversation"])
-    stretch = F.floor((turn - F.col("first")) / F.col("range") * F.col("stretches"))
-    return sized.select(
-        "conversation.conv_id",
-        F.coalesce(stretch, "stretches", F.lit(0)).alias("stretch"),
-        F.isnull("stretches").alias("is_whole"),
-        "turn",
-        "role",
-        "text",
-    )
-
-
-def _records(
-    slices: Iterator[pa.RecordBatch], max_chars: int
-) -> Iterator[tuple[tuple, list[Turn]]]:
-    """The turns of each record. A stretch that is still too long is cut as it streams by."""
-    names = "conv_id", "stretch", "is_whole", "role", "text"
+    chars = F.length("role") + F.length("text") + TURN_OVERHEAD_CHARS
+    sizes = rows.groupBy("conversation").agg(F.sum(chars).alias("count"))
+    whole, oversized = split_by_size(rows, sizes, ["conversation"], max_chars)
+    parts = whole.withColumns({"part": F.lit(0), "is_whole": F.lit(True)})
+    if oversized is not None:
+        in_order = OrderedGroups.of(oversized, ["conversation"], _TURN_ORDER)
+        part = F.floor((F.col("end") - chars) / max_chars).alias("part")
+        measured = in_order.scan(end=running_sum(chars)).rows
+        parts = parts.union(measured.select(*rows.columns, part, F.lit(False)))
+    return parts.select("conversation.conv_id", "part", "is_whole", *_TURN_ORDER)
+
+
+def _records(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[Turn]]]:
+    names = "conv_id", "part", "is_whole", "role", "text"
     rows = (row for part in slices for row in zip(*(part[name].to_pylist() for name in names)))
-    for (conv_id, stretch, is_whole), members in groupby(rows, key=lambda row: row[:3]):
-        part, record, chars = stretch << 32, [], 0
-        for *_, role, text in members:
-            size = len(role) + len(text) + TURN_OVERHEAD_CHARS
-            if record and chars + size > max_chars:
-                yield (conv_id, part, is_whole), record
-                part, record, chars = part + 1, [], 0
-            record.append((role, text))
-            chars += size
-        yield (conv_id, part, is_whole), record
+    for identity, members in groupby(rows, key=lambda row: row[:3]):
+        yield identity, [row[3:] for row in members]
 
 
 def _as_columns(records: list[tuple]) -> Columns:

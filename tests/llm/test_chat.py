@@ -89,8 +89,8 @@ def test_odd_conversations_come_back_whole(spark, vocabulary, settings, max_char
         long_chat = records.where("conv_id = 2").select("part", "text").collect()
     assert len(audited) == 6
     assert {row.conv_id: row[1:5] for row in audited} == plain_digests(rows)
-    assert max(len(record.text) for record in long_chat) <= max_chars
-    assert (len({record.part >> 32 for record in long_chat}) > 10) == (max_chars == 500)
+    assert max(record.text.rindex(TEXT_ONLY.role_mark) for record in long_chat) < max_chars
+    assert (len({record.part for record in long_chat}) > 10) == (max_chars == 500)
 
 
 def test_an_empty_table_has_no_records(spark, vocabulary):
