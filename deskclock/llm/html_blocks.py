@@ -71,11 +71,18 @@ class Element:
     parent: "Element | None"
     first_block: int
     end_block: int = 0
+    attributes: str = ""
     unseen: bool = False
     furniture: bool = False
     article_level: int = 0
     """2 within a declared article, 1 within the declared main area, else 0."""
 
+    @property
+    def make(self) -> tuple | None:
+        """What the sections of one text have in common; a bare ``div`` has nothing to tell by."""
+        is_telling = self.attributes or self.tag == "section"
+        return (self.parent, self.tag, self.attributes) if is_telling else None
+
 
 @dataclass(slots=True)
 class Block:
@@ -120,8 +127,8 @@ def block_features(page: Page) -> np.ndarray:
     """
     furniture = _furniture(page)
     prose = [block for block in page.blocks if block.element not in furniture]
-    top_level = max((block.element.article_level for block in prose), default=0)
-    prose = [block for block in prose if block.element.article_level == top_level]
+    top_level = _credible_level(prose)
+    prose = [block for block in prose if block.element.article_level >= top_level]
     densest = _densest(page, prose)
     density_level = 2 if len(densest) < len(page.blocks) else 1
     _, prose_tag = max(((block.words, block.element.tag) for block in prose), default=(0, "p"))
@@ -171,8 +178,26 @@ def _heads_an_article(heading: Element, furniture: set[Element]) -> bool:
     return heading.article_level > 0 and heading.parent.parent not in furniture
 
 
-def _densest(page: Page, prose: list[Block]) -> range:
-    """The blocks of the container whose passages weigh most; those one level down count half."""
+def _credible_level(prose: list[Block]) -> int:
+    """The highest declared level, unless it lacks both the headline and most of the words."""
+
+    def headlines_and_words(level: int) -> tuple[int, int]:
+        blocks = [block for block in prose if block.element.article_level >= level]
+        return sum(b.element.tag == "h1" for b in blocks), sum(b.words for b in blocks)
+
+    all_headlines, all_words = headlines_and_words(0)
+    for level in (2, 1):
+        headlines, words = headlines_and_words(level)
+        if words and (headlines or not all_headlines or 2 * words > all_words):
+            return level
+    return 0
+
+
+def _densest(page: Page, prose: list[Block]) -> set[int]:
+    """The blocks of the container whose passages weigh most, and of its siblings of the same make.
+
+    Passages one level down count half, and those beside a headline threefold.
+    """
     container, weights = {}, Counter()
     for element in page.elements:
         blocks = element.end_block - element.first_block
@@ -183,8 +208,10 @@ def _densest(page: Page, prose: list[Block]) -> range:
         own, words = container[block.element], block.words * (1 - block.link_density)
         weights[own] += words
         weights[own.parent or own] += words / 2
-    densest = max(weights, key=weights.get, default=None)
-    return range(densest.first_block, densest.end_block) if densest else range(0)
+    headed = {container[block.element] for block in prose if block.element.tag == "h1"}
+    best = max(weights, key=lambda own: weights[own] * (3 if own in headed else 1), default=None)
+    alike = (e for e in weights if e is best or e.make and e.make == best.make)
+    return {index for element in alike for index in range(element.first_block, element.end_block)}
 
 
 class _Reader:
@@ -236,6 +263,7 @@ class _Reader:
             tag,
             parent,
             first_block=len(self._page.blocks),
+            attributes=attributes,
             unseen=parent.unseen or tag in UNSEEN_TAGS or bool(_HIDDEN.search(attributes)),
             furniture=tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS),
             article_level=max(parent.article_level, 2 * is_article, is_main),

@@ -31,6 +31,10 @@ PAGES = {
         <div class="comment-list">{f'<div class="content">{REMARK}</div>' * 8}</div>""",
     "meaningless names": f"""<div class=c1>{MENU}</div><div class=c2><div class=c3>{STORY}</div>
         <div class=c4>{REMARK}{MENU}</div></div><div class=c5>© Example</div>""",
+    "split by a box": f"""<div class=a>{MENU}</div><div class=b><h1>The title</h1><p>{FIRST}</div>
+        <div class=c>{REMARK}</div><div class=b><p>Short.<p>{SECOND} <a href=/x>See</a>.</div>""",
+    "unnamed comments": f"<div>{MENU}</div><div>{STORY}</div><div>{REMARK * 8}</div>",
+    "teasers as articles": f"<div>{STORY}</div><div>{f'<article>{REMARK}</article>' * 2}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}<tr><td>© Example</table>",
     "in one form": f"<form><div>{MENU}</div><div>{STORY}</div><div>© Example</div></form>",
     "flat": f"<div>{MENU}</div><div>Welcome, guest</div>{STORY}<div>© Example</div>",
