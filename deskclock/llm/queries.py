@@ -16,8 +16,9 @@ from deskclock.sources.tables import InputFolder
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in sequences of 2048 tokens."""
-    return stages.pack(spark, _documents(spark, data_dir), data_dir)
+    """Where every piece of every document lies in sequences of 2048 tokens, and its checksum."""
+    pieces = stages.pack(spark, _documents(spark, data_dir), data_dir)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

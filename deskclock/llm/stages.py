@@ -48,17 +48,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack every row, and list the pieces with a checksum of the ids that their sequence holds."""
+    """Pack every row, and list each piece with its place and the ``ids`` that lie there."""
     path = tokenizer_file(TOKENIZER)
     sequences = pack_sequences(docs, path, END_OF_DOCUMENT_ID, drops_white_space=True)
     width = ID_TYPE.itemsize
     ids = F.substring("input_ids", F.col("offset") * width + 1, F.col("length") * width)
-    return sequences.select("sequence_id", "input_ids", F.inline("pieces")).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32(ids).alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    pieces = sequences.select("sequence_id", "input_ids", F.inline("pieces"))
+    place = "doc_tokens", "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", ids.alias("ids"), *place)
