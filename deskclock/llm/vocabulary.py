@@ -12,7 +12,8 @@ from deskclock.errors import MissingInputError
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED_WORDS = 1 << 20
+# With a slice's new words this stays below 2 ** 20, where Arrow's hash table would grow fourfold.
+MAX_REMEMBERED_WORDS = 850_000
 WORDS_AT_ONCE = 256
 
 _MARKER_WORD = "^"
@@ -60,6 +61,7 @@ class WordEncoder(TextEncoder):
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
+        pa.default_memory_pool().release_unused()
         words_per_text = pc.ascii_split_whitespace(texts)
         # Of too many words those that came first stay, as most frequent ones are among them.
         is_full = len(self._words) > MAX_REMEMBERED_WORDS
