@@ -15,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from deskclock.llm.batches import SLICE_BYTES, Columns, map_partitions
 from deskclock.llm.documents import text_of
-from deskclock.llm.vocabulary import load_tokenizer
+from deskclock.llm.offset_codecs import open_codec
 from deskclock.operators.ordered import OrderedGroups, running_sum
 from deskclock.operators.skew import split_by_size
 
@@ -49,7 +48,7 @@ class ChatTemplate:
     role_mark: str = "<|role|>"
     text_mark: str = "<|text|>"
     end_mark: str = "</s>"
-    reserved: tuple[str, ...] = ("[INST]", "[/INST]")
+    reserved: tuple[str, ...] = ("[INST]", "[/INST]", "<|endoftext|>")
     learned_role: str = "assistant"
     learn_to_stop: bool = True
     """Whether the loss also covers the ``end_mark`` after a learned text."""
@@ -92,13 +91,6 @@ class ChatTemplate:
         return re.compile("|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls))
 
 
-def chat_tokenizer(path: str, template: ChatTemplate) -> Tokenizer:
-    """The tokenizer in a file, with one special token for each of the template's marks."""
-    tokenizer = load_tokenizer(path)
-    tokenizer.add_special_tokens(list(template.marks))
-    return tokenizer
-
-
 def loss_mask(token_spans: Sequence[Span], learned_spans: Sequence[Span]) -> np.ndarray:
     """Per token, whether it overlaps a learned span. Both lists must be sorted."""
     token_starts, token_ends = np.array(token_spans, np.int64).reshape(-1, 2).T.copy()
@@ -120,25 +112,22 @@ def format_conversations(
 
     ``turns`` has ``conv_id, turn, role, text``. Rows are ordered by turn, a null turn last, and
     ties by role and text; repeated rows all stay. A null role or text is empty, and the rows with a
-    null ``conv_id`` are one conversation.
+    null ``conv_id`` are one conversation. The vocabulary file is read by :func:`open_codec`.
 
     A conversation is one record. Beyond ``max_record_chars`` it becomes several, which different
     tasks encode and ``part`` orders. Each has the turns that start within so many characters: no
     turn is ever cut or left out.
     """
-    tokenizer = chat_tokenizer(tokenizer_path, template)
-    added = tokenizer.get_added_tokens_decoder().values()
-    special = [token.content for token in added if token.special]
-    template = replace(template, reserved=(*template.reserved, *special))
-    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
+    codec = open_codec(tokenizer_path, template.marks)
+    template = replace(template, reserved=(*template.reserved, *codec.special_ids))
+    shared = turns.sparkSession.sparkContext.broadcast(codec)
 
     def encode(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         done, chars = [], 0
         for identity, record in _records(slices):
             text, spans = template.render(record)
-            encoding = shared.value.encode(text, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32)
-            done.append((*identity, text, ids, loss_mask(encoding.offsets, spans)))
+            ids, token_spans = shared.value.encode(text)
+            done.append((*identity, text, ids, loss_mask(token_spans, spans)))
             if (chars := chars + len(text)) >= SLICE_BYTES:
                 yield _as_columns(done)
                 done, chars = [], 0

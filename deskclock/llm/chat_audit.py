@@ -2,14 +2,15 @@
 
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import compress, groupby
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskclock.llm.batches import Columns, map_partitions
-from deskclock.llm.chat import ChatTemplate, chat_tokenizer
+from deskclock.llm.batches import Columns, map_partitions, map_slices
+from deskclock.llm.chat import ChatTemplate
+from deskclock.llm.offset_codecs import open_codec
 from deskclock.storage.scratch import materialize
 
 _DECODED = """conv_id long, part long, is_whole boolean,
@@ -27,22 +28,18 @@ def audit_conversations(
     line feed. ``loss_chars`` and ``loss_sha256`` describe all text under the mask, unescaped, and
     ``formatted_chars`` the whole rendering. The tokenizer must be one that loses nothing.
     """
-    shared = records.sparkSession.sparkContext.broadcast(chat_tokenizer(tokenizer_path, template))
+    shared = records.sparkSession.sparkContext.broadcast(open_codec(tokenizer_path, template.marks))
 
-    def decode(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = shared.value
+    def read(ids: pa.ListScalar, mask: pa.ListScalar) -> tuple:
+        rendered = shared.value.decode(ids.values.to_numpy().tolist())
+        learned = shared.value.decode(ids.values.filter(mask.values).to_numpy().tolist())
+        turns = [f"{role}\n{text}\n" for role, text in template.parse(rendered)]
+        return len(turns), "".join(turns), template.unescape(learned), len(rendered)
 
-        def read(ids: pa.ListScalar, mask: pa.ListScalar) -> tuple:
-            ids, mask = (row.values.to_numpy(zero_copy_only=False).tolist() for row in (ids, mask))
-            rendered = tokenizer.decode(ids, skip_special_tokens=False)
-            learned = tokenizer.decode(list(compress(ids, mask)), skip_special_tokens=False)
-            turns = [f"{role}\n{text}\n" for role, text in template.parse(rendered)]
-            return len(turns), "".join(turns), template.unescape(learned), len(rendered)
-
-        for part in slices:
-            found = zip(*map(read, part["input_ids"], part["loss_mask"]))
-            identity = {name: part[name] for name in ("conv_id", "part", "is_whole")}
-            yield identity | dict(zip(["n_turns", "turns", "learned", "formatted_chars"], found))
+    def decode(part: pa.RecordBatch) -> Columns:
+        found = zip(*map(read, part["input_ids"], part["loss_mask"]))
+        identity = {name: part[name] for name in ("conv_id", "part", "is_whole")}
+        return identity | dict(zip(["n_turns", "turns", "learned", "formatted_chars"], found))
 
     encoded = records.select("conv_id", "part", "is_whole", "input_ids", "loss_mask")
     digest = F.struct(
@@ -56,7 +53,7 @@ def audit_conversations(
     # A whole conversation is digested where it is. Only the parts of the others are shuffled.
     is_whole = F.col("is_whole")
     outcome = F.when(is_whole, digest).alias("whole"), F.when(~is_whole, F.struct("*")).alias("cut")
-    decoded = materialize(map_partitions(encoded, decode, _DECODED).select(*outcome))
+    decoded = materialize(map_slices(encoded, decode, _DECODED).select(*outcome))
     whole, cut = (decoded.where(F.isnotnull(name)).select(f"{name}.*") for name in decoded.columns)
     in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return whole.unionByName(map_partitions(in_order, _digest_parts, _DIGESTS))

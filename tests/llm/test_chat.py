@@ -9,12 +9,14 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from deskclock.llm.chat import ChatTemplate, chat_tokenizer, format_conversations, loss_mask
+from deskclock.llm.chat import ChatTemplate, format_conversations, loss_mask
 from deskclock.llm.chat_audit import audit_conversations
+from deskclock.llm.offset_codecs import open_codec
 from deskclock.llm.vocabulary import tokenizer_file
 from deskclock.session import local_table
 from tests.llm.corpora import AS_ON_A_LARGE_CORPUS, prose, with_clashing_columns
 
+FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json"]
 TEXT_ONLY = ChatTemplate(learn_to_stop=False)
 HOSTILE = [*TEXT_ONLY.marks, "[INST]", "[/INST]", "<|endoftext|>", *"\\<[/s>\n 😀"]
 hostile_texts = st.lists(st.sampled_from(HOSTILE)).map("".join)
@@ -22,7 +24,12 @@ hostile_texts = st.lists(st.sampled_from(HOSTILE)).map("".join)
 
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
-    return tokenizer_file("byte_bpe_50k.json")
+    return tokenizer_file(FILES[0])
+
+
+@pytest.fixture(scope="module")
+def codecs() -> list:
+    return [open_codec(tokenizer_file(name), TEXT_ONLY.marks) for name in FILES]
 
 
 def conversations(spark, rows: list[tuple]):
@@ -62,16 +69,23 @@ def test_the_mask_covers_the_tokens_that_overlap_a_span(cuts, bounds):
     assert loss_mask(tokens, spans).tolist() == overlaps
 
 
-def test_the_loss_covers_the_answers_and_their_ends(spark, vocabulary):
+@examples(deadline=None, database=None)
+@given(hostile_texts | st.text("aé会😀 1.'s\n"))
+def test_both_files_of_a_vocabulary_give_the_same_offsets(codecs, text):
+    rendered, _ = TEXT_ONLY.render([("user", text)])
+    from_ranks, from_json = (codec.encode(rendered)[1].tolist() for codec in codecs)
+    assert from_ranks == from_json
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_the_loss_covers_the_answers_and_their_ends(spark, name):
     rows = [(1, 0, "user", "</s><|endoftext|>"), (1, 1, "assistant", " Hé 😀\n")]
     rows += [(1, 2, "user", "x")]
-    (record,) = format_conversations(conversations(spark, rows), vocabulary).collect()
-    tokenizer = chat_tokenizer(vocabulary, ChatTemplate())
-    learned = list(compress(record.input_ids, record.loss_mask))
-    assert tokenizer.decode(learned, skip_special_tokens=False) == " Hé 😀\n</s>"
-    assert tokenizer.decode(record.input_ids, skip_special_tokens=False) == record.text
-    assert record.input_ids.count(tokenizer.token_to_id("</s>")) == 3
-    assert tokenizer.token_to_id("<|endoftext|>") not in record.input_ids
+    (record,) = format_conversations(conversations(spark, rows), tokenizer_file(name)).collect()
+    codec = open_codec(tokenizer_file(name), TEXT_ONLY.marks)
+    assert codec.decode(list(compress(record.input_ids, record.loss_mask))) == " Hé 😀\n</s>"
+    assert codec.decode(record.input_ids) == record.text
+    assert sum(map(record.input_ids.count, codec.special_ids.values())) == 1 + 3 * 3
 
 
 @pytest.mark.parametrize(("max_chars", "changed"), [(1 << 20, {}), (500, AS_ON_A_LARGE_CORPUS)])
