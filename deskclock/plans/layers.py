@@ -109,19 +109,27 @@ def build_service_metrics(warehouse: Warehouse) -> DataFrame:
     """Store the service times and their rollups from the journey layer, and return the checks."""
     journeys = warehouse.layer("journey")["conversation_journey_summary"]
     with warehouse.building("service_metrics") as layer:
-        metrics = layer.write("service_time_metrics", service.service_time_metrics(journeys))
-        rollups = {name: rollup(metrics) for name, rollup in SERVICE_ROLLUPS.items()}
+        # The metrics only rename and compare columns, so the rollups need not wait for their table.
+        metrics = service.service_time_metrics(journeys)
+        tables = {name: rollup(metrics) for name, rollup in SERVICE_ROLLUPS.items()}
+        tables["service_time_metrics"] = metrics
         counts = checks.service_metrics_checks(metrics)
-        return _finish(layer, "service_metrics_quality_checks", counts, **rollups)
+        return _finish(layer, "service_metrics_quality_checks", counts, **tables)
 
 
 def build_escalation(warehouse: Warehouse) -> DataFrame:
     """Store the escalations from the journey and service-metrics layers, and return the checks."""
     intervals = warehouse.layer("journey")["conversation_journey_intervals"]
     metrics = warehouse.layer("service_metrics")["service_time_metrics"]
-    hot = HotKeys.detect(metrics, CONVERSATION_KEY)
     with warehouse.building("escalation") as layer:
-        firsts = layer.write("first_human_assignment", escalation.first_human_assignment(intervals))
+        firsts = escalation.first_human_assignment(intervals)
+        firsts, hot = run_together(
+            warehouse.spark,
+            [
+                partial(layer.write, "first_human_assignment", firsts),
+                partial(HotKeys.detect, metrics, CONVERSATION_KEY),
+            ],
+        )
         escalations = escalation.escalation_metrics(metrics, firsts, hot)
         escalations = layer.write("human_escalation_metrics", escalations)
         rollups = {name: rollup(escalations) for name, rollup in ESCALATION_ROLLUPS.items()}
@@ -152,12 +160,15 @@ def publish_report(
     }
     totals = summarise(served["service_time_metrics"], [], reports.KPIS.measures)
     with warehouse.building("report") as layer:
-        layer.write_all({reports.KPIS.name: reports.KPIS.table(totals), **ordered})
-        ordered[reports.KPIS.name] = layer[reports.KPIS.name].coalesce(1)
-        paths = {name: join(folder, f"{name}.csv") for name in ordered}
-        run_together(
-            spark, [partial(csv_export.write_report, ordered[name], paths[name]) for name in paths]
-        )
+
+        def export(name: str, rows: DataFrame) -> None:
+            csv_export.write_report(rows, join(folder, f"{name}.csv"))
+
+        def publish_totals(name: str = reports.KPIS.name) -> None:
+            export(name, layer.write(name, reports.KPIS.table(totals)).coalesce(1))
+
+        jobs = [partial(job, *each) for each in ordered.items() for job in (layer.write, export)]
+        run_together(spark, [publish_totals, *jobs])
     return report_records(warehouse, folder)
 
 
@@ -280,14 +291,13 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 def _stored_exports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The raw tables. One that is stored under two of its names counts as it was loaded last."""
     layer = warehouse.layer(RAW_LAYER)
-    newest_first = warehouse.last_built(RAW_LAYER), layer.table_names()
+    newest_first = layer.written, layer.table_names()
 
     def read(table: str) -> DataFrame:
         stored = (name for load in newest_first for name in names_of(table) if name in load)
         return layer[next(stored, table)]
 
-    tables = [export.table for export in staging.EXPORTS]
-    return dict(zip(tables, run_together(warehouse.spark, [partial(read, t) for t in tables])))
+    return {export.table: read(export.table) for export in staging.EXPORTS}
 
 
 def _finish(layer: StoredLayer, name: str, counts: DataFrame, **rollups: DataFrame) -> DataFrame:

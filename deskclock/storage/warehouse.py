@@ -1,11 +1,13 @@
 """Layers of Parquet tables that are rebuilt in full."""
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from deskclock.errors import MissingInputError, UnsafeOutputError
 from deskclock.session import run_together
@@ -38,17 +40,14 @@ class Warehouse:
 
     def is_complete(self, name: str) -> bool:
         """Whether the layer's last build ran to the end, and its input has not been replaced."""
-        return self._status(name)[:1] == [COMPLETE]
-
-    def last_built(self, name: str) -> list[str]:
-        """The tables that the last build of a complete layer wrote. It may hold older ones too."""
-        return self._status(name)[1:]
+        return self._status(name)[0] == COMPLETE
 
     def layer(self, name: str) -> "StoredLayer":
         """A completely built layer."""
-        if not self.is_complete(name):
+        state, schemas = self._status(name)
+        if state != COMPLETE:
             raise MissingInputError(f"layer '{name}' is missing or unfinished in {self.root}")
-        return StoredLayer(self.spark, join(self.root, name))
+        return StoredLayer(self.spark, join(self.root, name), schemas)
 
     @contextmanager
     def building(self, name: str) -> Iterator["StoredLayer"]:
@@ -65,9 +64,9 @@ class Warehouse:
             if self.is_complete(later):
                 self._files.write_text(self._status_file(later), "outdated")
         self._files.write_text(self._status_file(name), "building")
-        layer = StoredLayer(self.spark, join(self.root, name))
+        layer = StoredLayer(self.spark, join(self.root, name), {})
         yield layer
-        self._files.write_text(self._status_file(name), "\n".join([COMPLETE, *layer.written]))
+        self._files.write_text(self._status_file(name), f"{COMPLETE}\n{json.dumps(layer.written)}")
 
     def require_outside(self, name: str, input_folder: str) -> None:
         """Fail if building the layer would replace the very files that it is built from."""
@@ -75,21 +74,27 @@ class Warehouse:
         if join(FileSystem(self.spark, input_folder).uri(input_folder), "").startswith(own):
             raise UnsafeOutputError(f"the input {input_folder} lies within layer '{name}'")
 
-    def _status(self, name: str) -> list[str]:
+    def _status(self, name: str) -> tuple[str, dict[str, dict]]:
         path = self._status_file(name)
-        return self._files.read_text(path).splitlines() if self._files.exists(path) else []
+        text = self._files.read_text(path) if self._files.exists(path) else ""
+        state, _, schemas = text.partition("\n")
+        return state, json.loads(schemas or "{}")
 
     def _status_file(self, name: str) -> str:
         return join(self.root, name, STATUS_FILE)
 
 
 class StoredLayer:
-    """The tables of one layer, by name."""
+    """The tables of one layer, by name.
+
+    ``written`` has the schemas of those that the last build wrote, so opening one takes no job.
+    Tables of earlier builds may lie beside them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, written: dict[str, dict]):
         self.spark = spark
         self.path = path
-        self.written: list[str] = []
+        self.written = written
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -97,7 +102,10 @@ class StoredLayer:
             path = join(self.path, table)
             if not FileSystem(self.spark, path).exists(path):
                 raise MissingInputError(f"table '{table}' is missing from {self.path}")
-            self._tables[table] = self.spark.read.parquet(escape_glob(path))
+            reader = self.spark.read
+            if table in self.written:
+                reader = reader.schema(StructType.fromJson(self.written[table]))
+            self._tables[table] = reader.parquet(escape_glob(path))
         return self._tables[table]
 
     def table_names(self) -> list[str]:
@@ -107,11 +115,10 @@ class StoredLayer:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents, and return them as stored."""
-        path = join(self.path, table)
-        rows.write.parquet(path, mode="overwrite")
-        self.written.append(table)
-        self._tables[table] = self.spark.read.schema(rows.schema).parquet(escape_glob(path))
-        return self._tables[table]
+        rows.write.parquet(join(self.path, table), mode="overwrite")
+        self.written[table] = rows.schema.jsonValue()
+        self._tables.pop(table, None)
+        return self[table]
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """:meth:`write` for tables that do not depend on each other, side by side."""
