@@ -23,7 +23,7 @@ SEQUENCE_TOKENS = 2048
 
 # The text of one group. Some hundreds of sequences are enough to leave almost no padding.
 GROUP_BYTES = 4 << 20
-ENCODED_BYTES_AT_ONCE = 8 << 20
+ENCODED_BYTES_AT_ONCE = 4 << 20
 
 _PIECES = "doc_id long, start long, doc_tokens long, copy long, ids binary"
 _SEQUENCES = """sequence_id long, n_tokens long, input_ids binary,

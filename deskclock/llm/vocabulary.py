@@ -1,6 +1,7 @@
 """Tokenizers and encoders. They are broadcast, so that executors need no vocabulary file."""
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ MAX_REMEMBERED_WORDS = 850_000
 WORDS_AT_ONCE = 256
 
 _MARKER_WORD = "^"
+_MARKS = ".,;:!?#$%&*"
+_LETTERS_AND_MARKS = f"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_MARKS}]*)$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,23 +62,33 @@ class WordEncoder(TextEncoder):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        written, parted = self._encode_each([f"Word{_MARKS}", f"word {_MARKS}"])
+        self._parts_words_from_marks = written == parted
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         pa.default_memory_pool().release_unused()
-        words_per_text = pc.ascii_split_whitespace(texts)
+        return _word_by_word(texts, self._encode_spellings).to_pylist()
+
+    def _encode_spellings(self, words: pa.Array) -> pa.Array:
+        """Where the tokenizer sees no difference, "Word," is looked up as "word" and ","."""
+        spellings = words.dictionary_encode()
+        plain = spellings.dictionary
+        if self._parts_words_from_marks:
+            parted = pc.replace_substring_regex(plain, _LETTERS_AND_MARKS, r"\1 \2")
+            plain = pc.if_else(pc.equal(parted, plain), plain, pc.ascii_lower(parted))
+        return _word_by_word(plain, self._look_up).take(spellings.indices)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
         # Of too many words those that came first stay, as most frequent ones are among them.
         is_full = len(self._words) > MAX_REMEMBERED_WORDS
         known = MAX_REMEMBERED_WORDS * 3 // 4 if is_full else len(self._words)
-        met = [self._words[:known], words_per_text.flatten().cast(pa.string())]
-        numbered = pa.concat_arrays(met).dictionary_encode()
-        words, ids = numbered.dictionary, [self._ids[:known]]
-        for first in range(known, len(words), WORDS_AT_ONCE):
-            new = words[first : first + WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+        met = pa.concat_arrays([self._words[:known], words.cast(pa.string())]).dictionary_encode()
+        ids = [self._ids[:known]]
+        for first in range(known, len(met.dictionary), WORDS_AT_ONCE):
+            new = met.dictionary[first : first + WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
             ids.append(pa.array(self._encode_together(new.tolist()), pa.binary()))
-        self._words, self._ids = words, pa.concat_arrays(ids)
-        in_order = self._ids.take(numbered.indices[known:])
-        ids_per_text = pa.ListArray.from_arrays(words_per_text.offsets, in_order)
-        return pc.binary_join(ids_per_text, b"").to_pylist()
+        self._words, self._ids = met.dictionary, pa.concat_arrays(ids)
+        return self._ids.take(met.indices[known:])
 
     def _encode_together(self, words: list[str]) -> list[bytes]:
         """One call for all words costs half as much as one each. A marker word parts their ids."""
@@ -83,3 +96,9 @@ class WordEncoder(TextEncoder):
         parts = joined.split(marker) if marker else []
         is_clear = len(parts) == len(words) and not any(len(p) % ID_TYPE.itemsize for p in parts)
         return parts if is_clear else self._encode_each(words)
+
+
+def _word_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    words = pc.ascii_split_whitespace(texts)
+    ids_per_text = pa.ListArray.from_arrays(words.offsets, encode_words(words.flatten()))
+    return pc.binary_join(ids_per_text, b"")

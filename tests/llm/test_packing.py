@@ -38,7 +38,8 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(sizes):
     assert first_fit_decreasing(sizes, 20) == bins
 
 
-AWKWARD = [*" \n\t\v\u00a0\u0085\u2003\x1c\u0301Σİé.'s1^", "<|endoftext|>", "word", "😀"]
+AWKWARD = [*" \n\t\v\u00a0\u0085\u2003\x1c\u0301ΣİéÉß×.,#'s1^😀", "word", "Word"]
+AWKWARD += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @examples(deadline=None, database=None)
