@@ -6,12 +6,14 @@ directions so far can reach. A slow loop, on which plain iteration spends thousa
 only a few more. A system leaves the iteration when its residual is down to rounding.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskclock.errors import NotConvergedError
 from deskclock.operators.keys import union_all
-from deskclock.operators.skew import join_dimension
+from deskclock.operators.skew import HotKeys, fits_broadcast, join_dimension
 from deskclock.storage.scratch import materialize
 
 # The residual that is allowed per term of an equation, relative to the values.
@@ -54,26 +56,34 @@ def solve(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
             "restarted_at": F.lit(None).cast("double"),
         }
     )
-    solved = []
-    while True:
-        state = materialize(_multiplied(state, links))
-        systems = materialize(_inner_products(state, tolerance))
-        outcomes = {row.outcome for row in systems.select("outcome").distinct().collect()}
-        if "stuck" in outcomes:
-            raise NotConvergedError("a system has no solution within the tolerance")
-        state = join_dimension(state, systems, ["system"])
-        if outcomes != {"open"}:
-            solved.append(state.where("outcome = 'solved'").select("unknown", "value"))
-        if "open" not in outcomes:
-            return union_all(solved)
-        state = _advanced(state.where("outcome = 'open'"))
-
-
-def _multiplied(state: DataFrame, links: DataFrame) -> DataFrame:
+    # No later table is much larger than the equations, so the way to join is chosen once.
+    if fits_broadcast(equations, share=1 / 4):
+        join_sources = join_systems = _join_by_broadcast
+    else:
+        join_sources = HotKeys.detect(links, ["depends_on"]).join
+        join_systems = HotKeys.detect(equations, ["system"]).join
+
+    state, finished = materialize(_multiplied(state, links, join_sources)), []
+    while not finished or not state.isEmpty():
+        judged = join_systems(state, _inner_products(state, tolerance), ["system"], "left")
+        state = materialize(_multiplied(_advanced(judged), links, join_sources))
+        finished.append(state.where("outcome != 'open'").select("unknown", "value", "outcome"))
+        state = state.where("outcome = 'open'").drop("outcome")
+    values = materialize(union_all(finished))
+    if not values.where("outcome = 'stuck'").isEmpty():
+        raise NotConvergedError("a system has no solution within the tolerance")
+    return values.drop("outcome")
+
+
+def _join_by_broadcast(facts: DataFrame, other: DataFrame, on: list[str], how: str) -> DataFrame:
+    return facts.join(F.broadcast(other), on, how)
+
+
+def _multiplied(state: DataFrame, links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Add the true ``residual`` of the values, and the ``image`` of the direction under I - W."""
     value, direction, weight = F.col("value"), F.col("direction"), F.col("weight")
     sources = state.select(F.col("unknown").alias("depends_on"), value, direction)
-    sent = join_dimension(links, sources, ["depends_on"]).where(value.isNotNull())
+    sent = join(links, sources, ["depends_on"], "left")
     received = sent.groupBy("unknown").agg(
         F.sum(weight * value).alias("by_values"), F.sum(weight * direction).alias("by_directions")
     )
@@ -99,21 +109,21 @@ def _inner_products(state: DataFrame, tolerance: float) -> DataFrame:
     listed = F.collect_list(F.struct("place", "overlap", "step", "error", "allowed"))
     gathered = products.groupBy("system").agg(F.sort_array(listed).alias("all"), restarts)
     earlier, own = F.slice("all", 1, F.size("all") - 1), F.element_at("all", -1)
-    new_part = own["overlap"] - _dot(earlier["overlap"], earlier["overlap"])
+    new_part = own["overlap"] - _dot("overlaps", "overlaps")
     length = F.when(new_part > _NEGLIGIBLE * own["overlap"], F.sqrt(new_part))
     outcome = (
         F.when(own["error"] <= own["allowed"], "solved")
         .when(length.isNull() & (own["error"] >= F.col("restarted_at")), "stuck")
         .otherwise("open")
     )
-    return gathered.select(
+    return gathered.withColumns({"overlaps": earlier["overlap"], "steps": earlier["step"]}).select(
         "system",
         outcome.alias("outcome"),
         own["error"].alias("error"),
-        earlier["overlap"].alias("overlaps"),
-        earlier["step"].alias("steps"),
+        "overlaps",
+        "steps",
         length.alias("length"),
-        ((own["step"] - _dot(earlier["overlap"], earlier["step"])) / length).alias("step"),
+        ((own["step"] - _dot("overlaps", "steps")) / length).alias("step"),
     )
 
 
@@ -122,12 +132,12 @@ def _advanced(state: DataFrame) -> DataFrame:
     is_new = F.isnotnull("length")
 
     def extended(earlier: str, own: str) -> Column:
-        new_part = (F.col(own) - _dot(F.col(earlier), F.col("overlaps"))) / F.col("length")
+        new_part = (F.col(own) - _dot(earlier, "overlaps")) / F.col("length")
         return F.array_compact(F.array_append(earlier, new_part))
 
     directions, images, steps = F.col("directions"), F.col("images"), F.col("steps")
-    residual = F.col("residual") - _dot(images, steps)
-    stagnates = is_new & (_dot(steps, steps) < _PROGRESS * F.col("error"))
+    move, residual = _dot("directions", "steps"), F.col("residual") - _dot("images", "steps")
+    stagnates = is_new & (_dot("steps", "steps") < _PROGRESS * F.col("error"))
     return state.withColumns(
         {
             "directions": extended("directions", "direction"),
@@ -139,7 +149,8 @@ def _advanced(state: DataFrame) -> DataFrame:
         "unknown",
         "constant",
         "terms",
-        (F.col("value") + _dot(directions, steps)).alias("value"),
+        "outcome",
+        (F.col("value") + F.when(F.col("outcome") == "open", move).otherwise(0)).alias("value"),
         F.when(stagnates, F.element_at(images, -1)).otherwise(residual).alias("direction"),
         F.when(is_new, directions).otherwise(F.array()).alias("directions"),
         F.when(is_new, images).otherwise(F.array()).alias("images"),
@@ -147,5 +158,5 @@ def _advanced(state: DataFrame) -> DataFrame:
     )
 
 
-def _dot(one: Column, other: Column) -> Column:
-    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+def _dot(one: str, other: str) -> Column:
+    return F.expr(f"aggregate(zip_with({one}, {other}, (a, b) -> a * b), 0d, (a, b) -> a + b)")
