@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from deskclock.llm.batches import Columns, map_groups, map_slices, map_values, shuffle_partitions
 from deskclock.llm.documents import bytes_of, document_key, only_keepers
 from deskclock.llm.gray_index import GrayIndex
-from deskclock.operators.components import flatten_by_stars
+from deskclock.llm.linking import LINKS, Forest, smallest_reachable
 from deskclock.operators.keys import union_all
 from deskclock.operators.skew import join_skewed, split_by_size
 from deskclock.storage.scratch import materialize
@@ -90,9 +90,8 @@ def fingerprint_roots(
     shards = max(shuffle_partitions(buckets), math.ceil(buckets.count() / FINGERPRINTS_PER_SHARD))
     shard = F.pmod(F.xxhash64("mask", "value"), F.lit(shards)).alias("shard")
     search = partial(_spanning_forest, max_distance=max_distance)
-    sharded = buckets.select(shard, "fingerprint")
-    links = map_groups(sharded, "shard", search, "node long, parent long")
-    return flatten_by_stars(materialize(links.distinct())).toDF("fingerprint", "root")
+    links = map_groups(buckets.select(shard, "fingerprint"), "shard", search, LINKS)
+    return smallest_reachable(links).toDF("fingerprint", "root")
 
 
 def _fingerprints_and_groups(
@@ -149,15 +148,9 @@ def _with_finer_masks(part: pa.RecordBatch, blocks: int) -> Columns:
 
 
 def _spanning_forest(shard: pa.Table, max_distance: int) -> Columns:
-    ascending = np.unique(shard["fingerprint"].to_numpy())
-    index = GrayIndex(ascending.view(np.uint64))
-    rank = np.searchsorted(ascending, index.codes.view(np.int64))
-    root = np.arange(len(ascending))
+    forest = Forest(np.unique(shard["fingerprint"].to_numpy()))
+    index = GrayIndex(forest.nodes.view(np.uint64))
+    position = np.searchsorted(forest.nodes, index.codes.view(np.int64))
     for pair in index.close_pairs(max_distance):
-        ends = rank[np.stack(pair)]
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-    linked = ascending[root] != ascending
-    return {"node": ascending[linked], "parent": ascending[root][linked]}
+        forest.link(position[np.stack(pair)])
+    return forest.stars()
