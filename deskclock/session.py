@@ -45,9 +45,9 @@ def build_session(
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], layout: str) -> DataFrame:
     """A few rows, such as a file listing, as a frame of known size that needs no Python task."""
-    schema = to_arrow_schema(StructType.fromDDL(layout))
+    schema = StructType.fromDDL(layout)
     named = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
