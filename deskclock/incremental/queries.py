@@ -4,17 +4,19 @@ Each job keeps its own store at ``output`` and applies only the batches that the
 seen. Without an ``output`` it starts a new store in scratch space.
 """
 
+import warnings
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskclock.incremental import history, merge, refresh
+from deskclock.incremental import history, merge, refresh, retention
 from deskclock.incremental.deliveries import FULL_EXPORT, Delivery, apply_new_batches
 from deskclock.marts.staging import CONVERSATIONS, EVENTS, Export, latest_events, latest_snapshots
-from deskclock.plans.desk import StagedDesk
+from deskclock.plans.desk import Desk, StagedDesk
 from deskclock.session import run_together
 from deskclock.sources.tables import InputFolder
-from deskclock.storage.scratch import materialize_all
+from deskclock.storage.scratch import materialize_all, scratch_path
 from deskclock.storage.store import TableStore
 
 
@@ -109,6 +111,26 @@ def metric_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.restatements(*run_together(spark, sides))
 
 
+def purge_expired_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: str = "2025-02-01 00:00:00",
+) -> DataFrame:
+    """Delete the conversations closed before a time in UTC; per account, what stays and what went.
+
+    The first run stores the staged and per-conversation tables in full. A later run on the same
+    ``output`` purges those, and warns of the folders of earlier runs that are left to be deleted.
+    """
+    tables = retention.RetainedTables(spark, output or scratch_path(spark, "retained"))
+    if not tables.is_stored:
+        tables.store(retention.with_closing_times(Desk.open(spark, data_dir)))
+    tables.purge(datetime.fromisoformat(cutoff))
+    if leftovers := tables.leftovers():
+        warnings.warn(f"to finish the purge, delete from {tables.root}: {' '.join(leftovers)}")
+    return tables.summary()
+
+
 def _open(
     spark: SparkSession, data_dir: str, output: str | None, *exports: Export
 ) -> tuple[InputFolder, Delivery, TableStore]:

@@ -24,6 +24,7 @@ class FileSystem:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(self._conf)
+        self._made: list[str] = []
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
@@ -86,10 +87,21 @@ class FileSystem:
             self._conf,
         )
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a new name that goes away when the application ends."""
+    def make_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a new name."""
         folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path(folder))
+        self._made.append(join(folder, ""))
+        return folder
+
+    def remove_if_own(self, path: str) -> None:
+        """Remove a folder of this object's :meth:`make_folder`, or a part of one; nothing else."""
+        if join(path, "").startswith(tuple(self._made)):
+            self._fs.delete(self._path(path), True)
+
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a new name that goes away when the application ends."""
+        folder = self.make_folder(parent, prefix)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
@@ -100,5 +112,5 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_if_own(folder)
             self._fs.cancelDeleteOnExit(self._path(folder))
