@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskclock.operators.keys import finest_first, join_groups, join_within
@@ -100,7 +100,7 @@ class HotKeys:
         The piece is a hash of the row, so a task that is run again agrees with its first attempt.
         Exact copies share a piece, and adaptive execution splits that one.
         """
-        piece = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_pieces") + 1)
+        piece = F.zeroifnull(F.pmod(_row_hash(rows), "_pieces") + 1)
         sized = join_groups(rows, F.broadcast(self.table), self.keys, "left")
         return sized.withColumn(salt, piece).drop("_pieces")
 
@@ -149,6 +149,15 @@ def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * share
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes neither maps nor variants, so columns that hold any are hashed as text."""
+    values = [
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+        for name, kind in rows.dtypes
+    ]
+    return F.xxhash64(*values)
+
+
 def _piece_budget(spark: SparkSession) -> int:
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
