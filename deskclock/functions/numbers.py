@@ -13,11 +13,13 @@ def parse_integer(text: ColumnOrName) -> Column:
     """A 64-bit integer from text such as ``10``, ``10.0`` or ``1e2``; null if it is none.
 
     Spreadsheets write ids as decimals, which Spark's cast refuses. Halves go away from zero.
+    Most texts are just what their integer prints as, and those need no pattern matching.
     """
     text = as_column(text)
-    magnitude = F.abs(text.try_cast("double"))
+    integer, magnitude = text.try_cast("bigint"), F.abs(text.try_cast("double"))
+    is_plain = ~text.contains(".") & (integer.cast("string") == text)
     return (
-        F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+        F.when(is_plain | text.rlike(INTEGER_TEXT), integer)
         .when(~text.rlike(DECIMAL_TEXT) | (magnitude > 1e19), None)
         .when(magnitude < 0.1, 0)
         .otherwise(text.try_cast("decimal(20,0)").try_cast("bigint"))

@@ -7,8 +7,10 @@ are read in splits as small fragments instead, and running totals tell which one
 A record of any size stays whole. A quote or brace that never closes spoils only its own record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,8 +129,10 @@ def _csv_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     bodies = lines.where("not has_breaks").select("file_id", text.alias("body"))
     firsts = files.where("not has_breaks").select("file_id", first)
     if not files.where("has_breaks").isEmpty():
-        joined = materialize(_join_quoted_lines(materialize(lines.where("has_breaks"))))
-        bodies = bodies.union(joined.select("file_id", "body"))
+        marked = materialize(_with_doubts(lines.where("has_breaks")))
+        joined = materialize(_join_quoted_lines(marked.where("in_doubt").drop("in_doubt")))
+        whole = marked.where("not in_doubt").select("file_id", text)
+        bodies = bodies.union(whole).union(joined.select("file_id", "body"))
         leading = joined.where(_is_filled("body")).groupBy("file_id").agg(F.min_by("body", "start"))
         firsts = materialize(firsts.union(leading))
     return (
@@ -137,14 +141,54 @@ def _csv_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _resumed(text: Column) -> Column:
+    return F.concat(F.lit('"'), _without_line_end(text))
+
+
+def _stays_inside(text: Column, delimiter: Column) -> Column:
+    """Whether a line that starts within a quoted field ends within one."""
+    can_be_closed = records.is_csv_record(F.concat(_resumed(text), F.lit('"')), delimiter)
+    ends_inside = records.ends_inside_quotes(_resumed(text), delimiter)
+    return ~text.contains('"') | ends_inside & can_be_closed
+
+
+def _with_doubts(lines: DataFrame) -> DataFrame:
+    """Mark as ``in_doubt`` the lines that may be part of a longer record; needs no shuffle.
+
+    Some lines end outside of quotes however they start. Those that follow one in its split are
+    records of their own, up to the next line that may open a quote.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = np.arange(len(batch))
+            file_id, split_start, read_order, may_open, stays_inside = (
+                batch[name].to_numpy(zero_copy_only=False)
+                for name in ["file_id", *_FILE_ORDER, "may_open", "stays_inside"]
+            )
+            is_cut_off = np.diff(read_order, prepend=-1) != 1
+            is_cut_off[1:] |= (np.diff(file_id) != 0) | (np.diff(split_start) != 0)
+            unsettled = np.maximum.accumulate(np.where(may_open | is_cut_off, place, 0))
+            settled = np.maximum.accumulate(np.where(may_open | stays_inside, -1, place))
+            in_doubt = pa.array(np.append(-1, settled)[:-1] < unsettled)
+            own = batch.drop_columns(["may_open", "stays_inside"])
+            yield own.append_column("in_doubt", in_doubt)
+
+    text, delimiter = F.col("text"), F.col("delimiter")
+    flags = {
+        "may_open": records.ends_inside_quotes(text, delimiter),
+        "stays_inside": _stays_inside(text, delimiter),
+    }
+    layout = f"{lines.schema.toNullable().toDDL()}, in_doubt boolean"
+    return lines.withColumns(flags).mapInArrow(mark, layout)
+
+
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """A line leaves the quoting as it was, flips it, or sets it whatever it was before.
 
     A quote counts as opened only if the first later line that would end its record ends it well.
     """
     text, delimiter = F.col("text"), F.col("delimiter")
-    resumed = F.concat(F.lit('"'), _without_line_end(text))
-    can_be_closed = records.is_csv_record(F.concat(resumed, F.lit('"')), delimiter)
     stays_inside, flip, flips = F.col("stays_inside"), F.col("flip"), F.col("flips")
     ending = F.when(~stays_inside, F.struct("fragment", "ends_well"))
     opens = records.ends_inside_quotes(text, delimiter) & F.col("ending.ends_well").eqNullSafe(True)
@@ -152,8 +196,8 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     ordered = (
         OrderedGroups.of(lines, ["file_id"], _FILE_ORDER)
         .with_columns(
-            stays_inside=records.ends_inside_quotes(resumed, delimiter) & can_be_closed,
-            ends_well=records.is_csv_record(resumed, delimiter),
+            stays_inside=_stays_inside(text, delimiter),
+            ends_well=records.is_csv_record(_resumed(text), delimiter),
         )
         .scan(fragment=position())
         .scan(ending=least_later(ending, "fragment"))

@@ -68,6 +68,15 @@ def is_csv_record(text: Column, delimiter: Column) -> Column:
     return _per_delimiter(delimiter, with_delimiter)
 
 
+def is_well_quoted(line: Column, delimiter: str) -> Column:
+    """Whether a line that starts a record has quotes only around fields, and doubled within them.
+
+    Its last field may be left open.
+    """
+    field = f'(?:"{_CSV_QUOTED_TEXT}"|[^"{delimiter}]*+)'
+    return line.rlike(rf'^(?:{field}[{delimiter}])*+(?:{field}|"{_CSV_QUOTED_TEXT})\z')
+
+
 def csv_fields(record: Column, delimiter: Column) -> Column:
     """A record's unquoted fields; null if a quoted field is not closed where it should be."""
 

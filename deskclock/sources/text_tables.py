@@ -1,10 +1,11 @@
 """One CSV or JSON export as a table of text columns.
 
 Most exports are CSV with one record per line, which Spark's own reader splits and parses fastest.
-Only JSON, quoted line breaks and pieces with differing headers take the way through ``framing``.
+It also reads quoted line breaks, a piece per task, once the quoting is known to be sound. JSON,
+pieces with differing headers and all other files with line breaks take the way through ``framing``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskclock.errors import RejectedRecordsError
@@ -13,6 +14,9 @@ from deskclock.sources.folders import extension
 from deskclock.storage.files import escape_glob, join
 from deskclock.storage.scratch import materialize
 
+# Spark cannot split a file with quoted line breaks, so it gets none that is larger than this.
+MAX_UNSPLIT_BYTES = 1 << 30
+
 _MISFIT = "_misfit"
 _ALL_PIECES = {"recursiveFileLookup": True}
 
@@ -24,7 +28,9 @@ def read_text_table(spark: SparkSession, folder: str, entry: str) -> DataFrame:
     """
     path, is_csv = escape_glob(join(folder, entry)), extension(entry) == landing.CSV
     if is_csv and (delimiter := _delimiter_if_plain(spark.read.text(path, **_ALL_PIECES))):
-        rows, malformed = _read_plain_csv(spark, path, delimiter)
+        rows, malformed = _read_csv(spark, path, delimiter)
+    elif is_csv and (rows := _read_if_sound(spark, path)) is not None:
+        return rows
     else:
         files = framing.read_folder(spark, folder, entry, header=True)
         rows, malformed = landing.text_table(files, files.field_names())
@@ -46,8 +52,59 @@ def _delimiter_if_plain(lines: DataFrame) -> str | None:
     return delimiter if pieces.where("not is_plain").isEmpty() else None
 
 
-def _read_plain_csv(spark: SparkSession, path: str, delimiter: str) -> tuple[DataFrame, DataFrame]:
-    dialect = {"sep": delimiter, "header": True, "escape": '"', **_ALL_PIECES}
+def _read_if_sound(spark: SparkSession, path: str) -> DataFrame | None:
+    """An export with quoted line breaks, if Spark's reader gives all of it just as it is written.
+
+    That reader renames repeated columns, and lets one damaged record swallow those after it.
+    """
+    line, lines = F.col("value"), spark.read.text(path, lineSep="\n", **_ALL_PIECES)
+    first = lines.select(line, records.detect_delimiter(line)).first()
+    too_large = lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES)
+    if first is None or not too_large.isEmpty():
+        return None
+    header, delimiter = first
+    (names,) = spark.range(1).select(records.csv_fields(F.lit(header), F.lit(delimiter))).first()
+    if names is None or not _unsound_pieces(lines, header, delimiter).isEmpty():
+        return None
+    rows, malformed = _read_csv(spark, path, delimiter, multiLine=True, lineSep="\n")
+    return rows if rows.columns == names and malformed.isEmpty() else None
+
+
+def _unsound_pieces(lines: DataFrame, header: str, delimiter: str) -> DataFrame:
+    """The pieces with another header, a quote out of place, or text that Spark reads differently.
+
+    In a sound piece a line starts within a field if an odd number of quotes lies before it. Only
+    a few flags per line are shuffled, and no text.
+    """
+    line, quote, is_odd = F.col("value"), F.lit('"'), F.col("is_odd")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
+    is_bare, is_padding = ~line.contains(quote), line.startswith(" ") & (F.trim(line) == "")
+    flags = lines.select(
+        F.xxhash64("_metadata.file_path").alias("piece"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        (line == header).alias("is_header"),
+        (line.contains("\r") | line.contains("\0") | is_padding).alias("is_misread"),
+        (quotes % 2 == 1).alias("is_odd"),
+        (is_bare | records.is_well_quoted(line, delimiter)).alias("can_start"),
+        (is_bare | records.is_well_quoted(F.concat(quote, line), delimiter)).alias("can_resume"),
+    )
+    in_order = Window.partitionBy("piece").orderBy("split_start", "read_order")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    fits = (
+        F.when(F.row_number().over(in_order) == 1, F.col("is_header") & F.col("can_start"))
+        .when(F.count_if(is_odd).over(before) % 2 == 1, F.col("can_resume"))
+        .otherwise(F.col("can_start"))
+    )
+    judged = flags.withColumn("fits", fits & ~F.col("is_misread"))
+    is_sound = F.bool_and("fits") & (F.count_if(is_odd) % 2 == 0)
+    return judged.groupBy("piece").agg(is_sound.alias("is_sound")).where("not is_sound")
+
+
+def _read_csv(
+    spark: SparkSession, path: str, delimiter: str, **options: str | bool
+) -> tuple[DataFrame, DataFrame]:
+    dialect = {"sep": delimiter, "header": True, "escape": '"', **_ALL_PIECES, **options}
     schema = spark.read.csv(path, **dialect).schema.add(_MISFIT, "string")
     rows = materialize(spark.read.csv(path, schema, columnNameOfCorruptRecord=_MISFIT, **dialect))
     return rows.where(F.isnull(_MISFIT)).drop(_MISFIT), rows.where(F.isnotnull(_MISFIT))
