@@ -192,12 +192,17 @@ def version_precedence(export: Export, rows: DataFrame, key: list[str]) -> list[
     return [name for name in dict.fromkeys([*first, *export.columns]) if name not in key]
 
 
-def latest_snapshots(conversations: DataFrame) -> DataFrame:
-    """The winning version of each conversation among cleaned snapshots."""
+def latest_snapshots(conversations: DataFrame, *placed_by: str) -> DataFrame:
+    """The winning version of each conversation among cleaned snapshots.
+
+    Rows that are partitioned by columns derived from the key name them in ``placed_by``, and are
+    then not shuffled again.
+    """
     precedence = version_precedence(CONVERSATIONS, conversations, CONVERSATION_KEY)
-    return greatest_per_key(conversations, CONVERSATION_KEY, precedence)
+    return greatest_per_key(conversations, [*placed_by, *CONVERSATION_KEY], precedence)
 
 
-def latest_events(events: DataFrame) -> DataFrame:
-    """The winning version of each event among cleaned events."""
-    return greatest_per_key(events, EVENT_KEY, version_precedence(EVENTS, events, EVENT_KEY))
+def latest_events(events: DataFrame, *placed_by: str) -> DataFrame:
+    """The winning version of each event among cleaned events; see :func:`latest_snapshots`."""
+    precedence = version_precedence(EVENTS, events, EVENT_KEY)
+    return greatest_per_key(events, [*placed_by, *EVENT_KEY], precedence)

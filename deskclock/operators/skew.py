@@ -146,7 +146,12 @@ def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
     """Whether the size that Spark works out from the files is within a share of the limit."""
     settings = rows.sparkSession.conf
     limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * share
+    return estimated_bytes(rows) <= limit * share
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the rows as Spark works it out from the files, without reading them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _row_hash(rows: DataFrame) -> Column:

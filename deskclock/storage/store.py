@@ -150,6 +150,14 @@ class TableStore:
         partitions = [] if self.is_empty(table) else self.partitions_of(table, rows)
         return self.read(table, partitions, matching=rows.select(*on))
 
+    def load(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Fill an empty table without a shuffle, and return the rows as stored.
+
+        A task writes a file for each partition that it meets, so neighbouring rows should come
+        together.
+        """
+        return self._add(table, rows, gather=False)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return them as stored."""
         return self._add(table, rows)
@@ -218,17 +226,18 @@ class TableStore:
     def _partition(table: Table) -> Column:
         return F.expr(table.partition).cast("string")
 
-    def _add(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _add(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
         removed = F.col("_removed") if "_removed" in rows.columns else F.lit(None).cast("boolean")
         marks = F.lit(self._manifest["version"]).alias("_version"), removed.alias("_removed")
-        written = self._write(table, rows.select(*column_names(table.layout), *marks))
+        written = self._write(table, rows.select(*column_names(table.layout), *marks), gather)
         if crowded := [name for name in written if len(self.segments(table)[name]) > MAX_SEGMENTS]:
             self.compact(table, crowded)
         return self._live(self._scan(table, list(written.values())))
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, gather: bool = True) -> dict[str, str]:
         segment = join(table.name, f"{self._manifest['version']:08d}-{uuid.uuid4().hex}")
-        placed = rows.withColumn("part", self._partition(table)).hint("rebalance", "part")
+        placed = rows.withColumn("part", self._partition(table))
+        placed = placed.hint("rebalance", "part") if gather else placed
         placed.write.partitionBy("part").parquet(join(self.root, segment))
         written = self._folders_of(segment)
         for name, folder in written.items():
