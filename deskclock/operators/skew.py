@@ -39,15 +39,18 @@ class HotKeys:
     """The pieces of all hot keys together."""
 
     @classmethod
-    def detect(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Sample the key columns of ``rows``, which should be cheap to scan."""
+    def detect(cls, rows: DataFrame, keys: Sequence[str], shares: int | None = None) -> "HotKeys":
+        """Sample the key columns of ``rows``, which should be cheap to scan.
+
+        The rows make up so many fair ``shares``, by default a few per shuffle partition.
+        """
         spark = rows.sparkSession
         min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
         fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / min_piece_rows)
         sample = rows.select(*keys).sample(fraction, SAMPLE_SEED)
         sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
         total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).collect()[0]
-        piece_rows = max(min_piece_rows, (total or 0) / _piece_budget(spark))
+        piece_rows = max(min_piece_rows, (total or 0) / (shares or _piece_budget(spark)))
         if (largest or 0) <= piece_rows:
             return cls(keys)
         pieces = F.ceil(F.col("_rows") / piece_rows).alias("_pieces")

@@ -1,11 +1,14 @@
 """The model as stored layers. Each layer can be rebuilt alone from the stored ones before it.
 
 A layer ends by storing its quality checks and registering them as a view of the same name.
+
+Staging divides snapshots and events into buckets of conversations. The large tables derived from
+them keep those buckets, so the later windows, groupings and joins need no shuffle.
 """
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import dropwhile
@@ -16,8 +19,8 @@ from pyspark.sql.types import StructType
 from deskclock.errors import LayerFailedError
 from deskclock.marts import checks, escalation, journey, reports, service, staging
 from deskclock.marts.measures import summarise
-from deskclock.operators.keys import union_labelled
-from deskclock.operators.skew import HotKeys
+from deskclock.operators.keys import finest_first, union_labelled
+from deskclock.operators.skew import HotKeys, estimated_bytes
 from deskclock.plans.desk import StagedDesk
 from deskclock.schema import CONVERSATION_KEY
 from deskclock.session import local_table, run_together
@@ -25,7 +28,7 @@ from deskclock.sources import csv_export
 from deskclock.sources.ingest import RAW_LAYER
 from deskclock.sources.tables import InputFolder, names_of
 from deskclock.storage.files import escape_glob, join
-from deskclock.storage.warehouse import StoredLayer, Warehouse
+from deskclock.storage.warehouse import Buckets, StoredLayer, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +51,14 @@ ESCALATION_ROLLUPS = {
 REPORT_FOLDER = "report_files"
 UNFINISHED = "unfinished"
 
+BUCKETED = ["stg_conversations", "stg_conversation_events"]
+# A bucket takes about this much of the compressed exports, so that a task sorts it in memory.
+BYTES_PER_BUCKET = 16 << 20
+MAX_BUCKETS = 100_000
+# The events of one conversation may weigh as much as this many buckets, but no more than a core's
+# share. With a larger one there are no buckets, and the later layers spread it over tasks.
+MAX_BUCKET_SKEW = 4
+
 
 def load_raw(warehouse: Warehouse, inputs: InputFolder) -> None:
     """Store the four exports unfiltered, once all of them are known to have their columns."""
@@ -64,7 +75,10 @@ def build_staging(warehouse: Warehouse, raw: InputFolder | None = None) -> DataF
     raw = raw or _stored_exports(warehouse)
     cleaned = {name: export.clean(raw[export.table]) for name, export in STAGED_FROM.items()}
     with warehouse.building("staging") as layer:
-        layer.write_all({name: rows.distinct() for name, rows in cleaned.items()})
+        if buckets := _conversation_buckets(warehouse, raw):
+            cleaned |= {name: buckets.gather(cleaned[name]) for name in BUCKETED}
+        distinct = {name: rows.distinct() for name, rows in cleaned.items()}
+        layer.write_all(distinct, **dict.fromkeys(BUCKETED, buckets))
         counts = checks.staging_checks(
             *[layer[name] for name in STAGED_FROM],
             raw_conversation_rows=checks.row_total(raw[staging.CONVERSATIONS.table]),
@@ -84,23 +98,25 @@ def build_journey(warehouse: Warehouse) -> DataFrame:
         cleaned_conversations=conversations,
         cleaned_events=events,
     )
+    if buckets := staged.buckets_of("stg_conversation_events"):
+        desk.hot_events = desk.hot_snapshots = HotKeys(CONVERSATION_KEY)
     with warehouse.building("journey") as layer:
         agents, timeline, _ = run_together(
             warehouse.spark,
             [
                 partial(layer.write, "dim_agents_by_user", desk.agents),
-                lambda: layer.write("conversation_event_timeline", desk.timeline),
+                lambda: layer.write("conversation_event_timeline", desk.timeline, buckets),
                 lambda: desk.hot_snapshots,
             ],
         )
         steps = journey.classify_steps(timeline, agents)
         hot = desk.hot_events, desk.hot_snapshots
         intervals = journey.intervals(steps, conversations, accounts, *hot)
-        intervals = layer.write("conversation_journey_intervals", intervals)
+        intervals = layer.write("conversation_journey_intervals", intervals, buckets)
         summary = journey.event_summary(intervals)
-        summary = layer.write("conversation_journey_event_summary", summary)
+        summary = layer.write("conversation_journey_event_summary", summary, buckets)
         journeys = journey.journey_summary(conversations, accounts, summary, desk.hot_snapshots)
-        journeys = layer.write("conversation_journey_summary", journeys)
+        journeys = layer.write("conversation_journey_summary", journeys, buckets)
         counts = checks.journey_checks(timeline, intervals, journeys)
         return _finish(layer, "journey_quality_checks", counts)
 
@@ -108,33 +124,37 @@ def build_journey(warehouse: Warehouse) -> DataFrame:
 def build_service_metrics(warehouse: Warehouse) -> DataFrame:
     """Store the service times and their rollups from the journey layer, and return the checks."""
     journeys = warehouse.layer("journey")["conversation_journey_summary"]
+    buckets = warehouse.layer("journey").buckets_of("conversation_journey_summary")
     with warehouse.building("service_metrics") as layer:
         # The metrics only rename and compare columns, so the rollups need not wait for their table.
         metrics = service.service_time_metrics(journeys)
         tables = {name: rollup(metrics) for name, rollup in SERVICE_ROLLUPS.items()}
         tables["service_time_metrics"] = metrics
         counts = checks.service_metrics_checks(metrics)
-        return _finish(layer, "service_metrics_quality_checks", counts, **tables)
+        name = "service_metrics_quality_checks"
+        return _finish(layer, name, counts, tables, service_time_metrics=buckets)
 
 
 def build_escalation(warehouse: Warehouse) -> DataFrame:
     """Store the escalations from the journey and service-metrics layers, and return the checks."""
     intervals = warehouse.layer("journey")["conversation_journey_intervals"]
     metrics = warehouse.layer("service_metrics")["service_time_metrics"]
+    buckets = warehouse.layer("journey").buckets_of("conversation_journey_intervals")
     with warehouse.building("escalation") as layer:
         firsts = escalation.first_human_assignment(intervals)
+        find_hot = HotKeys if buckets else partial(HotKeys.detect, metrics)
         firsts, hot = run_together(
             warehouse.spark,
             [
-                partial(layer.write, "first_human_assignment", firsts),
-                partial(HotKeys.detect, metrics, CONVERSATION_KEY),
+                partial(layer.write, "first_human_assignment", firsts, buckets),
+                partial(find_hot, CONVERSATION_KEY),
             ],
         )
         escalations = escalation.escalation_metrics(metrics, firsts, hot)
         escalations = layer.write("human_escalation_metrics", escalations)
         rollups = {name: rollup(escalations) for name, rollup in ESCALATION_ROLLUPS.items()}
         counts = checks.escalation_checks(escalations)
-        return _finish(layer, "human_escalation_quality_checks", counts, **rollups)
+        return _finish(layer, "human_escalation_quality_checks", counts, rollups)
 
 
 def publish_report(
@@ -300,8 +320,34 @@ def _stored_exports(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {export.table: read(export.table) for export in staging.EXPORTS}
 
 
-def _finish(layer: StoredLayer, name: str, counts: DataFrame, **rollups: DataFrame) -> DataFrame:
+def _conversation_buckets(
+    warehouse: Warehouse, raw: Mapping[str, DataFrame] | InputFolder
+) -> Buckets | None:
+    """Buckets that grow in number with the exports; none if a conversation is too large for one."""
+    spark, cores = warehouse.spark, warehouse.spark.sparkContext.defaultParallelism
+    size = sum(estimated_bytes(raw[STAGED_FROM[name].table]) for name in BUCKETED)
+    count = min(MAX_BUCKETS, max(size // BYTES_PER_BUCKET, cores))
+
+    def is_skewed(export: staging.Export, shares: int | None = None) -> bool:
+        return HotKeys.detect(export.clean(raw[export.table]), CONVERSATION_KEY, shares).found
+
+    samples = [
+        partial(is_skewed, staging.CONVERSATIONS),
+        partial(is_skewed, staging.EVENTS, max(count // MAX_BUCKET_SKEW, cores)),
+    ]
+    if any(run_together(spark, samples)):
+        return None
+    return Buckets(finest_first(CONVERSATION_KEY), count)
+
+
+def _finish(
+    layer: StoredLayer,
+    name: str,
+    counts: DataFrame,
+    tables: Mapping[str, DataFrame] | None = None,
+    **buckets: Buckets | None,
+) -> DataFrame:
     """Store a layer's checks beside its last tables, and register them as a view."""
-    stored, *_ = layer.write_all({name: counts, **rollups})
+    stored, *_ = layer.write_all({name: counts, **(tables or {})}, **buckets)
     stored.createOrReplaceTempView(name)
     return checks.in_order(stored)

@@ -1,8 +1,10 @@
 """Layers of Parquet tables that are rebuilt in full."""
 
 import json
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import dropwhile
 
@@ -20,6 +22,21 @@ COMPLETE = "complete"
 # Each of these layers is derived from those before it.
 LAYER_ORDER = ["raw", "staging", "journey", "service_metrics", "escalation", "report"]
 
+# Layers are written once and read often. Spark's default, Snappy, takes about a third more space.
+COMPRESSION = "zstd"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Files divided by a hash of ``keys``. Tables divided alike join on those without a shuffle."""
+
+    keys: Sequence[str]
+    count: int
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """The rows with one partition per bucket; Spark skips this where they lie so already."""
+        return rows.repartition(self.count, *self.keys)
+
 
 class Warehouse:
     """Tables at ``root/LAYER/TABLE``, plain Parquet that any tool can read.
@@ -87,8 +104,8 @@ class Warehouse:
 class StoredLayer:
     """The tables of one layer, by name.
 
-    ``written`` has the schemas of those that the last build wrote, so opening one takes no job.
-    Tables of earlier builds may lie beside them.
+    ``written`` has the schemas and any buckets of those that the last build wrote, so opening one
+    takes no job. Tables of earlier builds may lie beside them.
     """
 
     def __init__(self, spark: SparkSession, path: str, written: dict[str, dict]):
@@ -102,24 +119,66 @@ class StoredLayer:
             path = join(self.path, table)
             if not FileSystem(self.spark, path).exists(path):
                 raise MissingInputError(f"table '{table}' is missing from {self.path}")
-            reader = self.spark.read
-            if table in self.written:
-                reader = reader.schema(StructType.fromJson(self.written[table]))
-            self._tables[table] = reader.parquet(escape_glob(path))
+            self._tables[table] = self._open(table, path)
         return self._tables[table]
 
+    def buckets_of(self, table: str) -> Buckets | None:
+        """How the table's files are divided, if they are."""
+        described = self.written.get(table, {}).get("buckets")
+        return Buckets(**described) if described else None
+
     def table_names(self) -> list[str]:
         """The tables that are stored, in alphabetical order."""
         names = FileSystem(self.spark, self.path).names(self.path)
         return [name for name in names if not name.startswith(("_", "."))]
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Replace a table's contents, and return them as stored."""
-        rows.write.parquet(join(self.path, table), mode="overwrite")
-        self.written[table] = rows.schema.jsonValue()
+        path, described = join(self.path, table), rows.schema.jsonValue()
+        # Spark's catalog takes a location as a pattern, so one that looks like it gets no buckets.
+        if buckets and escape_glob(path) == path:
+            writer = buckets.gather(rows).write.bucketBy(buckets.count, *buckets.keys)
+            with self._catalog_entry(path) as (name, location):
+                writer.saveAsTable(
+                    name, "parquet", "overwrite", path=location, compression=COMPRESSION
+                )
+            described["buckets"] = asdict(buckets)
+        else:
+            rows.write.parquet(path, mode="overwrite", compression=COMPRESSION)
+        self.written[table] = described
         self._tables.pop(table, None)
         return self[table]
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """:meth:`write` for tables that do not depend on each other, side by side."""
-        return run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
+    def write_all(
+        self, tables: Mapping[str, DataFrame], **buckets: Buckets | None
+    ) -> list[DataFrame]:
+        """:meth:`write` for independent tables, side by side, with any ``buckets`` by table."""
+        jobs = [partial(self.write, name, rows, buckets.get(name)) for name, rows in tables.items()]
+        return run_together(self.spark, jobs)
+
+    def _open(self, table: str, path: str) -> DataFrame:
+        if table not in self.written:
+            return self.spark.read.parquet(escape_glob(path))
+        schema, buckets = StructType.fromJson(self.written[table]), self.buckets_of(table)
+        if not buckets or escape_glob(path) != path:
+            return self.spark.read.schema(schema).parquet(escape_glob(path))
+        with self._catalog_entry(path) as (name, location):
+            quoted = location.replace("'", r"\'")
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+                f"CLUSTERED BY ({', '.join(buckets.keys)}) INTO {buckets.count} BUCKETS "
+                f"LOCATION '{quoted}'"
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self, path: str) -> Iterator[tuple[str, str]]:
+        """A name and location for the block, since Spark knows buckets only of catalog tables.
+
+        The table is external, so its files stay when it is dropped.
+        """
+        name = f"deskclock_{uuid.uuid4().hex}"
+        try:
+            yield name, FileSystem(self.spark, path).uri(path)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,6 +1,7 @@
 """Stored layers: rebuilding, failing, resuming, and the command line."""
 
 import csv
+import re
 import shutil
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from deskclock.schema import column_names
 from deskclock.sources.ingest import ingest_folder
 from deskclock.sources.loads import load_exports
 from deskclock.sources.tables import InputFolder
-from deskclock.storage.warehouse import Warehouse
+from deskclock.storage.warehouse import StoredLayer, Warehouse
 from tests.support import desks
 from tests.support.brute_force import CHECK_VIEWS, expected_rows
 from tests.support.results import assert_same_rows, defined
@@ -76,6 +77,35 @@ def test_layer_jobs_run_alone_from_a_warehouse(spark, worked, tmp_path):
         assert_same_rows(result, expected_rows(job.__name__, worked))
 
 
+def test_no_layer_after_staging_shuffles_by_conversation(
+    spark, messy, tmp_path, settings, monkeypatch, capsys
+):
+    write, root = StoredLayer.write, str(tmp_path / "the desk's 100% warehouse")
+
+    def explaining_write(layer, table, rows, *buckets):
+        rows.explain()
+        return write(layer, table, rows, *buckets)
+
+    queries.build_staging_layer(spark, messy, root)
+    monkeypatch.setattr(StoredLayer, "write", explaining_write)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        counts = queries.run_full_refresh(spark, messy, root, resume_from="journey")
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans
+    assert not re.findall(r"Exchange hashpartitioning\([^)]*conversation_id", plans)
+    assert_same_rows(counts, expected_rows("run_full_refresh", messy))
+    assert not spark.catalog.listTables(pattern="deskclock_*")
+
+
+def test_a_hot_conversation_is_not_gathered_in_a_bucket(spark, tmp_path, tiny_pieces):
+    versions = [desks.snapshot(1, display_id=number) for number in range(50)]
+    data = desks.write_desk(tmp_path / "data", support_conversations=versions)
+    queries.build_staging_layer(spark, data, str(tmp_path))
+    staged, name = Warehouse(spark, tmp_path).layer("staging"), "stg_conversations"
+    assert staged.buckets_of(name) is None
+    assert_same_rows(staged[name], defined(name, data))
+
+
 @pytest.fixture
 def csv_exports(tmp_path):
     folder = tmp_path / "exports"
