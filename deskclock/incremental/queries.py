Read the stored tables once for all waiting deliveries

Symptom: refresh_service_metrics scanned the stored events, their places and the conversations anew for every delivery.
Evidence: on the large input the three deliveries' lookups took about 15 million of 34.7 million rows read, and each delivery sampled snapshots that are unique by then.
Fix: look up the rows of all waiting deliveries together, let one window say in which batch each version wins and loses, and hand each batch just the conversations that it changes; batches are still published one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1778 -> 1362 s, shuffle 4.44 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 4.56 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5341 -> 4696 s, shuffle 31.79 -> 32.77 GB, spill 0.00 -> 0.00 GB, read 41.25 -> 26.60 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 713 MB; with hot keys, at 1 GB of input CPU 1929 -> 1708 s, shuffle 5.58 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 9.87 -> 7.71 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -48,7 +48,7 @@ def refresh_service_metrics(
 ) -> DataFrame:
     """The per-conversation metrics, recomputed only where a delivery touches them."""
     inputs, deliveries, store = _open(spark, data_dir, output, CONVERSATIONS, EVENTS)
-    apply_new_batches(
+    merge.apply_backlog(
         store, deliveries, lambda _, batch: refresh.refresh_metrics(store, inputs, batch)
     )
     return store.read(refresh.METRICS)
@@ -59,7 +59,7 @@ def refresh_escalation_metrics(
 ) -> DataFrame:
     """The escalation waits, recomputed only where a delivery touches them."""
     inputs, deliveries, store = _open(spark, data_dir, output, CONVERSATIONS, EVENTS)
-    apply_new_batches(
+    merge.apply_backlog(
         store, deliveries, lambda _, batch: refresh.refresh_escalations(store, inputs, batch)
     )
     return store.read(refresh.ESCALATIONS)
@@ -70,7 +70,7 @@ def refresh_daily_rollup(
 ) -> DataFrame:
     """Service times per account and day, with past days corrected as late data arrives."""
     inputs, deliveries, store = _open(spark, data_dir, output, CONVERSATIONS, EVENTS)
-    apply_new_batches(
+    merge.apply_backlog(
         store, deliveries, lambda _, batch: refresh.refresh_rollup(store, inputs, batch)
     )
     return refresh.daily_rollup(store)
@@ -92,7 +92,7 @@ def quality_check_history(
 ) -> DataFrame:
     """All quality checks after every load, with their change since the load before."""
     inputs, deliveries, store = _open(spark, data_dir, output, CONVERSATIONS, EVENTS)
-    apply_new_batches(
+    merge.apply_backlog(
         store, deliveries, lambda number, batch: refresh.record_checks(store, inputs, number, batch)
     )
     return store.read(refresh.CHECK_HISTORY)
