Stage accounts and agents once for the whole check history

Symptom: quality_check_history cleaned and deduplicated the same accounts and agents again for each layer, side and batch, and stored facts that no check reads.
Evidence: on sf0.01 a run took 438 stages, 282 scans and 554,026 rows read before deliveries shared their lookups; on the small input Spark's driver passed its 1,500 MB limit in the first update.
Fix: stage accounts and agents once per run and store only the twelve checked facts; the two sides of a batch now run one after the other, so fewer queries are planned at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2264 -> 1912 s, shuffle 5.59 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 6.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 445 MB; at 6 GB of input CPU 6834 -> 5661 s, shuffle 34.08 -> 33.17 GB, spill 0.67 -> 0.67 GB, read 53.36 -> 36.78 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 3582 -> 3111 s, shuffle 10.19 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 15.86 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -92,9 +92,7 @@ def quality_check_history(
 ) -> DataFrame:
     """All quality checks after every load, with their change since the load before."""
     inputs, deliveries, store = _open(spark, data_dir, output, CONVERSATIONS, EVENTS)
-    merge.apply_backlog(
-        store, deliveries, lambda number, batch: refresh.record_checks(store, inputs, number, batch)
-    )
+    merge.apply_backlog(store, deliveries, partial(refresh.record_checks, store, Desk(inputs)))
     return store.read(refresh.CHECK_HISTORY)
 
 
