@@ -14,6 +14,7 @@ from functools import partial
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskclock.errors import LayerFailedError
@@ -23,7 +24,7 @@ from deskclock.operators.keys import finest_first, union_labelled
 from deskclock.operators.skew import HotKeys, estimated_bytes
 from deskclock.plans.desk import StagedDesk
 from deskclock.schema import CONVERSATION_KEY
-from deskclock.session import local_table, run_together
+from deskclock.session import counting_session, local_table, run_together
 from deskclock.sources import csv_export
 from deskclock.sources.ingest import RAW_LAYER
 from deskclock.sources.tables import InputFolder, names_of
@@ -51,6 +52,19 @@ ESCALATION_ROLLUPS = {
 REPORT_FOLDER = "report_files"
 UNFINISHED = "unfinished"
 
+# The relations that grow with the conversations and their events.
+LARGE_RELATIONS = [
+    "stg_conversations",
+    "stg_conversation_events",
+    "conversation_event_timeline",
+    "conversation_journey_intervals",
+    "conversation_journey_event_summary",
+    "conversation_journey_summary",
+    "service_time_metrics",
+    "first_human_assignment",
+    "human_escalation_metrics",
+]
+
 BUCKETED = ["stg_conversations", "stg_conversation_events"]
 # A bucket takes about this much of the compressed exports, so that a task sorts it in memory.
 BYTES_PER_BUCKET = 16 << 20
@@ -300,10 +314,17 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     stored = {layer.name: warehouse.layer(layer.name) for layer in LAYERS}
     listed = [(layer.name, name) for layer in LAYERS for name in layer.relations]
     # With no columns to read, the files need neither their schemas nor more than their footers.
-    reader = warehouse.spark.read.schema(StructType())
-    rows = {name: reader.parquet(escape_glob(join(stored[at].path, name))) for at, name in listed}
-    counts = dict(union_labelled("relation_name", rows).groupBy("relation_name").count().collect())
-    entries = [(layer, name, counts.get(name, 0)) for layer, name in listed]
+    reader = counting_session(warehouse.spark).read.schema(StructType())
+
+    def tallies(layer: str, name: str) -> DataFrame:
+        # A count of its own takes a stage of its own, so the small relations share one pass.
+        rows = reader.parquet(escape_glob(join(stored[layer].path, name)))
+        is_large = name in LARGE_RELATIONS
+        return rows.groupBy().count() if is_large else rows.withColumn("count", F.lit(1))
+
+    tallied = union_labelled("relation_name", {name: tallies(at, name) for at, name in listed})
+    counts = dict(tallied.groupBy("relation_name").sum("count").collect())
+    entries = [(layer, name, counts.get(name) or 0) for layer, name in listed]
     layout = "layer string, relation_name string, row_count bigint"
     return local_table(warehouse.spark, entries, layout)
 

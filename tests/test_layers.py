@@ -97,6 +97,28 @@ def test_no_layer_after_staging_shuffles_by_conversation(
     assert not spark.catalog.listTables(pattern="deskclock_*")
 
 
+def test_the_inventory_counts_large_relations_from_footers(spark, tmp_path, monkeypatch, capsys):
+    warehouse, union, expected = Warehouse(spark, tmp_path / "desk [1]"), layers.union_labelled, []
+    repeated_nulls = spark.range(4, numPartitions=2).selectExpr("string(null) as text")
+    for layer in layers.LAYERS:
+        sizes = {name: 4 * (place % 2) for place, name in enumerate(layer.relations)}
+        tables = {name: repeated_nulls.where(f"{size} > 0") for name, size in sizes.items()}
+        with warehouse.building(layer.name) as stored:
+            stored.write_all(tables)
+        expected += [(layer.name, *each) for each in sizes.items()]
+
+    def explaining_union(label, frames):
+        rows = union(label, frames)
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr(layers, "union_labelled", explaining_union)
+    own_settings = spark.conf.getAll
+    assert layers.inventory(warehouse).collect() == expected
+    assert capsys.readouterr().out.count("PushedAggregation: [COUNT(*)]") == 9
+    assert spark.conf.getAll == own_settings
+
+
 def test_a_hot_conversation_is_not_gathered_in_a_bucket(spark, tmp_path, tiny_pieces):
     versions = [desks.snapshot(1, display_id=number) for number in range(50)]
     data = desks.write_desk(tmp_path / "data", support_conversations=versions)
